@@ -1,0 +1,148 @@
+"""Logistic fits that start from given weights, which Spark ML's public API doesn't offer.
+
+The rows are packed once into blocks in the executors' cache. Each evaluation is one Spark job that
+adds up the blocks' gradients in a tree; only vectors the size of the model leave the executors.
+Weights run over the features in use, with the intercept last.
+"""
+
+import operator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+
+from clickloom.training import kernels
+from clickloom.training.dataset import UsedFeatures, hashed_training_set
+from clickloom.training.layout import merge_depth, tasks_per_fit
+
+_REMEMBERED_STEPS = 6
+# A fit has converged when the gain that its gradient promises is this share of the objective.
+_CONVERGED = 1e-7
+_SUFFICIENT_GAIN = 1e-4
+_STEP_TRIES = 30
+
+
+@dataclass(frozen=True)
+class PackedRows:
+    """Labelled, hashed rows, cached in the form that the gradient passes read."""
+
+    blocks: RDD
+    features: UsedFeatures
+    num_features: int
+    n_rows: int
+    n_clicks: int
+
+    @property
+    def has_both_labels(self) -> bool:
+        """Whether an unpenalised intercept has a finite best value."""
+        return 0 < self.n_clicks < self.n_rows
+
+    def total(self, kernel: Callable, weights: np.ndarray) -> np.ndarray:
+        """One pass over all rows: the sum of a kernel's vectors."""
+        depth = merge_depth(self.blocks.getNumPartitions())
+        return self.blocks.mapPartitions(partial(kernel, weights)).treeReduce(operator.add, depth)
+
+
+@contextmanager
+def packed_rows(df: DataFrame, num_features: int) -> Iterator[PackedRows]:
+    """Hash and pack the labelled impressions, for the length of a block.
+
+    The blocks are an RDD because they are read dozens of times, and a pass over an RDD needs no
+    query planning and can be summed in a tree.
+    """
+    with hashed_training_set(df, num_features) as train:
+        features = train.used_features()
+        tasks = tasks_per_fit(df.sparkSession, train.n_rows)
+        pack = partial(kernels.to_blocks, features.feature_index)
+        packed = train.as_arrays().coalesce(tasks).mapInArrow(pack, kernels.BLOCK_SCHEMA)
+        blocks = packed.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks.count()
+    try:
+        yield PackedRows(blocks, features, num_features, train.n_rows, train.n_clicks)
+    finally:
+        blocks.unpersist()
+
+
+class Position(NamedTuple):
+    """All that a descent needs to carry on: where it is, and its latest steps and slope changes."""
+
+    weights: np.ndarray
+    value: float
+    gradient: np.ndarray
+    steps: np.ndarray
+    changes: np.ndarray
+
+
+class Objective:
+    """Mean log-loss + sum(stiffness / 2 * (weight - centre)^2), minimised by L-BFGS."""
+
+    def __init__(self, rows: PackedRows, stiffness: np.ndarray, centre: np.ndarray | float = 0.0):
+        self._rows, self._stiffness, self._centre = rows, stiffness, centre
+        rate = (rows.n_clicks + 1) / (rows.n_rows + 2)
+        bend = rate * (1 - rate) * np.append(rows.features.sd**2, 1.0) + stiffness
+        # A constant feature without a penalty has no bend, and its weight is never moved.
+        self._reach = np.divide(1.0, bend, out=np.zeros_like(bend), where=bend > 0)
+
+    def at(self, weights: np.ndarray) -> Position:
+        """Evaluate the objective, with no steps to remember."""
+        means = self._rows.total(kernels.gradient_and_loss, weights) / self._rows.n_rows
+        pull = self._stiffness * (weights - self._centre)
+        value = means[-1] + pull @ (weights - self._centre) / 2
+        nothing = np.empty((0, len(weights)))
+        return Position(weights, float(value), means[:-1] + pull, nothing, nothing)
+
+    def descend(self, position: Position, iterations: int) -> Position:
+        """Take up to ``iterations`` steps, each of which lowers the objective."""
+        for _ in range(iterations):
+            promise = position.gradient @ self._rescaled(position.gradient)
+            if promise <= _CONVERGED * position.value or not (lower := self._step(position)):
+                break
+            position = _remembering(position, lower)
+        return position
+
+    def _rescaled(self, gradient: np.ndarray) -> np.ndarray:
+        """The step that a gradient would ask for if the features were centred and standardised."""
+        mean = np.append(self._rows.features.mean, 0.0)
+        step = self._reach * (gradient - mean * gradient[-1])
+        step[-1] -= mean @ step
+        return step
+
+    def _direction(self, position: Position) -> np.ndarray:
+        pairs = list(zip(position.steps, position.changes))
+        direction, shares = -position.gradient, []
+        for step, change in reversed(pairs):
+            shares.append(step @ direction / (step @ change))
+            direction = direction - shares[-1] * change
+        direction = self._rescaled(direction)
+        for step, change in pairs[-1:]:
+            direction *= step @ change / (change @ self._rescaled(change))
+        for step, change in pairs:
+            direction += (shares.pop() - change @ direction / (step @ change)) * step
+        return direction
+
+    def _step(self, position: Position) -> Position | None:
+        """Shorten the step, by fitting a parabola to each failure, until it gains enough."""
+        direction, length = self._direction(position), 1.0
+        for _ in range(_STEP_TRIES):
+            promised = -length * (position.gradient @ direction)
+            reached = self.at(position.weights + length * direction)
+            gained = position.value - reached.value
+            if gained >= _SUFFICIENT_GAIN * abs(promised):
+                return reached
+            length *= np.clip(promised / (2 * (promised - gained)), 0.1, 0.5)
+        return None
+
+
+def _remembering(before: Position, after: Position) -> Position:
+    step, change = after.weights - before.weights, after.gradient - before.gradient
+    if step @ change <= 0:
+        return after
+    return after._replace(
+        steps=np.vstack([before.steps, step])[-_REMEMBERED_STEPS:],
+        changes=np.vstack([before.changes, change])[-_REMEMBERED_STEPS:],
+    )

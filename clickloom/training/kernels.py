@@ -1,0 +1,114 @@
+"""The NumPy helpers that run inside tasks, on one Arrow batch or one partition at a time."""
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# These functions travel with the tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A block holds a batch of rows: their labels, and the row, place and value of each non-zero entry.
+BLOCK_SCHEMA = "labels binary, rows binary, places binary, values binary"
+_BLOCK_TYPES = (np.int8, np.int32, np.int32, np.float64)
+
+_NEWTON_STEPS = 200
+_NEWTON_TOLERANCE = 1e-15
+
+
+def _entries(batch: pa.RecordBatch, indexes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, place in the sorted ``indexes`` and value of every non-zero entry."""
+    rows = batch["indices"].value_parent_indices().to_numpy()
+    features = batch["indices"].flatten().to_numpy()
+    values = batch["values"].flatten().to_numpy()
+    kept = values != 0
+    return rows[kept], np.searchsorted(indexes, features[kept]), values[kept]
+
+
+def to_blocks(indexes: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack each batch of (label, indices, values) into one row of ``BLOCK_SCHEMA``."""
+    for batch in batches:
+        arrays = (batch["label"].to_numpy(), *_entries(batch, indexes))
+        packed = [[array.astype(kind).tobytes()] for array, kind in zip(arrays, _BLOCK_TYPES)]
+        yield pa.record_batch(packed, names=["labels", "rows", "places", "values"])
+
+
+def to_narrow_vectors(
+    indexes: np.ndarray, vector_type: pa.StructType, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn (label, indices, values) into (label, sparse vector over ``indexes`` alone)."""
+    for batch in batches:
+        rows, places, values = _entries(batch, indexes)
+        offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
+        parts = [
+            np.zeros(len(batch), np.int8),
+            np.full(len(batch), len(indexes), np.int32),
+            pa.ListArray.from_arrays(offsets, places.astype(np.int32), vector_type[2].type),
+            pa.ListArray.from_arrays(offsets, values, vector_type[3].type),
+        ]
+        vectors = pa.StructArray.from_arrays(parts, fields=list(vector_type))
+        yield pa.record_batch([batch["label"], vectors], names=["label", "features"])
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
+
+
+def _with_margins(weights: np.ndarray, blocks: Iterable[tuple]) -> Iterator[tuple[np.ndarray, ...]]:
+    for block in blocks:
+        labels, rows, places, values = map(np.frombuffer, block, _BLOCK_TYPES)
+        margins = weights[-1] + np.bincount(rows, weights.take(places) * values, len(labels))
+        yield labels, rows, places, values, margins
+
+
+def gradient_and_loss(weights: np.ndarray, blocks: Iterable[tuple]) -> Iterator[np.ndarray]:
+    """The summed gradient at ``weights``, whose last is the intercept, then the summed loss."""
+    gradient, loss = np.zeros(len(weights)), 0.0
+    for labels, rows, places, values, margins in _with_margins(weights, blocks):
+        errors = _sigmoid(margins) - labels
+        np.add.at(gradient, places, errors.take(rows) * values)
+        gradient[-1] += errors.sum()
+        loss += np.logaddexp(0, np.where(labels, -margins, margins)).sum()
+    yield np.append(gradient, loss)
+
+
+def curvature(weights: np.ndarray, blocks: Iterable[tuple]) -> Iterator[np.ndarray]:
+    """The diagonal of the summed loss's second derivative at ``weights``."""
+    diagonal = np.zeros(len(weights))
+    for _, rows, places, values, margins in _with_margins(weights, blocks):
+        variances = _sigmoid(margins) * _sigmoid(-margins)
+        np.add.at(diagonal, places, variances.take(rows) * values**2)
+        diagonal[-1] += variances.sum()
+    yield diagonal
+
+
+def fit_correction(penalty: float, cells: pa.Table) -> dict[str, float]:
+    """Newton's method for one slope and intercept, on cells of (label, n_rows, mean, sd) of x.
+
+    A cell stands in as the two points mean - sd and mean + sd, which have its first two moments.
+    """
+    label, n_rows, mean, sd = (cells[name].to_numpy() for name in ("label", "n_rows", "mean", "sd"))
+    design = np.stack([np.concatenate([mean - sd, mean + sd]), np.ones(2 * len(cells))])
+    labels, shares = np.tile(label, 2), np.tile(n_rows / (2 * n_rows.sum()), 2)
+    stiffness = np.array([penalty, 0.0])
+
+    def loss(point: np.ndarray) -> float:
+        return shares @ np.logaddexp(0, (1 - 2 * labels) * (point @ design))
+
+    def objective(point: np.ndarray) -> float:
+        return loss(point) + stiffness @ point**2 / 2
+
+    point = np.zeros(2)
+    for _ in range(_NEWTON_STEPS):
+        predicted = _sigmoid(point @ design)
+        gradient = design @ (shares * (predicted - labels)) + stiffness * point
+        hessian = (design * (shares * predicted * (1 - predicted))) @ design.T + np.diag(stiffness)
+        step, reached = np.linalg.solve(hessian, gradient), objective(point)
+        while objective(point - step) > reached + _NEWTON_TOLERANCE:
+            step /= 2
+        point = point - step
+        if gradient @ step < _NEWTON_TOLERANCE:
+            break
+    return {"slope": point[0], "intercept": point[1], "loss_after": loss(point)}

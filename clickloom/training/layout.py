@@ -1,0 +1,55 @@
+"""How many fits run at once, and over how many tasks each one's rows are spread.
+
+Every task of a fit sends back a whole gradient in every iteration, so few rows are best kept in
+few tasks, and the idle cores given to other fits. A fit that fills the cluster runs alone.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor, as_completed
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+from clickloom.runtime.session import cores
+
+_MIN_ROWS_PER_TASK = 50_000
+# About 500 MB of cached vectors, which is what one core is expected to hold.
+_MAX_ROWS_PER_TASK = 1_000_000
+_MAX_CONCURRENT_FITS = 8
+# The solver keeps some forty dense vectors of doubles, and may use a quarter of the heap for them.
+_HEAP_BYTES_PER_WEIGHT = 40 * 8 * 4
+_GRADIENTS_PER_MERGE = 32
+
+
+def concurrent_fits(spark: SparkSession, n_fits: int, n_rows: int, n_weights: int) -> int:
+    """How many fits of up to ``n_rows`` rows and ``n_weights`` weights there is room for."""
+    by_rows = cores(spark) * _MAX_ROWS_PER_TASK // max(n_rows, 1)
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    by_heap = heap // (_HEAP_BYTES_PER_WEIGHT * n_weights)
+    return max(1, min(n_fits, by_rows, by_heap, _MAX_CONCURRENT_FITS))
+
+
+def tasks_per_fit(spark: SparkSession, n_rows: int, concurrent: int = 1) -> int:
+    """The fit's share of the cores, as far as that makes tasks of a sensible size."""
+    fewest = math.ceil(n_rows / _MAX_ROWS_PER_TASK)
+    most = math.ceil(n_rows / _MIN_ROWS_PER_TASK)
+    return max(1, fewest, min(cores(spark) // concurrent, most))
+
+
+def merge_depth(tasks: int) -> int:
+    """The depth of a tree that adds up the tasks' gradients without flooding any one node."""
+    return max(1, math.ceil(math.log(tasks, _GRADIENTS_PER_MERGE)))
+
+
+def in_parallel[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int
+) -> Iterator[Result]:
+    """Submit the items' Spark jobs side by side, and yield each result as soon as it is ready."""
+    pool = ThreadPoolExecutor(threads)
+    try:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        for future in as_completed(futures):
+            yield future.result()
+    finally:
+        pool.shutdown(cancel_futures=True)

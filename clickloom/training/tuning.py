@@ -1,0 +1,144 @@
+"""Trying requested settings: all of them in a sweep, or the promising ones within a time budget."""
+
+import math
+import time
+from collections import defaultdict
+from collections.abc import Sequence
+from contextlib import closing
+from dataclasses import asdict, astuple, replace
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickloom.functions.hashing import is_held_out
+from clickloom.runtime.frames import local_frame
+from clickloom.runtime.storage import exists
+from clickloom.settings import SPLIT_SEED, Settings
+from clickloom.sources.ledger import append_run, recorded_auc
+from clickloom.training.trials import Outcome, Trial, run_trials
+
+_SETTINGS = "num_features bigint, reg_param double, elastic_net_param double, max_iter bigint"
+
+# The search keeps one candidate in this many from stage to stage, on this many times the rows.
+_NARROWING = 4
+# Rows below this point of the keyed split train in the search; those up to the test rows judge.
+_SEARCH_TRAIN_SHARE = 0.75
+_SUBSET_SEED = SPLIT_SEED + 1
+
+
+class Request(NamedTuple):
+    """A requested experiment with its defaults filled in; no ``settings`` if out of range."""
+
+    setting_id: int
+    values: tuple
+    settings: Settings | None
+
+
+def read_requests(requests: DataFrame) -> list[Request]:
+    """Validate rows of ``setting_id`` and the four settings; a null asks for the default."""
+    defaults = asdict(Settings())
+    filled = [F.coalesce(name, F.lit(default)) for name, default in defaults.items()]
+    checked = []
+    for setting_id, *values in sorted(requests.select("setting_id", *filled).collect()):
+        try:
+            settings = Settings(*values)
+        except ValueError:
+            settings = None
+        checked.append(Request(setting_id, tuple(values), settings))
+    return checked
+
+
+def sweep(df: DataFrame, requests: DataFrame, ledger_path: str, name: str = "sweep") -> DataFrame:
+    """Run every valid request and record it once, however often the sweep is stopped and rerun.
+
+    A request's ledger file is named after the sweep, its id and its settings, so the record itself
+    is the proof that it is finished. Requests for the same settings share one fit.
+    """
+    spark, checked = df.sparkSession, read_requests(requests)
+
+    def file_of(request: Request) -> str:
+        return "_".join(map(str, (name, request.setting_id, *request.values))) + ".csv"
+
+    unfinished = defaultdict(list)
+    for request in checked:
+        if request.settings and not exists(spark, f"{ledger_path}/{file_of(request)}"):
+            unfinished[request.settings].append(request)
+    for outcome in run_trials(df, [Trial(settings, settings) for settings in unfinished]):
+        for request in unfinished[outcome.trial.key]:
+            append_run(spark, outcome.record(), ledger_path, file_of(request))
+
+    def result(request: Request) -> tuple[str, float | None]:
+        if request.settings is None:
+            return "rejected", None
+        return "done", recorded_auc(spark, ledger_path, file_of(request))
+
+    rows = [(request.setting_id, *request.values, *result(request)) for request in checked]
+    return local_frame(spark, rows, f"setting_id bigint, {_SETTINGS}, status string, auc double")
+
+
+def candidate_grid(requested: Sequence[Settings]) -> list[Settings]:
+    """The requested settings, then every other pairing of their widths and penalties."""
+    widths = sorted({settings.num_features for settings in requested})
+    others = [replace(settings, num_features=width) for width in widths for settings in requested]
+    return list(dict.fromkeys([*requested, *others]))
+
+
+def budgeted_search(
+    df: DataFrame, candidates: Sequence[Settings], budget_seconds: float
+) -> DataFrame:
+    """Successive halving: try all candidates on few rows, the best quarter on four times as many.
+
+    Candidates are compared on validation rows; only the winner meets the test rows, after a fit on
+    the whole log. Once the budget is spent no further comparison starts and the leader wins, so
+    the search overruns by the fits under way and that last one. One row per fit.
+    """
+    deadline = time.monotonic() + budget_seconds
+    field_sizes = [len(candidates)]
+    while field_sizes[-1] > 1:
+        field_sizes.append(math.ceil(field_sizes[-1] / _NARROWING))
+
+    rows, field = [], list(candidates)
+    for stage, survivors in enumerate(field_sizes[1:], start=1):
+        share = float(_NARROWING) ** (stage - len(field_sizes))
+        ranked = sorted(_compare(df, field, share, deadline), key=_rank)
+        rows += [
+            _search_row(stage, share, outcome, "advanced" if place < survivors else "dropped")
+            for place, outcome in enumerate(ranked)
+        ]
+        field = ([outcome.trial.settings for outcome in ranked] or field)[:survivors]
+    final = run_trials(df, [Trial(winner, winner) for winner in field])
+    rows += [_search_row(len(field_sizes), 1.0, outcome, "best") for outcome in final]
+    return local_frame(
+        df.sparkSession,
+        rows,
+        f"stage int, row_share double, {_SETTINGS}, n_train bigint, n_test bigint,"
+        " auc double, train_time double, status string",
+    )
+
+
+def _compare(
+    df: DataFrame, field: Sequence[Settings], share: float, deadline: float
+) -> list[Outcome]:
+    if time.monotonic() >= deadline:
+        return []
+    in_subset = ~is_held_out("row_id", train_share=share, seed=_SUBSET_SEED)
+    subset = df.where(in_subset & ~is_held_out("row_id"))
+    validating = is_held_out("row_id", train_share=_SEARCH_TRAIN_SHARE)
+    outcomes = []
+    with closing(run_trials(subset, [Trial(each, each, validating) for each in field])) as running:
+        for outcome in running:
+            outcomes.append(replace(outcome, fit=None))
+            if time.monotonic() >= deadline:
+                break
+    return outcomes
+
+
+def _rank(outcome: Outcome) -> tuple:
+    """Higher AUC first; ties go to the narrower model."""
+    return outcome.auc is None, -(outcome.auc or 0.0), astuple(outcome.trial.settings)
+
+
+def _search_row(stage: int, share: float, outcome: Outcome, status: str) -> tuple:
+    measured = (outcome.n_train, outcome.n_test, outcome.auc, outcome.train_time)
+    return (stage, share, *astuple(outcome.trial.settings), *measured, status)
