@@ -1 +1 @@
-"""Row-level expressions, all made of Spark's built-in functions."""
+"""Row-level expressions."""

@@ -1,15 +1,12 @@
 """Hashes that decide a term's feature index and a row's side of a split."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickloom.kernels.murmur import murmur3
 from clickloom.settings import SPLIT_SEED, TRAIN_SHARE
 
-_WORD = 2**32
-
-# MurmurHash3 x86-32: the rotation, factor and offset that end a block, and the finaliser's factors.
-_BLOCK_ROTATION, _BLOCK_FACTOR, _BLOCK_OFFSET = 13, 5, 0xE6546B64
-_FINAL_FACTORS = (0x85EBCA6B, 0xC2B2AE35)
+_DRAWS = 2**32
 
 
 def keyed_draw(*keys: Column | str, seed: int = SPLIT_SEED) -> Column:
@@ -27,55 +24,14 @@ def is_held_out(
     *keys: Column | str, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED
 ) -> Column:
     """True for the keys on the test side of a keyed split."""
-    return keyed_draw(*keys, seed=seed) >= int(train_share * _WORD)
-
-
-def _times(word: str, factor: int) -> str:
-    """SQL for a product modulo 2^32. The factor's signed form keeps it within a bigint."""
-    signed = (factor + _WORD // 2) % _WORD - _WORD // 2
-    return f"(({word}) * {signed}) & {_WORD - 1}"
-
-
-def _divided(word: str, factor: int) -> str:
-    return _times(word, pow(factor, -1, _WORD))
+    return keyed_draw(*keys, seed=seed) >= int(train_share * _DRAWS)
 
 
-def _folded(*shifts: int) -> str:
-    return " ^ ".join(["_h", *[f"shiftright(_h, {shift})" for shift in shifts]])
-
-
-def with_term_hash(terms: DataFrame) -> DataFrame:
-    """Add ``term_hash``: the signed 32-bit hash that ``FeatureHasher`` gives the text in ``term``.
-
-    ``FeatureHasher`` only returns whole vectors, which no longer tell one column from another.
-    The built-in ``hash`` is the same MurmurHash3 for whole four-byte blocks, but treats a shorter
-    last block differently. So the term is padded with zeros and hashed by Spark, and the extra
-    mixing that the padding caused is taken back out with integer arithmetic.
-    """
-    first, second = _FINAL_FACTORS
-    padded_size = "((octet_length(term) + 3) & -4)"
-    rotated_back = f"shiftright(_h, {_BLOCK_ROTATION}) | shiftleft(_h, {32 - _BLOCK_ROTATION})"
-    unfinalise = [
-        f"_padded_hash & {_WORD - 1}",
-        _divided(_folded(16), second),
-        _divided(_folded(13, 26), first),
-    ]
-    reopen_last_block = [
-        _divided(f"({_folded(16)} ^ {padded_size}) - {_BLOCK_OFFSET}", _BLOCK_FACTOR),
-        f"(({rotated_back}) & {_WORD - 1}) ^ octet_length(term)",
-    ]
-    finalise = [_times(_folded(16), first), _times(_folded(13), second), _folded(16)]
-
-    padded_hash = F.expr(f"hash(rpad(binary(term), {padded_size}, x'00'))")
-    hashed = terms.withColumn("_padded_hash", padded_hash)
-    for step in unfinalise + reopen_last_block + finalise:
-        hashed = hashed.withColumn("_h", F.expr(step))
-    signed = "IF(octet_length(term) % 4 = 0, _padded_hash, int(shiftright(shiftleft(_h, 32), 32)))"
-    # The one-element explode stops later filters from being pushed below the steps, which would
-    # copy each step into the next, hundreds of times over.
-    return hashed.select(*terms.columns, F.expr(f"explode(array({signed})) AS term_hash"))
+def term_hash(term: Column | str) -> Column:
+    """The signed 32-bit hash that ``FeatureHasher`` gives a term, which must not be null."""
+    return F.arrow_udf(murmur3, "int")(term)
 
 
-def feature_index(num_features: Column | int) -> Column:
-    """The index of ``term_hash`` at a hash width."""
-    return F.pmod(F.col("term_hash"), F.lit(num_features))
+def feature_index(hashed: Column | str, num_features: Column | int) -> Column:
+    """The index of a ``term_hash`` at a hash width."""
+    return F.pmod(hashed, F.lit(num_features).cast("bigint"))

@@ -1,0 +1,62 @@
+"""Count, mean and spread of the hashed features, in a form that batches can be merged in."""
+
+from collections.abc import Iterable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from clickloom.kernels.terms import Terms
+
+
+class Moments(NamedTuple):
+    """Per feature, of its non-zero values alone; ``scatter`` sums their squared deviations."""
+
+    feature_index: np.ndarray
+    n_nonzero: np.ndarray
+    mean: np.ndarray
+    scatter: np.ndarray
+
+
+def _grouped(
+    indexes: np.ndarray,
+    places: np.ndarray,
+    counts: np.ndarray,
+    means: np.ndarray,
+    scatters: np.ndarray | float,
+) -> Moments:
+    count = np.bincount(places, counts, len(indexes))
+    mean = np.bincount(places, counts * means, len(indexes)) / np.maximum(count, 1)
+    scatter = np.bincount(places, scatters + counts * (means - mean[places]) ** 2, len(indexes))
+    return Moments(*(column[count > 0] for column in (indexes, count, mean, scatter)))
+
+
+def feature_moments(terms: Terms, num_features: int, input_cols: tuple[str, ...]) -> Moments:
+    """The moments of one batch."""
+    indexes, places, values = terms.folded(num_features, input_cols)
+    return _grouped(indexes, places.ravel(), values.ravel() != 0, values.ravel(), 0.0)
+
+
+def pooled(parts: Iterable[tuple]) -> Moments:
+    """The moments of any number of batches together."""
+    nothing = (np.empty(0, np.int64), *np.empty((3, 0)))
+    indexes, *columns = map(np.concatenate, zip(nothing, *parts))
+    return _grouped(*np.unique(indexes, return_inverse=True), *columns)
+
+
+def moments_batch(num_features: int, _: pa.RecordBatch, terms: Terms) -> pa.RecordBatch:
+    """One row per feature of the batch: its ``Moments`` and ``max_abs``."""
+    indexes, places, values = (array.ravel() for array in terms.folded(num_features, terms.names))
+    largest = np.zeros(len(indexes))
+    np.maximum.at(largest, places, np.abs(values))
+    moments = _grouped(indexes, places, values != 0, values, 0.0)
+    return pa.record_batch(moments._asdict() | {"max_abs": largest[largest > 0]})
+
+
+def first_days(num_features: int, rows: pa.RecordBatch, terms: Terms) -> pa.RecordBatch:
+    """One row per category value of the batch: its ``feature_index`` and lowest ``log_day``."""
+    days = rows["log_day"].to_numpy()
+    first = np.full(len(terms.hashes), days.max())
+    np.minimum.at(first, terms.codes.ravel(), np.repeat(days, terms.codes.shape[1]))
+    found = pa.record_batch({"feature_index": terms.indexes(num_features), "log_day": first})
+    return found.filter(terms.among(terms.names))

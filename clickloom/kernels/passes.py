@@ -1,0 +1,114 @@
+"""What a task does with its cached blocks in one pass of a fit.
+
+A block is a batch of rows as a plain tuple: which rows are clicks, each row's role in every split,
+and the fields of ``Terms``. A pass serves several models, each given as the number of its split
+followed by the fields of ``LinearModel``.
+"""
+
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+
+from clickloom.kernels.moments import feature_moments, pooled
+from clickloom.kernels.ranks import sorted_runs
+from clickloom.kernels.scores import log_losses, sigmoid
+from clickloom.kernels.terms import LinearModel, Terms
+
+TRAIN, TEST, UNLABELLED, LEFT_OUT = ROLES = range(4)
+
+# What ``describe`` would find without any rows.
+NO_ROWS = (np.zeros(2 * len(ROLES), np.int64), tuple(pooled([])))
+
+_BLOCKS_PER_POOL = 32
+
+
+def to_block(rows: pa.RecordBatch, terms: Terms) -> pa.RecordBatch:
+    """One row that holds a whole batch, for ``from_row`` to turn into a block."""
+    clicked = rows["clicked"].to_numpy(zero_copy_only=False)
+    roles = rows["roles"].flatten().to_numpy().reshape(len(rows), -1).T
+    return pa.record_batch({"block": [pickle.dumps((clicked, roles, *terms))]})
+
+
+def from_row(row: tuple) -> tuple:
+    """The block in a row of ``to_block``."""
+    return pickle.loads(row[0])
+
+
+def _rows(block: tuple, split: int, role: int) -> tuple[np.ndarray, Terms]:
+    clicked, roles, *terms = block
+    rows = np.flatnonzero(roles[split] == role)
+    return clicked[rows], Terms(*terms).take(rows)
+
+
+def _visits(
+    models: Sequence[tuple], role: int, blocks: Iterable[tuple]
+) -> Iterator[tuple[int, LinearModel, np.ndarray, Terms]]:
+    """Each model, by number, with the rows of each block that have ``role`` in its split."""
+    unpacked = [(split, LinearModel(*fields)) for split, *fields in models]
+    for block in blocks:
+        for number, (split, model) in enumerate(unpacked):
+            clicked, terms = _rows(block, split, role)
+            if len(clicked):
+                yield number, model, clicked, terms._replace(codes=terms.codes.astype(np.intp))
+
+
+def describe(views: Sequence[tuple], blocks: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Per view (split, hash width, columns): rows by role and label, and the training moments."""
+    for some in batched(blocks, _BLOCKS_PER_POOL):
+        descriptions = []
+        for split, *hashing in views:
+            cells = np.concatenate([2 * roles[split] + clicked for clicked, roles, *_ in some])
+            training = (_rows(block, split, TRAIN)[1] for block in some)
+            moments = pooled(feature_moments(t, *hashing) for t in training if len(t.codes))
+            descriptions.append((np.bincount(cells, minlength=2 * len(ROLES)), tuple(moments)))
+        yield descriptions
+
+
+def add_descriptions(too_many: int, left: list[tuple], right: list[tuple]) -> list[tuple]:
+    """Merge two results of ``describe``. ``too_many`` features are enough to refuse a fit on."""
+    return [
+        (a[0] + b[0], tuple(column[:too_many] for column in pooled([a[1], b[1]])))
+        for a, b in zip(left, right, strict=True)
+    ]
+
+
+def gradients(models: Sequence[tuple], blocks: Iterable[tuple]) -> Iterator[list[np.ndarray]]:
+    """Per model, over its training rows: the loss's slope in each weight and in the intercept,
+    and the loss itself."""
+    slopes = [np.zeros(len(LinearModel(*fields).by_place)) for _, *fields in models]
+    totals = np.zeros((len(models), 2))
+    for number, model, clicked, terms in _visits(models, TRAIN, blocks):
+        places = model.term_places(terms)
+        margins = model.intercept + terms.row_sums(model.by_place[places])
+        errors = sigmoid(margins) - clicked
+        np.add.at(slopes[number], places, terms.term_sums(errors))
+        totals[number] += errors.sum(), log_losses(margins, clicked).sum()
+    yield [np.append(slope[:-1], total) for slope, total in zip(slopes, totals)]
+
+
+def curvatures(models: Sequence[tuple], blocks: Iterable[tuple]) -> Iterator[list[np.ndarray]]:
+    """Like ``gradients``, for the second derivatives. Terms that collide in a row count singly."""
+    bends = [np.zeros(len(LinearModel(*fields).by_place)) for _, *fields in models]
+    totals = np.zeros(len(models))
+    for number, model, _, terms in _visits(models, TRAIN, blocks):
+        margins = model.margins(terms)
+        variances = sigmoid(margins) * sigmoid(-margins)
+        squared = terms._replace(numbers=np.square(terms.numbers, dtype=float))
+        np.add.at(bends[number], model.term_places(terms), squared.term_sums(variances))
+        totals[number] += variances.sum()
+    yield [np.append(bend[:-1], total) for bend, total in zip(bends, totals)]
+
+
+def add_sums(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
+    """Merge two results of ``gradients`` or ``curvatures``."""
+    return [a + b for a, b in zip(left, right, strict=True)]
+
+
+def held_out_runs(models: Sequence[tuple], blocks: Iterable[tuple]) -> Iterator[dict]:
+    """Each model's margins on its test rows as ``sorted_runs``, with the sum ``n_right``."""
+    for number, model, clicked, terms in _visits(models, TEST, blocks):
+        margins = model.margins(terms)
+        yield from sorted_runs(number, clicked, margins, n_right=np.sum((margins > 0) == clicked))

@@ -1,0 +1,88 @@
+"""Scores in sorted runs, which Spark shuffles as single values instead of row by row.
+
+A run holds the distinct scores of one case and label, and how often each occurs. Columns beyond
+``RUN_SCHEMA`` are sums that go along with the runs and are added up per case.
+"""
+
+from collections.abc import Iterable, Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+
+RUN_SCHEMA = "case_no bigint, clicked boolean, scores binary, counts binary"
+_RUN_COLUMNS = ("case_no", "clicked", "scores", "counts", "part")
+_SAMPLES_PER_RUN = 8
+
+
+def _run(case_no: int, clicked: bool, scores: np.ndarray, counts: np.ndarray) -> dict:
+    packed = {"scores": scores.tobytes(), "counts": counts.astype(np.uint32).tobytes()}
+    return {"case_no": case_no, "clicked": clicked} | packed
+
+
+def sorted_runs(case_no: int, clicked: np.ndarray, scores: np.ndarray, **sums: float) -> list[dict]:
+    """The two runs of a batch's rows, the first of which carries the ``sums``."""
+    runs = [
+        _run(case_no, label, *np.unique(scores[clicked == label], return_counts=True))
+        for label in (True, False)
+    ]
+    return [
+        runs[0] | {name: float(value) for name, value in sums.items()},
+        runs[1] | dict.fromkeys(sums, 0.0),
+    ]
+
+
+def _unpacked(runs: pa.Table, clicked: bool) -> tuple[np.ndarray, np.ndarray]:
+    wanted = runs.filter(runs["clicked"].to_numpy() == clicked)
+    scores, counts = (b"".join(wanted[name].to_pylist()) for name in ("scores", "counts"))
+    return np.frombuffer(scores), np.frombuffer(counts, np.uint32)
+
+
+def _merged(runs: pa.Table, clicked: bool) -> tuple[np.ndarray, np.ndarray]:
+    scores, counts = _unpacked(runs, clicked)
+    distinct, places = np.unique(scores, return_inverse=True)
+    return distinct, np.bincount(places, counts, len(distinct))
+
+
+def sum_columns(names: Iterable[str]) -> list[str]:
+    """Which of a run's columns are sums."""
+    return [name for name in names if name not in _RUN_COLUMNS]
+
+
+def _sums(runs: pa.Table) -> dict[str, float]:
+    return {name: runs[name].to_numpy().sum() for name in sum_columns(runs.column_names)}
+
+
+def sample_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few scores per run with their ``case_no``, each score as likely to be drawn as the next."""
+    random = np.random.default_rng()
+    for runs in batches:
+        packed = runs["scores"].to_pylist()
+        scores = np.frombuffer(b"".join(packed))
+        ends = np.cumsum([len(run) // scores.itemsize for run in packed])
+        drawn = random.choice(len(scores), min(len(scores), _SAMPLES_PER_RUN * len(runs)))
+        cases = runs["case_no"].take(np.searchsorted(ends, drawn, side="right"))
+        yield pa.record_batch({"case_no": cases, "score": scores[drawn]})
+
+
+def cut_runs(cuts: Mapping[int, np.ndarray], runs: pa.Table) -> pa.Table:
+    """Merge runs of one case, and cut them into a ``part`` for each range between its cuts."""
+    case_no, sums, parts = runs["case_no"][0].as_py(), _sums(runs), []
+    for clicked in (True, False):
+        scores, counts = _merged(runs, clicked)
+        ranges, starts = np.unique(np.searchsorted(cuts[case_no], scores), return_index=True)
+        for part, *run in zip(ranges, np.split(scores, starts[1:]), np.split(counts, starts[1:])):
+            parts.append(_run(case_no, clicked, *run) | sums | {"part": part})
+            sums = dict.fromkeys(sums, 0.0)
+    return pa.Table.from_pylist(parts)
+
+
+def count_wins(runs: pa.Table) -> pa.Table:
+    """Tally the runs of one case and part: both labels, and the pairs that the click wins."""
+    (clicks, n_clicks), (others, n_others) = _merged(runs, True), _unpacked(runs, False)
+    at_or_above = n_clicks.sum() - np.append(0.0, np.cumsum(n_clicks))
+    lowest = np.searchsorted(clicks, others)
+    tied = np.append(clicks, np.nan)[lowest] == others
+    wins = n_others @ (at_or_above[lowest] + at_or_above[lowest + tied]) / 2
+    key = {name: runs[name][0].as_py() for name in ("case_no", "part")}
+    tally = {"n_clicks": int(n_clicks.sum()), "n_non_clicks": int(n_others.sum()), "wins": wins}
+    return pa.Table.from_pylist([key | tally | _sums(runs)])

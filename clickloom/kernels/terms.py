@@ -1,0 +1,158 @@
+"""A batch of rows as hashed terms, and a model's weights laid over them."""
+
+from collections.abc import Callable, Collection, Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from clickloom.kernels.murmur import murmur3
+
+NUMBERS, CATEGORIES = "_numbers", "_categories"
+
+# Up to this hash width a weight is found through a table, beyond it by binary search.
+_MAX_TABLE_WIDTH = 2**22
+
+
+class Terms(NamedTuple):
+    """Each distinct term is hashed once and not yet folded, so one batch serves any hash width.
+
+    ``hashes`` and ``columns`` have an entry per term, those of the numeric columns first; the
+    column is -1 for the term that stands for a null. ``numbers`` (0 where unusable) and ``codes``
+    (the term of each category) have a row per input row.
+    """
+
+    names: tuple[str, ...]
+    hashes: np.ndarray
+    columns: np.ndarray
+    numbers: np.ndarray
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, names: tuple[str, ...]) -> Self:
+        """From the arrays ``NUMBERS`` and ``CATEGORIES``, which hold the columns ``names``."""
+        numbers = batch[NUMBERS].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+        usable = np.isfinite(numbers)
+        numeric, categorical = np.split(np.arange(len(names)), [numbers.shape[1]])
+
+        values = batch[CATEGORIES].flatten().dictionary_encode(null_encoding="encode")
+        cells = values.indices.to_numpy().astype(np.int64).reshape(len(batch), -1)
+        pairs = pa.array((cells * len(names) + categorical).ravel()).dictionary_encode()
+        value_numbers, columns = np.divmod(pairs.dictionary.to_numpy(), len(names))
+        texts = values.dictionary.cast(pa.string()).take(value_numbers)
+
+        heads = pa.array(names)
+        named = pc.binary_join_element_wise(heads.take(columns), texts.fill_null(""), "=")
+        hashes = murmur3(pa.concat_arrays([heads.take(numeric), named]))
+        occurs = np.append(usable.any(axis=0), texts.is_valid())
+        codes = (pairs.indices.to_numpy() + len(numeric)).reshape(cells.shape)
+        return cls(
+            names,
+            hashes,
+            np.where(occurs, np.append(numeric, columns), -1).astype(np.int16),
+            np.where(usable, numbers, 0),
+            codes.astype(np.min_scalar_type(len(hashes))),
+        )
+
+    def take(self, rows: np.ndarray) -> Self:
+        """Only the rows with these numbers."""
+        return self._replace(numbers=self.numbers.take(rows, 0), codes=self.codes.take(rows, 0))
+
+    def indexes(self, num_features: int) -> np.ndarray:
+        """Each term's feature index at a hash width."""
+        return self.hashes.astype(np.int64) % num_features
+
+    def among(self, input_cols: Collection[str]) -> np.ndarray:
+        """For each term, whether it is a value of one of these columns."""
+        return np.array([*(name in input_cols for name in self.names), False]).take(self.columns)
+
+    def per_cell(self, per_term: np.ndarray) -> np.ndarray:
+        """Lay a value per term out as rows by columns."""
+        numeric = np.broadcast_to(per_term[: self.numbers.shape[1]], self.numbers.shape)
+        return np.hstack([numeric, per_term.take(self.codes)])
+
+    def weighted(self, weights: np.ndarray) -> np.ndarray:
+        """Rows by columns: each cell's value times the weight of its term."""
+        cells = self.per_cell(weights)
+        cells[:, : self.numbers.shape[1]] *= self.numbers
+        return cells
+
+    def row_sums(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's sum of ``weighted`` cells. Equal rows get exactly equal sums."""
+        numeric = self.numbers * weights[: self.numbers.shape[1]]
+        return np.einsum("ij->i", numeric) + np.einsum("ij->i", weights.take(self.codes))
+
+    def term_sums(self, factors: np.ndarray) -> np.ndarray:
+        """Each term's sum, over its cells, of the cell's value times a factor per row."""
+        repeated = np.repeat(factors, self.codes.shape[1])
+        sums = np.bincount(self.codes.ravel(), repeated, len(self.hashes)).astype(float, copy=False)
+        sums[: self.numbers.shape[1]] = factors @ self.numbers
+        return sums
+
+    def folded(self, num_features: int, input_cols: Collection[str]) -> tuple[np.ndarray, ...]:
+        """The distinct feature indexes, and each cell's place among them and its value.
+
+        Of the cells that collide within a row, the first gets their sum and the others 0.
+        """
+        indexes, places = np.unique(self.indexes(num_features), return_inverse=True)
+        places, values = self.per_cell(places), self.weighted(self.among(input_cols).astype(float))
+        ordered = np.sort(places.astype(np.int32))
+        rows = np.flatnonzero((ordered[:, 1:] == ordered[:, :-1]).any(axis=1))
+        keys = (rows[:, None] * len(indexes) + places[rows]).ravel()
+        _, first, same = np.unique(keys, return_index=True, return_inverse=True)
+        merged = np.bincount(first[same], values[rows].ravel(), len(keys))
+        values[rows] = merged.reshape(-1, len(self.names))
+        return indexes, places, values
+
+
+@dataclass(frozen=True, eq=False)
+class LinearModel:
+    """``weights`` at the rising feature ``indexes``; any other index weighs 0."""
+
+    num_features: int
+    input_cols: tuple[str, ...]
+    indexes: np.ndarray
+    weights: np.ndarray
+    intercept: float
+
+    @cached_property
+    def _place_table(self) -> np.ndarray:
+        table = np.full(self.num_features, -1, np.int32)
+        table[self.indexes] = np.arange(len(self.indexes))
+        return table
+
+    def places(self, indexes: np.ndarray) -> np.ndarray:
+        """Where each index stands in the model's; -1 if it has no weight."""
+        if self.num_features <= _MAX_TABLE_WIDTH:
+            return self._place_table.take(indexes)
+        nearest = np.searchsorted(self.indexes, indexes, side="right") - 1
+        found = len(self.indexes) and self.indexes[nearest] == indexes
+        return np.where(found, nearest, -1)
+
+    def term_places(self, terms: Terms) -> np.ndarray:
+        """The ``places`` of a batch's terms; -1 too for nulls and columns that aren't inputs."""
+        places = self.places(terms.indexes(self.num_features))
+        return np.where(terms.among(self.input_cols), places, -1)
+
+    @cached_property
+    def by_place(self) -> np.ndarray:
+        """The weights, with a 0 at place -1."""
+        return np.append(self.weights, 0.0)
+
+    def margins(self, terms: Terms) -> np.ndarray:
+        """Each row's log odds."""
+        return self.intercept + terms.row_sums(self.by_place[self.term_places(terms)])
+
+
+def for_each_batch(
+    names: tuple[str, ...],
+    kernel: Callable[[pa.RecordBatch, Terms], pa.RecordBatch],
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Call ``kernel`` with each batch's other columns and its terms."""
+    for batch in batches:
+        if len(batch):
+            yield kernel(batch.drop_columns([NUMBERS, CATEGORIES]), Terms.of(batch, names))

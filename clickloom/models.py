@@ -1,78 +1,65 @@
 """The two forms of a logistic click model: held in memory, or left in its table."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
-from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from clickloom.kernels.terms import LinearModel
 from clickloom.schema import FEATURE_COLUMNS
-from clickloom.settings import Settings
+from clickloom.settings import DEFAULT_WIDTH
 
-# The most weights that one process is asked to hold: 128 MB for each dense vector of them.
+# The most weights that one process is asked to hold: 128 MB for each vector of them.
 MAX_WEIGHTS_IN_MEMORY = 2**24
 
 
-@dataclass(frozen=True)
-class ClickModel:
-    """Weights on the features' own scale, with everything needed to hash a row the same way."""
+class ModelTooLarge(ValueError):
+    """A model has more weights than may be held in memory."""
+
+
+@dataclass(frozen=True, eq=False)
+class ClickModel(LinearModel):
+    """Weights on the features' own scale, how rows are hashed for them, and the fit's penalty."""
 
-    intercept: float
-    weights: SparseVector
     reg_param: float = 0.0
     elastic_net_param: float = 0.0
-    input_cols: tuple[str, ...] = FEATURE_COLUMNS
 
     @classmethod
-    def from_weights(
-        cls,
-        settings: Settings,
-        intercept: float,
-        indexes: np.ndarray,
-        weights: np.ndarray,
-        input_cols: tuple[str, ...] = FEATURE_COLUMNS,
+    def blank(
+        cls, num_features: int = DEFAULT_WIDTH, input_cols: tuple[str, ...] = FEATURE_COLUMNS
     ) -> Self:
-        """A model with ``weights`` at the rising ``indexes``; zeros aren't stored."""
-        kept = weights != 0
-        vector = SparseVector(settings.num_features, indexes[kept], weights[kept])
-        penalty = (settings.reg_param, settings.elastic_net_param)
-        return cls(float(intercept), vector, *penalty, input_cols)
+        """A model that gives every row even odds."""
+        return cls(num_features, input_cols, np.empty(0, np.int64), np.empty(0), 0.0)
 
-    @property
-    def num_features(self) -> int:
-        """The hash width."""
-        return self.weights.size
+    def with_weights(self, indexes: np.ndarray, weights: np.ndarray, intercept: float) -> Self:
+        """The same model with other ``weights`` at the rising ``indexes``; zeros aren't stored."""
+        kept = weights != 0
+        return replace(self, indexes=indexes[kept], weights=weights[kept], intercept=float(intercept))
 
     def weights_at(self, indexes: np.ndarray) -> np.ndarray:
-        """The weights at the distinct ``indexes``, 0 where none is stored."""
-        _, wanted, stored = np.intersect1d(indexes, self.weights.indices, return_indices=True)
-        weights = np.zeros(len(indexes))
-        weights[wanted] = self.weights.values[stored]
-        return weights
+        """The weights at ``indexes``, 0 where none is stored."""
+        return self.by_place[self.places(indexes)]
+
+    def for_tasks(self) -> tuple:
+        """The fields of ``LinearModel``, which a task can unpickle without this package."""
+        return self.num_features, self.input_cols, self.indexes, self.weights, self.intercept
 
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A model of any size whose ``weights`` (feature_index, weight) stay distributed."""
+    """A model of any size: all but its weights, which stay rows of (feature_index, weight)."""
 
     model_id: int
-    num_features: int
-    intercept: float
+    header: ClickModel
     weights: DataFrame
-    n_weights: int
-    reg_param: float = 0.0
-    elastic_net_param: float = 0.0
-    input_cols: tuple[str, ...] = FEATURE_COLUMNS
-
-    def in_memory(self) -> ClickModel:
-        """Fetch the weights; refuses a model with more than ``MAX_WEIGHTS_IN_MEMORY``."""
-        if self.n_weights > MAX_WEIGHTS_IN_MEMORY:
-            raise ValueError(f"Model {self.model_id} has too many weights: {self.n_weights}")
-        reachable = self.weights.where(f"feature_index BETWEEN 0 AND {self.num_features - 1}")
-        table = reachable.toArrow().sort_by("feature_index")
-        vector = SparseVector(
-            self.num_features, table["feature_index"].to_numpy(), table["weight"].to_numpy()
-        )
-        penalty = (self.reg_param, self.elastic_net_param)
-        return ClickModel(self.intercept, vector, *penalty, self.input_cols)
+
+    def in_memory(self, limit: int = MAX_WEIGHTS_IN_MEMORY) -> ClickModel:
+        """Fetch the weights, or raise ``ModelTooLarge`` if there are more than ``limit``."""
+        reachable = F.col("feature_index").between(0, self.header.num_features - 1)
+        table = self.weights.where(reachable).limit(limit + 1).toArrow().sort_by("feature_index")
+        if len(table) > limit:
+            raise ModelTooLarge(f"Model {self.model_id} has more than {limit} weights.")
+        indexes, weights = (table[name].to_numpy() for name in ("feature_index", "weight"))
+        return replace(self.header, indexes=indexes, weights=weights)

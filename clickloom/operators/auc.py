@@ -5,18 +5,25 @@ lower tallies. Tallies merge into coarser tallies of the same shape, which is ho
 size is ranked range by range.
 """
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.values import count_clicks, count_non_clicks
+from clickloom.kernels import ranks
 from clickloom.operators.joins import lookup_join
 from clickloom.operators.ordering import RANGE, earlier_rows, quantile_cuts, with_range
 from clickloom.runtime.frames import for_sketching
 from clickloom.runtime.storage import checkpointed
 from clickloom.schema import LABEL
 
+# About 50 MB of sorted runs, which is what one task is asked to rank at a time.
+SCORES_PER_PART = 2**22
+
 
 def tally(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     """``n_clicks`` and ``n_non_clicks`` per group and distinct score; ties combine map-side."""
@@ -32,10 +39,11 @@ def _with_tied_wins(tallies: DataFrame) -> DataFrame:
 
 def _merge(tallies: DataFrame, into: Sequence[str], order: str) -> DataFrame:
     lower = F.coalesce(F.sum("n_non_clicks").over(earlier_rows(into, order)), F.lit(0))
+    amounts = [name for name in tallies.columns if name not in (*into, order)]
     return (
         tallies.withColumn("wins", F.col("wins") + F.col("n_clicks") * lower.cast("double"))
         .groupBy(*into)
-        .agg(*[F.sum(name).alias(name) for name in ("n_clicks", "n_non_clicks", "wins")])
+        .agg(*[F.sum(name).alias(name) for name in amounts])
     )
 
 
@@ -64,6 +72,38 @@ def area_under_bins(tallies: DataFrame, by: Sequence[str], bin_no: str) -> DataF
     return _with_auc(_merge(_with_tied_wins(tallies), by, bin_no))
 
 
+def area_under_runs(runs: DataFrame, most_rows: int) -> DataFrame:
+    """The exact ``auc`` per ``case_no`` from ``sorted_runs`` of at most ``most_rows`` rows a case.
+
+    This is for rows that have many scores each: Spark moves whole runs instead of single scores.
+    A case that is too large for one task is cut into ranges at its own quantiles.
+    """
+    sums = "".join(f", {name} double" for name in ranks.sum_columns(runs.columns))
+    n_parts = math.ceil(most_rows / SCORES_PER_PART)
+    parts = runs.withColumn("part", F.lit(0).cast("bigint"))
+    if n_parts > 1:
+        dealt = checkpointed(runs.withColumn("part", F.floor(F.rand() * n_parts)))
+        parts = dealt.groupBy("case_no", "part").applyInArrow(
+            partial(ranks.cut_runs, _cuts_by_case(dealt, n_parts)), parts.schema
+        )
+    tallies = parts.groupBy("case_no", "part").applyInArrow(
+        ranks.count_wins,
+        f"case_no bigint, part bigint, n_clicks bigint, n_non_clicks bigint, wins double{sums}",
+    )
+    return _with_auc(_merge(tallies, ["case_no"], "part") if n_parts > 1 else tallies.drop("part"))
+
+
+def _cuts_by_case(runs: DataFrame, n_parts: int) -> dict[int, np.ndarray]:
+    drawn = for_sketching(runs.mapInArrow(ranks.sample_scores, "case_no bigint, score double"))
+    cuts = F.percentile_approx("score", _even_shares(n_parts), 4 * n_parts)
+    return {case_no: np.unique(found) for case_no, found in drawn.groupBy("case_no").agg(cuts).collect()}
+
+
+def _even_shares(n_parts: int) -> Column:
+    """The shares that lie between ``n_parts`` equal parts, as one literal."""
+    return F.expr(f"array({', '.join(f'{step / n_parts}D' for step in range(1, n_parts))})")
+
+
 def binned_area_under_roc(
     scored: DataFrame, by: Sequence[str], score: str = "probability", bins: int = 1000
 ) -> DataFrame:
@@ -74,8 +114,7 @@ def binned_area_under_roc(
     of that however the scores crowd or tie.
     """
     n_edges = bins // 2
-    shares = [step / (n_edges + 1) for step in range(1, n_edges + 1)]
-    quantiles = F.percentile_approx(score, F.expr(f"array({', '.join(f'{s}D' for s in shares)})"))
+    quantiles = F.percentile_approx(score, _even_shares(n_edges + 1))
     clicks = for_sketching(scored.where(F.col(LABEL) == 1))
     edges = checkpointed(clicks.groupBy(*by).agg(quantiles.alias("edges")))
     rows = lookup_join(scored, edges, list(by), "left", score, edges.count() * n_edges)

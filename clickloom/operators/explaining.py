@@ -1,30 +1,27 @@
 """What a hashed model has learned, told in the log's own columns and values."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.hashing import feature_index
-from clickloom.functions.logistic import probability, rank_score
-from clickloom.functions.values import column_name, is_labelled
+from clickloom.functions.values import is_labelled
+from clickloom.kernels import scores
+from clickloom.kernels.ranks import RUN_SCHEMA
 from clickloom.models import SavedModel
-from clickloom.operators.auc import area_under_roc
-from clickloom.operators.features import FEATURES, hash_features, term_counts, vector_entries
-from clickloom.operators.joins import fits_broadcast
-from clickloom.operators.ordering import quantile_cuts
-from clickloom.operators.scoring import contribution, margins, weighted_terms, with_margin
-from clickloom.runtime.frames import local_frame, spread
-from clickloom.runtime.storage import checkpointed
-from clickloom.schema import FEATURE_COLUMNS, LABEL
-
-# Subtracting a contribution larger than this would cost the margin its ninth decimal.
-_LARGE_CONTRIBUTION = 1e3
+from clickloom.operators.auc import area_under_runs
+from clickloom.operators.features import term_counts, term_order
+from clickloom.operators.scoring import Model, beside, map_scored
+from clickloom.runtime.frames import local_frame
+from clickloom.schema import LABEL
 
 
 def name_weights(impressions: DataFrame, model: SavedModel) -> DataFrame:
     """For each weight, how many terms of the log stand behind it, and the commonest of them."""
     behind = (
-        term_counts(spread(impressions, "row_id"))
-        .groupBy(feature_index(model.num_features).cast("bigint").alias("feature_index"))
+        term_counts(impressions)
+        .groupBy(feature_index("term_hash", model.header.num_features).alias("feature_index"))
         .agg(
             F.count("*").alias("n_terms"),
             F.sum("n_occurrences").alias("n_occurrences"),
@@ -37,76 +34,41 @@ def name_weights(impressions: DataFrame, model: SavedModel) -> DataFrame:
     )
 
 
-def main_contributions(impressions: DataFrame, model: SavedModel, count: int = 3) -> DataFrame:
-    """For each impression, the ``count`` columns that move its margin most."""
-    strongest = Window.partitionBy("row_id").orderBy(F.abs("contribution").desc(), "column_no")
-    return (
-        weighted_terms(impressions, [model], "row_id")
-        .select("row_id", "column_no", contribution(model).alias("contribution"))
-        .where(F.col("contribution") != 0)
-        .withColumn("place", F.row_number().over(strongest))
-        .where(F.col("place") <= count)
-        .select("row_id", "place", column_name(F.col("column_no")), "contribution")
-    )
+def main_contributions(impressions: DataFrame, model: Model, count: int = 3) -> DataFrame:
+    """For each impression, the ``count`` columns that move its margin most; nothing is shuffled."""
+    schema = beside(impressions, ["row_id"], "place int, column_name string, contribution double")
+    kernel = partial(scores.strongest_columns, count)
+    return map_scored(impressions, [model], kernel, schema, ["row_id"])
 
 
 def column_knockouts(impressions: DataFrame, model: SavedModel) -> DataFrame:
     """For each column, the AUC that is left when it goes missing, and how far margins then move."""
-    rows = checkpointed(_contributions_by_column(impressions.where(is_labelled()), model))
-    # Column number 0 knocks out nothing and gives the full model's AUC.
-    cases = rows.selectExpr("*", "posexplode(array_prepend(parts, 0D)) AS (column_no, part)")
-    the_rest = F.when(F.abs("part") < _LARGE_CONTRIBUTION, F.expr("total - part")).otherwise(
-        F.expr("aggregate(filter(parts, (p, i) -> i + 1 <> column_no), 0D, (sum, p) -> sum + p)")
-    )
-    scored = cases.select("column_no", LABEL, rank_score(model.intercept + the_rest).alias("score"))
-    cuts = quantile_cuts(scored.sample(1 / len(FEATURE_COLUMNS), seed=0), "score")
-
-    areas = area_under_roc(scored, ["column_no"], "score", cuts)
-    auc = dict(areas.select("column_no", "auc").collect())
-    moved = dict(cases.groupBy("column_no").agg(F.avg(F.abs("part"))).collect())
-    return local_frame(
-        impressions.sparkSession,
-        [
-            (name, auc.get(0), auc.get(number), moved.get(number))
-            for number, name in enumerate(FEATURE_COLUMNS, start=1)
-        ],
-        "column_name string, auc_full double, auc_without double, mean_abs_contribution double",
-    )
-
-
-def _contributions_by_column(labelled: DataFrame, model: SavedModel) -> DataFrame:
-    """Per impression: ``label``, the array ``parts`` of its 39 contributions, and their ``total``."""
-    parts = ", ".join(
-        f"coalesce(max(IF(column_no = {number}, part, NULL)), 0D)"
-        for number in range(1, len(FEATURE_COLUMNS) + 1)
-    )
+    labelled, schema = impressions.where(is_labelled()), f"{RUN_SCHEMA}, moved double"
+    runs = map_scored(labelled, [model], scores.knockout_runs, schema, [LABEL])
+    knocked_out = enumerate([None, *term_order(labelled, model.header.input_cols)])
+    cases = local_frame(impressions.sparkSession, knocked_out, "case_no bigint, column_name string")
+    # This window holds one row per column.
+    auc_full = F.first("auc").over(Window.orderBy("case_no"))
     return (
-        weighted_terms(labelled, [model], "row_id", [LABEL])
-        .withColumn("part", contribution(model))
-        .groupBy("row_id", LABEL)
-        .agg(F.expr(f"array({parts}) AS parts"))
-        .selectExpr(LABEL, "parts", "aggregate(parts, 0D, (sum, p) -> sum + p) AS total")
+        cases.join(area_under_runs(runs, labelled.count()), "case_no", "left")
+        .select(
+            "column_name",
+            auc_full.alias("auc_full"),
+            F.col("auc").alias("auc_without"),
+            F.expr("moved / (n_clicks + n_non_clicks) AS mean_abs_contribution"),
+        )
+        .where(F.col("column_name").isNotNull())
     )
 
 
 def feature_residuals(impressions: DataFrame, model: SavedModel) -> DataFrame:
     """Observed against expected clicks at every feature; their gap is the slope of the loss."""
-    labelled = impressions.where(is_labelled())
-    hashed = hash_features(spread(labelled, "row_id"), num_features=model.num_features)
-    if fits_broadcast(model.n_weights):
-        scored = with_margin(model.in_memory(), hashed)
-    else:
-        scored = hashed.select("row_id", LABEL, FEATURES).join(margins(labelled, model), "row_id")
-    predicted = scored.withColumn("probability", probability(F.col("margin")))
+    schema = "feature_index bigint, n_rows bigint, observed double, expected double"
     sums = (
-        vector_entries(predicted, [LABEL, "probability"])
+        map_scored(impressions.where(is_labelled()), [model], scores.residuals, schema, [LABEL])
         .groupBy("feature_index")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum(F.col(LABEL) * F.col("value")).alias("observed"),
-            F.sum(F.col("probability") * F.col("value")).alias("expected"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in ("n_rows", "observed", "expected")])
     )
     return sums.join(model.weights, "feature_index", "left").selectExpr(
-        "feature_index", "n_rows", "coalesce(weight, 0D) AS weight", "observed", "expected"
+        "int(feature_index)", "n_rows", "coalesce(weight, 0D) AS weight", "observed", "expected"
     )

@@ -1,18 +1,25 @@
 """The hashing trick, and reports on the feature space that it makes.
 
 A finite count adds its value at the index of the term ``col_N``; a non-null category adds 1 at
-the index of ``col_N=value``. There are two views of this: one sparse vector per row, for fitting,
-and one row per term, for joining with weights and for telling the columns apart.
+the index of ``col_N=value``. ``hash_features`` gives this as one Spark ML vector per row.
+``map_terms`` gives it batch by batch, with each distinct term hashed once, the columns still told
+apart and the width left open, so that one scan can serve many models.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, NumericType, StructType
 
-from clickloom.functions.hashing import feature_index, with_term_hash
+from clickloom.functions.hashing import feature_index, term_hash
 from clickloom.functions.values import finite
+from clickloom.kernels import moments
+from clickloom.kernels.terms import CATEGORIES, NUMBERS, Terms, for_each_batch
+from clickloom.operators.profiling import cells
 from clickloom.schema import CATEGORY_COLUMNS, COUNT_COLUMNS, FEATURE_COLUMNS
 from clickloom.settings import DEFAULT_WIDTH
 
@@ -43,61 +50,73 @@ def vector_entries(hashed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return vectors.selectExpr(*keep, entries).where("value <> 0")
 
 
-def term_rows(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """39 rows per impression, in column order: ``keep``, ``column_no``, ``term`` and ``value``.
+def _is_numeric(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, NumericType)
 
-    ``term`` and ``value`` are null where the column adds nothing.
-    """
-    prefixes = [f"'{name}'" for name in COUNT_COLUMNS] + [f"'{name}='" for name in CATEGORY_COLUMNS]
-    suffixes = ["''"] * len(COUNT_COLUMNS) + list(CATEGORY_COLUMNS)
-    # Terms are put together after the explode, which keeps the generated code small.
-    cells = df.selectExpr("*", f"array({', '.join(COUNT_COLUMNS)}) AS _counts").selectExpr(
-        *keep, "_counts", f"posexplode(array({', '.join(suffixes)})) AS (_place, _suffix)"
-    )
-    amounts = cells.selectExpr(
-        *keep,
-        "_place + 1 AS column_no",
-        f"concat(array({', '.join(prefixes)})[_place], _suffix) AS term",
-        f"IF(_place < {len(COUNT_COLUMNS)}, double(get(_counts, _place)), 1D) AS value",
-    )
-    adds = "term IS NOT NULL AND abs(value) < double('inf')"
-    return amounts.selectExpr(
-        *keep, "column_no", f"IF({adds}, term, NULL) AS term", f"IF({adds}, value, NULL) AS value"
-    )
+
+def term_order(df: DataFrame, input_cols: Sequence[str]) -> tuple[str, ...]:
+    """The columns in the order that ``map_terms`` gives them: numbers first, then categories."""
+    return tuple(sorted(input_cols, key=lambda name: not _is_numeric(df, name)))
+
+
+def map_terms(
+    df: DataFrame,
+    kernel: Callable[[pa.RecordBatch, Terms], pa.RecordBatch],
+    schema: StructType | str,
+    keep: Sequence[Column | str] = (),
+    input_cols: Sequence[str] = FEATURE_COLUMNS,
+) -> DataFrame:
+    """Apply ``kernel`` to the columns ``keep`` and the hashed terms of each batch of rows."""
+    numeric = [name for name in input_cols if _is_numeric(df, name)]
+    categorical = [name for name in input_cols if name not in numeric]
+    all_floats = all(df.schema[name].dataType == FloatType() for name in numeric)
+    number_type = "float" if all_floats else "double"
+
+    def as_array(names: Sequence[str], kind: str, alias: str) -> Column:
+        elements = ", ".join(f"{kind}(`{name}`)" for name in names)
+        return F.expr(f"CAST(array({elements}) AS array<{kind}>) AS {alias}")
+
+    # Spark writes two arrays to Arrow faster than it writes their elements as 39 columns.
+    arrays = as_array(numeric, number_type, NUMBERS), as_array(categorical, "string", CATEGORIES)
+    apply = partial(for_each_batch, term_order(df, input_cols), kernel)
+    return df.select(*keep, *arrays).mapInArrow(apply, schema)
 
 
 def term_counts(df: DataFrame) -> DataFrame:
     """One row per distinct ``term``, with ``n_occurrences`` and ``term_hash``."""
-    counted = term_rows(df).groupBy("term").agg(F.count("term").alias("n_occurrences"))
-    return with_term_hash(counted.where("n_occurrences > 0"))
+    counts = cells(df, COUNT_COLUMNS).where(finite("value").isNotNull()).groupBy("column_no").count()
+    values = cells(df, CATEGORY_COLUMNS).dropna().groupBy("column_no", "value").count()
+    terms = values.unionByName(counts, allowMissingColumns=True).selectExpr(
+        "concat_ws('=', concat('col_', column_no), value) AS term", "count AS n_occurrences"
+    )
+    return terms.withColumn("term_hash", term_hash("term"))
 
 
-def feature_stats(hashed: DataFrame, n_rows: int) -> DataFrame:
-    """Describe each feature that is ever non-zero, over all ``n_rows`` vectors, zeros included.
+def feature_stats(df: DataFrame, num_features: int = DEFAULT_WIDTH) -> DataFrame:
+    """Describe each feature that is ever non-zero, over all rows, zeros included.
 
-    Only the stored entries are aggregated; the zeros join in afterwards as one more group.
+    Only the non-zero values are aggregated; the zeros join in afterwards as one more group.
     """
-    stored = (
-        vector_entries(hashed)
-        .groupBy("feature_index")
-        .agg(
-            F.count("*").alias("n_nonzero"),
-            F.sum("value").alias("total"),
-            F.var_pop("value").alias("variance"),
-            F.min("value").alias("lowest"),
-            F.max("value").alias("highest"),
-        )
+    batches = map_terms(
+        df,
+        partial(moments.moments_batch, num_features),
+        "feature_index bigint, n_nonzero double, mean double, scatter double, max_abs double",
+    )
+    spread_of_means = "sum(n_nonzero * mean * mean) - pow(sum(n_nonzero * mean), 2) / sum(n_nonzero)"
+    stored = batches.groupBy("feature_index").agg(
+        F.sum("n_nonzero").alias("n_nonzero"),
+        F.expr("sum(n_nonzero * mean) AS total"),
+        F.sum("scatter").alias("within"),
+        F.expr(f"IF(min(mean) < max(mean), greatest({spread_of_means}, 0), 0) AS between"),
+        F.max("max_abs").alias("max_abs"),
     )
-    n_nonzero, total = F.col("n_nonzero"), F.col("total")
-    varies = F.col("lowest") < F.col("highest")
-    within = F.when(varies, F.col("variance") * n_nonzero).otherwise(0.0)
-    between = total * total / n_nonzero * ((n_rows - n_nonzero) / n_rows)
-    return stored.select(
-        "feature_index",
-        "n_nonzero",
-        (total / n_rows).alias("mean"),
-        F.sqrt(F.try_divide(within + between, F.lit(n_rows - 1))).alias("sd"),
-        F.greatest(F.abs("lowest"), F.abs("highest")).alias("max_abs"),
+    from_zeros = "total * total / n_nonzero * ((n_rows - n_nonzero) / n_rows)"
+    return stored.withColumn("n_rows", df.agg(F.count("*")).scalar()).selectExpr(
+        "int(feature_index)",
+        "bigint(n_nonzero)",
+        "total / n_rows AS mean",
+        f"sqrt(try_divide(within + between + {from_zeros}, n_rows - 1)) AS sd",
+        "max_abs",
     )
 
 
@@ -107,7 +126,7 @@ def collision_report(df: DataFrame, widths: Sequence[int]) -> DataFrame:
     indexes = (
         term_counts(df)
         .withColumn("num_features", width)
-        .groupBy("num_features", feature_index(F.col("num_features")))
+        .groupBy("num_features", feature_index("term_hash", F.col("num_features")))
         .agg(F.count("*").alias("terms"), F.sum("n_occurrences").alias("uses"))
     )
     shared = F.col("terms") > 1

@@ -1,22 +1,23 @@
 """How well saved models do on the current impressions."""
 
-from collections.abc import Sequence
-from itertools import batched
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.logistic import log_loss, prediction, probability, rank_score
+from clickloom.functions.logistic import prediction, probability, rank_score
 from clickloom.functions.values import is_labelled
+from clickloom.kernels import scores
+from clickloom.kernels.ranks import RUN_SCHEMA
 from clickloom.models import SavedModel
-from clickloom.operators.auc import area_under_roc
+from clickloom.operators.auc import area_under_roc, area_under_runs
 from clickloom.operators.ordering import top_rows
-from clickloom.operators.scoring import margin, margins, weight, weighted_terms
+from clickloom.operators.scoring import Model, beside, map_scored, margins
 from clickloom.runtime.frames import local_frame, union_all
 from clickloom.runtime.storage import checkpointed
-from clickloom.schema import COUNT_COLUMNS, LABEL
+from clickloom.schema import LABEL
 
-# Models that share one scan of the log, which also bounds the broadcasts held at a time.
+# Models that share one scan of the log, which also bounds the weights that a task holds.
 MODELS_PER_SCAN = 8
 
 
@@ -26,46 +27,29 @@ def _auc_of_margins(scored: DataFrame, by: str) -> DataFrame:
 
 def evaluate_models(impressions: DataFrame, *models: SavedModel) -> DataFrame:
     """One row per model: ``n_rows``, ``auc``, ``accuracy`` and ``log_loss``."""
-    labelled = impressions.where(is_labelled())
-    scored = union_all(_margins_of(labelled, some) for some in batched(models, MODELS_PER_SCAN))
-    means = scored.groupBy("model_id").agg(
-        F.count("*").alias("n_rows"),
-        F.avg((prediction(F.col("margin")) == F.col(LABEL)).cast("double")).alias("accuracy"),
-        F.avg(log_loss(F.col("margin"), F.col(LABEL))).alias("log_loss"),
-    )
-    ids = [(model.model_id,) for model in models]
-    return (
-        local_frame(impressions.sparkSession, ids, "model_id bigint")
-        .join(means.join(_auc_of_margins(scored, "model_id"), "model_id"), "model_id", "left")
-        .selectExpr("model_id", "coalesce(n_rows, 0) AS n_rows", "auc", "accuracy", "log_loss")
+    labelled, schema = impressions.where(is_labelled()), f"{RUN_SCHEMA}, n_right double, loss double"
+
+    def runs_from(first: int) -> DataFrame:
+        some = models[first : first + MODELS_PER_SCAN]
+        return map_scored(labelled, some, partial(scores.model_runs, first), schema, [LABEL])
+
+    n_rows = labelled.count()
+    runs = union_all(map(runs_from, range(0, len(models), MODELS_PER_SCAN)))
+    cases = local_frame(
+        impressions.sparkSession,
+        [(case_no, model.model_id, n_rows) for case_no, model in enumerate(models)],
+        "case_no bigint, model_id bigint, n_rows bigint",
     )
-
-
-def _margins_of(labelled: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
-    """``label``, ``model_id`` and ``margin`` for every row and model, from one scan."""
-    terms = weighted_terms(labelled, models, "row_id", [LABEL])
-    side_by_side = F.array(*[margin(model, models) for model in models]).alias("margins")
-    scored = checkpointed(terms.groupBy("row_id", LABEL).agg(side_by_side).drop("row_id"))
-    model_ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
-    return scored.selectExpr(LABEL, "posexplode(margins) AS (place, margin)").select(
-        LABEL, model_ids[F.col("place")].alias("model_id"), "margin"
+    return cases.join(area_under_runs(runs, n_rows), "case_no", "left").selectExpr(
+        "model_id", "n_rows", "auc", "n_right / n_rows AS accuracy", "loss / n_rows AS log_loss"
     )
 
 
-def quality_by_day(impressions: DataFrame, model: SavedModel) -> DataFrame:
+def quality_by_day(impressions: DataFrame, model: Model) -> DataFrame:
     """Each day's calibration and AUC, and the share of its categories that have no weight."""
-    keep = ["log_day", LABEL]
-    is_category = (F.col("column_no") > len(COUNT_COLUMNS)) & F.col("value").isNotNull()
-    scored = checkpointed(
-        weighted_terms(impressions.where(is_labelled()), [model], "row_id", keep)
-        .groupBy("row_id", *keep)
-        .agg(
-            margin(model).alias("margin"),
-            F.count_if(is_category).alias("n_values"),
-            F.count_if(is_category & weight(model).isNull()).alias("n_uncovered"),
-        )
-        .drop("row_id")
-    )
+    labelled, keep = impressions.where(is_labelled()), ["log_day", LABEL]
+    schema = beside(labelled, keep, "margin double, n_values bigint, n_uncovered bigint")
+    scored = checkpointed(map_scored(labelled, [model], scores.coverage, schema, keep))
     means = scored.groupBy("log_day").agg(
         F.count("*").alias("n_rows"),
         F.avg(LABEL).alias("click_rate"),
@@ -77,21 +61,16 @@ def quality_by_day(impressions: DataFrame, model: SavedModel) -> DataFrame:
     )
 
 
-def auc_by_value(impressions: DataFrame, model: SavedModel, column: str) -> DataFrame:
+def auc_by_value(impressions: DataFrame, model: Model, column: str) -> DataFrame:
     """The AUC within each non-null value of ``column`` that has both labels."""
     counted = impressions.where(is_labelled() & F.col(column).isNotNull())
-    scored = checkpointed(margins(counted, model, keep=[column, LABEL]).drop("row_id"))
+    scored = checkpointed(margins(counted, {"margin": model}, [column, LABEL]))
     return _auc_of_margins(scored, column).where(F.col("auc").isNotNull())
 
 
-def compare_models(impressions: DataFrame, old: SavedModel, new: SavedModel) -> DataFrame:
+def compare_models(impressions: DataFrame, old: Model, new: Model) -> DataFrame:
     """Per day, how far the probabilities move and how many decisions flip, rightly or wrongly."""
-    keep = ["log_day", LABEL]
-    scored = (
-        weighted_terms(impressions, [old, new], "row_id", keep)
-        .groupBy("row_id", *keep)
-        .agg(margin(old, [new]).alias("old"), margin(new, [old]).alias("new"))
-    )
+    scored = margins(impressions, {"old": old, "new": new}, ["log_day", LABEL])
     before, after = prediction(F.col("old")), prediction(F.col("new"))
     change = probability(F.col("new")) - probability(F.col("old"))
     return scored.groupBy("log_day").agg(
@@ -104,9 +83,9 @@ def compare_models(impressions: DataFrame, old: SavedModel, new: SavedModel) ->
     )
 
 
-def top_scored(impressions: DataFrame, model: SavedModel, count: int = 100) -> DataFrame:
+def top_scored(impressions: DataFrame, model: Model, count: int = 100) -> DataFrame:
     """Each day's ``count`` likeliest clicks, ties to the lower ``row_id``."""
-    scored = margins(impressions, model, keep=["log_day"])
+    scored = margins(impressions, {"margin": model}, ["row_id", "log_day"])
     order = [rank_score(F.col("margin")).desc(), F.col("row_id")]
     return top_rows(scored, ["log_day"], order, count, "row_id").select(
         "log_day", "place", "row_id", probability(F.col("margin")).alias("probability")

@@ -11,17 +11,19 @@ from clickloom.schema import (
     CATEGORY_COLUMNS,
     COUNT_COLUMNS,
     FEATURE_COLUMNS,
+    LABEL,
     LEDGER_SCHEMA,
     LOG_COLUMNS,
     NATURAL_KEY,
 )
-from clickloom.settings import DEFAULT_WIDTH, Settings
+from clickloom.settings import Settings
 from clickloom.sources import archive
 from clickloom.sources.model_store import load_model, save_model, saved_models
 from clickloom.sources.tables import read_table
 from clickloom.training import fit, refit, studies, tuning
-from clickloom.training.descent import packed_rows
 from clickloom.training.experiment import run_on_log
+from clickloom.training.packing import packed_rows
+from clickloom.training.samples import View
 
 
 def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +40,12 @@ def train_evaluate_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model, save it, load it again, and score the held-out impressions with that."""
     train, test = split_train_test(_impressions(spark, data_dir).where(is_labelled()), ["row_id"])
-    model = fit.train_model(train)
-    if model is None:
+    fitted = fit.fit_logistic(train)
+    if fitted is None:
         return local_frame(spark, [], "row_id bigint, label int, probability double, prediction int")
     folder = fresh_path(spark, "model")
-    save_model(spark, model, folder)
-    scored = score(load_model(spark, folder), test)
+    save_model(spark, fitted.model, folder)
+    scored = score(test, load_model(spark, folder), ["row_id", LABEL])
     return scored.selectExpr("row_id", "int(label)", "probability", "prediction")
 
 
@@ -64,24 +66,24 @@ def fit_numeric_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pause a fit after 20 iterations, resume it from its saves, and show the objective's fall."""
-    folder, history = fresh_path(spark, "fit"), {}
-    with packed_rows(_impressions(spark, data_dir), DEFAULT_WIDTH) as rows:
-        if rows.has_both_labels:
-            refit.resumable_fit(spark, rows, folder, stop_after=20)
-            history = refit.resumable_fit(spark, rows, folder)
-    report = [(iteration, rows.n_rows, value) for iteration, value in history.items()]
+    folder, view, history = fresh_path(spark, "fit"), View(), {}
+    with packed_rows(_impressions(spark, data_dir), view) as rows:
+        train = rows.samples[view].train
+        if train.has_both_labels:
+            refit.resumable_fit(rows, view, folder, stop_after=20)
+            history = refit.resumable_fit(rows, view, folder)
+    report = [(iteration, train.rows, value) for iteration, value in history.items()]
     return local_frame(spark, report, "iteration int, n_train bigint, objective double")
 
 
 def warm_start_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the newest saved model on the current log, save it anew, and report the gain."""
-    report = []
+    impressions, report = _impressions(spark, data_dir), []
     for saved in saved_models(spark, data_dir, newest=1):
-        with packed_rows(_impressions(spark, data_dir), saved.num_features) as rows:
-            if rows.has_both_labels:
-                model, *objectives = refit.warm_start(rows, saved.in_memory())
-                save_model(spark, model, fresh_path(spark, "model"))
-                report.append((saved.model_id, rows.n_rows, *objectives))
+        if refreshed := refit.warm_start(impressions, saved.in_memory(), Settings(max_iter=100)):
+            model, *gain = refreshed
+            save_model(spark, model, fresh_path(spark, "model"))
+            report.append((saved.model_id, *gain))
     schema = "model_id bigint, n_train bigint, start_objective double, final_objective double"
     return local_frame(spark, report, schema)
 

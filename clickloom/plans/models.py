@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.models import SavedModel
+from clickloom.models import ClickModel, SavedModel
 from clickloom.operators import explaining, monitoring, scoring
 from clickloom.schema import NATURAL_KEY
 from clickloom.sources.model_store import saved_models
@@ -21,7 +21,7 @@ def _report(
     if len(models) >= needed:
         return report(impressions, *models)
     no_weights = read_table(spark, data_dir, "model_weights").drop("model_id").limit(0)
-    blanks = [SavedModel(model_id, 1, 0.0, no_weights, 0) for model_id in range(needed)]
+    blanks = [SavedModel(model_id, ClickModel.blank(), no_weights) for model_id in range(needed)]
     return report(impressions.limit(0), *blanks).limit(0)
 
 

@@ -36,9 +36,7 @@ def hash_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every hashed feature: how often it is set, its mean and its deviation."""
-    impressions = _impressions(spark, data_dir)
-    hashed = features.hash_features(spread(impressions, "row_id"))
-    return features.feature_stats(hashed, impressions.count())
+    return features.feature_stats(_impressions(spark, data_dir))
 
 
 def hash_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:

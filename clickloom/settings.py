@@ -8,6 +8,7 @@ SPLIT_SEED = 12345
 TRAIN_SHARE = 0.9
 
 _MAX_INT = 2**31 - 1
+UNTIL_CONVERGED = _MAX_INT
 
 
 @dataclass(frozen=True)

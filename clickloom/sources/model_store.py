@@ -4,6 +4,7 @@ A folder holds any number of models. Saving only ever adds to it.
 """
 
 import uuid
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -29,18 +30,16 @@ def saved_models(spark: SparkSession, folder: str, newest: int | None = None) ->
     headers = _headers(spark, folder)
     rows = headers.collect() if newest is None else headers.take(newest)
     weights = read_table(spark, folder, "model_weights")
-    wanted = weights.where(F.col("model_id").isin([row.model_id for row in rows]))
-    sizes = dict(wanted.groupBy("model_id").count().collect())
     return [
         SavedModel(
-            model_id=row.model_id,
-            num_features=row.num_features,
-            intercept=row.intercept,
-            weights=weights.where(F.col("model_id") == row.model_id).drop("model_id"),
-            n_weights=sizes.get(row.model_id, 0),
-            reg_param=row.reg_param,
-            elastic_net_param=row.elastic_net_param,
-            input_cols=tuple(row.input_cols or FEATURE_COLUMNS),
+            row.model_id,
+            replace(
+                ClickModel.blank(row.num_features, tuple(row.input_cols or FEATURE_COLUMNS)),
+                intercept=row.intercept,
+                reg_param=row.reg_param,
+                elastic_net_param=row.elastic_net_param,
+            ),
+            weights.where(F.col("model_id") == row.model_id).drop("model_id"),
         )
         for row in reversed(rows)
     ]
@@ -52,7 +51,7 @@ def save_model(spark: SparkSession, model: ClickModel, folder: str) -> int:
     Its row in ``saved_models`` is written last, so a save that is stopped leaves no model.
     """
     model_id = uuid.uuid4().int >> 65
-    weights = pa.table({"feature_index": model.weights.indices, "weight": model.weights.values})
+    weights = pa.table({"feature_index": model.indexes, "weight": model.weights})
     spark.createDataFrame(weights).selectExpr(
         f"bigint({model_id}) AS model_id", "bigint(feature_index)", "weight"
     ).coalesce(1).write.parquet(f"{folder}/model_weights.parquet", mode="append")

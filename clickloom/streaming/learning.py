@@ -7,8 +7,9 @@ from clickloom.models import ClickModel
 from clickloom.runtime.progress import last_progress, pack_arrays, save_progress, unpack_arrays
 from clickloom.settings import DEFAULT_WIDTH
 from clickloom.streaming.sinks import start_batches
-from clickloom.training.descent import packed_rows
 from clickloom.training.online import Belief
+from clickloom.training.packing import packed_rows
+from clickloom.training.samples import View
 
 
 def _last_belief(spark: SparkSession, folder: str, num_features: int) -> tuple[int, Belief]:
@@ -37,8 +38,9 @@ def start_online_training(
         learned, belief = _last_belief(batch.sparkSession, folder, num_features)
         if batch_id <= learned:
             return
-        with packed_rows(batch, num_features) as rows:
-            state = belief.after(rows)._asdict() | {"num_features": num_features}
+        view = View(num_features)
+        with packed_rows(batch, view) as rows:
+            state = belief.after(rows, view)._asdict() | {"num_features": num_features}
         save_progress(batch.sparkSession, f"{folder}/model", batch_id, pack_arrays(state))
 
     return start_batches(impressions, learn, folder, interval)

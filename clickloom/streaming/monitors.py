@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.functions.hashing import feature_index, with_term_hash
-from clickloom.functions.values import count_clicks, is_labelled
+from clickloom.functions.values import count_clicks, finite, is_labelled
+from clickloom.kernels import moments
+from clickloom.kernels.murmur import term_indexes
 from clickloom.operators.auc import area_under_bins, tally
-from clickloom.operators.features import term_rows
+from clickloom.operators.features import map_terms
 from clickloom.operators.metrics import share_right, usable_scores
-from clickloom.schema import LABEL, NATURAL_KEY
+from clickloom.schema import CATEGORY_COLUMNS, COUNT_COLUMNS, LABEL, NATURAL_KEY
 from clickloom.settings import DEFAULT_WIDTH
 from clickloom.streaming.sinks import (
     read_last_batch,
@@ -105,18 +106,28 @@ def start_hash_occupancy(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish, after every batch, how many feature indexes each day was the first to use."""
-    indexes = with_term_hash(term_rows(impressions, ["log_day"])).select(
-        "log_day", F.when(F.col("term").isNotNull(), feature_index(num_features)).alias("index")
+    categories = map_terms(
+        impressions,
+        partial(moments.first_days, num_features),
+        "feature_index bigint, log_day int",
+        ["log_day"],
+        CATEGORY_COLUMNS,
     )
+    counts = [
+        F.when(finite(name).isNotNull(), F.lit(index).cast("bigint"))
+        for name, index in zip(COUNT_COLUMNS, term_indexes(COUNT_COLUMNS, num_features).tolist())
+    ]
     # A row without an index stands for its day, so that a day with nothing new is listed too.
+    others = impressions.select(F.explode(F.array(F.lit(None), *counts)), "log_day")
+    day_itself = F.when(F.col("feature_index").isNull(), F.col("log_day")).alias("day_itself")
     first_days = (
-        indexes.unionByName(impressions.select("log_day"), allowMissingColumns=True)
-        .groupBy("index", F.when(F.col("index").isNull(), F.col("log_day")).alias("day_itself"))
+        categories.union(others)
+        .groupBy("feature_index", day_itself)
         .agg(F.min("log_day").alias("log_day"))
     )
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        days = state.groupBy("log_day").agg(F.count("index").alias("new_indexes"))
+        days = state.groupBy("log_day").agg(F.count("feature_index").alias("new_indexes"))
         so_far = F.sum("new_indexes").over(Window.orderBy("log_day"))
         write_batch(days.withColumn("used_indexes", so_far), f"{folder}/occupancy", batch_id)
 

@@ -1,12 +1,13 @@
 """Correcting each group's probabilities so that they match its observed click rates."""
 
-import pyarrow as pa
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.logistic import log_loss
+from clickloom.kernels.correction import CORRECTION_SCHEMA, fit_correction
 from clickloom.schema import LABEL
-from clickloom.training.kernels import fit_correction
 
 _CLIP = 1e-6
 
@@ -35,21 +36,5 @@ def recalibrate(scored: DataFrame, by: str, penalty: float = 1e-4) -> DataFrame:
             F.sum(log_loss(x, F.col(LABEL))).alias("loss"),
         )
     )
-    measures = ("n_rows", "slope", "intercept", "loss_before", "loss_after")
-
-    def fit_group(group: pa.Table) -> pa.Table:
-        labels, n_rows, lowest, highest, loss = (
-            group[name].to_numpy() for name in (LABEL, "n_rows", "lowest", "highest", "loss")
-        )
-        if labels.min() == labels.max() or lowest.min() == highest.max():
-            return pa.table({})
-        totals = {"n_rows": n_rows.sum(), "loss_before": loss.sum() / n_rows.sum()}
-        found = totals | fit_correction(penalty, group)
-        return pa.table({by: group[by][:1]} | {name: [found[name]] for name in measures})
-
-    key = f"{by} {scored.schema[by].dataType.simpleString()}"
-    return cells.groupBy(by).applyInArrow(
-        fit_group,
-        f"{key}, n_rows bigint, slope double, intercept double,"
-        " loss_before double, loss_after double",
-    )
+    schema = f"{by} {scored.schema[by].dataType.simpleString()}, {CORRECTION_SCHEMA}"
+    return cells.groupBy(by).applyInArrow(partial(fit_correction, by, penalty), schema)

@@ -1,148 +1,167 @@
-"""Logistic fits that start from given weights, which Spark ML's public API doesn't offer.
+"""Choosing the next weights of a penalised logistic fit from the gradients that Spark sums.
 
-The rows are packed once into blocks in the executors' cache. Each evaluation is one Spark job that
-adds up the blocks' gradients in a tree; only vectors the size of the model leave the executors.
+The method is L-BFGS, kept within an orthant where there is an L1 penalty (Andrew and Gao, 2007).
+Unlike Spark ML's estimator it can start from given weights, pause, and share passes over the rows
+with other fits: a search is a generator that yields weights and is sent the sums found for them.
 Weights run over the features in use, with the intercept last.
 """
 
-import operator
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Generator
+from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
 
-from clickloom.training import kernels
-from clickloom.training.dataset import UsedFeatures, hashed_training_set
-from clickloom.training.layout import merge_depth, tasks_per_fit
+from clickloom.settings import Settings
+from clickloom.training.samples import Sample
 
-_REMEMBERED_STEPS = 6
-# A fit has converged when the gain that its gradient promises is this share of the objective.
-_CONVERGED = 1e-7
-_SUFFICIENT_GAIN = 1e-4
-_STEP_TRIES = 30
-
-
-@dataclass(frozen=True)
-class PackedRows:
-    """Labelled, hashed rows, cached in the form that the gradient passes read."""
-
-    blocks: RDD
-    features: UsedFeatures
-    num_features: int
-    n_rows: int
-    n_clicks: int
-
-    @property
-    def has_both_labels(self) -> bool:
-        """Whether an unpenalised intercept has a finite best value."""
-        return 0 < self.n_clicks < self.n_rows
+type Search[Result] = Generator[np.ndarray, np.ndarray, Result]
 
-    def total(self, kernel: Callable, weights: np.ndarray) -> np.ndarray:
-        """One pass over all rows: the sum of a kernel's vectors."""
-        depth = merge_depth(self.blocks.getNumPartitions())
-        return self.blocks.mapPartitions(partial(kernel, weights)).treeReduce(operator.add, depth)
+# A fit has converged when the gain that is still in sight is this share of its objective. The
+# tighter tolerance is for fits in which a single weight or a single test row matters.
+USUAL_TOLERANCE = 1e-5
+TIGHT_TOLERANCE = 1e-13
 
-
-@contextmanager
-def packed_rows(df: DataFrame, num_features: int) -> Iterator[PackedRows]:
-    """Hash and pack the labelled impressions, for the length of a block.
-
-    The blocks are an RDD because they are read dozens of times, and a pass over an RDD needs no
-    query planning and can be summed in a tree.
-    """
-    with hashed_training_set(df, num_features) as train:
-        features = train.used_features()
-        tasks = tasks_per_fit(df.sparkSession, train.n_rows)
-        pack = partial(kernels.to_blocks, features.feature_index)
-        packed = train.as_arrays().coalesce(tasks).mapInArrow(pack, kernels.BLOCK_SCHEMA)
-        blocks = packed.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
-        blocks.count()
-    try:
-        yield PackedRows(blocks, features, num_features, train.n_rows, train.n_clicks)
-    finally:
-        blocks.unpersist()
+_REMEMBERED_STEPS = 8
+_SUFFICIENT_GAIN = 1e-4
+_ROUNDING_NOISE = 1e-15
 
 
 class Position(NamedTuple):
-    """All that a descent needs to carry on: where it is, and its latest steps and slope changes."""
+    """All that a search needs to carry on: where it is, and its last steps and gradient changes."""
 
-    weights: np.ndarray
+    point: np.ndarray
     value: float
     gradient: np.ndarray
-    steps: np.ndarray
-    changes: np.ndarray
+    iterations: int = 0
+    steps: tuple[np.ndarray, ...] = ()
+    changes: tuple[np.ndarray, ...] = ()
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    # BLAS would start threads that keep spinning on the cores which the tasks need next.
+    return np.einsum("i,i", left, right)
 
 
 class Objective:
-    """Mean log-loss + sum(stiffness / 2 * (weight - centre)^2), minimised by L-BFGS."""
-
-    def __init__(self, rows: PackedRows, stiffness: np.ndarray, centre: np.ndarray | float = 0.0):
-        self._rows, self._stiffness, self._centre = rows, stiffness, centre
-        rate = (rows.n_clicks + 1) / (rows.n_rows + 2)
-        bend = rate * (1 - rate) * np.append(rows.features.sd**2, 1.0) + stiffness
-        # A constant feature without a penalty has no bend, and its weight is never moved.
-        self._reach = np.divide(1.0, bend, out=np.zeros_like(bend), where=bend > 0)
-
-    def at(self, weights: np.ndarray) -> Position:
-        """Evaluate the objective, with no steps to remember."""
-        means = self._rows.total(kernels.gradient_and_loss, weights) / self._rows.n_rows
-        pull = self._stiffness * (weights - self._centre)
-        value = means[-1] + pull @ (weights - self._centre) / 2
-        nothing = np.empty((0, len(weights)))
-        return Position(weights, float(value), means[:-1] + pull, nothing, nothing)
-
-    def descend(self, position: Position, iterations: int) -> Position:
-        """Take up to ``iterations`` steps, each of which lowers the objective."""
-        for _ in range(iterations):
-            promise = position.gradient @ self._rescaled(position.gradient)
-            if promise <= _CONVERGED * position.value or not (lower := self._step(position)):
+    """Mean log-loss + sum(``l1`` * |weight| + ``stiffness`` / 2 * (weight - ``centre``)^2).
+
+    It is searched over points whose features are centred and scaled to a curvature of about 1.
+    A constant feature without stiffness has no curvature, and weighs 0.
+    """
+
+    def __init__(
+        self,
+        sample: Sample,
+        stiffness: np.ndarray,
+        l1: np.ndarray | float = 0.0,
+        centre: np.ndarray | float = 0.0,
+    ):
+        self._sample, self._stiffness, self._centre = sample, stiffness, centre
+        rate = (sample.train.clicks + 1) / (sample.train.rows + 2)
+        self._scale = np.sqrt(rate * (1 - rate) * np.append(sample.sd**2, 1.0) + stiffness)
+        self._reach = np.divide(1, self._scale, np.zeros_like(self._scale), where=self._scale > 0)
+        self._mean, self._l1 = np.append(sample.mean, 0.0), l1 * self._reach
+        self._is_sparse = self._l1.any()
+
+    @classmethod
+    def elastic_net(cls, sample: Sample, settings: Settings) -> Self:
+        """The objective of Spark ML's ``LogisticRegression`` with these settings."""
+        sd, share = np.append(sample.sd, 0.0), settings.elastic_net_param
+        return cls(sample, settings.reg_param * (1 - share) * sd**2, settings.reg_param * share * sd)
+
+    def weights(self, point: np.ndarray) -> np.ndarray:
+        """A point's weights, on the features' own scale."""
+        weights = point * self._reach
+        weights[-1] -= _dot(self._mean, weights)
+        return weights
+
+    def start(self, weights: np.ndarray | None = None) -> Search[Position]:
+        """Begin at ``weights``; by default at zeros, with the best intercept for them."""
+        if weights is None:
+            weights = np.append(np.zeros(len(self._sample.sd)), self._sample.train.log_odds)
+        centred = np.append(weights[:-1], weights[-1] + _dot(self._mean, weights))
+        return self._evaluate(centred * self._scale)
+
+    def descend(
+        self, position: Position, max_iter: int, tol: float = USUAL_TOLERANCE
+    ) -> Search[Position]:
+        """Take steps, each lowering the objective, until converged or ``max_iter`` are taken."""
+        while position.iterations < max_iter:
+            slope = self._steepest(position)
+            direction = self._direction(position, slope)
+            if max(_dot(slope, slope), -_dot(slope, direction)) <= tol * position.value:
+                break
+            lower = yield from self._step(position, slope, direction)
+            if lower is None:
                 break
             position = _remembering(position, lower)
         return position
 
-    def _rescaled(self, gradient: np.ndarray) -> np.ndarray:
-        """The step that a gradient would ask for if the features were centred and standardised."""
-        mean = np.append(self._rows.features.mean, 0.0)
-        step = self._reach * (gradient - mean * gradient[-1])
-        step[-1] -= mean @ step
-        return step
-
-    def _direction(self, position: Position) -> np.ndarray:
-        pairs = list(zip(position.steps, position.changes))
-        direction, shares = -position.gradient, []
-        for step, change in reversed(pairs):
-            shares.append(step @ direction / (step @ change))
-            direction = direction - shares[-1] * change
-        direction = self._rescaled(direction)
-        for step, change in pairs[-1:]:
-            direction *= step @ change / (change @ self._rescaled(change))
-        for step, change in pairs:
-            direction += (shares.pop() - change @ direction / (step @ change)) * step
+    def _evaluate(self, point: np.ndarray) -> Search[Position]:
+        weights = self.weights(point)
+        means = (yield weights) / self._sample.train.rows
+        offset = weights - self._centre
+        pull = self._stiffness * offset
+        value = means[-1] + _dot(pull, offset) / 2 + _dot(self._l1, np.abs(point))
+        slopes = means[:-1] + pull
+        return Position(point, float(value), (slopes - self._mean * slopes[-1]) * self._reach)
+
+    def _steepest(self, position: Position) -> np.ndarray:
+        """The gradient with the L1 penalty's share, which holds a zero weight as far as it can."""
+        if not self._is_sparse:
+            return position.gradient
+        holding = np.clip(-position.gradient, -self._l1, self._l1)
+        pushing = np.copysign(self._l1, position.point)
+        return position.gradient + np.where(position.point == 0, holding, pushing)
+
+    def _direction(self, position: Position, slope: np.ndarray) -> np.ndarray:
+        memory = list(zip(position.steps, position.changes))
+        if not self._is_sparse:
+            return _quasi_newton(slope, memory)
+        free = np.flatnonzero((position.point != 0) | (slope != 0))
+        direction = np.zeros_like(slope)
+        direction[free] = _quasi_newton(slope[free], [(s[free], c[free]) for s, c in memory])
         return direction
 
-    def _step(self, position: Position) -> Position | None:
-        """Shorten the step, by fitting a parabola to each failure, until it gains enough."""
-        direction, length = self._direction(position), 1.0
-        for _ in range(_STEP_TRIES):
-            promised = -length * (position.gradient @ direction)
-            reached = self.at(position.weights + length * direction)
+    def _step(
+        self, position: Position, slope: np.ndarray, direction: np.ndarray
+    ) -> Search[Position | None]:
+        """Shorten the step, by a parabola through each failure, until it gains enough."""
+        length = 1.0
+        while -length * _dot(slope, direction) > _ROUNDING_NOISE * position.value:
+            point = position.point + length * direction
+            if self._is_sparse:
+                orthant = np.where(position.point == 0, -slope, position.point)
+                point[(self._l1 > 0) & (point * orthant <= 0)] = 0
+            promised = _dot(slope, position.point - point)
+            if promised <= 0:
+                length /= 2
+                continue
+            reached = yield from self._evaluate(point)
             gained = position.value - reached.value
-            if gained >= _SUFFICIENT_GAIN * abs(promised):
+            if gained >= _SUFFICIENT_GAIN * promised:
                 return reached
             length *= np.clip(promised / (2 * (promised - gained)), 0.1, 0.5)
         return None
 
 
+def _quasi_newton(slope: np.ndarray, memory: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The way down, bent by the curvature that the remembered steps have shown."""
+    pairs = [(step, change, bend) for step, change in memory if (bend := _dot(step, change)) > 0]
+    direction, shares = -slope, []
+    for step, change, bend in reversed(pairs):
+        shares.append(_dot(step, direction) / bend)
+        direction -= shares[-1] * change
+    for _, change, bend in pairs[-1:]:
+        direction *= bend / _dot(change, change)
+    for step, change, bend in pairs:
+        direction += (shares.pop() - _dot(change, direction) / bend) * step
+    return direction
+
+
 def _remembering(before: Position, after: Position) -> Position:
-    step, change = after.weights - before.weights, after.gradient - before.gradient
-    if step @ change <= 0:
-        return after
     return after._replace(
-        steps=np.vstack([before.steps, step])[-_REMEMBERED_STEPS:],
-        changes=np.vstack([before.changes, change])[-_REMEMBERED_STEPS:],
+        iterations=before.iterations + 1,
+        steps=(*before.steps, after.point - before.point)[-_REMEMBERED_STEPS:],
+        changes=(*before.changes, after.gradient - before.gradient)[-_REMEMBERED_STEPS:],
     )

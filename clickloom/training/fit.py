@@ -1,39 +1,21 @@
-"""Fitting one penalised logistic regression with Spark ML."""
+"""Fitting penalised logistic regressions on hashed rows."""
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from clickloom.functions.values import finite
+from clickloom.kernels.murmur import term_indexes
 from clickloom.models import ClickModel
-from clickloom.operators.features import FEATURES
 from clickloom.runtime.frames import local_frame
-from clickloom.schema import COUNT_COLUMNS, LABEL
-from clickloom.settings import Settings
-from clickloom.training import kernels
-from clickloom.training.dataset import TrainingSet, hashed_training_set, training_set
-from clickloom.training.layout import concurrent_fits, in_parallel, merge_depth, tasks_per_fit
-
-# The solver stops once the gradient's norm is this share of the objective. At the default penalty
-# the usual tolerance leaves the objective within a millionth of its minimum; the tight one is for
-# fits whose single weights are read.
-USUAL_TOLERANCE = 1e-4
-TIGHT_TOLERANCE = 1e-8
-UNTIL_CONVERGED = 2**31 - 1
-
-# Spark ML's vectors are dense in the hash width, so wider spaces are cut to the indexes in use.
-MAX_DENSE_WIDTH = 2**20
+from clickloom.schema import COUNT_COLUMNS, FEATURE_COLUMNS
+from clickloom.settings import UNTIL_CONVERGED, Settings
+from clickloom.training.descent import TIGHT_TOLERANCE, USUAL_TOLERANCE, Objective, Position, Search
+from clickloom.training.packing import packed_rows
+from clickloom.training.samples import Sample, View
 
 INTERCEPT_INDEX = -1
 
@@ -46,59 +28,50 @@ class Fit(NamedTuple):
     iterations: int
 
 
+def fit_at(sample: Sample, settings: Settings, position: Position) -> Fit:
+    """The fit that stands at a position of the search."""
+    weights = Objective.elastic_net(sample, settings).weights(position.point)
+    blank = ClickModel.blank(sample.view.num_features, sample.view.input_cols)
+    model = replace(
+        blank.with_weights(sample.indexes, weights[:-1], weights[-1]),
+        reg_param=settings.reg_param,
+        elastic_net_param=settings.elastic_net_param,
+    )
+    return Fit(model, position.value, position.iterations)
+
+
+def from_scratch(sample: Sample, settings: Settings, tol: float = USUAL_TOLERANCE) -> Search[Fit]:
+    """The search for a sample's best weights, beginning at zero."""
+    objective = Objective.elastic_net(sample, settings)
+    first = yield from objective.start()
+    last = yield from objective.descend(first, settings.max_iter, tol)
+    return fit_at(sample, settings, last)
+
+
 def fit_logistic(
-    train: TrainingSet,
+    df: DataFrame,
     settings: Settings = Settings(),
+    input_cols: Sequence[str] = FEATURE_COLUMNS,
     tol: float = USUAL_TOLERANCE,
-    concurrent: int = 1,
-) -> Fit:
-    """Minimise mean log-loss plus the penalty, sharing the cluster with ``concurrent`` fits."""
-    if not train.has_both_labels:
-        raise ValueError(f"A fit needs both labels; {train.n_clicks} of {train.n_rows} are clicks.")
-    rows, indexes = train.rows, None
-    if settings.num_features > MAX_DENSE_WIDTH:
-        rows, indexes = _narrowed(train)
-    tasks = tasks_per_fit(rows.sparkSession, train.n_rows, concurrent)
-    fitted = LogisticRegression(
-        family="binomial",
-        regParam=settings.reg_param,
-        elasticNetParam=settings.elastic_net_param,
-        maxIter=settings.max_iter,
-        tol=tol,
-        aggregationDepth=max(2, merge_depth(tasks)),
-    ).fit(rows.coalesce(tasks))
-
-    weights = fitted.coefficients.toArray()
-    if indexes is None:
-        indexes = np.arange(len(weights))
-    model = ClickModel.from_weights(settings, fitted.intercept, indexes, weights)
-    history = fitted.summary.objectiveHistory
-    return Fit(model, history[-1], len(history) - 1)
-
-
-def _narrowed(train: TrainingSet) -> tuple[DataFrame, np.ndarray]:
-    """The rows with vectors over only the indexes in use (one at least), and those indexes."""
-    indexes = np.union1d(train.used_features().feature_index, [0])
-    schema = StructType([train.rows.schema[LABEL]]).add(FEATURES, VectorUDT())
-    narrow = partial(kernels.to_narrow_vectors, indexes, to_arrow_type(VectorUDT()))
-    return train.as_arrays().mapInArrow(narrow, schema), indexes
-
-
-def train_model(df: DataFrame, settings: Settings = Settings()) -> ClickModel | None:
-    """Hash and fit all labelled impressions; no model unless both labels occur."""
-    with hashed_training_set(df, settings.num_features) as train:
-        return fit_logistic(train, settings).model if train.has_both_labels else None
+) -> Fit | None:
+    """Hash and fit all rows labelled 0 or 1; there is no fit unless both labels occur."""
+    view = View(settings.num_features, tuple(input_cols))
+    with packed_rows(df, view) as rows:
+        sample = rows.samples[view]
+        if not sample.train.has_both_labels:
+            return None
+        return rows.solve(view, from_scratch(sample, settings, tol))
 
 
 def fitted_weights(df: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The weight of every feature that isn't constant, zeros too, and the intercept at index -1."""
-    schema = "feature_index int, weight double"
-    with hashed_training_set(df, settings.num_features) as train:
-        if not train.has_both_labels:
+    view, schema = View(settings.num_features), "feature_index int, weight double"
+    with packed_rows(df, view) as rows:
+        sample = rows.samples[view]
+        if not sample.train.has_both_labels:
             return local_frame(df.sparkSession, [], schema)
-        used = train.used_features()
-        model = fit_logistic(train, settings).model
-    varying = used.feature_index[used.sd > 0]
+        model = rows.solve(view, from_scratch(sample, settings)).model
+    varying = sample.indexes[sample.sd > 0]
     columns = {
         "feature_index": np.append(INTERCEPT_INDEX, varying).astype(np.int32),
         "weight": np.append(model.intercept, model.weights_at(varying)),
@@ -109,25 +82,20 @@ def fitted_weights(df: DataFrame, settings: Settings = Settings()) -> DataFrame:
 def count_model_weights(
     df: DataFrame, l1_shares: Sequence[float], reg_param: float = Settings.reg_param
 ) -> DataFrame:
-    """Converged weights of the 13 unhashed counts, one model per ``elastic_net_param``."""
-    spark = df.sparkSession
-    counts = [F.coalesce(finite(name).cast("double"), F.lit(0.0)) for name in COUNT_COLUMNS]
-    base = Settings(len(COUNT_COLUMNS), reg_param, max_iter=UNTIL_CONVERGED)
-
-    with training_set(df.withColumn(FEATURES, array_to_vector(F.array(*counts)))) as train:
-
-        def fit(l1_share: float) -> ClickModel:
-            settings = replace(base, elastic_net_param=l1_share)
-            return fit_logistic(train, settings, TIGHT_TOLERANCE, threads).model
-
-        threads = concurrent_fits(spark, len(l1_shares), train.n_rows, base.num_features)
-        models = list(in_parallel(spark, fit, l1_shares if train.has_both_labels else [], threads))
-
-    rows = [
-        (model.elastic_net_param, term, float(weight))
-        for model in models
-        for term, weight in zip(
-            ("intercept", *COUNT_COLUMNS), (model.intercept, *model.weights.toArray())
-        )
-    ]
-    return local_frame(spark, rows, "elastic_net_param double, term string, weight double")
+    """Converged weights of the 13 counts by name, one model per ``elastic_net_param``."""
+    # At the default width no two counts share an index, so each has a weight of its own.
+    view, fits = View(input_cols=COUNT_COLUMNS), {}
+    indexes = term_indexes(COUNT_COLUMNS, view.num_features)
+    with packed_rows(df, view) as rows:
+        sample, searches = rows.samples[view], {}
+        for share in l1_shares if sample.train.has_both_labels else ():
+            settings = Settings(view.num_features, reg_param, share, UNTIL_CONVERGED)
+            searches[share] = view, from_scratch(sample, settings, TIGHT_TOLERANCE)
+        for ended in rows.solve_all(searches):
+            fits |= ended
+
+    report = []
+    for share, (model, *_) in sorted(fits.items()):
+        weights = [model.intercept, *model.weights_at(indexes).tolist()]
+        report += [(share, *pair) for pair in zip(("intercept", *COUNT_COLUMNS), weights)]
+    return local_frame(df.sparkSession, report, "elastic_net_param double, term string, weight double")

@@ -9,10 +9,11 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+from clickloom.kernels import passes
 from clickloom.models import ClickModel
-from clickloom.settings import Settings
-from clickloom.training import kernels
-from clickloom.training.descent import Objective, PackedRows
+from clickloom.training.descent import Objective
+from clickloom.training.packing import PackedRows
+from clickloom.training.samples import View
 
 # Before any evidence, a feature at its typical size is expected to move the log odds by about
 # 1 / sqrt(20), and the intercept may be almost anything.
@@ -35,25 +36,26 @@ class Belief(NamedTuple):
 
     def model(self, num_features: int) -> ClickModel:
         """The likeliest model under this belief."""
-        settings = Settings(num_features, reg_param=0.0)
-        return ClickModel.from_weights(settings, self.weights[-1], self.indexes, self.weights[:-1])
+        blank = ClickModel.blank(num_features)
+        return blank.with_weights(self.indexes, self.weights[:-1], self.weights[-1])
 
-    def after(self, rows: PackedRows) -> Self:
-        """The belief once ``rows`` have been learned. Features that they lack stay as they are."""
-        if not rows.n_rows:
+    def after(self, rows: PackedRows, view: View) -> Self:
+        """The belief once a view's training rows are learned. Features that they lack stay put."""
+        sample = rows.samples[view]
+        if not (n_rows := sample.train.rows):
             return self
-        used = rows.features
-        indexes = np.union1d(self.indexes, used.feature_index)
+        indexes = np.union1d(self.indexes, sample.indexes)
         known = np.append(np.searchsorted(indexes, self.indexes), -1)
-        touched = np.append(np.searchsorted(indexes, used.feature_index), -1)
+        touched = np.append(np.searchsorted(indexes, sample.indexes), -1)
 
         weights, precision = np.zeros((2, len(indexes) + 1))
-        squares = used.sd**2 * (rows.n_rows - 1) + used.mean**2 * rows.n_rows
-        precision[touched[:-1]] = _FEATURE_PRECISION * squares / used.n_nonzero
+        squares = sample.sd**2 * (n_rows - 1) + sample.mean**2 * n_rows
+        precision[touched[:-1]] = _FEATURE_PRECISION * squares / sample.n_nonzero
         weights[known], precision[known] = self.weights, self.precision
 
-        objective = Objective(rows, precision[touched] / rows.n_rows, centre=weights[touched])
-        learned = objective.descend(objective.at(weights[touched]), _ITERATIONS_PER_BATCH).weights
-        weights[touched] = learned
-        precision[touched] += rows.total(kernels.curvature, learned)
+        objective = Objective(sample, precision[touched] / n_rows, centre=weights[touched])
+        first = rows.solve(view, objective.start(weights[touched]))
+        last = rows.solve(view, objective.descend(first, _ITERATIONS_PER_BATCH))
+        weights[touched] = objective.weights(last.point)
+        precision[touched] += rows.sums(passes.curvatures, [(view, weights[touched])])[0]
         return type(self)(indexes, weights, precision)

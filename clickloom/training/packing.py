@@ -1,0 +1,152 @@
+"""The log, hashed once and kept in the executors' cache for the passes of any number of fits.
+
+A row takes about 110 bytes there, whatever the splits and hash widths that share it. Each pass is
+one Spark job whose tasks' sums are added up in a tree, so only vectors the size of the models ever
+leave the executors. The cache keeps its lineage: a lost block is rebuilt from the source.
+"""
+
+import math
+import operator
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial, reduce
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickloom.kernels import passes
+from clickloom.kernels.moments import Moments
+from clickloom.kernels.ranks import RUN_SCHEMA
+from clickloom.models import MAX_WEIGHTS_IN_MEMORY, ClickModel, ModelTooLarge
+from clickloom.operators.auc import area_under_runs
+from clickloom.operators.features import map_terms
+from clickloom.runtime.session import cores
+from clickloom.schema import LABEL
+from clickloom.training.descent import Search
+from clickloom.training.samples import Sample, View
+
+# One node of the tree is sent the sums of this many weights at most, from all its children.
+_WEIGHTS_PER_MERGE = 2**25
+_MAX_CHILDREN = 64
+# Every task of a pass sends back whole gradients, so a large scan is run as fewer, longer tasks.
+_TASKS_PER_CORE = 4
+
+
+class Quality(NamedTuple):
+    """A model's metrics on test rows."""
+
+    auc: float | None = None
+    accuracy: float | None = None
+
+
+class PackedRows:
+    """Cached blocks of rows, and the ``samples`` that each of some views finds in them.
+
+    The blocks are an RDD because they are read dozens of times, and a pass over an RDD needs no
+    query planning and can be summed in a tree.
+    """
+
+    def __init__(self, spark: SparkSession, blocks: RDD, splits: Sequence, views: Sequence[View]):
+        self.spark, self._blocks, self._splits = spark, blocks, splits
+        self.samples = dict(zip(views, self._describe(views)))
+
+    def _describe(self, views: Sequence[View]) -> Iterator[Sample]:
+        specs = [(self._splits.index(view.split), view.num_features, view.input_cols) for view in views]
+        merge = partial(passes.add_descriptions, MAX_WEIGHTS_IN_MEMORY + 1)
+        n_sums = len(Moments._fields) * sum(most_weights(view.num_features) for view in views)
+        described = self._blocks.mapPartitions(partial(passes.describe, specs)).treeAggregate(
+            [passes.NO_ROWS] * len(views), merge, merge, self._depth(n_sums)
+        )
+        for view, (counts, moments) in zip(views, described):
+            if len(moments[0]) > MAX_WEIGHTS_IN_MEMORY:
+                raise ModelTooLarge(f"Over {MAX_WEIGHTS_IN_MEMORY} features occur; lower the width.")
+            yield Sample.of(view, counts.reshape(-1, 2), Moments(*moments))
+
+    def _depth(self, n_sums: int) -> int:
+        children = np.clip(_WEIGHTS_PER_MERGE // max(n_sums, 1), 2, _MAX_CHILDREN)
+        return max(1, math.ceil(math.log(max(self._blocks.getNumPartitions(), 1), children)))
+
+    @contextmanager
+    def _pass(self, kernel: Callable, models: Sequence[tuple[View, tuple]]) -> Iterator[RDD]:
+        specs = [(self._splits.index(view.split), *fields) for view, fields in models]
+        shared = self.spark.sparkContext.broadcast(specs)
+        try:
+            yield self._blocks.mapPartitions(lambda blocks: kernel(shared.value, blocks))
+        finally:
+            shared.destroy()
+
+    def sums(self, kernel: Callable, asked: Sequence[tuple[View, np.ndarray]]) -> list[np.ndarray]:
+        """One pass: for each view and weights (intercept last), a kernel's sums over the rows."""
+        models = [
+            (view, (view.num_features, view.input_cols, self.samples[view].indexes, w[:-1], w[-1]))
+            for view, w in asked
+        ]
+        with self._pass(kernel, models) as partial_sums:
+            return partial_sums.treeReduce(passes.add_sums, self._depth(sum(len(w) for _, w in asked)))
+
+    def solve_all[Key: Hashable, Result](
+        self, searches: Mapping[Key, tuple[View, Search[Result]]]
+    ) -> Iterator[dict[Key, Result]]:
+        """Run searches side by side in shared passes, and yield those that end after each pass."""
+        asked = {key: (view, next(search)) for key, (view, search) in searches.items()}
+        while asked:
+            ended = {}
+            for key, sums in zip(list(asked), self.sums(passes.gradients, list(asked.values()))):
+                view, search = searches[key]
+                try:
+                    asked[key] = view, search.send(sums)
+                except StopIteration as end:
+                    ended[key] = end.value
+                    del asked[key]
+            yield ended
+
+    def solve[Result](self, view: View, search: Search[Result]) -> Result:
+        """Run one search to its end."""
+        try:
+            weights = next(search)
+            while True:
+                weights = search.send(self.sums(passes.gradients, [(view, weights)])[0])
+        except StopIteration as end:
+            return end.value
+
+    def measure(self, tested: Sequence[tuple[View, ClickModel]]) -> list[Quality]:
+        """Each model's exact AUC and its accuracy on the test rows of its view, in one pass."""
+        sizes = [self.samples[view].test.rows for view, _ in tested]
+        if not any(sizes):
+            return [Quality()] * len(tested)
+        models = [(view, model.for_tasks()) for view, model in tested]
+        with self._pass(passes.held_out_runs, models) as rows:
+            runs = self.spark.createDataFrame(rows, f"{RUN_SCHEMA}, n_right double", verifySchema=False)
+            found = {
+                area.case_no: Quality(area.auc, area.n_right / sizes[area.case_no])
+                for area in area_under_runs(runs, max(sizes)).collect()
+            }
+        return [found.get(case_no, Quality()) for case_no in range(len(tested))]
+
+
+def most_weights(num_features: int) -> int:
+    """How many weights a fit at that hash width can come to hold."""
+    return min(num_features, MAX_WEIGHTS_IN_MEMORY)
+
+
+@contextmanager
+def packed_rows(df: DataFrame, *views: View) -> Iterator[PackedRows]:
+    """Hash and cache the rows that any of the views has in scope, for the length of a block."""
+    views = list(dict.fromkeys(views))
+    splits = list(dict.fromkeys(view.split for view in views))
+    input_cols = list(dict.fromkeys(name for view in views for name in view.input_cols))
+    wanted = df.where(reduce(operator.or_, [F.lit(split.scope) for split in splits]))
+    keep = [
+        F.col(LABEL).eqNullSafe(1).alias("clicked"),
+        F.array(*[split.role() for split in splits]).alias("roles"),
+    ]
+    rows = map_terms(wanted, passes.to_block, "block binary", keep, input_cols)
+    blocks = rows.coalesce(_TASKS_PER_CORE * cores(df.sparkSession)).rdd.map(passes.from_row)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield PackedRows(df.sparkSession, blocks, splits, views)
+    finally:
+        blocks.unpersist()

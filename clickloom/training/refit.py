@@ -1,17 +1,19 @@
-"""L2-penalised fits that carry on from earlier work: a stopped fit, or a saved model."""
+"""Fits that carry on from earlier work: a stopped fit, or a saved model."""
 
-import math
+from dataclasses import astuple, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from clickloom.models import ClickModel
 from clickloom.runtime.progress import last_progress, pack_arrays, save_progress, unpack_arrays
-from clickloom.schema import FEATURE_COLUMNS
 from clickloom.settings import Settings
 from clickloom.sources.model_store import save_model
-from clickloom.training.descent import Objective, PackedRows, Position
+from clickloom.training.descent import Objective, Position
+from clickloom.training.fit import fit_at
+from clickloom.training.packing import PackedRows, packed_rows
+from clickloom.training.samples import Sample, View
 
 SAVE_EVERY = 10
 
@@ -20,42 +22,33 @@ class Refit(NamedTuple):
     """A refreshed model, with the objective before and after."""
 
     model: ClickModel
+    n_train: int
     start_objective: float
     final_objective: float
 
 
-def _ridge(rows: PackedRows, reg_param: float) -> Objective:
-    if not rows.has_both_labels:
-        raise ValueError(f"A fit needs both labels; {rows.n_clicks} of {rows.n_rows} are clicks.")
-    return Objective(rows, np.append(reg_param * rows.features.sd**2, 0.0))
+def warm_start(df: DataFrame, start: ClickModel, settings: Settings = Settings()) -> Refit | None:
+    """Fit the labelled rows, hashed as ``start`` hashes them and beginning at its weights.
 
-
-def _model(rows: PackedRows, position: Position, reg_param: float) -> ClickModel:
-    settings, weights = Settings(rows.num_features, reg_param), position.weights
-    return ClickModel.from_weights(settings, weights[-1], rows.features.feature_index, weights[:-1])
-
-
-def warm_start(
-    rows: PackedRows, start: ClickModel, reg_param: float = Settings.reg_param, max_iter: int = 100
-) -> Refit:
-    """Fit ``rows``, beginning at the weights of a model that hashes them the same way."""
-    if (start.input_cols, start.num_features) != (FEATURE_COLUMNS, rows.num_features):
-        raise ValueError("The starting model hashes other columns, or to another width.")
-    objective, features = _ridge(rows, reg_param), rows.features
-    weights, constant = start.weights_at(features.feature_index), features.sd == 0
-    # What constant features add to every margin moves into the intercept, and they weigh 0.
-    intercept = start.intercept + weights[constant] @ features.mean[constant]
-    first = objective.at(np.append(np.where(constant, 0.0, weights), intercept))
-    last = objective.descend(first, max_iter)
-    return Refit(_model(rows, last, reg_param), first.value, last.value)
+    There is no fit unless both labels occur.
+    """
+    view = View(start.num_features, start.input_cols)
+    with packed_rows(df, view) as rows:
+        sample = rows.samples[view]
+        if not sample.train.has_both_labels:
+            return None
+        objective = Objective.elastic_net(sample, settings)
+        weights = np.append(start.weights_at(sample.indexes), start.intercept)
+        first = rows.solve(view, objective.start(weights))
+        last = rows.solve(view, objective.descend(first, settings.max_iter))
+    return Refit(fit_at(sample, settings, last).model, sample.train.rows, first.value, last.value)
 
 
 def resumable_fit(
-    spark: SparkSession,
     rows: PackedRows,
+    view: View,
     folder: str,
-    reg_param: float = Settings.reg_param,
-    max_iter: int = Settings.max_iter,
+    settings: Settings = Settings(),
     stop_after: int | None = None,
 ) -> dict[int, float]:
     """Fit from zero weights, or from the progress saved in ``folder``, saving as it goes.
@@ -64,27 +57,42 @@ def resumable_fit(
     ``stop_after`` pauses it at that iteration. The finished model goes to ``<folder>/model``.
     Returns the objective at every save so far, by iteration.
     """
-    objective, saves = _ridge(rows, reg_param), f"{folder}/progress"
-    problem = np.array([rows.num_features, len(rows.features.sd), rows.n_rows, rows.n_clicks])
-    problem = np.append(problem, reg_param)
-    if progress := last_progress(spark, saves):
-        done, saved = progress[0], unpack_arrays(progress[1])
-        if not np.array_equal(saved.pop("problem"), problem):
-            raise ValueError(f"The progress in {folder} belongs to other rows or settings.")
-        history = {int(iteration): float(value) for iteration, value in saved.pop("history")}
-        position = Position(**saved)._replace(value=history[done])
+    sample, saves = rows.samples[view], f"{folder}/progress"
+    objective, problem = Objective.elastic_net(sample, settings), _fingerprint(sample, settings)
+    if progress := last_progress(rows.spark, saves):
+        position, history = _restored(progress[1], problem)
     else:
-        log_odds = math.log(rows.n_clicks / (rows.n_rows - rows.n_clicks))
-        position = objective.at(np.append(np.zeros(len(rows.features.sd)), log_odds))
-        done, history = 0, {0: position.value}
-
-    goal = max_iter if stop_after is None else min(stop_after, max_iter)
-    while done < goal:
-        stretch = min(SAVE_EVERY - done % SAVE_EVERY, goal - done)
-        position, done = objective.descend(position, stretch), done + stretch
-        history[done] = position.value
+        position = rows.solve(view, objective.start())
+        history = {0: position.value}
+
+    goal = settings.max_iter if stop_after is None else min(stop_after, settings.max_iter)
+    while (done := max(history)) < goal:
+        reached = min(done - done % SAVE_EVERY + SAVE_EVERY, goal)
+        position = rows.solve(view, objective.descend(position, reached))
+        history[reached] = position.value
+        # The last save marks the fit as finished, so the model has to be there before it.
+        if reached == settings.max_iter:
+            save_model(rows.spark, fit_at(sample, settings, position).model, f"{folder}/model")
         state = position._asdict() | {"problem": problem, "history": list(history.items())}
-        save_progress(spark, saves, done, pack_arrays(state))
-    if done >= max_iter:
-        save_model(spark, _model(rows, position, reg_param), f"{folder}/model")
+        save_progress(rows.spark, saves, reached, pack_arrays(state))
     return history
+
+
+def _fingerprint(sample: Sample, settings: Settings) -> np.ndarray:
+    fitted = replace(settings, num_features=sample.view.num_features, max_iter=1)
+    return np.array([*astuple(fitted), *sample.train, len(sample.indexes), sample.n_nonzero.sum()])
+
+
+def _restored(content: bytes, problem: np.ndarray) -> tuple[Position, dict[int, float]]:
+    saved = unpack_arrays(content)
+    if not np.array_equal(saved["problem"], problem):
+        raise ValueError("The saved progress belongs to other rows or settings.")
+    position = Position(
+        saved["point"],
+        float(saved["value"]),
+        saved["gradient"],
+        int(saved["iterations"]),
+        tuple(saved["steps"]),
+        tuple(saved["changes"]),
+    )
+    return position, {int(iteration): float(value) for iteration, value in saved["history"]}

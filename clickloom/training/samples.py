@@ -1,0 +1,95 @@
+"""Which rows and features a fit sees."""
+
+import math
+from dataclasses import dataclass
+from typing import NamedTuple, Self
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from clickloom.functions.hashing import is_held_out
+from clickloom.functions.values import is_labelled
+from clickloom.kernels.moments import Moments
+from clickloom.kernels.passes import LEFT_OUT, TEST, TRAIN, UNLABELLED
+from clickloom.schema import FEATURE_COLUMNS
+from clickloom.settings import DEFAULT_WIDTH
+
+# A deviation below this share of the mean is rounding noise around a constant.
+_LEAST_VARIATION = 1e-12
+
+
+@dataclass(frozen=True, eq=False)
+class Split:
+    """Of the labelled rows in ``scope``, those ``held_out`` test and the others train."""
+
+    held_out: Column | bool = False
+    scope: Column | bool = True
+
+    @classmethod
+    def by_row_id(cls, scope: Column | bool = True) -> Self:
+        """The usual keyed 90/10 split of the impressions in ``scope``."""
+        return cls(is_held_out("row_id"), scope)
+
+    def role(self) -> Column:
+        """Each row's part in the split."""
+        side = F.when(F.lit(self.held_out), TEST).otherwise(TRAIN)
+        in_scope = F.when(is_labelled(), side).otherwise(UNLABELLED)
+        return F.when(F.lit(self.scope), in_scope).otherwise(LEFT_OUT).cast("tinyint")
+
+
+class View(NamedTuple):
+    """A way of hashing the rows, and a split of them. By default all labelled rows train."""
+
+    num_features: int = DEFAULT_WIDTH
+    input_cols: tuple[str, ...] = FEATURE_COLUMNS
+    split: Split = Split()
+
+
+class Side(NamedTuple):
+    """The rows on one side of a split, by label."""
+
+    non_clicks: int
+    clicks: int
+
+    @property
+    def rows(self) -> int:
+        """All rows of the side."""
+        return self.non_clicks + self.clicks
+
+    @property
+    def has_both_labels(self) -> bool:
+        """Without both there is no finite best intercept, and no AUC."""
+        return self.non_clicks > 0 and self.clicks > 0
+
+    @property
+    def log_odds(self) -> float:
+        """The log odds of a click."""
+        if not self.has_both_labels:
+            raise ValueError(f"A fit needs both labels; {self.clicks} of {self.rows} are clicks.")
+        return math.log(self.clicks / self.non_clicks)
+
+
+@dataclass(frozen=True, eq=False)
+class Sample:
+    """What a view holds. The arrays describe, over the training rows, each feature in use."""
+
+    view: View
+    n_samples: int
+    train: Side
+    test: Side
+    indexes: np.ndarray
+    n_nonzero: np.ndarray
+    mean: np.ndarray
+    sd: np.ndarray
+
+    @classmethod
+    def of(cls, view: View, counts: np.ndarray, moments: Moments) -> Self:
+        """From the rows by role and label, and the moments of the non-zero training values."""
+        train, test = (Side(*counts[role].tolist()) for role in (TRAIN, TEST))
+        share = moments.n_nonzero / max(train.rows, 1)
+        scatter = moments.scatter + moments.n_nonzero * moments.mean**2 * (1 - share)
+        mean, sd = moments.mean * share, np.sqrt(scatter / max(train.rows - 1, 1))
+        sd[sd <= _LEAST_VARIATION * np.abs(mean)] = 0
+        n_samples = train.rows + test.rows + int(counts[UNLABELLED].sum())
+        return cls(view, n_samples, train, test, moments.feature_index, moments.n_nonzero, mean, sd)

@@ -1,57 +1,55 @@
 """Running many train-and-test experiments over one scan of the log.
 
-Trials that hash alike share one cached copy of the vectors, in which each has a column that puts
-every row on its training side, its test side or neither.
+The trials of a group share one cached copy of the hashed rows and every pass over it, whatever
+their splits, columns, widths and penalties. A fit that has converged drops out of the passes.
 """
 
 import time
-from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
-from itertools import batched
-
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from clickloom.functions.hashing import is_held_out
-from clickloom.functions.logistic import prediction
-from clickloom.functions.values import is_labelled
-from clickloom.models import ClickModel
-from clickloom.operators.features import FEATURES, hash_features
-from clickloom.operators.scoring import with_margin
-from clickloom.runtime.frames import cached, spread
-from clickloom.runtime.session import cores
-from clickloom.schema import FEATURE_COLUMNS, LABEL
+from collections.abc import Hashable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from clickloom.schema import FEATURE_COLUMNS
 from clickloom.settings import Settings
 from clickloom.sources.ledger import RunRecord
-from clickloom.training.dataset import TrainingSet
-from clickloom.training.fit import USUAL_TOLERANCE, Fit, fit_logistic
-from clickloom.training.layout import concurrent_fits, in_parallel, tasks_per_fit
+from clickloom.training.descent import TIGHT_TOLERANCE, USUAL_TOLERANCE, Search
+from clickloom.training.fit import Fit, from_scratch
+from clickloom.training.packing import PackedRows, Quality, most_weights, packed_rows
+from clickloom.training.samples import Sample, Split, View
+
+# What a group may hold: sixteen fits of the default width, or more of narrower ones.
+_WEIGHTS_PER_GROUP = 2**22
+_TRIALS_PER_GROUP = 32
 
-_TRIALS_PER_SCAN = 32
+# With fewer test rows of a label, one row that changes places shows in the metrics.
+_FEW_TEST_ROWS = 30
+
+# Finished fits wait this long for others, to share their pass over the test rows.
+_REPORT_SECONDS = 60
 
 
 @dataclass(frozen=True, eq=False)
 class Trial:
-    """One experiment: of the rows in ``scope``, those ``held_out`` test and the others train."""
+    """One experiment. Trials that are given the same ``split`` object also share its statistics."""
 
     key: Hashable
+    split: Split
     settings: Settings = Settings()
-    held_out: Column = field(default_factory=lambda: is_held_out("row_id"))
-    scope: Column = field(default_factory=lambda: F.lit(True))
     input_cols: tuple[str, ...] = FEATURE_COLUMNS
-    tol: float = USUAL_TOLERANCE
 
     @property
-    def hashing(self) -> tuple[tuple[str, ...], int]:
-        """What decides the feature vectors."""
-        return self.input_cols, self.settings.num_features
+    def view(self) -> View:
+        """The rows and features that the trial sees."""
+        return View(self.settings.num_features, self.input_cols, self.split)
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """A trial's result. A fit needs both labels in training, and the metrics on both sides."""
+    """A trial's result. A fit needs both labels in training, and the metrics on both sides.
+
+    Times are wall-clock seconds; work that trials share is charged to them by their rows.
+    """
 
     trial: Trial
     n_samples: int
@@ -80,106 +78,67 @@ class Outcome:
 
 
 def run_trials(df: DataFrame, trials: Sequence[Trial]) -> Iterator[Outcome]:
-    """Run the trials on impressions and yield each outcome as soon as it is known.
+    """Run the trials on impressions, and yield the outcomes as they become known."""
+    for group in trial_groups(trials):
+        started = time.perf_counter()
+        with packed_rows(df, *(trial.view for trial in group)) as rows:
+            yield from run_packed(rows, group, started)
 
-    Rows that already have ``features`` aren't hashed again.
-    """
-    for group in _scan_groups(df, trials):
-        yield from _run_group(df, group)
-
-
-def measure(model: ClickModel, test: DataFrame) -> tuple[float, float]:
-    """The exact AUC and the accuracy on featurized test rows that hold both labels."""
-    scored = with_margin(model, test).select(F.col(LABEL).cast("double"), "margin")
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="margin", numBins=0)
-    right = (prediction(F.col("margin")) == F.col(LABEL)).cast("double")
-    return evaluator.evaluate(scored), scored.agg(F.avg(right)).first()[0]
 
-
-def _scan_groups(df: DataFrame, trials: Sequence[Trial]) -> list[Sequence[Trial]]:
-    """Trials to serve from one cache. Only a small input is held in several hashings at once."""
-    by_hashing = defaultdict(list)
+def trial_groups(trials: Sequence[Trial]) -> Iterator[list[Trial]]:
+    """Consecutive trials whose gradients together fit into one task's result."""
+    group, held = [], 0
     for trial in trials:
-        by_hashing[trial.hashing].append(trial)
-    groups = list(by_hashing.values())
-    if len(groups) > 1 and len(groups) * df.rdd.getNumPartitions() <= 4 * cores(df.sparkSession):
-        groups = [trials]
-    return [some for group in groups for some in batched(group, _TRIALS_PER_SCAN)]
-
-
-def _run_group(df: DataFrame, trials: Sequence[Trial]) -> Iterator[Outcome]:
-    spark, started = df.sparkSession, time.perf_counter()
-    sides = {f"held_out_{n}": F.when(trial.scope, trial.held_out) for n, trial in enumerate(trials)}
-    table, vectors = _with_vectors(df.withColumns(sides), trials)
-    label = F.when(is_labelled(), F.col(LABEL)).alias(LABEL)
-    wanted = table.where(F.array_contains(F.array(*[trial.scope for trial in trials]), True))
-
-    with cached(wanted.select(label, *sides, *dict.fromkeys(vectors))) as shared:
-        counts = _count_sides(shared, list(sides))
-        n_shared = max(counts[0].total(), 1)
-        scan_time = time.perf_counter() - started
-        threads = concurrent_fits(
-            spark,
-            len(trials),
-            max(count[False, 0] + count[False, 1] for count in counts),
-            max(trial.settings.num_features for trial in trials),
-        )
-
-        def side_of(n: int, held_out: bool) -> TrainingSet:
-            clicks, size = counts[n][held_out, 1], counts[n][held_out, 0] + counts[n][held_out, 1]
-            rows = shared.where((F.col(f"held_out_{n}") == held_out) & F.col(LABEL).isNotNull())
-            rows = rows.select(LABEL, F.col(vectors[n]).alias(FEATURES))
-            tasks = tasks_per_fit(spark, size, threads)
-            # A narrow scope, such as one day, may sit in a few of the partitions.
-            scattered = tasks == 1 or 2 * _in_scope(counts[n]) > n_shared
-            return TrainingSet(
-                rows.coalesce(tasks) if scattered else rows.repartition(tasks), size, clicks
-            )
-
-        def run(n: int) -> Outcome:
-            n_samples = _in_scope(counts[n])
-            outcome = _run(trials[n], n_samples, side_of(n, False), side_of(n, True), threads)
-            own_scan_time = scan_time * n_samples / n_shared
-            return replace(outcome, train_time=outcome.train_time + own_scan_time)
-
-        yield from in_parallel(spark, run, range(len(trials)), threads)
-
-
-def _with_vectors(df: DataFrame, trials: Sequence[Trial]) -> tuple[DataFrame, list[str]]:
-    """``df`` with a vector column per distinct hashing, and the name of each trial's column."""
-    if FEATURES in df.columns:
-        return df, [FEATURES] * len(trials)
-    hashings = dict.fromkeys(trial.hashing for trial in trials)
-    names = {hashing: f"{FEATURES}_{n}" for n, hashing in enumerate(hashings)}
-    df = spread(df)
-    for (input_cols, num_features), name in names.items():
-        df = hash_features(df, input_cols, num_features, name)
-    return df, [names[trial.hashing] for trial in trials]
-
-
-def _count_sides(shared: DataFrame, sides: Sequence[str]) -> list[Counter]:
-    """For each trial, the rows by (held out, label); None marks out of scope and unlabelled."""
-    cases = shared.select(F.posexplode(F.array(*sides)).alias("trial", "held_out"), LABEL)
-    counts = [Counter() for _ in sides]
-    for trial, held_out, label, rows in cases.groupBy("trial", "held_out", LABEL).count().collect():
-        counts[trial][held_out, label] = rows
-    return counts
-
-
-def _in_scope(count: Counter) -> int:
-    return sum(rows for (held_out, _), rows in count.items() if held_out is not None)
-
-
-def _run(
-    trial: Trial, n_samples: int, train: TrainingSet, test: TrainingSet, concurrent: int
-) -> Outcome:
-    fit = auc = accuracy = None
+        needed = most_weights(trial.settings.num_features)
+        if group and (held + needed > _WEIGHTS_PER_GROUP or len(group) == _TRIALS_PER_GROUP):
+            yield group
+            group, held = [], 0
+        group.append(trial)
+        held += needed
+    if group:
+        yield group
+
+
+def run_packed(rows: PackedRows, trials: Sequence[Trial], started: float) -> Iterator[Outcome]:
+    """Run one group on rows whose packing ``started`` at that ``time.perf_counter``."""
+    running = {
+        trial: (trial.view, _search(rows.samples[trial.view], trial.settings))
+        for trial in trials
+        if rows.samples[trial.view].train.has_both_labels
+    }
+    waiting = dict.fromkeys(trial for trial in trials if trial not in running)
+    spent = _shares_of_time(rows, trials, started)
+    reported = passed = time.perf_counter()
+    for ended in rows.solve_all(dict(running)):
+        for trial, seconds in _shares_of_time(rows, list(running), passed).items():
+            spent[trial] += seconds
+        running = {trial: search for trial, search in running.items() if trial not in ended}
+        waiting |= ended
+        if waiting and time.perf_counter() - reported >= _REPORT_SECONDS:
+            yield from _outcomes(rows, waiting, spent)
+            waiting, reported = {}, time.perf_counter()
+        passed = time.perf_counter()
+    yield from _outcomes(rows, waiting, spent)
+
+
+def _search(sample: Sample, settings: Settings) -> Search[Fit]:
+    is_touchy = 0 < min(sample.test) < _FEW_TEST_ROWS
+    return from_scratch(sample, settings, TIGHT_TOLERANCE if is_touchy else USUAL_TOLERANCE)
+
+
+def _shares_of_time(rows: PackedRows, trials: Sequence[Trial], since: float) -> dict[Trial, float]:
+    sizes = {trial: rows.samples[trial.view].n_samples + 1 for trial in trials}
+    seconds, total = time.perf_counter() - since, sum(sizes.values())
+    return {trial: seconds * size / total for trial, size in sizes.items()}
+
+
+def _outcomes(
+    rows: PackedRows, fits: Mapping[Trial, Fit | None], train_times: Mapping[Trial, float]
+) -> Iterator[Outcome]:
     started = time.perf_counter()
-    if train.has_both_labels:
-        fit = fit_logistic(train, trial.settings, trial.tol, concurrent)
-        fit = fit._replace(model=replace(fit.model, input_cols=trial.input_cols))
-    fitted = time.perf_counter()
-    if fit and test.has_both_labels:
-        auc, accuracy = measure(fit.model, test.rows)
-    times = (fitted - started, time.perf_counter() - fitted)
-    return Outcome(trial, n_samples, train.n_rows, test.n_rows, fit, auc, accuracy, *times)
+    tested = [t for t, fit in fits.items() if fit and rows.samples[t.view].test.has_both_labels]
+    qualities = dict(zip(tested, rows.measure([(t.view, fits[t].model) for t in tested])))
+    for trial, eval_time in _shares_of_time(rows, list(fits), started).items():
+        sample, quality = rows.samples[trial.view], qualities.get(trial, Quality())
+        sizes = (sample.n_samples, sample.train.rows, sample.test.rows)
+        yield Outcome(trial, *sizes, fits[trial], *quality, train_times[trial], eval_time)

@@ -3,7 +3,7 @@
 import math
 import time
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 from dataclasses import asdict, astuple, replace
 from typing import NamedTuple
@@ -16,6 +16,7 @@ from clickloom.runtime.frames import local_frame
 from clickloom.runtime.storage import exists
 from clickloom.settings import SPLIT_SEED, Settings
 from clickloom.sources.ledger import append_run, recorded_auc
+from clickloom.training.samples import Split
 from clickloom.training.trials import Outcome, Trial, run_trials
 
 _SETTINGS = "num_features bigint, reg_param double, elastic_net_param double, max_iter bigint"
@@ -49,6 +50,10 @@ def read_requests(requests: DataFrame) -> list[Request]:
     return checked
 
 
+def _trials(candidates: Iterable[Settings], split: Split) -> list[Trial]:
+    return [Trial(settings, split, settings) for settings in candidates]
+
+
 def sweep(df: DataFrame, requests: DataFrame, ledger_path: str, name: str = "sweep") -> DataFrame:
     """Run every valid request and record it once, however often the sweep is stopped and rerun.
 
@@ -64,7 +69,7 @@ def sweep(df: DataFrame, requests: DataFrame, ledger_path: str, name: str = "swe
     for request in checked:
         if request.settings and not exists(spark, f"{ledger_path}/{file_of(request)}"):
             unfinished[request.settings].append(request)
-    for outcome in run_trials(df, [Trial(settings, settings) for settings in unfinished]):
+    for outcome in run_trials(df, _trials(unfinished, Split.by_row_id())):
         for request in unfinished[outcome.trial.key]:
             append_run(spark, outcome.record(), ledger_path, file_of(request))
 
@@ -107,7 +112,7 @@ def budgeted_search(
             for place, outcome in enumerate(ranked)
         ]
         field = ([outcome.trial.settings for outcome in ranked] or field)[:survivors]
-    final = run_trials(df, [Trial(winner, winner) for winner in field])
+    final = run_trials(df, _trials(field, Split.by_row_id()))
     rows += [_search_row(len(field_sizes), 1.0, outcome, "best") for outcome in final]
     return local_frame(
         df.sparkSession,
@@ -126,7 +131,7 @@ def _compare(
     subset = df.where(in_subset & ~is_held_out("row_id"))
     validating = is_held_out("row_id", train_share=_SEARCH_TRAIN_SHARE)
     outcomes = []
-    with closing(run_trials(subset, [Trial(each, each, validating) for each in field])) as running:
+    with closing(run_trials(subset, _trials(field, Split(validating)))) as running:
         for outcome in running:
             outcomes.append(replace(outcome, fit=None))
             if time.monotonic() >= deadline:
