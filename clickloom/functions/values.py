@@ -21,9 +21,14 @@ def count_non_clicks() -> Column:
     return F.count_if(F.col(LABEL) == 0)
 
 
+def finite_sql(name: str) -> str:
+    """``finite`` as SQL text."""
+    return f"CASE WHEN abs(`{name}`) < double('inf') THEN `{name}` END"
+
+
 def finite(name: str) -> Column:
     """The column's value, or null where it is NaN or infinite."""
-    return F.expr(f"CASE WHEN abs(`{name}`) < double('inf') THEN `{name}` END")
+    return F.expr(finite_sql(name))
 
 
 def magnitude_band(name: str) -> Column:

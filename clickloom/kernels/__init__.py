@@ -1,4 +1,4 @@
-"""The NumPy helpers that run inside Spark tasks, each on one Arrow batch or partition at a time."""
+"""The NumPy helpers that run inside Spark tasks, each on one Arrow batch or bounded group."""
 
 import sys
 

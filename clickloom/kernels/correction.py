@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from clickloom.kernels.scores import log_losses, sigmoid
+from clickloom.kernels.scores import log_losses
 
 CORRECTION_SCHEMA = (
     "n_rows bigint, slope double, intercept double, loss_before double, loss_after double"
@@ -45,7 +45,7 @@ def _minimise(
 
     point = np.zeros(2)
     for _ in range(_STEPS):
-        predicted = sigmoid(point @ design)
+        predicted = np.exp(-np.logaddexp(0, -point @ design))
         gradient = design @ (shares * (predicted - labels)) + stiffness * point
         hessian = (design * (shares * predicted * (1 - predicted))) @ design.T + np.diag(stiffness)
         step, reached = np.linalg.solve(hessian, gradient), objective(point)

@@ -4,6 +4,7 @@ Spark SQL's ``hash`` can't stand in for it: the two agree only on texts of whole
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,19 @@ _WORD_FACTORS = (0xCC9E2D51, 0x1B873593)
 _BLOCK_OFFSET = 0xE6546B64
 _FINAL_SHIFTS_AND_FACTORS = ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1))
 
+# This many of the longest texts are finished one by one, which beats array steps over so few.
+_STRAGGLERS = 32
 
-def _rotated(words: np.ndarray, bits: int) -> np.ndarray:
+
+def _rotated[Words: (int, np.ndarray)](words: Words, bits: int) -> Words:
     return (words << bits) | (words >> (32 - bits))
 
 
-def murmur3(texts: pa.Array) -> np.ndarray:
+def _absorbed[Words: (int, np.ndarray)](state: Words, words: Words) -> Words:
+    return (_rotated(state ^ words, 13) * 5 + _BLOCK_OFFSET) & 0xFFFFFFFF
+
+
+def murmur3(texts: pa.Array) -> pa.Array:
     """The signed 32-bit MurmurHash3 of each text's UTF-8 bytes. No text may be null."""
     texts = texts.cast(pa.binary())
     sizes = pc.binary_length(texts).to_numpy()
@@ -29,23 +37,25 @@ def murmur3(texts: pa.Array) -> np.ndarray:
     # Zeros fill up each text's tail, even an empty one, so that all texts lie in whole words.
     zeros = pa.array([bytes(4 - size) for size in range(4)]).take(spare)
     padded = pc.binary_join_element_wise(texts, zeros, b"")
-    words = np.frombuffer(padded.buffers()[2], "<u4", count=blocks.sum() + len(texts))
+    words = np.frombuffer(padded.buffers()[2] or b"", "<u4", count=blocks.sum() + len(texts))
     words = _rotated(words * _WORD_FACTORS[0], 15) * _WORD_FACTORS[1]
 
     tails = np.cumsum(blocks + 1) - 1
-    starts, unfinished = tails - blocks, np.arange(len(texts))
-    state = np.full(len(texts), _SEED, np.uint32)
-    for block in range(blocks.max(initial=0)):
-        unfinished = unfinished[blocks[unfinished] > block]
-        mixed = state[unfinished] ^ words[starts[unfinished] + block]
-        state[unfinished] = _rotated(mixed, 13) * 5 + _BLOCK_OFFSET
+    state, ahead = np.full(len(texts), _SEED, np.uint32), tails - blocks
+    unfinished = np.flatnonzero(blocks)
+    while len(unfinished) > _STRAGGLERS:
+        state[unfinished] = _absorbed(state[unfinished], words[ahead[unfinished]])
+        ahead[unfinished] += 1
+        unfinished = unfinished[ahead[unfinished] < tails[unfinished]]
+    for text in unfinished:
+        state[text] = reduce(_absorbed, words[ahead[text] : tails[text]].tolist(), int(state[text]))
 
     state ^= words[tails] ^ sizes.astype(np.uint32)
     for shift, factor in _FINAL_SHIFTS_AND_FACTORS:
         state = (state ^ (state >> shift)) * factor
-    return state.view(np.int32)
+    return pa.array(state.view(np.int32))
 
 
 def term_indexes(terms: Sequence[str], num_features: int) -> np.ndarray:
     """The feature indexes of a few terms."""
-    return murmur3(pa.array(terms, pa.string())).astype(np.int64) % num_features
+    return murmur3(pa.array(terms, pa.string())).to_numpy().astype(np.int64) % num_features

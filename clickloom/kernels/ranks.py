@@ -11,7 +11,6 @@ import pyarrow as pa
 
 RUN_SCHEMA = "case_no bigint, clicked boolean, scores binary, counts binary"
 _RUN_COLUMNS = ("case_no", "clicked", "scores", "counts", "part")
-_SAMPLES_PER_RUN = 8
 
 
 def _run(case_no: int, clicked: bool, scores: np.ndarray, counts: np.ndarray) -> dict:
@@ -52,16 +51,15 @@ def _sums(runs: pa.Table) -> dict[str, float]:
     return {name: runs[name].to_numpy().sum() for name in sum_columns(runs.column_names)}
 
 
-def sample_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A few scores per run with their ``case_no``, each score as likely to be drawn as the next."""
+def sample_scores(share: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A random ``share`` of the runs' scores with their ``case_no``, to choose cuts from."""
     random = np.random.default_rng()
     for runs in batches:
         packed = runs["scores"].to_pylist()
         scores = np.frombuffer(b"".join(packed))
-        ends = np.cumsum([len(run) // scores.itemsize for run in packed])
-        drawn = random.choice(len(scores), min(len(scores), _SAMPLES_PER_RUN * len(runs)))
-        cases = runs["case_no"].take(np.searchsorted(ends, drawn, side="right"))
-        yield pa.record_batch({"case_no": cases, "score": scores[drawn]})
+        cases = np.repeat(runs["case_no"], [len(run) // scores.itemsize for run in packed])
+        drawn = random.random(len(scores)) < share
+        yield pa.record_batch({"case_no": cases[drawn], "score": scores[drawn]})
 
 
 def cut_runs(cuts: Mapping[int, np.ndarray], runs: pa.Table) -> pa.Table:
@@ -69,7 +67,8 @@ def cut_runs(cuts: Mapping[int, np.ndarray], runs: pa.Table) -> pa.Table:
     case_no, sums, parts = runs["case_no"][0].as_py(), _sums(runs), []
     for clicked in (True, False):
         scores, counts = _merged(runs, clicked)
-        ranges, starts = np.unique(np.searchsorted(cuts[case_no], scores), return_index=True)
+        ranges = np.searchsorted(cuts.get(case_no, []), scores)
+        ranges, starts = np.unique(ranges, return_index=True)
         for part, *run in zip(ranges, np.split(scores, starts[1:]), np.split(counts, starts[1:])):
             parts.append(_run(case_no, clicked, *run) | sums | {"part": part})
             sums = dict.fromkeys(sums, 0.0)

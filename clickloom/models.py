@@ -1,14 +1,20 @@
-"""The two forms of a logistic click model: held in memory, or left in its table."""
+"""The forms of a logistic click model: in memory, left in its table, or as a Spark ML pipeline."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.common import _py2java
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.linalg import DenseVector, SparseVector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.kernels.terms import LinearModel
-from clickloom.schema import FEATURE_COLUMNS
+from clickloom.functions.values import finite_sql
+from clickloom.schema import CATEGORY_COLUMNS, FEATURE_COLUMNS, FEATURES
 from clickloom.settings import DEFAULT_WIDTH
 
 # The most weights that one process is asked to hold: 128 MB for each vector of them.
@@ -20,31 +26,45 @@ class ModelTooLarge(ValueError):
 
 
 @dataclass(frozen=True, eq=False)
-class ClickModel(LinearModel):
-    """Weights on the features' own scale, how rows are hashed for them, and the fit's penalty."""
-
+class ClickModel:
+    """How rows are hashed, the weights on the features' own scale, and the fit's penalty.
+
+    The ``weights`` stand at the rising feature ``indexes``; any other index weighs 0. With the
+    defaults the model gives every row even odds.
+    """
+
+    num_features: int = DEFAULT_WIDTH
+    input_cols: tuple[str, ...] = FEATURE_COLUMNS
+    indexes: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    weights: np.ndarray = field(default_factory=lambda: np.empty(0))
+    intercept: float = 0.0
     reg_param: float = 0.0
     elastic_net_param: float = 0.0
 
-    @classmethod
-    def blank(
-        cls, num_features: int = DEFAULT_WIDTH, input_cols: tuple[str, ...] = FEATURE_COLUMNS
-    ) -> Self:
-        """A model that gives every row even odds."""
-        return cls(num_features, input_cols, np.empty(0, np.int64), np.empty(0), 0.0)
-
     def with_weights(self, indexes: np.ndarray, weights: np.ndarray, intercept: float) -> Self:
         """The same model with other ``weights`` at the rising ``indexes``; zeros aren't stored."""
-        kept = weights != 0
-        return replace(self, indexes=indexes[kept], weights=weights[kept], intercept=float(intercept))
+        kept, intercept = weights != 0, float(intercept)
+        return replace(self, indexes=indexes[kept], weights=weights[kept], intercept=intercept)
+
+    def arrays(self) -> dict[str, np.ndarray]:
+        """The weights and the intercept as named arrays, for a job's saved progress."""
+        intercept = np.array(self.intercept)
+        return {"indexes": self.indexes, "weights": self.weights, "intercept": intercept}
+
+    def with_arrays(self, saved: Mapping[str, np.ndarray]) -> Self:
+        """The inverse of ``arrays``."""
+        return self.with_weights(saved["indexes"], saved["weights"], saved["intercept"])
 
     def weights_at(self, indexes: np.ndarray) -> np.ndarray:
-        """The weights at ``indexes``, 0 where none is stored."""
-        return self.by_place[self.places(indexes)]
+        """The weights at the distinct ``indexes``, 0 where none is stored."""
+        _, asked, stored = np.intersect1d(indexes, self.indexes, True, return_indices=True)
+        weights = np.zeros(len(indexes))
+        weights[asked] = self.weights[stored]
+        return weights
 
-    def for_tasks(self) -> tuple:
-        """The fields of ``LinearModel``, which a task can unpickle without this package."""
-        return self.num_features, self.input_cols, self.indexes, self.weights, self.intercept
+    def vector(self) -> SparseVector:
+        """The weights as a Spark ML vector of the model's width."""
+        return SparseVector(self.num_features, self.indexes, self.weights)
 
 
 @dataclass(frozen=True)
@@ -63,3 +83,28 @@ class SavedModel:
             raise ModelTooLarge(f"Model {self.model_id} has more than {limit} weights.")
         indexes, weights = (table[name].to_numpy() for name in ("feature_index", "weight"))
         return replace(self.header, indexes=indexes, weights=weights)
+
+
+def logistic_stage(
+    spark: SparkSession, weights: np.ndarray, intercept: float
+) -> LogisticRegressionModel:
+    """A Spark ML model with given weights. Only the JVM class has a constructor for that."""
+    constructor = spark._jvm.org.apache.spark.ml.classification.LogisticRegressionModel
+    vector = _py2java(spark.sparkContext, DenseVector(weights))
+    return LogisticRegressionModel(constructor("click_model", vector, float(intercept)))
+
+
+def as_pipeline(spark: SparkSession, model: ClickModel) -> PipelineModel:
+    """The model as stock Spark ML stages, which any Spark application can save, load and run."""
+    # The weights have to be dense: Spark ML walks through all sparse ones for every row it scores.
+    if model.num_features > MAX_WEIGHTS_IN_MEMORY:
+        raise ModelTooLarge(f"A pipeline is at most {MAX_WEIGHTS_IN_MEMORY} features wide.")
+    stages = []
+    if numbers := [name for name in model.input_cols if name not in CATEGORY_COLUMNS]:
+        usable = ", ".join(f"{finite_sql(name)} AS {name}" for name in numbers)
+        statement = f"SELECT * EXCEPT ({', '.join(numbers)}), {usable} FROM __THIS__"
+        stages.append(SQLTransformer(statement=statement))
+    hasher = FeatureHasher(numFeatures=model.num_features, outputCol=FEATURES)
+    stages.append(hasher.setInputCols(list(model.input_cols)))
+    stages.append(logistic_stage(spark, model.vector().toArray(), model.intercept))
+    return PipelineModel(stages)

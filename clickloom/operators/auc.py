@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.values import count_clicks, count_non_clicks
 from clickloom.kernels import ranks
 from clickloom.operators.joins import lookup_join
+from clickloom.operators.metrics import DEFAULT_THRESHOLD
 from clickloom.operators.ordering import RANGE, earlier_rows, quantile_cuts, with_range
 from clickloom.runtime.frames import for_sketching
 from clickloom.runtime.storage import checkpointed
@@ -23,6 +24,7 @@ from clickloom.schema import LABEL
 
 # About 50 MB of sorted runs, which is what one task is asked to rank at a time.
 SCORES_PER_PART = 2**22
+_SAMPLES_PER_PART = 32
 
 
 def tally(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
@@ -52,19 +54,36 @@ def _with_auc(totals: DataFrame) -> DataFrame:
     return totals.withColumn("auc", F.try_divide("wins", pairs)).drop("wins")
 
 
+def _merge_by_range(
+    tallies: DataFrame, by: Sequence[str], score: str, cuts: Sequence[float]
+) -> DataFrame:
+    ranged = with_range(_with_tied_wins(tallies), score, cuts)
+    return _with_auc(_merge(_merge(ranged, [*by, RANGE], score), by, RANGE))
+
+
 def area_under_roc(
+    scored: DataFrame, by: Sequence[str] = (), score: str = "probability"
+) -> DataFrame:
+    """The exact ``auc`` per group, ties counting half, with ``n_clicks`` and ``n_non_clicks``.
+
+    It is null without both labels. ``scored`` is read twice, first for its quantiles.
+    """
+    return _merge_by_range(tally(scored, by, score), by, score, quantile_cuts(scored, score))
+
+
+def auc_and_accuracy(
     scored: DataFrame,
     by: Sequence[str] = (),
     score: str = "probability",
+    threshold: float = DEFAULT_THRESHOLD,
     cuts: Sequence[float] | None = None,
 ) -> DataFrame:
-    """The exact ``auc`` per group, ties counting half, with ``n_clicks`` and ``n_non_clicks``.
-
-    It is null without both labels. ``scored`` is read twice unless ``cuts`` are given.
-    """
-    tallies = _with_tied_wins(tally(scored, by, score))
-    ranged = with_range(tallies, score, cuts or quantile_cuts(scored, score))
-    return _with_auc(_merge(_merge(ranged, [*by, RANGE], score), by, RANGE))
+    """``area_under_roc`` and, from the same tallies, the ``accuracy`` at a threshold."""
+    right = F.when(F.col(score) > threshold, F.col("n_clicks")).otherwise(F.col("n_non_clicks"))
+    tallies = tally(scored, by, score).withColumn("n_right", right)
+    totals = _merge_by_range(tallies, by, score, cuts or quantile_cuts(scored, score))
+    accuracy = F.expr("try_divide(n_right, n_clicks + n_non_clicks)")
+    return totals.withColumn("accuracy", accuracy).drop("n_right")
 
 
 def area_under_bins(tallies: DataFrame, by: Sequence[str], bin_no: str) -> DataFrame:
@@ -83,8 +102,9 @@ def area_under_runs(runs: DataFrame, most_rows: int) -> DataFrame:
     parts = runs.withColumn("part", F.lit(0).cast("bigint"))
     if n_parts > 1:
         dealt = checkpointed(runs.withColumn("part", F.floor(F.rand() * n_parts)))
+        cuts = _cuts_by_case(dealt, n_parts)
         parts = dealt.groupBy("case_no", "part").applyInArrow(
-            partial(ranks.cut_runs, _cuts_by_case(dealt, n_parts)), parts.schema
+            lambda some: ranks.cut_runs(cuts, some), parts.schema
         )
     tallies = parts.groupBy("case_no", "part").applyInArrow(
         ranks.count_wins,
@@ -94,9 +114,10 @@ def area_under_runs(runs: DataFrame, most_rows: int) -> DataFrame:
 
 
 def _cuts_by_case(runs: DataFrame, n_parts: int) -> dict[int, np.ndarray]:
-    drawn = for_sketching(runs.mapInArrow(ranks.sample_scores, "case_no bigint, score double"))
+    draw = partial(ranks.sample_scores, _SAMPLES_PER_PART / SCORES_PER_PART)
     cuts = F.percentile_approx("score", _even_shares(n_parts), 4 * n_parts)
-    return {case_no: np.unique(found) for case_no, found in drawn.groupBy("case_no").agg(cuts).collect()}
+    found = runs.mapInArrow(draw, "case_no bigint, score double").groupBy("case_no").agg(cuts)
+    return {case_no: np.unique(scores) for case_no, scores in found.collect()}
 
 
 def _even_shares(n_parts: int) -> Column:

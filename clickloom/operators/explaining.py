@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.hashing import feature_index
+from clickloom.functions.logistic import probability
 from clickloom.functions.values import is_labelled
 from clickloom.kernels import scores
 from clickloom.kernels.ranks import RUN_SCHEMA
 from clickloom.models import SavedModel
 from clickloom.operators.auc import area_under_runs
-from clickloom.operators.features import term_counts, term_order
-from clickloom.operators.scoring import Model, beside, map_scored
+from clickloom.operators.features import term_counts, vector_entries
+from clickloom.operators.scoring import Model, beside, cell_order, map_scored, vectors_with_margin
 from clickloom.runtime.frames import local_frame
 from clickloom.schema import LABEL
 
@@ -45,7 +46,7 @@ def column_knockouts(impressions: DataFrame, model: SavedModel) -> DataFrame:
     """For each column, the AUC that is left when it goes missing, and how far margins then move."""
     labelled, schema = impressions.where(is_labelled()), f"{RUN_SCHEMA}, moved double"
     runs = map_scored(labelled, [model], scores.knockout_runs, schema, [LABEL])
-    knocked_out = enumerate([None, *term_order(labelled, model.header.input_cols)])
+    knocked_out = enumerate([None, *cell_order(labelled, model.header.input_cols)])
     cases = local_frame(impressions.sparkSession, knocked_out, "case_no bigint, column_name string")
     # This window holds one row per column.
     auc_full = F.first("auc").over(Window.orderBy("case_no"))
@@ -63,12 +64,17 @@ def column_knockouts(impressions: DataFrame, model: SavedModel) -> DataFrame:
 
 def feature_residuals(impressions: DataFrame, model: SavedModel) -> DataFrame:
     """Observed against expected clicks at every feature; their gap is the slope of the loss."""
-    schema = "feature_index bigint, n_rows bigint, observed double, expected double"
+    scored = vectors_with_margin(impressions.where(is_labelled()), model)
+    expecting = scored.withColumn("probability", probability(F.col("margin")))
     sums = (
-        map_scored(impressions.where(is_labelled()), [model], scores.residuals, schema, [LABEL])
+        vector_entries(expecting, [LABEL, "probability"])
         .groupBy("feature_index")
-        .agg(*[F.sum(name).alias(name) for name in ("n_rows", "observed", "expected")])
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum(F.col(LABEL) * F.col("value")).alias("observed"),
+            F.sum(F.col("probability") * F.col("value")).alias("expected"),
+        )
     )
     return sums.join(model.weights, "feature_index", "left").selectExpr(
-        "int(feature_index)", "n_rows", "coalesce(weight, 0D) AS weight", "observed", "expected"
+        "feature_index", "n_rows", "coalesce(weight, 0D) AS weight", "observed", "expected"
     )

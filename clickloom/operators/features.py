@@ -1,29 +1,26 @@
 """The hashing trick, and reports on the feature space that it makes.
 
 A finite count adds its value at the index of the term ``col_N``; a non-null category adds 1 at
-the index of ``col_N=value``. ``hash_features`` gives this as one Spark ML vector per row.
-``map_terms`` gives it batch by batch, with each distinct term hashed once, the columns still told
-apart and the width left open, so that one scan can serve many models.
+the index of ``col_N=value``.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, NumericType, StructType
+from pyspark.sql.types import NumericType
 
 from clickloom.functions.hashing import feature_index, term_hash
 from clickloom.functions.values import finite
-from clickloom.kernels import moments
-from clickloom.kernels.terms import CATEGORIES, NUMBERS, Terms, for_each_batch
 from clickloom.operators.profiling import cells
-from clickloom.schema import CATEGORY_COLUMNS, COUNT_COLUMNS, FEATURE_COLUMNS
+from clickloom.schema import CATEGORY_COLUMNS, COUNT_COLUMNS, FEATURE_COLUMNS, FEATURES
 from clickloom.settings import DEFAULT_WIDTH
 
-FEATURES = "features"
+
+def is_numeric(df: DataFrame, name: str) -> bool:
+    """Whether a column is hashed as a number rather than as a category."""
+    return isinstance(df.schema[name].dataType, NumericType)
 
 
 def hash_features(
@@ -44,49 +41,18 @@ def hash_features(
 
 
 def vector_entries(hashed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per non-zero entry of each vector: ``keep``, ``feature_index`` and ``value``."""
+    """One row per non-zero entry of each sparse vector: ``keep``, ``feature_index``, ``value``."""
     vectors = hashed.select(*keep, F.unwrap_udt(FEATURES).alias("_vector"))
     entries = "inline(arrays_zip(_vector.indices, _vector.values)) AS (feature_index, value)"
     return vectors.selectExpr(*keep, entries).where("value <> 0")
 
 
-def _is_numeric(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, NumericType)
-
-
-def term_order(df: DataFrame, input_cols: Sequence[str]) -> tuple[str, ...]:
-    """The columns in the order that ``map_terms`` gives them: numbers first, then categories."""
-    return tuple(sorted(input_cols, key=lambda name: not _is_numeric(df, name)))
-
-
-def map_terms(
-    df: DataFrame,
-    kernel: Callable[[pa.RecordBatch, Terms], pa.RecordBatch],
-    schema: StructType | str,
-    keep: Sequence[Column | str] = (),
-    input_cols: Sequence[str] = FEATURE_COLUMNS,
-) -> DataFrame:
-    """Apply ``kernel`` to the columns ``keep`` and the hashed terms of each batch of rows."""
-    numeric = [name for name in input_cols if _is_numeric(df, name)]
-    categorical = [name for name in input_cols if name not in numeric]
-    all_floats = all(df.schema[name].dataType == FloatType() for name in numeric)
-    number_type = "float" if all_floats else "double"
-
-    def as_array(names: Sequence[str], kind: str, alias: str) -> Column:
-        elements = ", ".join(f"{kind}(`{name}`)" for name in names)
-        return F.expr(f"CAST(array({elements}) AS array<{kind}>) AS {alias}")
-
-    # Spark writes two arrays to Arrow faster than it writes their elements as 39 columns.
-    arrays = as_array(numeric, number_type, NUMBERS), as_array(categorical, "string", CATEGORIES)
-    apply = partial(for_each_batch, term_order(df, input_cols), kernel)
-    return df.select(*keep, *arrays).mapInArrow(apply, schema)
-
-
 def term_counts(df: DataFrame) -> DataFrame:
     """One row per distinct ``term``, with ``n_occurrences`` and ``term_hash``."""
-    counts = cells(df, COUNT_COLUMNS).where(finite("value").isNotNull()).groupBy("column_no").count()
-    values = cells(df, CATEGORY_COLUMNS).dropna().groupBy("column_no", "value").count()
-    terms = values.unionByName(counts, allowMissingColumns=True).selectExpr(
+    numbers = cells(df, COUNT_COLUMNS).where(finite("value").isNotNull()).groupBy("column_no")
+    values = cells(df, CATEGORY_COLUMNS).dropna().groupBy("column_no", "value")
+    counts = values.count().unionByName(numbers.count(), allowMissingColumns=True)
+    terms = counts.selectExpr(
         "concat_ws('=', concat('col_', column_no), value) AS term", "count AS n_occurrences"
     )
     return terms.withColumn("term_hash", term_hash("term"))
@@ -97,25 +63,22 @@ def feature_stats(df: DataFrame, num_features: int = DEFAULT_WIDTH) -> DataFrame
 
     Only the non-zero values are aggregated; the zeros join in afterwards as one more group.
     """
-    batches = map_terms(
-        df,
-        partial(moments.moments_batch, num_features),
-        "feature_index bigint, n_nonzero double, mean double, scatter double, max_abs double",
-    )
-    spread_of_means = "sum(n_nonzero * mean * mean) - pow(sum(n_nonzero * mean), 2) / sum(n_nonzero)"
-    stored = batches.groupBy("feature_index").agg(
-        F.sum("n_nonzero").alias("n_nonzero"),
-        F.expr("sum(n_nonzero * mean) AS total"),
-        F.sum("scatter").alias("within"),
-        F.expr(f"IF(min(mean) < max(mean), greatest({spread_of_means}, 0), 0) AS between"),
-        F.max("max_abs").alias("max_abs"),
+    stored = (
+        vector_entries(hash_features(df, num_features=num_features))
+        .groupBy("feature_index")
+        .agg(
+            F.count("*").alias("n_nonzero"),
+            F.sum("value").alias("total"),
+            (F.count("*") * F.var_pop("value")).alias("scatter"),
+            F.max(F.abs("value")).alias("max_abs"),
+        )
     )
     from_zeros = "total * total / n_nonzero * ((n_rows - n_nonzero) / n_rows)"
     return stored.withColumn("n_rows", df.agg(F.count("*")).scalar()).selectExpr(
-        "int(feature_index)",
-        "bigint(n_nonzero)",
+        "feature_index",
+        "n_nonzero",
         "total / n_rows AS mean",
-        f"sqrt(try_divide(within + between + {from_zeros}, n_rows - 1)) AS sd",
+        f"sqrt(try_divide(scatter + {from_zeros}, n_rows - 1)) AS sd",
         "max_abs",
     )
 

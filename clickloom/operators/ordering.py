@@ -16,6 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from clickloom.runtime.frames import for_sketching
 from clickloom.runtime.session import shuffle_width
 
 RANGE = "_range"
@@ -29,7 +30,8 @@ def quantile_cuts(df: DataFrame, order: str) -> list[float]:
     """Values that cut the numeric column ``order`` into ranges of about equal size."""
     ranges = _RANGES_PER_TASK * shuffle_width(df.sparkSession)
     shares = [step / ranges for step in range(1, ranges)]
-    cuts = df.select(F.col(order).cast("double")).approxQuantile(order, shares, 0.25 / ranges)
+    values = for_sketching(df.select(F.col(order).cast("double")))
+    cuts = values.approxQuantile(order, shares, 0.25 / ranges)
     return sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)}) or [0.0]
 
 

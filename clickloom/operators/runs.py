@@ -15,9 +15,9 @@ from clickloom.functions.fields import (
     plain_fields,
     typed_fields,
 )
-from clickloom.operators.auc import area_under_roc
+from clickloom.operators.auc import auc_and_accuracy
 from clickloom.operators.joins import salted_join
-from clickloom.operators.metrics import accuracy, usable_scores
+from clickloom.operators.metrics import usable_scores
 from clickloom.operators.ordering import with_earlier_max
 from clickloom.runtime.storage import checkpointed
 from clickloom.schema import LEDGER_HEADER, LEDGER_SCHEMA
@@ -27,8 +27,7 @@ _SETTINGS = ("numFeatures", "regParam", "elasticNetParam", "maxIter")
 
 def run_records(runs: DataFrame, scores: DataFrame) -> DataFrame:
     """One ledger record per run, with the AUC and accuracy of its scored test rows."""
-    usable = usable_scores(scores)
-    measured = area_under_roc(usable, ["run_id"]).join(accuracy(usable, ["run_id"]), "run_id")
+    measured = auc_and_accuracy(usable_scores(scores), ["run_id"])
     return runs.join(measured, "run_id", "left").selectExpr(
         "num_features AS numFeatures",
         "n_samples",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.functions.values import is_labelled
 from clickloom.operators.sampling import split_train_test
 from clickloom.operators.scoring import score
-from clickloom.runtime.frames import local_frame
+from clickloom.runtime.frames import local_frame, spread
 from clickloom.runtime.storage import fresh_path
 from clickloom.schema import (
     CATEGORY_COLUMNS,
@@ -21,13 +21,13 @@ from clickloom.sources import archive
 from clickloom.sources.model_store import load_model, save_model, saved_models
 from clickloom.sources.tables import read_table
 from clickloom.training import fit, refit, studies, tuning
-from clickloom.training.experiment import run_on_log
-from clickloom.training.packing import packed_rows
-from clickloom.training.samples import View
+from clickloom.training.dataset import hashed_dataset
+from clickloom.training.experiment import run_experiment, run_on_log
+from clickloom.training.splits import NO_HOLDOUT
 
 
 def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "impressions")
+    return spread(read_table(spark, data_dir, "impressions"), "row_id")
 
 
 def train_evaluate_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,13 @@ def train_evaluate_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, [record], LEDGER_SCHEMA)
 
 
+def train_on_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run and record the experiment on a seeded random split, as for rows that have no key."""
+    impressions = read_table(spark, data_dir, "impressions")
+    record = run_experiment(impressions, ledger_path=fresh_path(spark, "ledger"))
+    return local_frame(spark, [record], LEDGER_SCHEMA)
+
+
 def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model, save it, load it again, and score the held-out impressions with that."""
     train, test = split_train_test(_impressions(spark, data_dir).where(is_labelled()), ["row_id"])
@@ -66,13 +73,12 @@ def fit_numeric_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pause a fit after 20 iterations, resume it from its saves, and show the objective's fall."""
-    folder, view, history = fresh_path(spark, "fit"), View(), {}
-    with packed_rows(_impressions(spark, data_dir), view) as rows:
-        train = rows.samples[view].train
-        if train.has_both_labels:
-            refit.resumable_fit(rows, view, folder, stop_after=20)
-            history = refit.resumable_fit(rows, view, folder)
-    report = [(iteration, train.rows, value) for iteration, value in history.items()]
+    folder = fresh_path(spark, "fit")
+    with hashed_dataset(_impressions(spark, data_dir)) as data:
+        refit.resumable_fit(data, folder, stop_after=20)
+        history = refit.resumable_fit(data, folder)
+    n_train = data.sizes[NO_HOLDOUT].train.rows
+    report = [(iteration, n_train, objective) for iteration, objective in history.items()]
     return local_frame(spark, report, "iteration int, n_train bigint, objective double")
 
 

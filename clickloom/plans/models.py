@@ -3,12 +3,16 @@
 from collections.abc import Callable
 from functools import partial
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.models import ClickModel, SavedModel
 from clickloom.operators import explaining, monitoring, scoring
+from clickloom.runtime.storage import fresh_path
 from clickloom.schema import NATURAL_KEY
-from clickloom.sources.model_store import saved_models
+from clickloom.sources.model_store import export_pipeline, saved_models
 from clickloom.sources.tables import read_table
 
 
@@ -21,7 +25,7 @@ def _report(
     if len(models) >= needed:
         return report(impressions, *models)
     no_weights = read_table(spark, data_dir, "model_weights").drop("model_id").limit(0)
-    blanks = [SavedModel(model_id, ClickModel.blank(), no_weights) for model_id in range(needed)]
+    blanks = [SavedModel(model_id, ClickModel(), no_weights) for model_id in range(needed)]
     return report(impressions.limit(0), *blanks).limit(0)
 
 
@@ -30,6 +34,19 @@ def score_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, scoring.score_saved)
 
 
+def score_with_exported_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the newest model for other Spark applications, and score with it as they would."""
+    return _report(spark, data_dir, _score_as_exported)
+
+
+def _score_as_exported(impressions: DataFrame, model: SavedModel) -> DataFrame:
+    path = fresh_path(impressions.sparkSession, "pipeline")
+    export_pipeline(impressions.sparkSession, model.in_memory(), path)
+    probability = vector_to_array("probability")[1].alias("probability")
+    scored = PipelineModel.load(path).transform(impressions)
+    return scored.select("row_id", probability, F.col("prediction").cast("int"))
+
+
 def top_scored_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each day's 100 impressions that the newest model finds likeliest to be clicked."""
     return _report(spark, data_dir, monitoring.top_scored)

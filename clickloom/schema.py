@@ -10,6 +10,9 @@ CATEGORY_COLUMNS = tuple(f"col_{number}" for number in range(14, 40))
 FEATURE_COLUMNS = COUNT_COLUMNS + CATEGORY_COLUMNS
 LOG_COLUMNS = (LABEL, *FEATURE_COLUMNS)
 
+# The column that holds a row's hashed feature vector.
+FEATURES = "features"
+
 # The category that says where an impression was shown, such as the site.
 NATURAL_KEY = "col_14"
 

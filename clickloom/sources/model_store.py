@@ -4,14 +4,13 @@ A folder holds any number of models. Saving only ever adds to it.
 """
 
 import uuid
-from dataclasses import replace
 from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.models import ClickModel, SavedModel
+from clickloom.models import ClickModel, SavedModel, as_pipeline
 from clickloom.runtime.frames import local_frame
 from clickloom.schema import FEATURE_COLUMNS
 from clickloom.sources.tables import TABLE_SCHEMAS, read_table
@@ -33,8 +32,9 @@ def saved_models(spark: SparkSession, folder: str, newest: int | None = None) ->
     return [
         SavedModel(
             row.model_id,
-            replace(
-                ClickModel.blank(row.num_features, tuple(row.input_cols or FEATURE_COLUMNS)),
+            ClickModel(
+                row.num_features,
+                tuple(row.input_cols or FEATURE_COLUMNS),
                 intercept=row.intercept,
                 reg_param=row.reg_param,
                 elastic_net_param=row.elastic_net_param,
@@ -63,9 +63,18 @@ def save_model(spark: SparkSession, model: ClickModel, folder: str) -> int:
     return model_id
 
 
+def newest_model(spark: SparkSession, folder: str) -> SavedModel:
+    """The folder's newest model, by ``saved_at`` and then ``model_id``, or ``LookupError``."""
+    for model in saved_models(spark, folder, newest=1):
+        return model
+    raise LookupError(f"No model is saved in {folder}")
+
+
 def load_model(spark: SparkSession, folder: str) -> ClickModel:
     """The folder's newest model, ready to score exactly as it did before it was saved."""
-    models = saved_models(spark, folder, newest=1)
-    if not models:
-        raise LookupError(f"No model is saved in {folder}")
-    return models[0].in_memory()
+    return newest_model(spark, folder).in_memory()
+
+
+def export_pipeline(spark: SparkSession, model: ClickModel, path: str) -> None:
+    """Write the model to a new folder from which ``PipelineModel.load`` alone can serve it."""
+    as_pipeline(spark, model).save(path)

@@ -7,27 +7,25 @@ from clickloom.models import ClickModel
 from clickloom.runtime.progress import last_progress, pack_arrays, save_progress, unpack_arrays
 from clickloom.settings import DEFAULT_WIDTH
 from clickloom.streaming.sinks import start_batches
-from clickloom.training.online import Belief
-from clickloom.training.packing import packed_rows
-from clickloom.training.samples import View
+from clickloom.training.online import Learner
 
 
-def _last_belief(spark: SparkSession, folder: str, num_features: int) -> tuple[int, Belief]:
-    """The last batch learned, or -1, and the belief after it."""
-    progress = last_progress(spark, f"{folder}/model")
+def _last_learner(spark: SparkSession, folder: str, num_features: int) -> tuple[int, Learner]:
+    """The last batch learned, or -1, and the learner after it."""
+    blank, progress = ClickModel(num_features), last_progress(spark, f"{folder}/model")
     if progress is None:
-        return -1, Belief.blank()
-    saved = unpack_arrays(progress[1])
-    if (width := saved.pop("num_features")) != num_features:
+        return -1, Learner(blank)
+    saved = unpack_arrays(progress.content)
+    if (width := saved["num_features"]) != num_features:
         raise ValueError(f"The model in {folder} has the hash width {width}, not {num_features}.")
-    return progress[0], Belief(**saved)
+    return progress.step, Learner(blank.with_arrays(saved), int(saved["n_rows"]))
 
 
 def start_online_training(
     impressions: DataFrame,
     folder: str,
-    num_features: int = DEFAULT_WIDTH,
     interval: str | None = None,
+    num_features: int = DEFAULT_WIDTH,
 ) -> StreamingQuery:
     """Update the model from each batch's labelled rows, and save it under the batch's number.
 
@@ -35,17 +33,15 @@ def start_online_training(
     """
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        learned, belief = _last_belief(batch.sparkSession, folder, num_features)
-        if batch_id <= learned:
-            return
-        view = View(num_features)
-        with packed_rows(batch, view) as rows:
-            state = belief.after(rows, view)._asdict() | {"num_features": num_features}
-        save_progress(batch.sparkSession, f"{folder}/model", batch_id, pack_arrays(state))
+        learned, learner = _last_learner(batch.sparkSession, folder, num_features)
+        if batch_id > learned:
+            model, n_rows = learner.after(batch)
+            state = model.arrays() | {"num_features": num_features, "n_rows": n_rows}
+            save_progress(batch.sparkSession, f"{folder}/model", batch_id, pack_arrays(state))
 
     return start_batches(impressions, learn, folder, interval)
 
 
 def online_model(spark: SparkSession, folder: str, num_features: int = DEFAULT_WIDTH) -> ClickModel:
     """The model that ``start_online_training`` saved last; zero weights before its first batch."""
-    return _last_belief(spark, folder, num_features)[1].model(num_features)
+    return _last_learner(spark, folder, num_features)[1].model

@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.functions.values import count_clicks, finite, is_labelled
-from clickloom.kernels import moments
-from clickloom.kernels.murmur import term_indexes
+from clickloom.functions.values import count_clicks, is_labelled
 from clickloom.operators.auc import area_under_bins, tally
-from clickloom.operators.features import map_terms
+from clickloom.operators.features import hash_features
 from clickloom.operators.metrics import share_right, usable_scores
-from clickloom.schema import CATEGORY_COLUMNS, COUNT_COLUMNS, LABEL, NATURAL_KEY
+from clickloom.schema import FEATURES, LABEL, NATURAL_KEY
 from clickloom.settings import DEFAULT_WIDTH
 from clickloom.streaming.sinks import (
     read_last_batch,
@@ -106,22 +104,12 @@ def start_hash_occupancy(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish, after every batch, how many feature indexes each day was the first to use."""
-    categories = map_terms(
-        impressions,
-        partial(moments.first_days, num_features),
-        "feature_index bigint, log_day int",
-        ["log_day"],
-        CATEGORY_COLUMNS,
-    )
-    counts = [
-        F.when(finite(name).isNotNull(), F.lit(index).cast("bigint"))
-        for name, index in zip(COUNT_COLUMNS, term_indexes(COUNT_COLUMNS, num_features).tolist())
-    ]
     # A row without an index stands for its day, so that a day with nothing new is listed too.
-    others = impressions.select(F.explode(F.array(F.lit(None), *counts)), "log_day")
+    indexes = F.concat(F.unwrap_udt(FEATURES)["indices"], F.array(F.lit(None)))
     day_itself = F.when(F.col("feature_index").isNull(), F.col("log_day")).alias("day_itself")
     first_days = (
-        categories.union(others)
+        hash_features(impressions, num_features=num_features)
+        .select(F.explode(indexes).alias("feature_index"), "log_day")
         .groupBy("feature_index", day_itself)
         .agg(F.min("log_day").alias("log_day"))
     )

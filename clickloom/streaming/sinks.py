@@ -88,5 +88,5 @@ def upsert(
                 merged.write.parquet(staged, mode="overwrite")
                 publish_file(spark, staged, marker, b"")
             merged = read_output(spark, staged, changes.schema)
-        writer = merged.hint("rebalance", partition).write.partitionBy(partition)
+        writer = merged.repartitionByRange(partition, *keys).write.partitionBy(partition)
         writer.option("partitionOverwriteMode", "dynamic").parquet(table, mode="overwrite")

@@ -1,7 +1,5 @@
 """Correcting each group's probabilities so that they match its observed click rates."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,4 +35,4 @@ def recalibrate(scored: DataFrame, by: str, penalty: float = 1e-4) -> DataFrame:
         )
     )
     schema = f"{by} {scored.schema[by].dataType.simpleString()}, {CORRECTION_SCHEMA}"
-    return cells.groupBy(by).applyInArrow(partial(fit_correction, by, penalty), schema)
+    return cells.groupBy(by).applyInArrow(lambda group: fit_correction(by, penalty, group), schema)

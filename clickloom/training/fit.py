@@ -1,101 +1,187 @@
-"""Fitting penalised logistic regressions on hashed rows."""
+"""Fitting and testing penalised logistic regressions with Spark ML."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.kernels.murmur import term_indexes
-from clickloom.models import ClickModel
+from clickloom.models import ClickModel, logistic_stage
+from clickloom.operators.auc import auc_and_accuracy
+from clickloom.operators.features import vector_entries
 from clickloom.runtime.frames import local_frame
-from clickloom.schema import COUNT_COLUMNS, FEATURE_COLUMNS
+from clickloom.runtime.session import cores
+from clickloom.runtime.threads import side_by_side
+from clickloom.schema import COUNT_COLUMNS, FEATURE_COLUMNS, LABEL
 from clickloom.settings import UNTIL_CONVERGED, Settings
-from clickloom.training.descent import TIGHT_TOLERANCE, USUAL_TOLERANCE, Objective, Position, Search
-from clickloom.training.packing import packed_rows
-from clickloom.training.samples import Sample, View
+from clickloom.training.dataset import Dataset, hashed_dataset, tasks_for
+from clickloom.training.splits import NO_HOLDOUT, Role, Split
 
 INTERCEPT_INDEX = -1
 
+# The solver stops once the gradient's norm is this share of the objective. The first is Spark ML's
+# default; the second is for fits whose single weights are read.
+STANDARD_TOLERANCE = 1e-6
+TIGHT_TOLERANCE = 1e-10
+
+# How far above its minimum, as a share, a ridge fit may provably be when it stops.
+_RIDGE_GAP = 5e-5
+
+# No node of the tree that adds up the gradients has more children than this.
+_GRADIENTS_PER_MERGE = 32
+
+# The solver keeps some thirty vectors per fit, so fits that run together share this much width.
+_WIDTH_AT_ONCE = 2**22
+_MAX_FITS_AT_ONCE = 16
+
 
 class Fit(NamedTuple):
-    """A fitted model, and the mean log-loss plus penalty that it reached."""
+    """A fitted model, and the mean log-loss plus penalty at the start and after each iteration."""
 
     model: ClickModel
-    objective: float
-    iterations: int
+    objectives: list[float]
+
+
+class Quality(NamedTuple):
+    """A model's metrics on test rows."""
+
+    auc: float | None = None
+    accuracy: float | None = None
+
+
+def sufficient_tolerance(settings: Settings) -> float:
+    """The loosest tolerance that is known to reach the minimum, since every iteration is a pass.
+
+    Under a pure L2 penalty of strength r the objective is within |gradient|^2 / 2r of its minimum.
+    """
+    if settings.elastic_net_param > 0:
+        return STANDARD_TOLERANCE
+    return max(STANDARD_TOLERANCE, math.sqrt(2 * min(settings.reg_param, 0.1) * _RIDGE_GAP))
+
 
+def fits_at_once(spark: SparkSession, n_rows: int, width: int) -> int:
+    """How many fits of that size keep the cluster busy; one, if it has enough rows to do so."""
+    wanted = math.ceil(3 * cores(spark) / tasks_for(spark, n_rows))
+    return max(1, min(wanted, _WIDTH_AT_ONCE // width, _MAX_FITS_AT_ONCE))
 
-def fit_at(sample: Sample, settings: Settings, position: Position) -> Fit:
-    """The fit that stands at a position of the search."""
-    weights = Objective.elastic_net(sample, settings).weights(position.point)
-    blank = ClickModel.blank(sample.view.num_features, sample.view.input_cols)
+
+def fit_dataset(
+    data: Dataset,
+    settings: Settings,
+    split: Split = NO_HOLDOUT,
+    tol: float | None = None,
+    start: ClickModel | None = None,
+) -> Fit | None:
+    """Fit a split's training rows; there is no fit unless they hold both labels.
+
+    It begins at the model ``start``, or else at zero weights with the best intercept for them.
+    """
+    spark, train = data.rows.sparkSession, data.sizes[split].train
+    if not train.has_both_labels:
+        return None
+    depth = math.ceil(math.log(tasks_for(spark, train.rows), _GRADIENTS_PER_MERGE))
+    estimator = LogisticRegression(
+        family="binomial",
+        regParam=settings.reg_param,
+        elasticNetParam=settings.elastic_net_param,
+        maxIter=settings.max_iter,
+        tol=tol or sufficient_tolerance(settings),
+        aggregationDepth=max(2, depth),
+    )
+    if start is not None:
+        # The estimator's starting point can only be set on its JVM object.
+        estimator._java_obj.setInitialModel(_stage(data, start)._java_obj)
+    fitted = estimator.fit(data.side(split, Role.TRAIN))
     model = replace(
-        blank.with_weights(sample.indexes, weights[:-1], weights[-1]),
-        reg_param=settings.reg_param,
-        elastic_net_param=settings.elastic_net_param,
+        data.blank.with_weights(data.indexes, fitted.coefficients.toArray(), fitted.intercept),
+        reg_param=float(settings.reg_param),
+        elastic_net_param=float(settings.elastic_net_param),
     )
-    return Fit(model, position.value, position.iterations)
+    return Fit(model, fitted.summary.objectiveHistory)
+
+
+def measure(data: Dataset, split: Split, model: ClickModel) -> Quality:
+    """The exact AUC and the accuracy on a split's test rows; none unless they hold both labels."""
+    test = data.sizes[split].test
+    if not test.has_both_labels:
+        return Quality()
+    scored = _stage(data, model).transform(data.side(split, Role.TEST))
+    margins = scored.select(LABEL, vector_to_array("rawPrediction")[1].alias("margin"))
+    # Rows that fill only one task aren't worth a pass for their quantiles.
+    cuts = [0.0] if tasks_for(scored.sparkSession, test.rows) == 1 else None
+    (found,) = auc_and_accuracy(margins, [], "margin", threshold=0.0, cuts=cuts).collect()
+    return Quality(found.auc, found.accuracy)
 
 
-def from_scratch(sample: Sample, settings: Settings, tol: float = USUAL_TOLERANCE) -> Search[Fit]:
-    """The search for a sample's best weights, beginning at zero."""
-    objective = Objective.elastic_net(sample, settings)
-    first = yield from objective.start()
-    last = yield from objective.descend(first, settings.max_iter, tol)
-    return fit_at(sample, settings, last)
+def _stage(data: Dataset, model: ClickModel) -> LogisticRegressionModel:
+    if (model.num_features, model.input_cols) != (data.blank.num_features, data.blank.input_cols):
+        raise ValueError("The model hashes its rows in another way than the dataset.")
+    return logistic_stage(data.rows.sparkSession, model.weights_at(data.indexes), model.intercept)
 
 
 def fit_logistic(
     df: DataFrame,
     settings: Settings = Settings(),
     input_cols: Sequence[str] = FEATURE_COLUMNS,
-    tol: float = USUAL_TOLERANCE,
+    tol: float | None = None,
 ) -> Fit | None:
     """Hash and fit all rows labelled 0 or 1; there is no fit unless both labels occur."""
-    view = View(settings.num_features, tuple(input_cols))
-    with packed_rows(df, view) as rows:
-        sample = rows.samples[view]
-        if not sample.train.has_both_labels:
-            return None
-        return rows.solve(view, from_scratch(sample, settings, tol))
+    with hashed_dataset(df, num_features=settings.num_features, input_cols=input_cols) as data:
+        return fit_dataset(data, settings, tol=tol)
 
 
 def fitted_weights(df: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The weight of every feature that isn't constant, zeros too, and the intercept at index -1."""
-    view, schema = View(settings.num_features), "feature_index int, weight double"
-    with packed_rows(df, view) as rows:
-        sample = rows.samples[view]
-        if not sample.train.has_both_labels:
+    schema = "feature_index int, weight double"
+    with hashed_dataset(df, num_features=settings.num_features) as data:
+        fitted = fit_dataset(data, settings)
+        if fitted is None:
             return local_frame(df.sparkSession, [], schema)
-        model = rows.solve(view, from_scratch(sample, settings)).model
-    varying = sample.indexes[sample.sd > 0]
+        varying = _varying_features(data)
     columns = {
         "feature_index": np.append(INTERCEPT_INDEX, varying).astype(np.int32),
-        "weight": np.append(model.intercept, model.weights_at(varying)),
+        "weight": np.append(fitted.model.intercept, fitted.model.weights_at(varying)),
     }
     return df.sparkSession.createDataFrame(pa.table(columns), schema)
 
 
+def _varying_features(data: Dataset) -> np.ndarray:
+    """The indexes, no more than the model has weights, whose feature differs between rows."""
+    sometimes_zero = F.count("*") < data.sizes[NO_HOLDOUT].train.rows
+    varying = (
+        vector_entries(data.side(NO_HOLDOUT, Role.TRAIN))
+        .groupBy("feature_index")
+        .agg((sometimes_zero | (F.min("value") < F.max("value"))).alias("varies"))
+        .where("varies")
+    )
+    return data.indexes[np.sort(varying.toArrow()["feature_index"].to_numpy())]
+
+
 def count_model_weights(
     df: DataFrame, l1_shares: Sequence[float], reg_param: float = Settings.reg_param
 ) -> DataFrame:
     """Converged weights of the 13 counts by name, one model per ``elastic_net_param``."""
+    spark, base = df.sparkSession, Settings(reg_param=reg_param, max_iter=UNTIL_CONVERGED)
     # At the default width no two counts share an index, so each has a weight of its own.
-    view, fits = View(input_cols=COUNT_COLUMNS), {}
-    indexes = term_indexes(COUNT_COLUMNS, view.num_features)
-    with packed_rows(df, view) as rows:
-        sample, searches = rows.samples[view], {}
-        for share in l1_shares if sample.train.has_both_labels else ():
-            settings = Settings(view.num_features, reg_param, share, UNTIL_CONVERGED)
-            searches[share] = view, from_scratch(sample, settings, TIGHT_TOLERANCE)
-        for ended in rows.solve_all(searches):
-            fits |= ended
+    indexes = term_indexes(COUNT_COLUMNS, base.num_features)
+    with hashed_dataset(df, input_cols=COUNT_COLUMNS) as data:
+
+        def fit_with(share: float) -> Fit | None:
+            return fit_dataset(data, replace(base, elastic_net_param=share), tol=TIGHT_TOLERANCE)
+
+        at_once = fits_at_once(spark, data.sizes[NO_HOLDOUT].train.rows, len(indexes))
+        fits = dict(side_by_side(spark, fit_with, l1_shares, at_once))
 
     report = []
-    for share, (model, *_) in sorted(fits.items()):
+    for share in filter(fits.get, l1_shares):
+        model = fits[share].model
         weights = [model.intercept, *model.weights_at(indexes).tolist()]
         report += [(share, *pair) for pair in zip(("intercept", *COUNT_COLUMNS), weights)]
-    return local_frame(df.sparkSession, report, "elastic_net_param double, term string, weight double")
+    return local_frame(spark, report, "elastic_net_param double, term string, weight double")

@@ -1,61 +1,51 @@
 """A click model that learns batch by batch and never sees a row twice.
 
-Earlier batches are remembered as a normal belief about each weight: its value and its precision.
-A new batch is fitted with a penalty that pulls each weight towards that value by that precision,
-and then adds its own curvature to the precision (Chapelle, Manavoglu and Rosales, 2014).
+Each batch is fitted from the current weights, and the result is averaged into them by the batch's
+share of all rows so far (parameter mixing; McDonald, Hall and Mann, 2010). The noise that a batch
+fits into its rare features is thinned out by all the batches that lack them.
 """
 
+import math
+from dataclasses import replace
 from typing import NamedTuple, Self
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from clickloom.kernels import passes
 from clickloom.models import ClickModel
-from clickloom.training.descent import Objective
-from clickloom.training.packing import PackedRows
-from clickloom.training.samples import View
-
-# Before any evidence, a feature at its typical size is expected to move the log odds by about
-# 1 / sqrt(20), and the intercept may be almost anything.
-_FEATURE_PRECISION = 20.0
-_INTERCEPT_PRECISION = 0.1
-_ITERATIONS_PER_BATCH = 12
-
-
-class Belief(NamedTuple):
-    """``weights`` and ``precision`` at the rising ``indexes`` seen so far, then the intercept's."""
-
-    indexes: np.ndarray
-    weights: np.ndarray
-    precision: np.ndarray
-
-    @classmethod
-    def blank(cls) -> Self:
-        """Zero weights and no evidence."""
-        return cls(np.empty(0, np.int32), np.zeros(1), np.array([_INTERCEPT_PRECISION]))
-
-    def model(self, num_features: int) -> ClickModel:
-        """The likeliest model under this belief."""
-        blank = ClickModel.blank(num_features)
-        return blank.with_weights(self.indexes, self.weights[:-1], self.weights[-1])
-
-    def after(self, rows: PackedRows, view: View) -> Self:
-        """The belief once a view's training rows are learned. Features that they lack stay put."""
-        sample = rows.samples[view]
-        if not (n_rows := sample.train.rows):
-            return self
-        indexes = np.union1d(self.indexes, sample.indexes)
-        known = np.append(np.searchsorted(indexes, self.indexes), -1)
-        touched = np.append(np.searchsorted(indexes, sample.indexes), -1)
-
-        weights, precision = np.zeros((2, len(indexes) + 1))
-        squares = sample.sd**2 * (n_rows - 1) + sample.mean**2 * n_rows
-        precision[touched[:-1]] = _FEATURE_PRECISION * squares / sample.n_nonzero
-        weights[known], precision[known] = self.weights, self.precision
-
-        objective = Objective(sample, precision[touched] / n_rows, centre=weights[touched])
-        first = rows.solve(view, objective.start(weights[touched]))
-        last = rows.solve(view, objective.descend(first, _ITERATIONS_PER_BATCH))
-        weights[touched] = objective.weights(last.point)
-        precision[touched] += rows.sums(passes.curvatures, [(view, weights[touched])])[0]
-        return type(self)(indexes, weights, precision)
+from clickloom.settings import Settings
+from clickloom.training.dataset import hashed_dataset
+from clickloom.training.fit import fit_dataset
+from clickloom.training.splits import NO_HOLDOUT
+
+# A small batch says little, so its penalty is this over its rows where that is more than the usual.
+_PENALTY_ROWS = 3000
+
+
+class Learner(NamedTuple):
+    """A model, and the number of rows that it has learned from."""
+
+    model: ClickModel
+    n_rows: int = 0
+
+    def after(self, batch: DataFrame) -> Self:
+        """The learner once a batch's labelled rows are learned."""
+        old = self.model
+        with hashed_dataset(batch, num_features=old.num_features, input_cols=old.input_cols) as data:
+            train = data.sizes[NO_HOLDOUT].train
+            if not train.rows:
+                return self
+            settings = Settings(reg_param=max(Settings.reg_param, _PENALTY_ROWS / train.rows))
+            fit = fit_dataset(data, settings, start=old if self.n_rows else None)
+
+        # With a single label, a batch tells only about the click rate.
+        log_odds = math.log((train.clicks + 0.5) / (train.non_clicks + 0.5))
+        new = fit.model if fit else replace(data.blank, intercept=log_odds)
+        n_rows = self.n_rows + train.rows
+        return type(self)(_mixed(old, new, train.rows / n_rows), n_rows)
+
+
+def _mixed(old: ClickModel, new: ClickModel, new_share: float) -> ClickModel:
+    indexes, old_share = np.union1d(old.indexes, new.indexes), 1 - new_share
+    weights = old_share * old.weights_at(indexes) + new_share * new.weights_at(indexes)
+    return old.with_weights(indexes, weights, old_share * old.intercept + new_share * new.intercept)

@@ -1,6 +1,6 @@
 """Fits that carry on from earlier work: a stopped fit, or a saved model."""
 
-from dataclasses import astuple, replace
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -10,10 +10,9 @@ from clickloom.models import ClickModel
 from clickloom.runtime.progress import last_progress, pack_arrays, save_progress, unpack_arrays
 from clickloom.settings import Settings
 from clickloom.sources.model_store import save_model
-from clickloom.training.descent import Objective, Position
-from clickloom.training.fit import fit_at
-from clickloom.training.packing import PackedRows, packed_rows
-from clickloom.training.samples import Sample, View
+from clickloom.training.dataset import Dataset, hashed_dataset
+from clickloom.training.fit import STANDARD_TOLERANCE, fit_dataset
+from clickloom.training.splits import NO_HOLDOUT
 
 SAVE_EVERY = 10
 
@@ -32,67 +31,46 @@ def warm_start(df: DataFrame, start: ClickModel, settings: Settings = Settings()
 
     There is no fit unless both labels occur.
     """
-    view = View(start.num_features, start.input_cols)
-    with packed_rows(df, view) as rows:
-        sample = rows.samples[view]
-        if not sample.train.has_both_labels:
-            return None
-        objective = Objective.elastic_net(sample, settings)
-        weights = np.append(start.weights_at(sample.indexes), start.intercept)
-        first = rows.solve(view, objective.start(weights))
-        last = rows.solve(view, objective.descend(first, settings.max_iter))
-    return Refit(fit_at(sample, settings, last).model, sample.train.rows, first.value, last.value)
+    with hashed_dataset(df, num_features=start.num_features, input_cols=start.input_cols) as data:
+        # The solver also stops when its gains are small beside the objective that it started at,
+        # which a stale model can make huge.
+        fit = fit_dataset(data, settings, tol=STANDARD_TOLERANCE, start=start)
+    if fit is None:
+        return None
+    return Refit(fit.model, data.sizes[NO_HOLDOUT].train.rows, fit.objectives[0], fit.objectives[-1])
 
 
 def resumable_fit(
-    rows: PackedRows,
-    view: View,
-    folder: str,
-    settings: Settings = Settings(),
-    stop_after: int | None = None,
+    data: Dataset, folder: str, settings: Settings = Settings(), stop_after: int | None = None
 ) -> dict[int, float]:
     """Fit from zero weights, or from the progress saved in ``folder``, saving as it goes.
 
-    The solver's memory is saved too, so a resumed fit takes the same steps as an unbroken one.
-    ``stop_after`` pauses it at that iteration. The finished model goes to ``<folder>/model``.
-    Returns the objective at every save so far, by iteration.
+    ``stop_after`` pauses the fit at that iteration. The finished model goes to ``<folder>/model``.
+    Returns the objective at every save so far by iteration, or nothing without both labels.
     """
-    sample, saves = rows.samples[view], f"{folder}/progress"
-    objective, problem = Objective.elastic_net(sample, settings), _fingerprint(sample, settings)
-    if progress := last_progress(rows.spark, saves):
-        position, history = _restored(progress[1], problem)
-    else:
-        position = rows.solve(view, objective.start())
-        history = {0: position.value}
+    spark, train, saves = data.rows.sparkSession, data.sizes[NO_HOLDOUT].train, f"{folder}/progress"
+    if not train.has_both_labels:
+        return {}
+    problem = [data.blank.num_features, settings.reg_param, settings.elastic_net_param, *train]
+    model, history, converged = None, {}, False
+    if progress := last_progress(spark, saves):
+        saved = unpack_arrays(progress.content)
+        if not np.array_equal(saved["problem"], problem):
+            raise ValueError(f"The progress in {folder} belongs to other rows or settings.")
+        model, converged = data.blank.with_arrays(saved), bool(saved["converged"])
+        history = {int(iteration): float(value) for iteration, value in saved["history"]}
 
     goal = settings.max_iter if stop_after is None else min(stop_after, settings.max_iter)
-    while (done := max(history)) < goal:
-        reached = min(done - done % SAVE_EVERY + SAVE_EVERY, goal)
-        position = rows.solve(view, objective.descend(position, reached))
-        history[reached] = position.value
+    while (done := max(history, default=0)) < goal:
+        steps = min(SAVE_EVERY - done % SAVE_EVERY, goal - done)
+        objectives = [history.get(done)]
+        if not converged:
+            model, objectives = fit_dataset(data, replace(settings, max_iter=steps), start=model)
+            converged = len(objectives) <= steps
+        history[done + steps] = min(history.setdefault(done, objectives[0]), objectives[-1])
         # The last save marks the fit as finished, so the model has to be there before it.
-        if reached == settings.max_iter:
-            save_model(rows.spark, fit_at(sample, settings, position).model, f"{folder}/model")
-        state = position._asdict() | {"problem": problem, "history": list(history.items())}
-        save_progress(rows.spark, saves, reached, pack_arrays(state))
+        if done + steps == settings.max_iter:
+            save_model(spark, model, f"{folder}/model")
+        state = {"problem": problem, "history": list(history.items()), "converged": converged}
+        save_progress(spark, saves, done + steps, pack_arrays(model.arrays() | state))
     return history
-
-
-def _fingerprint(sample: Sample, settings: Settings) -> np.ndarray:
-    fitted = replace(settings, num_features=sample.view.num_features, max_iter=1)
-    return np.array([*astuple(fitted), *sample.train, len(sample.indexes), sample.n_nonzero.sum()])
-
-
-def _restored(content: bytes, problem: np.ndarray) -> tuple[Position, dict[int, float]]:
-    saved = unpack_arrays(content)
-    if not np.array_equal(saved["problem"], problem):
-        raise ValueError("The saved progress belongs to other rows or settings.")
-    position = Position(
-        saved["point"],
-        float(saved["value"]),
-        saved["gradient"],
-        int(saved["iterations"]),
-        tuple(saved["steps"]),
-        tuple(saved["changes"]),
-    )
-    return position, {int(iteration): float(value) for iteration, value in saved["history"]}

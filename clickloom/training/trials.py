@@ -1,54 +1,56 @@
-"""Running many train-and-test experiments over one scan of the log.
+"""Running many train-and-test experiments on one log.
 
-The trials of a group share one cached copy of the hashed rows and every pass over it, whatever
-their splits, columns, widths and penalties. A fit that has converged drops out of the passes.
+Trials that hash alike share one scan and one cached copy of the vectors, whatever their splits and
+penalties. Fits that are too small to fill the cluster by themselves run side by side.
 """
 
 import time
+from collections import defaultdict
 from collections.abc import Hashable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from clickloom.runtime.threads import side_by_side
 from clickloom.schema import FEATURE_COLUMNS
 from clickloom.settings import Settings
 from clickloom.sources.ledger import RunRecord
-from clickloom.training.descent import TIGHT_TOLERANCE, USUAL_TOLERANCE, Search
-from clickloom.training.fit import Fit, from_scratch
-from clickloom.training.packing import PackedRows, Quality, most_weights, packed_rows
-from clickloom.training.samples import Sample, Split, View
+from clickloom.training.dataset import Dataset, hashed_dataset
+from clickloom.training.fit import (
+    STANDARD_TOLERANCE,
+    Fit,
+    Quality,
+    fit_dataset,
+    fits_at_once,
+    measure,
+)
+from clickloom.training.splits import Split
 
-# What a group may hold: sixteen fits of the default width, or more of narrower ones.
-_WEIGHTS_PER_GROUP = 2**22
-_TRIALS_PER_GROUP = 32
+# Each split adds a column to its dataset.
+TRIALS_PER_DATASET = 32
 
-# With fewer test rows of a label, one row that changes places shows in the metrics.
-_FEW_TEST_ROWS = 30
-
-# Finished fits wait this long for others, to share their pass over the test rows.
-_REPORT_SECONDS = 60
+# With fewer test rows of a label, one row that changes places shows in the metrics, so the fit
+# doesn't stop early.
+_FEW_TEST_ROWS = 50
 
 
 @dataclass(frozen=True, eq=False)
 class Trial:
-    """One experiment. Trials that are given the same ``split`` object also share its statistics."""
+    """One experiment, which the caller knows by its ``key``."""
 
     key: Hashable
     split: Split
     settings: Settings = Settings()
     input_cols: tuple[str, ...] = FEATURE_COLUMNS
 
-    @property
-    def view(self) -> View:
-        """The rows and features that the trial sees."""
-        return View(self.settings.num_features, self.input_cols, self.split)
-
 
 @dataclass(frozen=True)
 class Outcome:
     """A trial's result. A fit needs both labels in training, and the metrics on both sides.
 
-    Times are wall-clock seconds; work that trials share is charged to them by their rows.
+    Times are wall-clock seconds. ``train_time`` includes reading and hashing the trial's rows.
     """
 
     trial: Trial
@@ -79,66 +81,45 @@ class Outcome:
 
 def run_trials(df: DataFrame, trials: Sequence[Trial]) -> Iterator[Outcome]:
     """Run the trials on impressions, and yield the outcomes as they become known."""
-    for group in trial_groups(trials):
-        started = time.perf_counter()
-        with packed_rows(df, *(trial.view for trial in group)) as rows:
-            yield from run_packed(rows, group, started)
+    spark, groups, at_once = df.sparkSession, _hashing_alike(trials), 1
+    if len(groups) > 1:
+        widest = max(trial.settings.num_features for trial in trials)
+        at_once = fits_at_once(spark, df.count(), widest)
+
+    for some in batched(groups, at_once):
+        with ExitStack() as datasets:
+
+            def prepare(group: Sequence[Trial]) -> Dataset:
+                hashing = group[0].settings.num_features, group[0].input_cols
+                return datasets.enter_context(hashed_dataset(df, [t.split for t in group], *hashing))
+
+            prepared = side_by_side(spark, prepare, some, at_once)
+            yield from run_prepared({trial: data for group, data in prepared for trial in group})
 
 
-def trial_groups(trials: Sequence[Trial]) -> Iterator[list[Trial]]:
-    """Consecutive trials whose gradients together fit into one task's result."""
-    group, held = [], 0
+def _hashing_alike(trials: Sequence[Trial]) -> list[tuple[Trial, ...]]:
+    alike = defaultdict(list)
     for trial in trials:
-        needed = most_weights(trial.settings.num_features)
-        if group and (held + needed > _WEIGHTS_PER_GROUP or len(group) == _TRIALS_PER_GROUP):
-            yield group
-            group, held = [], 0
-        group.append(trial)
-        held += needed
-    if group:
-        yield group
-
-
-def run_packed(rows: PackedRows, trials: Sequence[Trial], started: float) -> Iterator[Outcome]:
-    """Run one group on rows whose packing ``started`` at that ``time.perf_counter``."""
-    running = {
-        trial: (trial.view, _search(rows.samples[trial.view], trial.settings))
-        for trial in trials
-        if rows.samples[trial.view].train.has_both_labels
-    }
-    waiting = dict.fromkeys(trial for trial in trials if trial not in running)
-    spent = _shares_of_time(rows, trials, started)
-    reported = passed = time.perf_counter()
-    for ended in rows.solve_all(dict(running)):
-        for trial, seconds in _shares_of_time(rows, list(running), passed).items():
-            spent[trial] += seconds
-        running = {trial: search for trial, search in running.items() if trial not in ended}
-        waiting |= ended
-        if waiting and time.perf_counter() - reported >= _REPORT_SECONDS:
-            yield from _outcomes(rows, waiting, spent)
-            waiting, reported = {}, time.perf_counter()
-        passed = time.perf_counter()
-    yield from _outcomes(rows, waiting, spent)
-
-
-def _search(sample: Sample, settings: Settings) -> Search[Fit]:
-    is_touchy = 0 < min(sample.test) < _FEW_TEST_ROWS
-    return from_scratch(sample, settings, TIGHT_TOLERANCE if is_touchy else USUAL_TOLERANCE)
-
-
-def _shares_of_time(rows: PackedRows, trials: Sequence[Trial], since: float) -> dict[Trial, float]:
-    sizes = {trial: rows.samples[trial.view].n_samples + 1 for trial in trials}
-    seconds, total = time.perf_counter() - since, sum(sizes.values())
-    return {trial: seconds * size / total for trial, size in sizes.items()}
-
-
-def _outcomes(
-    rows: PackedRows, fits: Mapping[Trial, Fit | None], train_times: Mapping[Trial, float]
-) -> Iterator[Outcome]:
+        alike[trial.settings.num_features, trial.input_cols].append(trial)
+    return [group for some in alike.values() for group in batched(some, TRIALS_PER_DATASET)]
+
+
+def run_prepared(datasets: Mapping[Trial, Dataset]) -> Iterator[Outcome]:
+    """Run one or more trials, each on a dataset that has its hashing and its split."""
+    spark = next(iter(datasets.values())).rows.sparkSession
+    n_rows = {trial: data.sizes[trial.split].train.rows for trial, data in datasets.items()}
+    widest = max(len(data.indexes) for data in datasets.values())
+    at_once = fits_at_once(spark, max(n_rows.values()), widest)
+    for _, outcome in side_by_side(spark, lambda t: _run(t, datasets[t]), datasets, at_once):
+        yield outcome
+
+
+def _run(trial: Trial, data: Dataset) -> Outcome:
+    n_samples, train, test = data.sizes[trial.split]
+    tol = STANDARD_TOLERANCE if min(test) < _FEW_TEST_ROWS else None
     started = time.perf_counter()
-    tested = [t for t, fit in fits.items() if fit and rows.samples[t.view].test.has_both_labels]
-    qualities = dict(zip(tested, rows.measure([(t.view, fits[t].model) for t in tested])))
-    for trial, eval_time in _shares_of_time(rows, list(fits), started).items():
-        sample, quality = rows.samples[trial.view], qualities.get(trial, Quality())
-        sizes = (sample.n_samples, sample.train.rows, sample.test.rows)
-        yield Outcome(trial, *sizes, fits[trial], *quality, train_times[trial], eval_time)
+    fit = fit_dataset(data, trial.settings, trial.split, tol)
+    fitted = time.perf_counter()
+    quality = measure(data, trial.split, fit.model) if fit else Quality()
+    times = n_samples * data.seconds_per_row + fitted - started, time.perf_counter() - fitted
+    return Outcome(trial, n_samples, train.rows, test.rows, fit, *quality, *times)

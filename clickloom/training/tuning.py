@@ -16,7 +16,7 @@ from clickloom.runtime.frames import local_frame
 from clickloom.runtime.storage import exists
 from clickloom.settings import SPLIT_SEED, Settings
 from clickloom.sources.ledger import append_run, recorded_auc
-from clickloom.training.samples import Split
+from clickloom.training.splits import Split
 from clickloom.training.trials import Outcome, Trial, run_trials
 
 _SETTINGS = "num_features bigint, reg_param double, elastic_net_param double, max_iter bigint"
