@@ -146,13 +146,13 @@ def load_uploads(
 def _point_partitions(
     spark: SparkSession, name: str, places: Sequence[tuple[str, str]], may_exist: bool
 ) -> None:
-    # The catalog has no empty partition value, so an empty name is stored as null.
-    places = [(file_name or None, folder) for file_name, folder in places]
-    for _, folder in places:
+    # The parameters are named, because Spark 4.1 mixes up more than four positional ones.
+    values, clauses = {}, []
+    for number, (file_name, folder) in enumerate(places):
         make_folder(spark, folder)
-    additions = " PARTITION (file_name = ?) LOCATION ?" * len(places)
-    values = [value for place in places for value in place]
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS{additions}", values)
-    if may_exist:
-        for place in places:
-            spark.sql(f"ALTER TABLE {name} PARTITION (file_name = ?) SET LOCATION ?", list(place))
+        # The catalog has no empty partition value, so an empty name is stored as null.
+        values |= {f"name_{number}": file_name or None, f"folder_{number}": folder}
+        clauses.append((f"PARTITION (file_name = :name_{number})", f"LOCATION :folder_{number}"))
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(' '.join, clauses))}", values)
+    for partition, location in clauses if may_exist else ():
+        spark.sql(f"ALTER TABLE {name} {partition} SET {location}", values)
