@@ -14,7 +14,7 @@ from clickloom.runtime.frames import local_frame
 from clickloom.runtime.session import build_session
 from clickloom.schema import LEDGER_SCHEMA
 from clickloom.settings import Settings
-from clickloom.sources.ledger import read_runs, report_skipped_files
+from clickloom.sources.ledger import read_ledger_lines, read_runs, report_foreign_files
 from clickloom.sources.model_store import load_model, newest_model
 from clickloom.sources.tables import read_table, stream_table
 from clickloom.sources.text import cut_head, read_click_log
@@ -80,7 +80,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read the runs in a ledger."""
-    report_skipped_files(spark, args.ledger)
+    report_foreign_files(read_ledger_lines(spark, args.ledger))
     return read_runs(spark, args.ledger)
 
 

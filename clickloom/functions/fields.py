@@ -1,4 +1,4 @@
-"""Cutting a text ``line`` into fields, and judging whether it fits the log's schema."""
+"""Cutting a text ``line`` into typed fields, and judging whether it fits a schema."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,20 +10,37 @@ from clickloom.schema import WAREHOUSE_SCHEMA
 # cast. The possessive quantifiers keep matching linear on very long fields.
 INTEGER = "[+-]?[0-9]++"
 DECIMAL = "[+-]?(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
-NUMBER = f"(?:NaN|{DECIMAL})"
+NUMBER = f"(?:{DECIMAL}|NaN)"
 
 BLANK = "blank"
 GOOD = "good"
 FAULTS = ("field_count", "label", "number")
 
+_BLANK_LINE = r"[ \t]*+\z"
+
+# What ``from_csv`` takes for a quote and for a line break, and how many fields make it fail.
+_SPECIAL_IN_CSV = ('"', "￿")
+_MAX_CSV_FIELDS = 20_480
+
 
 def _delimiter(sep: str) -> str:
     """A regular expression for the one-character delimiter."""
-    if len(sep) != 1 or sep.isalnum() or sep in '".+-':
+    if len(sep) != 1 or sep.isalnum() or sep in '"\\.+-':
         raise ValueError(f"The delimiter must be one character that no number contains: {sep!r}")
     return f"\\{sep}"
 
 
+def _field_pattern(kind: T.DataType, cut: str) -> str:
+    """A regular expression for the fields of a type, the empty one included."""
+    if isinstance(kind, T.BooleanType):
+        return "[01]?"
+    if isinstance(kind, T.NumericType):
+        return f"(?:{INTEGER if isinstance(kind, T.IntegralType) else NUMBER})?"
+    if isinstance(kind, T.StringType):
+        return f"[^{cut}]*"
+    raise ValueError(f"Fields must be boolean, numeric or string, not {kind.simpleString()}")
+
+
 def line_matches(pattern: str) -> Column:
     """Whether the whole line matches a regular expression."""
     return F.col("line").rlike(rf"\A(?:{pattern})\z")
@@ -31,70 +48,72 @@ def line_matches(pattern: str) -> Column:
 
 def is_blank() -> Column:
     """True for a line that is empty or holds only spaces and tabs."""
-    return line_matches(r"[ \t]*+")
+    return F.ltrim("line", F.lit(" \t")) == ""
 
 
-def _field_pattern(kind: T.DataType, cut: str) -> str:
-    if isinstance(kind, T.BooleanType):
-        return "[01]?"
-    if isinstance(kind, T.NumericType):
-        return f"(?:{_number_pattern(kind)})?"
-    if isinstance(kind, T.StringType):
-        return f"[^{cut}]*+"
-    raise ValueError(f"Fields must be boolean, numeric or string, not {kind.simpleString()}")
-
-
-def _number_pattern(kind: T.DataType) -> str:
-    return INTEGER if isinstance(kind, T.IntegralType) else NUMBER
+def is_good(sep: str = "\t", schema: T.StructType = WAREHOUSE_SCHEMA) -> Column:
+    """True for a line that isn't blank and has the schema's fields, any of which may be empty."""
+    cut = _delimiter(sep)
+    fields = cut.join(_field_pattern(field.dataType, cut) for field in schema)
+    return line_matches(f"(?!{_BLANK_LINE}){fields}")
 
 
 def line_class(sep: str = "\t", schema: T.StructType = WAREHOUSE_SCHEMA) -> Column:
-    """``BLANK``, ``GOOD``, or the first of ``FAULTS`` that keeps the line out of the warehouse.
-
-    The label is the first field. Any field may be empty.
-    """
+    """``GOOD``, ``BLANK``, or the first of ``FAULTS`` that applies. The label is the first field."""
     cut = _delimiter(sep)
-    label, *others = [_field_pattern(field.dataType, cut) for field in schema]
-    any_others = f"(?:{cut}[^{cut}]*+){{{len(others)}}}"
+    any_others = f"(?:{cut}[^{cut}]*+){{{len(schema) - 1}}}"
     return (
-        F.when(is_blank(), BLANK)
-        .when(line_matches(cut.join([label, *others])), GOOD)
-        .when(line_matches(f"{label}{any_others}"), "number")
+        F.when(is_good(sep, schema), GOOD)
+        .when(is_blank(), BLANK)
+        .when(line_matches(_field_pattern(schema[0].dataType, cut) + any_others), "number")
         .when(line_matches(f"[^{cut}]*+{any_others}"), "label")
         .otherwise("field_count")
     )
 
 
-def plain_fields(sep: str, count: int) -> Column:
-    """The line cut at its first ``count`` delimiters; quotes are ordinary characters."""
-    return F.split("line", _delimiter(sep), count + 1)
-
-
-def quoted_fields(sep: str, count: int) -> Column:
-    """Like ``plain_fields``, but a field that opens with a double quote runs to the closing one.
-
-    Without a closing quote it runs to the end of the line. It loses those quotes.
-    """
-    cut = _delimiter(sep)
-    field = f'{cut}((?:"[^"]*+)?[^{cut}]*+)'
-    fields = F.regexp_extract_all(F.concat(F.lit(sep), "line"), F.lit(field), 1)
-    unquoted = F.transform(fields, lambda text: F.regexp_replace(text, r'\A"([^"]*+)"?\z', "$1"))
-    return F.when(F.col("line").contains('"'), unquoted).otherwise(plain_fields(sep, count))
-
+def typed_record(sep: str, schema: T.StructType, quotes: bool, validated: bool) -> Column:
+    """The line as a struct, by position; empty, missing and unreadable fields are null.
 
-def typed_fields(schema: T.StructType, validated: bool = False) -> list[str]:
-    """SQL that turns the array ``fields`` into the schema's columns, by position.
+    With ``quotes``, a field that opens with a double quote runs to the closing one, or else to the
+    end of the line, and loses those quotes. ``validated`` is for lines that are known to be good.
 
-    Empty, missing and unreadable fields become null. ``validated`` skips the number checks, for
-    lines that have been matched as a whole.
+    Spark's CSV parser is fast but lenient, so it gets only the lines that leave it no choice, which
+    are nearly all. The others are taken apart field by field.
     """
+    cut, line = _delimiter(sep), F.col("line")
+    is_plain = F.octet_length(line) < _MAX_CSV_FIELDS
+    for character in _SPECIAL_IN_CSV:
+        is_plain &= ~line.contains(character)
+    if not validated:
+        is_plain &= line.rlike(_plain_start(schema, cut))
+    # The parser doesn't read 0 and 1 as booleans, but a cast does.
+    as_read = T.StructType()
+    for field in schema:
+        as_read.add(field.name, "byte" if field.dataType == T.BooleanType() else field.dataType)
+    parsed = F.from_csv(line, as_read.toDDL(), {"sep": sep}).cast(schema)
+    return F.when(is_plain, parsed).otherwise(_field_by_field(sep, schema, quotes))
+
+
+def _plain_start(schema: T.StructType, cut: str) -> str:
+    """A regular expression for readable fields, up to the last that isn't a string."""
+    typed = [place for place, field in enumerate(schema, 1) if field.dataType != T.StringType()]
+    fields = [_field_pattern(field.dataType, cut) for field in schema[: max(typed, default=1)]]
+    return rf"\A{cut.join(fields)}(?:{cut}|\z)"
+
+
+def _field_by_field(sep: str, schema: T.StructType, quotes: bool) -> Column:
+    cut = rf"\x{{{ord(sep):x}}}"
+    fields = f"split(line, r'{cut}', {len(schema) + 1})"
+    if quotes:
+        found = rf"""regexp_extract_all(line, r'\G((?:"[^"]*+)?[^{cut}]*+)(?:{cut}|\z)')"""
+        fields = rf"""transform({found}, f -> regexp_replace(f, r'\A"([^"]*+)"?\z', '$1'))"""
     columns = []
-    for position, field in enumerate(schema):
-        text = f"get(fields, {position})"
-        if validated or not isinstance(field.dataType, T.NumericType):
-            readable = f"{text} <> ''"
-        else:
-            readable = rf"{text} RLIKE r'\A{_number_pattern(field.dataType)}\z'"
-        value = f"try_cast({text} AS {field.dataType.simpleString()})"
-        columns.append(f"IF({readable}, {value}, NULL) AS `{field.name}`")
-    return columns
+    for place, field in enumerate(schema):
+        text, kind = f"get(fields, {place})", field.dataType
+        readable = f"{text} <> ''"
+        if kind != T.StringType():
+            readable += rf" AND {text} RLIKE r'\A{_field_pattern(kind, cut)}\z'"
+        columns.append(f"try_cast(IF({readable}, {text}, NULL) AS {kind.simpleString()})")
+    # The lambda names the fields once, and keeps this rare path out of the generated code.
+    record = f"transform(array({fields}), fields -> struct({', '.join(columns)}))[0]"
+    return F.expr(record).cast(schema)

@@ -1,9 +1,8 @@
-"""Hashes that decide a term's feature index and a row's side of a split."""
+"""The hash that decides a row's side of a split."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickloom.kernels.murmur import murmur3
 from clickloom.settings import SPLIT_SEED, TRAIN_SHARE
 
 _DRAWS = 2**32
@@ -25,13 +24,3 @@ def is_held_out(
 ) -> Column:
     """True for the keys on the test side of a keyed split."""
     return keyed_draw(*keys, seed=seed) >= int(train_share * _DRAWS)
-
-
-def term_hash(term: Column | str) -> Column:
-    """The signed 32-bit hash that ``FeatureHasher`` gives a term, which must not be null."""
-    return F.arrow_udf(murmur3, "int")(term)
-
-
-def feature_index(hashed: Column | str, num_features: Column | int) -> Column:
-    """The index of a ``term_hash`` at a hash width."""
-    return F.pmod(hashed, F.lit(num_features).cast("bigint"))

@@ -5,14 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.hashing import feature_index
 from clickloom.functions.logistic import probability
 from clickloom.functions.values import is_labelled
 from clickloom.kernels import scores
 from clickloom.kernels.ranks import RUN_SCHEMA
 from clickloom.models import SavedModel
 from clickloom.operators.auc import area_under_runs
-from clickloom.operators.features import term_counts, vector_entries
+from clickloom.operators.features import term_counts, vector_entries, with_term_index
 from clickloom.operators.scoring import Model, beside, cell_order, map_scored, vectors_with_margin
 from clickloom.runtime.frames import local_frame
 from clickloom.schema import LABEL
@@ -20,18 +19,19 @@ from clickloom.schema import LABEL
 
 def name_weights(impressions: DataFrame, model: SavedModel) -> DataFrame:
     """For each weight, how many terms of the log stand behind it, and the commonest of them."""
-    behind = (
-        term_counts(impressions)
-        .groupBy(feature_index("term_hash", model.header.num_features).alias("feature_index"))
+    terms = with_term_index(term_counts(impressions), model.header.num_features)
+    commonest = F.when(F.col("term").isNotNull(), F.struct(-F.col("n_occurrences"), "term"))
+    # A join would push its null check below the counting, and so hash every cell of the log.
+    return (
+        terms.unionByName(model.weights, allowMissingColumns=True)
+        .groupBy(F.col("feature_index").cast("int").alias("feature_index"))
         .agg(
-            F.count("*").alias("n_terms"),
-            F.sum("n_occurrences").alias("n_occurrences"),
-            F.min(F.struct(-F.col("n_occurrences"), "term"))["term"].alias("top_term"),
+            F.max("weight").alias("weight"),
+            F.count("term").alias("n_terms"),
+            F.coalesce(F.sum("n_occurrences"), F.lit(0)).alias("n_occurrences"),
+            F.min(commonest)["term"].alias("top_term"),
         )
-    )
-    named = model.weights.join(behind, "feature_index", "left")
-    return named.fillna(0, ["n_terms", "n_occurrences"]).withColumn(
-        "feature_index", F.col("feature_index").cast("int")
+        .where(F.col("weight").isNotNull())
     )
 
 

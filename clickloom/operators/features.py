@@ -6,12 +6,11 @@ the index of ``col_N=value``.
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from clickloom.functions.hashing import feature_index, term_hash
 from clickloom.functions.values import finite
 from clickloom.operators.profiling import cells
 from clickloom.schema import CATEGORY_COLUMNS, COUNT_COLUMNS, FEATURE_COLUMNS, FEATURES
@@ -48,14 +47,20 @@ def vector_entries(hashed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def term_counts(df: DataFrame) -> DataFrame:
-    """One row per distinct ``term``, with ``n_occurrences`` and ``term_hash``."""
+    """One row per distinct ``term``, with its ``n_occurrences``."""
     numbers = cells(df, COUNT_COLUMNS).where(finite("value").isNotNull()).groupBy("column_no")
     values = cells(df, CATEGORY_COLUMNS).dropna().groupBy("column_no", "value")
     counts = values.count().unionByName(numbers.count(), allowMissingColumns=True)
-    terms = counts.selectExpr(
+    return counts.selectExpr(
         "concat_ws('=', concat('col_', column_no), value) AS term", "count AS n_occurrences"
     )
-    return terms.withColumn("term_hash", term_hash("term"))
+
+
+def with_term_index(terms: DataFrame, num_features: int, name: str = "feature_index") -> DataFrame:
+    """Add the index that ``hash_features`` gives each ``term`` at a hash width."""
+    hasher = HashingTF(numFeatures=num_features, inputCol="_terms", outputCol="_vector")
+    hashed = hasher.transform(terms.withColumn("_terms", F.array("term")))
+    return hashed.select(*terms.columns, F.unwrap_udt("_vector")["indices"][0].alias(name))
 
 
 def feature_stats(df: DataFrame, num_features: int = DEFAULT_WIDTH) -> DataFrame:
@@ -85,11 +90,12 @@ def feature_stats(df: DataFrame, num_features: int = DEFAULT_WIDTH) -> DataFrame
 
 def collision_report(df: DataFrame, widths: Sequence[int]) -> DataFrame:
     """One row per hash width: how many terms, and what share of their uses, share an index."""
-    width = F.explode(F.lit(list(widths)).cast("array<bigint>"))
+    terms = term_counts(df)
+    for width in widths:
+        terms = with_term_index(terms, width, str(width))
     indexes = (
-        term_counts(df)
-        .withColumn("num_features", width)
-        .groupBy("num_features", feature_index("term_hash", F.col("num_features")))
+        terms.unpivot("n_occurrences", list(map(str, widths)), "width", "feature_index")
+        .groupBy(F.col("width").cast("bigint").alias("num_features"), "feature_index")
         .agg(F.count("*").alias("terms"), F.sum("n_occurrences").alias("uses"))
     )
     shared = F.col("terms") > 1

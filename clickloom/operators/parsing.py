@@ -11,10 +11,9 @@ from clickloom.functions.fields import (
     FAULTS,
     GOOD,
     is_blank,
+    is_good,
     line_class,
-    plain_fields,
-    quoted_fields,
-    typed_fields,
+    typed_record,
 )
 from clickloom.operators.joins import lookup_join
 from clickloom.runtime.storage import checkpointed
@@ -28,22 +27,23 @@ def parse_lines(
 
     Empty, missing and unreadable fields are null, and surplus fields are dropped.
     """
-    cut = lines.where(~is_blank()).select(*keep, quoted_fields(sep, len(schema)).alias("fields"))
-    return cut.selectExpr(*keep, *typed_fields(schema))
+    record = typed_record(sep, schema, quotes=True, validated=False)
+    return lines.where(~is_blank()).withColumn("_record", record).select(*keep, "_record.*")
 
 
 def good_lines(
     lines: DataFrame, sep: str = "\t", schema: StructType = WAREHOUSE_SCHEMA
 ) -> DataFrame:
     """The lines whose fields all fit ``schema``."""
-    return lines.where(line_class(sep, schema) == GOOD)
+    return lines.where(is_good(sep, schema))
 
 
 def bad_lines(
     lines: DataFrame, sep: str = "\t", schema: StructType = WAREHOUSE_SCHEMA
 ) -> DataFrame:
     """The lines that are neither good nor blank, unchanged, with their ``fault``."""
-    return lines.withColumn("fault", line_class(sep, schema)).where(F.col("fault").isin(*FAULTS))
+    bad = lines.where(~is_good(sep, schema) & ~is_blank())
+    return bad.withColumn("fault", line_class(sep, schema))
 
 
 def cast_to_schema(
@@ -53,8 +53,8 @@ def cast_to_schema(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Type ``good_lines``; by default with a boolean label, 13 doubles and 26 strings."""
-    cut = good.select(*keep, plain_fields(sep, len(schema)).alias("fields"))
-    return cut.selectExpr(*keep, *typed_fields(schema, validated=True))
+    record = typed_record(sep, schema, quotes=False, validated=True)
+    return good.withColumn("_record", record).select(*keep, "_record.*")
 
 
 def validate_uploads(uploads: DataFrame, lines: DataFrame, sep: str = "\t") -> DataFrame:

@@ -45,20 +45,28 @@ def for_every_column(report: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def count_samples(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows, clicks, non-clicks and unlabelled rows, in all or per value of ``by``."""
-    return df.groupBy(*by).agg(
+    counts = df.groupBy(*by).agg(
         F.count("*").alias("n_samples"),
         count_clicks().alias("n_clicks"),
         count_non_clicks().alias("n_non_clicks"),
-        (F.count("*") - count_clicks() - count_non_clicks()).alias("n_unlabelled"),
-        F.try_divide(count_clicks(), count_clicks() + count_non_clicks()).alias("click_rate"),
     )
+    return _with_label_shares(counts)
 
 
 def count_samples_by_day(impressions: DataFrame) -> DataFrame:
     """``count_samples`` with one ``scope`` per day and the scope 'all', which is never missing."""
     days = count_samples(impressions, ["log_day"])
+    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in ("n_samples", "n_clicks", "n_non_clicks")]
     named = days.selectExpr("concat('day_', log_day) AS scope", "* EXCEPT (log_day)")
-    return named.unionByName(count_samples(impressions).withColumn("scope", F.lit("all")))
+    return named.unionByName(_with_label_shares(days.selectExpr("'all' AS scope", *sums)))
+
+
+def _with_label_shares(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr(
+        "*",
+        "n_samples - n_clicks - n_non_clicks AS n_unlabelled",
+        "try_divide(n_clicks, n_clicks + n_non_clicks) AS click_rate",
+    )
 
 
 def count_profile(df: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Train/test splits and exact starts of a log."""
+"""Train/test splits and exact starts of the impressions."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.hashing import is_held_out
-from clickloom.operators.joins import lookup_join
-from clickloom.operators.ordering import quantile_cuts, with_earlier_sums, with_row_number
-from clickloom.runtime.storage import checkpointed
+from clickloom.operators.heads import percent_of
+from clickloom.operators.ordering import with_row_number
 from clickloom.settings import SPLIT_SEED, TRAIN_SHARE
 
 
@@ -44,35 +43,6 @@ def split_train_test(
     return df.where(~held_out), df.where(held_out)
 
 
-def head_of_each_file(lines: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` lines of every ``file_id`` by ``line_id``, numbered as ``line_no``."""
-    numbered = with_row_number(lines, ["file_id"], "line_id", "line_no")
-    return numbered.where(F.col("line_no") <= count)
-
-
-def head_of_joined_files(lines: DataFrame, uploads: DataFrame, percent: int) -> DataFrame:
-    """The first ``percent`` of all uploads put end to end, rounded up, numbered as ``line_no``.
-
-    Uploads go by ``uploaded_at``, then ``file_id``. Their sizes say where each one starts, so
-    those beyond the cut are dropped before any text is shuffled.
-    """
-    counts = lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
-    known = uploads.select("file_id", F.unix_micros("uploaded_at").alias("uploaded"))
-    sizes = checkpointed(known.join(counts, "file_id"))
-    n_uploads, n_lines = sizes.agg(F.count("*"), F.sum("n_lines")).first()
-    cut = _percent_of(n_lines or 0, percent)
-
-    starts = with_earlier_sums(sizes, [], ["uploaded", "file_id"], ["n_lines"])
-    reached = starts.selectExpr("file_id", "n_lines_before AS start").where(F.col("start") < cut)
-    wanted = lookup_join(lines, reached, ["file_id"], "inner", "line_id", n_uploads)
-    cuts = quantile_cuts(lines, "line_id")
-    return (
-        with_row_number(wanted, ["file_id"], "line_id", "line_no", cuts)
-        .select((F.col("start") + F.col("line_no")).alias("line_no"), *lines.columns)
-        .where(F.col("line_no") <= cut)
-    )
-
-
 def log_starts(impressions: DataFrame, percents: Sequence[int]) -> dict[int, Column]:
     """For each percentage, a condition that holds for exactly that start of the log, rounded up.
 
@@ -83,7 +53,7 @@ def log_starts(impressions: DataFrame, percents: Sequence[int]) -> dict[int, Col
     total = sum(size for _, size in days)
     first_left_out = {}
     for percent in percents:
-        remaining = _percent_of(total, percent)
+        remaining = percent_of(total, percent)
         for day, size in days:
             if remaining < size:
                 first_left_out[percent] = (day, remaining + 1)
@@ -105,7 +75,3 @@ def _row_ids_at(impressions: DataFrame, spots: set[tuple[int, int]]) -> dict[tup
     ids = impressions.where(F.col("log_day").isin(*days)).select("log_day", "row_id")
     found = with_row_number(ids, ["log_day"], "row_id", "place").where(F.col("place").isin(*places))
     return {(row.log_day, row.place): row.row_id for row in found.collect()}
-
-
-def _percent_of(total: int, percent: int) -> int:
-    return (total * percent + 99) // 100

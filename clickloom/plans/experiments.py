@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.functions.values import is_labelled
 from clickloom.operators.sampling import split_train_test
 from clickloom.operators.scoring import score
-from clickloom.runtime.frames import local_frame, spread
+from clickloom.runtime.frames import local_frame
 from clickloom.runtime.storage import fresh_path
 from clickloom.schema import (
     CATEGORY_COLUMNS,
@@ -27,7 +27,7 @@ from clickloom.training.splits import NO_HOLDOUT
 
 
 def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "impressions"), "row_id")
+    return read_table(spark, data_dir, "impressions", spread=True)
 
 
 def train_evaluate_record(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Writing, reading and comparing the records of runs."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import runs
@@ -10,18 +8,10 @@ from clickloom.sources import archive
 from clickloom.sources.ledger import append_runs, read_runs
 from clickloom.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 
 def read_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the many small CSV files of the results folder as one typed table of runs."""
-    lines = read_table(spark, data_dir, "ledger_lines")
-    foreign = runs.foreign_files(lines)
-    if skipped := foreign.count():
-        report = fresh_path(spark, "skipped-files")
-        foreign.write.csv(report, header=True)
-        logger.warning("Skipped %d files with another header; see %s", skipped, report)
-    return read_runs(spark, archive.restore_ledger(lines))
+    return read_runs(spark, archive.restore_ledger(read_table(spark, data_dir, "ledger_lines")))
 
 
 def append_run_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,16 @@
 """Reading, checking, cutting and loading the uploaded raw logs."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.fields import GOOD
-from clickloom.operators import parsing, sampling
+from clickloom.operators import heads, parsing
 from clickloom.runtime.frames import union_all
-from clickloom.runtime.storage import checkpointed, fresh_path
+from clickloom.runtime.storage import checkpointed, fresh_path, report_rejects
 from clickloom.schema import LOG_COLUMNS
 from clickloom.sources import archive, text, warehouse
 from clickloom.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 # The trial data sets, and how many lines of each log file they take.
 SUBSET_LINES = {"small": 10, "large": 100_000_000}
 
@@ -34,11 +30,11 @@ def validate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_log_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the small and the large trial data set: the first lines of each log file."""
     lines, folder = read_table(spark, data_dir, "log_lines"), fresh_path(spark, "subsets")
-    longest = checkpointed(sampling.head_of_each_file(lines, max(SUBSET_LINES.values())))
+    longest = checkpointed(heads.head_of_each_file(lines, max(SUBSET_LINES.values())))
     subsets = []
     for name, count in SUBSET_LINES.items():
         subset = longest.where(F.col("line_no") <= count)
-        text.write_lines(subset, f"{folder}/{name}", order=["line_no"], folders=["file_id"])
+        text.write_lines(subset, f"{folder}/{name}", folders=["file_id"])
         subsets.append(subset.select(F.lit(name).alias("subset"), "file_id", "line_no", "line"))
     return union_all(subsets)
 
@@ -46,8 +42,8 @@ def cut_log_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def head_of_whole_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first half of all uploaded lines, in upload and line order."""
     uploads, lines = (read_table(spark, data_dir, name) for name in ("log_files", "log_lines"))
-    head = checkpointed(sampling.head_of_joined_files(lines, uploads, percent=50))
-    text.write_lines(head, fresh_path(spark, "head"), order=["line_no"])
+    head = checkpointed(heads.head_of_joined_files(lines, uploads, percent=50))
+    text.write_lines(head, fresh_path(spark, "head"))
     return head.select("line_no", "file_id", "line_id", "line")
 
 
@@ -60,10 +56,7 @@ def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.fresh_namespace(spark),
         "clicks",
     )
-    if refused := loaded.rejected.count():
-        report = fresh_path(spark, "refused-uploads")
-        loaded.rejected.write.csv(report, header=True)
-        logger.warning("Refused %d damaged uploads; they are listed in %s", refused, report)
+    report_rejects(loaded.rejected, "damaged uploads")
     return loaded.rows
 
 

@@ -17,10 +17,14 @@ from clickloom.sources.tables import read_table
 
 
 def _report(
-    spark: SparkSession, data_dir: str, report: Callable[..., DataFrame], newest: int | None = 1
+    spark: SparkSession,
+    data_dir: str,
+    report: Callable[..., DataFrame],
+    newest: int | None = 1,
+    spread: bool = False,
 ) -> DataFrame:
     """``report(impressions, *models)`` for the newest models; no rows if too few are saved."""
-    impressions = read_table(spark, data_dir, "impressions")
+    impressions = read_table(spark, data_dir, "impressions", spread)
     models, needed = saved_models(spark, data_dir, newest), newest or 1
     if len(models) >= needed:
         return report(impressions, *models)
@@ -36,7 +40,7 @@ def score_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_exported_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the newest model for other Spark applications, and score with it as they would."""
-    return _report(spark, data_dir, _score_as_exported)
+    return _report(spark, data_dir, _score_as_exported, spread=True)
 
 
 def _score_as_exported(impressions: DataFrame, model: SavedModel) -> DataFrame:
@@ -89,4 +93,4 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the newest model is stale, from observed and expected clicks per feature."""
-    return _report(spark, data_dir, explaining.feature_residuals)
+    return _report(spark, data_dir, explaining.feature_residuals, spread=True)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import features, profiling, sampling, sketches
-from clickloom.runtime.frames import spread
 from clickloom.sources.tables import read_table
 
 
@@ -30,13 +29,13 @@ def split_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the non-zero entries of every impression's hashed feature vector."""
-    hashed = features.hash_features(spread(_impressions(spark, data_dir), "row_id"))
+    hashed = features.hash_features(read_table(spark, data_dir, "impressions", spread=True))
     return features.vector_entries(hashed, ["row_id"])
 
 
 def hashed_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every hashed feature: how often it is set, its mean and its deviation."""
-    return features.feature_stats(_impressions(spark, data_dir))
+    return features.feature_stats(read_table(spark, data_dir, "impressions", spread=True))
 
 
 def hash_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small helpers for building, caching and spreading DataFrames."""
+"""Small helpers for building and caching DataFrames."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickloom.runtime.session import cores
-
 MAX_PARTIAL_SKETCHES = 20_000
 
 
@@ -39,18 +37,6 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Give every core a share of a small scan, ahead of heavy per-row work.
-
-    A scan that already keeps half of the cores busy is returned as it is, so large inputs are
-    never shuffled here.
-    """
-    wanted = cores(scan.sparkSession)
-    if 2 * scan.rdd.getNumPartitions() >= wanted:
-        return scan
-    return scan.repartition(wanted, *unique_key)
-
-
 def for_sketching(df: DataFrame) -> DataFrame:
     """Bound the number of tasks, and so of partial sketches to merge, however large ``df`` is."""
     return df.coalesce(MAX_PARTIAL_SKETCHES)

@@ -8,7 +8,11 @@ from pyspark.sql import SparkSession
 
 def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and ``spark.checkpoint.dir`` come from the deployment."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
     builder = SparkSession.builder.appName("clickloom")
     return builder.config(map=defaults | dict(config or {})).getOrCreate()
 

@@ -1,9 +1,15 @@
 """The cluster's shared folder, and small files on any file system that Spark can reach."""
 
+import logging
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+logger = logging.getLogger(__name__)
+
+# The file that marks a folder as a finished output. Spark reads no names that start like this.
+_OUTPUT_MARK = "_clickloom_output"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,6 +39,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def report_rejects(rejects: DataFrame, what: str) -> None:
+    """If a job has left any input out, list that in the shared folder and log a warning."""
+    if count := rejects.count():
+        report = fresh_path(rejects.sparkSession, "rejects")
+        rejects.write.csv(report, header=True)
+        logger.warning("Left out %d %s; they are listed in %s", count, what, report)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -93,3 +107,15 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def replace_output(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
+    """Save to ``folder`` in place of an earlier output, and mark it once it is complete.
+
+    A folder that holds anything else raises ``FileExistsError``, so a wrong path loses no data.
+    """
+    names = set(list_names(spark, folder))
+    if _OUTPUT_MARK not in names and names - {"_temporary"}:
+        raise FileExistsError(f"{folder} holds files that are not an earlier output.")
+    writer.option("partitionOverwriteMode", "static").save(folder, mode="overwrite")
+    publish_file(spark, folder, _OUTPUT_MARK, b"")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.operators.runs import all_records
 from clickloom.runtime.storage import fresh_path
+from clickloom.sources.ledger import append_runs, report_foreign_files
 from clickloom.sources.text import read_lines, write_lines
 
 # Restored lines end in this alone, so a carriage return inside one is data.
@@ -32,9 +34,11 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restore_ledger(lines: DataFrame) -> str:
-    """Write each archived ledger file, its lines in order, below a new folder and return it."""
+    """Merge the records of the archived ledger files into a new ledger folder and return it.
+
+    Files with another header are reported and left out.
+    """
+    report_foreign_files(lines)
     folder = fresh_path(lines.sparkSession, "ledger")
-    # Archived names are data and may not be valid paths, so a digest names each subfolder.
-    files = lines.withColumn("file", F.sha1("file_name")).repartition("file")
-    write_lines(files.sortWithinPartitions("file", "line_no"), folder, folders=["file"])
+    append_runs(all_records(lines), folder)
     return folder

@@ -1,6 +1,5 @@
 """The run ledger: an append-only folder of CSV files with a header and one record per run."""
 
-import logging
 import uuid
 from typing import NamedTuple
 
@@ -8,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators.runs import all_records, foreign_files
 from clickloom.runtime.frames import cached
-from clickloom.runtime.storage import fresh_path, publish_file, read_file
+from clickloom.runtime.storage import publish_file, read_file, report_rejects
 from clickloom.schema import LEDGER_HEADER, LEDGER_SCHEMA
 from clickloom.sources.text import read_placed_lines
 
-logger = logging.getLogger(__name__)
-
 
 class RunRecord(NamedTuple):
     """What one run leaves behind, in the order of ``LEDGER_SCHEMA``. Times are in seconds."""
@@ -59,19 +56,11 @@ def read_ledger_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_runs(spark: SparkSession, path: str) -> DataFrame:
-    """All records as one typed table. The ``skipped_files`` give none."""
+    """All records as one typed table. Files with another header give none."""
     return all_records(read_ledger_lines(spark, path))
 
 
-def skipped_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files whose header isn't the ledger's; reading them by position could swap values."""
-    return foreign_files(read_ledger_lines(spark, path))
-
-
-def report_skipped_files(spark: SparkSession, path: str) -> None:
-    """Warn of any ``skipped_files``, and list them in the cluster's shared folder."""
-    with cached(skipped_files(spark, path)) as skipped:
-        if count := skipped.count():
-            report = fresh_path(spark, "skipped-files")
-            skipped.write.csv(report, header=True)
-            logger.warning("Skipped %d files with another header; see %s", count, report)
+def report_foreign_files(lines: DataFrame) -> None:
+    """Warn of files whose header isn't the ledger's; reading them by position could swap values."""
+    with cached(foreign_files(lines)) as foreign:
+        report_rejects(foreign, "ledger files with another header")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.runtime.session import cores
 from clickloom.runtime.storage import is_folder
 from clickloom.schema import CLICK_SCHEMA
 
@@ -34,13 +35,22 @@ TABLE_SCHEMAS = {
 BYTES_PER_BATCH = 2**38
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table stored at ``<folder>/<name>.parquet``, as one file or a folder of them."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """The table stored at ``<folder>/<name>.parquet``, as one file or a folder of them.
+
+    Ahead of heavy per-row work, ``spread`` gives every core a share of a table that is too small
+    to keep half of them busy. A larger table is never shuffled here.
+    """
+    scan = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return _spread(scan, scan) if spread else scan
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    spread: bool = False,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The same table as a stream of its files, including those that arrive later."""
     path = f"{folder}/{name}.parquet"
@@ -48,4 +58,10 @@ def stream_table(
         # A file source takes a folder or a pattern, so a lone file is given as a pattern.
         path = f"{folder}/{{{name}}}.parquet"
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+    stream = reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+    return _spread(stream, read_table(spark, folder, name)) if spread else stream
+
+
+def _spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    wanted = cores(scan.sparkSession)
+    return rows if 2 * scan.rdd.getNumPartitions() >= wanted else rows.repartition(wanted)

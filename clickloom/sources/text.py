@@ -10,7 +10,7 @@ from clickloom.operators.joins import lookup_join
 from clickloom.operators.ordering import earlier_rows
 from clickloom.operators.parsing import parse_lines
 from clickloom.runtime.session import cores, session_setting
-from clickloom.runtime.storage import checkpointed, qualified
+from clickloom.runtime.storage import checkpointed, qualified, replace_output
 from clickloom.schema import CLICK_SCHEMA
 
 
@@ -65,21 +65,21 @@ def head_lines(spark: SparkSession, path: str, count: int) -> DataFrame:
         return checkpointed(numbered.where(F.col("line_no") <= count))
 
 
-def write_lines(
-    lines: DataFrame, destination: str, order: Sequence[str] = (), folders: Sequence[str] = ()
-) -> None:
-    """Replace ``destination`` by the text in ``line``, with a subfolder per value of ``folders``.
+def write_lines(lines: DataFrame, destination: str, folders: Sequence[str] = ()) -> None:
+    """Write ``line`` as plain text, in place of an earlier output.
 
-    With ``order``, the part files of a folder hold its lines in that order, one after another.
+    Each value of ``folders`` gets a subfolder. Part files follow the order of the partitions, and
+    hold their lines by ``line_no`` if there is such a column.
     """
-    if order:
-        lines = lines.orderBy(*folders, *order)
-    lines.select(*folders, "line").write.partitionBy(*folders).mode("overwrite").text(destination)
+    if "line_no" in lines.columns:
+        lines = lines.sortWithinPartitions(*folders, "line_no")
+    writer = lines.select(*folders, "line").write.partitionBy(*folders).format("text")
+    replace_output(lines.sparkSession, writer, destination)
 
 
 def cut_head(spark: SparkSession, source: str, destination: str, count: int) -> None:
-    """Replace ``destination`` by the first ``count`` lines of ``source``, unchanged and in order."""
+    """Write the first ``count`` lines of ``source``, unchanged and in order, as ``write_lines``."""
     shorter, longer = sorted(f"{qualified(spark, path)}/" for path in (source, destination))
     if longer.startswith(shorter.rstrip("/") + "/"):
         raise ValueError(f"The source {source} and the destination {destination} overlap.")
-    write_lines(head_lines(spark, source, count), destination, ["line_no"])
+    write_lines(head_lines(spark, source, count).repartitionByRange("line_no"), destination)

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.functions.fields import is_blank
 from clickloom.operators.joins import lookup_join
 from clickloom.operators.parsing import bad_lines, cast_to_schema, good_lines
-from clickloom.runtime.storage import checkpointed, fresh_path, make_folder
+from clickloom.runtime.storage import checkpointed, fresh_path, make_folder, replace_output
 from clickloom.schema import LOG_COLUMNS, WAREHOUSE_SCHEMA
 from clickloom.sources.text import read_lines
 
@@ -86,7 +87,7 @@ def load_table(
     lines = read_lines(spark, path)
     if faults := dict(bad_lines(lines, sep, schema).groupBy("fault").count().collect()):
         raise LoadRefused(f"{path} has bad lines: {faults}")
-    rows = cast_to_schema(good_lines(lines, sep, schema), sep, schema)
+    rows = cast_to_schema(lines.where(~is_blank()), sep, schema)
     return replace_table(rows, namespace, table)
 
 
@@ -99,7 +100,7 @@ def load_with_quarantine(
     """
     keep = [name for name in lines.columns if name != "line"]
     bad = bad_lines(lines, sep)
-    bad.write.parquet(quarantine, mode="overwrite")
+    replace_output(lines.sparkSession, bad.write.format("parquet"), quarantine)
     rows = replace_table(cast_to_schema(good_lines(lines, sep), sep, keep=keep), namespace, table)
     return Loaded(rows, lines.sparkSession.read.schema(bad.schema).parquet(quarantine))
 
@@ -123,7 +124,7 @@ def load_uploads(
     )
     ids = last_sound.select("file_id")
     wanted = lookup_join(lines, ids, ["file_id"], "left_semi", "line", uploads.count())
-    rows = cast_to_schema(good_lines(wanted, sep), sep, keep=["file_id"])
+    rows = cast_to_schema(wanted.where(~is_blank()), sep, keep=["file_id"])
 
     table_folder = f"{ensure_namespace(spark, namespace)}/{table}"
     folder = _new_load_folder(table_folder)

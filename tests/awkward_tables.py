@@ -52,6 +52,7 @@ GOOD_LINES = [
     *(log_line(label) for label in ("0", "1", "")),
     *(log_line("1", n) for n in ("", "NaN", "+4", "007", "1.5e3", "-.5", "5.", "16777217", "1E-2")),
     *(log_line(text=t) for t in ("", " padded ", "null", "É😀", 'in"side', "back\\slash", "a\rb")),
+    log_line(text="\0a\uffffb"),
     log_line(text='"quoted"'),
     log_line(text='"never closed'),
     log_line(text='""'),
@@ -65,6 +66,7 @@ BAD_LINES = [
     log_line(text='"two\tfields"'),
     log_line() + "\tsurplus",
     log_line() * 30,
+    log_line() * 600,
     "1\t2",
     "#comment",
     "\t".join(["label", *(f"col_{number}" for number in range(1, 40))]),
