@@ -38,7 +38,7 @@ def score_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, scoring.score_saved)
 
 
-def score_with_exported_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_exported_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the newest model for other Spark applications, and score with it as they would."""
     return _report(spark, data_dir, _score_as_exported, spread=True)
 

@@ -29,7 +29,7 @@ SCORE_IMPRESSIONS = f"""
 WITH {scored_ctes()} SELECT row_id, model_id, margin, probability, prediction FROM scored
 """
 
-SCORE_WITH_EXPORTED_PIPELINE = f"""
+SCORE_WITH_EXPORTED_MODEL = f"""
 WITH {scored_ctes()} SELECT row_id, probability, prediction FROM scored
 """
 
