@@ -24,7 +24,7 @@ from clickloom.streaming.sinks import await_all
 from clickloom.training.dataset import hashed_dataset
 from clickloom.training.experiment import run_on_log
 from clickloom.training.refit import resumable_fit
-from clickloom.training.tuning import sweep
+from clickloom.training.sweeps import sweep
 
 # The streams that need nothing but their rows and a folder, and the table that each one reads.
 _PLAIN_STREAMS = {
@@ -124,7 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     log, data = "headerless tab-separated files", "a folder of <table>.parquet"
-    runs_folder, own_folder = "a folder of CSV run records", "where the job keeps all that it writes"
+    runs_folder, own_folder = "a folder of CSV run records", "where the job keeps what it writes"
     train = command(_train, log=log, ledger=runs_folder)
     train.add_argument("--save-to", help="a folder of models to add the fitted one to")
     fit = command(_fit, log=log, folder=own_folder)

@@ -19,7 +19,7 @@ FAULTS = ("field_count", "label", "number")
 _BLANK_LINE = r"[ \t]*+\z"
 
 # What ``from_csv`` takes for a quote and for a line break, and how many fields make it fail.
-_SPECIAL_IN_CSV = ('"', "￿")
+_SPECIAL_IN_CSV = ('"', "\uffff")
 _MAX_CSV_FIELDS = 20_480
 
 
@@ -59,7 +59,7 @@ def is_good(sep: str = "\t", schema: T.StructType = WAREHOUSE_SCHEMA) -> Column:
 
 
 def line_class(sep: str = "\t", schema: T.StructType = WAREHOUSE_SCHEMA) -> Column:
-    """``GOOD``, ``BLANK``, or the first of ``FAULTS`` that applies. The label is the first field."""
+    """``GOOD``, ``BLANK``, or the first of ``FAULTS`` that applies; the label comes first."""
     cut = _delimiter(sep)
     any_others = f"(?:{cut}[^{cut}]*+){{{len(schema) - 1}}}"
     return (

@@ -41,6 +41,11 @@ class ClickModel:
     reg_param: float = 0.0
     elastic_net_param: float = 0.0
 
+    @property
+    def hashing(self) -> tuple[int, tuple[str, ...]]:
+        """The hash width and the input columns."""
+        return self.num_features, self.input_cols
+
     def with_weights(self, indexes: np.ndarray, weights: np.ndarray, intercept: float) -> Self:
         """The same model with other ``weights`` at the rising ``indexes``; zeros aren't stored."""
         kept, intercept = weights != 0, float(intercept)

@@ -27,7 +27,8 @@ def _auc_of_margins(scored: DataFrame, by: str) -> DataFrame:
 
 def evaluate_models(impressions: DataFrame, *models: SavedModel) -> DataFrame:
     """One row per model: ``n_rows``, ``auc``, ``accuracy`` and ``log_loss``."""
-    labelled, schema = impressions.where(is_labelled()), f"{RUN_SCHEMA}, n_right double, loss double"
+    labelled = impressions.where(is_labelled())
+    schema = f"{RUN_SCHEMA}, n_right double, loss double"
 
     def runs_from(first: int) -> DataFrame:
         some = models[first : first + MODELS_PER_SCAN]
@@ -87,6 +88,6 @@ def top_scored(impressions: DataFrame, model: Model, count: int = 100) -> DataFr
     """Each day's ``count`` likeliest clicks, ties to the lower ``row_id``."""
     scored = margins(impressions, {"margin": model}, ["row_id", "log_day"])
     order = [rank_score(F.col("margin")).desc(), F.col("row_id")]
-    return top_rows(scored, ["log_day"], order, count, "row_id").select(
+    return top_rows(scored, ["log_day"], order, count).select(
         "log_day", "place", "row_id", probability(F.col("margin")).alias("probability")
     )

@@ -3,7 +3,7 @@
 A plain window gives a whole group to one task. Here the ordering column is first cut into ranges
 at its quantiles, over all groups together, so that no range of any group holds more than a small
 share of the rows. Windows run inside a range, and what the earlier ranges add up to is carried in
-from a table with one row per group and range.
+by one extra row at the start of each.
 
 The cuts are fixed numbers once they are chosen. Any cuts give the same result, and a task that is
 run again puts its rows into the same ranges.
@@ -20,6 +20,7 @@ from clickloom.runtime.frames import for_sketching
 from clickloom.runtime.session import shuffle_width
 
 RANGE = "_range"
+_IS_OWN = "_is_own"
 
 # Ranges are hashed to tasks, so several per task even the load out.
 _RANGES_PER_TASK = 4
@@ -41,7 +42,7 @@ def with_range(df: DataFrame, order: str, cuts: Sequence[float] | None = None) -
     # Adding zero turns -0.0 into 0.0, which the search for the range would tell apart.
     positioned = df.withColumn("_position", F.col(order).cast("double") + 0.0)
     ranges = Bucketizer(splits=splits, inputCol="_position", outputCol=RANGE)
-    return ranges.transform(positioned).drop("_position")
+    return ranges.transform(positioned).withColumn(RANGE, F.expr(f"int({RANGE})")).drop("_position")
 
 
 def earlier_rows(groups: Sequence[str], *order: Column | str) -> WindowSpec:
@@ -49,11 +50,10 @@ def earlier_rows(groups: Sequence[str], *order: Column | str) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _attach(ranged: DataFrame, per_range: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Give every row the columns of its range, on the partitioning that its window already has."""
-    keys = {key: f"_of_{key}" for key in (*groups, RANGE)}
-    same_range = [F.col(key) == F.col(other) for key, other in keys.items()]
-    return ranged.join(per_range.withColumnsRenamed(keys), same_range).drop(RANGE, *keys.values())
+def _with_carries(ranged: DataFrame, carries: DataFrame) -> DataFrame:
+    """Add one carry row per group and range; ordering by ``_IS_OWN`` puts it first."""
+    own, added = ranged.withColumn(_IS_OWN, F.lit(True)), carries.withColumn(_IS_OWN, F.lit(False))
+    return own.unionByName(added, allowMissingColumns=True)
 
 
 def with_earlier_sums(
@@ -66,28 +66,28 @@ def with_earlier_sums(
 ) -> DataFrame:
     """For each of ``values``, add ``<value>_before`` and ``<value>_total``.
 
-    They sum it over the group's rows that come before the row, and over the whole group.
-    ``groups`` are never null. The first of ``order`` is numeric and is cut into ranges; the others
-    only break its ties. Pass ``cuts`` when they can be had from something cheaper than ``df``.
+    They sum it over the group's rows that come before the row, and over the whole group. The first
+    of ``order`` is numeric and is cut into ranges; the others only break its ties. Pass ``cuts``
+    when they can be had from something cheaper than ``df``.
     """
     direction = F.desc if descending else F.asc
     ranged = with_range(df, order[0], cuts)
-
-    def sums(window: WindowSpec, suffix: str) -> list[Column]:
-        return [
-            F.coalesce(F.sum(value).over(window), F.lit(0)).alias(f"{value}_{suffix}")
-            for value in values
-        ]
-
     range_sums = ranged.groupBy(*groups, RANGE).agg(*[F.sum(name).alias(name) for name in values])
-    carried = sums(earlier_rows(groups, direction(RANGE)), "carried")
-    totals = sums(Window.partitionBy(*groups), "total")
-    inside = sums(earlier_rows([*groups, RANGE], *map(direction, order)), "before")
-    rows = _attach(
-        ranged.select("*", *inside), range_sums.select(*groups, RANGE, *carried, *totals), groups
+    earlier, whole = earlier_rows(groups, direction(RANGE)), Window.partitionBy(*groups)
+    carries = range_sums.select(
+        *groups,
+        RANGE,
+        *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in values],
+        *[F.sum(name).over(whole).alias(f"{name}_total") for name in values],
+    )
+    inside = earlier_rows([*groups, RANGE], _IS_OWN, *map(direction, order))
+    rows = _with_carries(ranged, carries).select(
+        *df.columns,
+        *[F.sum(name).over(inside).alias(f"{name}_before") for name in values],
+        *[F.max(f"{name}_total").over(inside).alias(f"{name}_total") for name in values],
+        _IS_OWN,
     )
-    before = {f"{name}_before": F.expr(f"{name}_before + {name}_carried") for name in values}
-    return rows.withColumns(before).drop(*[f"{name}_carried" for name in values])
+    return rows.where(_IS_OWN).drop(_IS_OWN)
 
 
 def with_earlier_max(df: DataFrame, groups: Sequence[str], order: str, value: str) -> DataFrame:
@@ -97,29 +97,30 @@ def with_earlier_max(df: DataFrame, groups: Sequence[str], order: str, value: st
     """
     ranged = with_range(df, order)
     range_maxima = ranged.groupBy(*groups, RANGE).agg(F.max(value).alias(value))
-    carried = F.max(value).over(earlier_rows(groups, RANGE)).alias("_carried")
-    inside = F.max(value).over(earlier_rows([*groups, RANGE], order)).alias("_inside")
-    rows = _attach(ranged.select("*", inside), range_maxima.select(*groups, RANGE, carried), groups)
-    return rows.select(*df.columns, F.greatest("_inside", "_carried").alias(f"{value}_before"))
+    carries = range_maxima.withColumn(value, F.max(value).over(earlier_rows(groups, RANGE)))
+    before = F.max(value).over(earlier_rows([*groups, RANGE], _IS_OWN, order))
+    rows = _with_carries(ranged, carries).withColumn(f"{value}_before", before)
+    return rows.where(_IS_OWN).drop(RANGE, _IS_OWN)
 
 
-def with_row_number(
-    df: DataFrame, groups: Sequence[str], order: str, name: str, cuts: Sequence[float] | None = None
-) -> DataFrame:
+def with_row_number(df: DataFrame, groups: Sequence[str], order: str, name: str) -> DataFrame:
     """Number each group's rows from 1 by rising ``order``, which is unique within a group."""
     ones = df.withColumn("_rows", F.lit(1))
-    counted = with_earlier_sums(ones, groups, [order], ["_rows"], cuts=cuts)
+    counted = with_earlier_sums(ones, groups, [order], ["_rows"])
     return counted.select(*df.columns, (F.col("_rows_before") + 1).alias(name))
 
 
 def top_rows(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column], count: int, spread_by: str
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:
-    """Each group's first ``count`` rows with their ``place``, picked from salted heats."""
+    """Each group's first ``count`` rows with their ``place``, picked from salted heats.
+
+    All rows of a task enter the same heat, so Spark shuffles only the task's own first rows.
+    """
 
     def winners(rows: DataFrame, heat: Sequence[str]) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*heat).orderBy(*order))
         return rows.withColumn("place", place).where(F.col("place") <= count)
 
-    dealt = df.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_TOP_SALTS)))
+    dealt = df.withColumn("_salt", F.spark_partition_id() % _TOP_SALTS)
     return winners(winners(dealt, [*groups, "_salt"]), groups).drop("_salt")

@@ -56,7 +56,8 @@ def count_samples(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def count_samples_by_day(impressions: DataFrame) -> DataFrame:
     """``count_samples`` with one ``scope`` per day and the scope 'all', which is never missing."""
     days = count_samples(impressions, ["log_day"])
-    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in ("n_samples", "n_clicks", "n_non_clicks")]
+    counts = ("n_samples", "n_clicks", "n_non_clicks")
+    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in counts]
     named = days.selectExpr("concat('day_', log_day) AS scope", "* EXCEPT (log_day)")
     return named.unionByName(_with_label_shares(days.selectExpr("'all' AS scope", *sums)))
 

@@ -43,7 +43,7 @@ def cells(columns: Sequence[str], source: str = "impressions") -> str:
 
 
 def hashed_term_ctes(source: str = "impressions") -> str:
-    """``terms``: each usable cell with its ``term``, its ``amount`` and its MurmurHash3 ``hash``."""
+    """``terms``: each usable cell with its ``term``, ``amount`` and MurmurHash3 ``hash``."""
     word = 2**32
     return f"""
 occurrences AS MATERIALIZED (

@@ -20,7 +20,8 @@ from clickloom.settings import Settings
 from clickloom.sources import archive
 from clickloom.sources.model_store import load_model, save_model, saved_models
 from clickloom.sources.tables import read_table
-from clickloom.training import fit, refit, studies, tuning
+from clickloom.sources.warehouse import fresh_namespace, load_with_quarantine
+from clickloom.training import fit, refit, search, studies, sweeps
 from clickloom.training.dataset import hashed_dataset
 from clickloom.training.experiment import run_experiment, run_on_log
 from clickloom.training.splits import NO_HOLDOUT
@@ -44,12 +45,22 @@ def train_on_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, [record], LEDGER_SCHEMA)
 
 
+def train_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the log's good lines into the warehouse, then run and record the experiment on those."""
+    lines, namespace = read_table(spark, data_dir, "log_lines", spread=True), fresh_namespace(spark)
+    loaded = load_with_quarantine(lines, namespace, "clicks", fresh_path(spark, "quarantine"))
+    ledger = fresh_path(spark, "ledger")
+    record = run_experiment(loaded.rows, ledger_path=ledger, key_cols=["line_id"])
+    return local_frame(spark, [record], LEDGER_SCHEMA)
+
+
 def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model, save it, load it again, and score the held-out impressions with that."""
     train, test = split_train_test(_impressions(spark, data_dir).where(is_labelled()), ["row_id"])
     fitted = fit.fit_logistic(train)
     if fitted is None:
-        return local_frame(spark, [], "row_id bigint, label int, probability double, prediction int")
+        schema = "row_id bigint, label int, probability double, prediction int"
+        return local_frame(spark, [], schema)
     folder = fresh_path(spark, "model")
     save_model(spark, fitted.model, folder)
     scored = score(test, load_model(spark, folder), ["row_id", LABEL])
@@ -140,12 +151,12 @@ def unseen_key_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def sweep_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and record the experiment for every requested setting, each exactly once."""
     requests = read_table(spark, data_dir, "sweep_settings")
-    return tuning.sweep(_impressions(spark, data_dir), requests, fresh_path(spark, "ledger"))
+    return sweeps.sweep(_impressions(spark, data_dir), requests, fresh_path(spark, "ledger"))
 
 
 def budgeted_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend up to an hour on subsets to pick a width and a penalty, then fit those on the log."""
-    requests = tuning.read_requests(read_table(spark, data_dir, "sweep_settings"))
+    requests = sweeps.read_requests(read_table(spark, data_dir, "sweep_settings"))
     valid = [request.settings for request in requests if request.settings] or [Settings()]
-    candidates = tuning.candidate_grid(valid)
-    return tuning.budgeted_search(_impressions(spark, data_dir), candidates, budget_seconds=3600)
+    candidates = search.candidate_grid(valid)
+    return search.budgeted_search(_impressions(spark, data_dir), candidates, budget_seconds=3600)

@@ -16,7 +16,8 @@ def read_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each scored run's metrics, append its record to a ledger, and read that back."""
-    pending, scores = (read_table(spark, data_dir, name) for name in ("eval_runs", "holdout_scores"))
+    pending = read_table(spark, data_dir, "eval_runs")
+    scores = read_table(spark, data_dir, "holdout_scores")
     ledger = fresh_path(spark, "ledger")
     append_runs(runs.run_records(pending, scores), ledger)
     return read_runs(spark, ledger)

@@ -22,7 +22,7 @@ def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the impressions 90/10 by ``row_id``, the same way on any cluster and as the log grows."""
+    """Split the impressions 90/10 by ``row_id``, alike on any cluster and as the log grows."""
     ids = _impressions(spark, data_dir).select("row_id")
     return sampling.with_side(ids, sampling.held_out_rows(["row_id"]))
 

@@ -47,7 +47,8 @@ FROM indexes GROUP BY num_features
 """
 
 NUMERIC_COLUMN_PROFILE = f"""
-WITH cells AS (SELECT *, if(isfinite(value), value::DOUBLE, NULL) AS x FROM ({cells(COUNT_COLUMNS)}))
+WITH cells AS (
+    SELECT *, if(isfinite(value), value::DOUBLE, NULL) AS x FROM ({cells(COUNT_COLUMNS)}))
 SELECT column_name, count(row_id) - count(value) AS n_null, count(value) - count(x) AS n_non_finite,
     count(x) AS n_finite, count(*) FILTER (x = 0) AS n_zero, count(*) FILTER (x < 0) AS n_negative,
     min(x) AS min_value, max(x) AS max_value, avg(x) AS mean, stddev_samp(x) AS sd

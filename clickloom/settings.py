@@ -10,6 +10,8 @@ TRAIN_SHARE = 0.9
 _MAX_INT = 2**31 - 1
 UNTIL_CONVERGED = _MAX_INT
 
+SETTINGS_SCHEMA = "num_features bigint, reg_param double, elastic_net_param double, max_iter bigint"
+
 
 @dataclass(frozen=True)
 class Settings:

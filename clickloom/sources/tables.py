@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.runtime.session import cores
 from clickloom.runtime.storage import is_folder
 from clickloom.schema import CLICK_SCHEMA
+from clickloom.settings import SETTINGS_SCHEMA
 
 _LOG_FIELDS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in CLICK_SCHEMA)
 
@@ -14,8 +15,7 @@ TABLE_SCHEMAS = {
     "log_lines": "line_id bigint, file_id bigint, line string",
     "ledger_lines": "file_name string, line_no bigint, line string",
     "eval_runs": (
-        "run_id bigint, num_features bigint, reg_param double, elastic_net_param double,"
-        " max_iter bigint, n_samples bigint, train_time double, eval_time double"
+        f"run_id bigint, {SETTINGS_SCHEMA}, n_samples bigint, train_time double, eval_time double"
     ),
     "holdout_scores": (
         "run_id bigint, label float, probability double, scored_at timestamp, arrived_at timestamp"
@@ -25,10 +25,7 @@ TABLE_SCHEMAS = {
         " reg_param double, elastic_net_param double"
     ),
     "model_weights": "model_id bigint, feature_index bigint, weight double",
-    "sweep_settings": (
-        "setting_id bigint, num_features bigint, reg_param double, elastic_net_param double,"
-        " max_iter bigint"
-    ),
+    "sweep_settings": f"setting_id bigint, {SETTINGS_SCHEMA}",
 }
 
 # A backlog is worked off in micro-batches of about this size.

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -16,7 +15,9 @@ _COMPLETE = "_complete"
 def triggered(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that runs every ``interval``, such as '1 minute', or else until it has caught up."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def start_batches(
@@ -77,12 +78,13 @@ def upsert(
     spark, table, staged = changes.sparkSession, f"{folder}/table", f"{folder}/staged"
     marker = f"{_COMPLETE}-{batch_id}"
     with cached(changes):
-        # This also reads the batch to its end on a replay, which is what commits the stream's state.
+        # This also reads the batch to its end on a replay, which commits the stream's state.
         touched = [value for (value,) in changes.select(partition).distinct().collect()]
         merged = changes
         if batch_id > 0:
             if not exists(spark, f"{staged}/{marker}"):
-                held = read_output(spark, table, changes.schema).where(F.col(partition).isin(touched))
+                held = read_output(spark, table, changes.schema)
+                held = held.where(held[partition].isin(touched))
                 same_key = [held[key].eqNullSafe(changes[key]) for key in keys]
                 merged = held.join(changes, same_key, "left_anti").unionByName(changes)
                 merged.write.parquet(staged, mode="overwrite")

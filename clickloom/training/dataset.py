@@ -1,6 +1,6 @@
 """The log as feature vectors, made once and cached for all the fits and tests that share them.
 
-The cache keeps its lineage, so a block that is lost with its executor is rebuilt from the source.
+A cached block that is lost with its executor is rebuilt from the source or from a checkpoint.
 """
 
 import math
@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.values import finite
@@ -23,14 +23,16 @@ from clickloom.kernels.murmur import term_indexes
 from clickloom.models import MAX_WEIGHTS_IN_MEMORY, ClickModel, ModelTooLarge
 from clickloom.operators.features import hash_features, is_numeric
 from clickloom.runtime.frames import cached
-from clickloom.runtime.session import cores
+from clickloom.runtime.session import cores, shuffle_width
+from clickloom.runtime.storage import checkpointed
 from clickloom.schema import FEATURE_COLUMNS, FEATURES, LABEL
 from clickloom.settings import DEFAULT_WIDTH
 from clickloom.training.splits import NO_HOLDOUT, Role, Side, Sizes, Split
 
 # Every task of every iteration sends back a whole gradient. So a task gets enough rows to be worth
 # that, and a large scan is run as a few long tasks per core.
-_ROWS_PER_TASK = 50_000
+_MIN_ROWS_PER_TASK = 20_000
+_WEIGHTS_PER_ROW = 2
 _TASKS_PER_CORE = 4
 
 # With more rows than this per index, the solver's time goes into the rows and not the width.
@@ -53,15 +55,15 @@ class Dataset:
 
     def side(self, split: Split, role: Role) -> DataFrame:
         """The labels and vectors of the rows that train or test in a split."""
-        sizes = self.sizes[split]
-        n_rows = (sizes.train if role is Role.TRAIN else sizes.test).rows
         wanted = self.rows.where(F.col(_role_column(list(self.sizes).index(split))) == role)
-        return wanted.select(LABEL, FEATURES).coalesce(tasks_for(self.rows.sparkSession, n_rows))
+        return wanted.select(LABEL, FEATURES)
 
-
-def tasks_for(spark: SparkSession, n_rows: int) -> int:
-    """Over how many tasks a fit on that many rows is spread."""
-    return max(1, min(math.ceil(n_rows / _ROWS_PER_TASK), _TASKS_PER_CORE * cores(spark)))
+    def tasks_for(self, n_rows: int) -> int:
+        """Over how many tasks a fit on that many rows is spread."""
+        spark = self.rows.sparkSession
+        worthwhile = n_rows / max(_MIN_ROWS_PER_TASK, len(self.indexes) / _WEIGHTS_PER_ROW)
+        # A cluster that grows on demand has few cores at first, so its shuffle width counts too.
+        return min(math.ceil(worthwhile), max(_TASKS_PER_CORE * cores(spark), shuffle_width(spark)))
 
 
 @contextmanager
@@ -74,7 +76,7 @@ def hashed_dataset(
     """Hash and cache the rows that any of the splits has in scope, for the length of a block.
 
     The solver's vectors are dense. Where most indexes go unused they are left out of the vectors,
-    which changes no result and lets any hash width be fitted as long as the used ones fit in memory.
+    which changes no result and allows any hash width whose used indexes fit in memory.
     """
     started, splits = time.perf_counter(), list(dict.fromkeys(splits))
     blank = ClickModel(num_features, tuple(input_cols))
@@ -92,8 +94,9 @@ def hashed_dataset(
         if indexes is None:
             indexes = _indexes_to_fit(rows, n_rows, num_features)
             if len(indexes) < num_features:
-                rows = caches.enter_context(cached(_narrowed(rows, indexes)))
-                rows.count()
+                narrowed = checkpointed(_narrowed(rows, indexes))
+                caches.close()
+                rows = caches.enter_context(cached(narrowed))
         yield Dataset(rows, sizes, blank, indexes, (time.perf_counter() - started) / max(n_rows, 1))
 
 
@@ -120,11 +123,12 @@ def _count_roles(rows: DataFrame, splits: Sequence[Split]) -> tuple[int, dict[Sp
     def side(split_no: int, role: Role) -> Side:
         return Side(counts[split_no, role, False], counts[split_no, role, True])
 
+    def sizes(split_no: int) -> Sizes:
+        n_samples = n_rows - side(split_no, Role.LEFT_OUT).rows
+        return Sizes(n_samples, side(split_no, Role.TRAIN), side(split_no, Role.TEST))
+
     n_rows = sum(side(0, role).rows for role in Role)
-    return n_rows, {
-        split: Sizes(n_rows - side(no, Role.LEFT_OUT).rows, side(no, Role.TRAIN), side(no, Role.TEST))
-        for no, split in enumerate(splits)
-    }
+    return n_rows, {split: sizes(split_no) for split_no, split in enumerate(splits)}
 
 
 def _indexes_to_fit(rows: DataFrame, n_rows: int, num_features: int) -> np.ndarray:

@@ -21,7 +21,7 @@ from clickloom.runtime.session import cores
 from clickloom.runtime.threads import side_by_side
 from clickloom.schema import COUNT_COLUMNS, FEATURE_COLUMNS, LABEL
 from clickloom.settings import UNTIL_CONVERGED, Settings
-from clickloom.training.dataset import Dataset, hashed_dataset, tasks_for
+from clickloom.training.dataset import Dataset, hashed_dataset
 from clickloom.training.splits import NO_HOLDOUT, Role, Split
 
 INTERCEPT_INDEX = -1
@@ -37,10 +37,15 @@ _RIDGE_GAP = 5e-5
 # No node of the tree that adds up the gradients has more children than this.
 _GRADIENTS_PER_MERGE = 32
 
-# The solver keeps some thirty vectors per fit, so fits that run together share this much width.
-_WIDTH_AT_ONCE = 2**22
+# Fits that run together share this much width, since the solver keeps some thirty vectors for each,
+# and this many rows per core, since each keeps its own scaled copy of its rows.
+_WIDTH_AT_ONCE = 2**21
+_ROWS_AT_ONCE_PER_CORE = 1_000_000
 _MAX_FITS_AT_ONCE = 16
 
+# Up to this many test rows are ranked without first reading them for their quantiles.
+_FEW_ROWS_TO_RANK = 50_000
+
 
 class Fit(NamedTuple):
     """A fitted model, and the mean log-loss plus penalty at the start and after each iteration."""
@@ -67,9 +72,9 @@ def sufficient_tolerance(settings: Settings) -> float:
 
 
 def fits_at_once(spark: SparkSession, n_rows: int, width: int) -> int:
-    """How many fits of that size keep the cluster busy; one, if it has enough rows to do so."""
-    wanted = math.ceil(3 * cores(spark) / tasks_for(spark, n_rows))
-    return max(1, min(wanted, _WIDTH_AT_ONCE // width, _MAX_FITS_AT_ONCE))
+    """How many fits of that size may run side by side; a fit that fills the cluster runs alone."""
+    room = _ROWS_AT_ONCE_PER_CORE * cores(spark) // max(n_rows, 1)
+    return max(1, min(room, _WIDTH_AT_ONCE // width, _MAX_FITS_AT_ONCE))
 
 
 def fit_dataset(
@@ -83,22 +88,22 @@ def fit_dataset(
 
     It begins at the model ``start``, or else at zero weights with the best intercept for them.
     """
-    spark, train = data.rows.sparkSession, data.sizes[split].train
+    train = data.sizes[split].train
     if not train.has_both_labels:
         return None
-    depth = math.ceil(math.log(tasks_for(spark, train.rows), _GRADIENTS_PER_MERGE))
+    n_tasks = data.tasks_for(train.rows)
     estimator = LogisticRegression(
         family="binomial",
         regParam=settings.reg_param,
         elasticNetParam=settings.elastic_net_param,
         maxIter=settings.max_iter,
         tol=tol or sufficient_tolerance(settings),
-        aggregationDepth=max(2, depth),
+        aggregationDepth=max(2, math.ceil(math.log(n_tasks, _GRADIENTS_PER_MERGE))),
     )
     if start is not None:
         # The estimator's starting point can only be set on its JVM object.
         estimator._java_obj.setInitialModel(_stage(data, start)._java_obj)
-    fitted = estimator.fit(data.side(split, Role.TRAIN))
+    fitted = estimator.fit(data.side(split, Role.TRAIN).coalesce(n_tasks))
     model = replace(
         data.blank.with_weights(data.indexes, fitted.coefficients.toArray(), fitted.intercept),
         reg_param=float(settings.reg_param),
@@ -114,14 +119,13 @@ def measure(data: Dataset, split: Split, model: ClickModel) -> Quality:
         return Quality()
     scored = _stage(data, model).transform(data.side(split, Role.TEST))
     margins = scored.select(LABEL, vector_to_array("rawPrediction")[1].alias("margin"))
-    # Rows that fill only one task aren't worth a pass for their quantiles.
-    cuts = [0.0] if tasks_for(scored.sparkSession, test.rows) == 1 else None
+    cuts = [0.0] if test.rows <= _FEW_ROWS_TO_RANK else None
     (found,) = auc_and_accuracy(margins, [], "margin", threshold=0.0, cuts=cuts).collect()
     return Quality(found.auc, found.accuracy)
 
 
 def _stage(data: Dataset, model: ClickModel) -> LogisticRegressionModel:
-    if (model.num_features, model.input_cols) != (data.blank.num_features, data.blank.input_cols):
+    if model.hashing != data.blank.hashing:
         raise ValueError("The model hashes its rows in another way than the dataset.")
     return logistic_stage(data.rows.sparkSession, model.weights_at(data.indexes), model.intercept)
 

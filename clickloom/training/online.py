@@ -31,7 +31,7 @@ class Learner(NamedTuple):
     def after(self, batch: DataFrame) -> Self:
         """The learner once a batch's labelled rows are learned."""
         old = self.model
-        with hashed_dataset(batch, num_features=old.num_features, input_cols=old.input_cols) as data:
+        with hashed_dataset(batch, [NO_HOLDOUT], *old.hashing) as data:
             train = data.sizes[NO_HOLDOUT].train
             if not train.rows:
                 return self

@@ -31,13 +31,14 @@ def warm_start(df: DataFrame, start: ClickModel, settings: Settings = Settings()
 
     There is no fit unless both labels occur.
     """
-    with hashed_dataset(df, num_features=start.num_features, input_cols=start.input_cols) as data:
+    with hashed_dataset(df, [NO_HOLDOUT], *start.hashing) as data:
         # The solver also stops when its gains are small beside the objective that it started at,
         # which a stale model can make huge.
         fit = fit_dataset(data, settings, tol=STANDARD_TOLERANCE, start=start)
     if fit is None:
         return None
-    return Refit(fit.model, data.sizes[NO_HOLDOUT].train.rows, fit.objectives[0], fit.objectives[-1])
+    n_train = data.sizes[NO_HOLDOUT].train.rows
+    return Refit(fit.model, n_train, fit.objectives[0], fit.objectives[-1])
 
 
 def resumable_fit(

@@ -6,7 +6,7 @@ penalties. Fits that are too small to fill the cluster by themselves run side by
 
 import time
 from collections import defaultdict
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import batched
@@ -45,6 +45,11 @@ class Trial:
     settings: Settings = Settings()
     input_cols: tuple[str, ...] = FEATURE_COLUMNS
 
+    @property
+    def hashing(self) -> tuple[int, tuple[str, ...]]:
+        """The hash width and the input columns."""
+        return self.settings.num_features, self.input_cols
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -79,6 +84,11 @@ class Outcome:
         )
 
 
+def trials_of(candidates: Iterable[Settings], split: Split) -> list[Trial]:
+    """One trial on the same split for each of some settings, which are also its key."""
+    return [Trial(settings, split, settings) for settings in candidates]
+
+
 def run_trials(df: DataFrame, trials: Sequence[Trial]) -> Iterator[Outcome]:
     """Run the trials on impressions, and yield the outcomes as they become known."""
     spark, groups, at_once = df.sparkSession, _hashing_alike(trials), 1
@@ -90,8 +100,8 @@ def run_trials(df: DataFrame, trials: Sequence[Trial]) -> Iterator[Outcome]:
         with ExitStack() as datasets:
 
             def prepare(group: Sequence[Trial]) -> Dataset:
-                hashing = group[0].settings.num_features, group[0].input_cols
-                return datasets.enter_context(hashed_dataset(df, [t.split for t in group], *hashing))
+                splits = [trial.split for trial in group]
+                return datasets.enter_context(hashed_dataset(df, splits, *group[0].hashing))
 
             prepared = side_by_side(spark, prepare, some, at_once)
             yield from run_prepared({trial: data for group, data in prepared for trial in group})
@@ -100,7 +110,7 @@ def run_trials(df: DataFrame, trials: Sequence[Trial]) -> Iterator[Outcome]:
 def _hashing_alike(trials: Sequence[Trial]) -> list[tuple[Trial, ...]]:
     alike = defaultdict(list)
     for trial in trials:
-        alike[trial.settings.num_features, trial.input_cols].append(trial)
+        alike[trial.hashing].append(trial)
     return [group for some in alike.values() for group in batched(some, TRIALS_PER_DATASET)]
 
 

@@ -8,8 +8,9 @@ from clickloom.schema import LEDGER_HEADER
 from tests.brute_force import murmur, sigmoid
 
 START = datetime(2025, 3, 1, 22, 30, tzinfo=UTC)
+ODD_LABELS = [None, math.nan, 2.0, -1.0]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -1.0, 0.0, -0.0, 0.5, 1.0, 2.0**24 - 1, 2.0**29]
-ODD_TEXTS = [None, "", " ", "null", "0A1B2C3D", "0a1b2c3d\n", "é", "é", "～", "😀", "a=b"]
+ODD_TEXTS = [None, "", " ", "null", "0A1B2C3D", "0a1b2c3d\n", "é", "e\u0301", "～", "😀", "a=b"]
 
 
 def impression(row_id: int, day: int, label: float | None, **values: object) -> tuple:
@@ -22,7 +23,7 @@ def impressions() -> list[tuple]:
         site = "hot00000" if number % 3 == 0 else draw.choice([None, "", *map(str, range(40))])
         count, kind = float(draw.randrange(8)), draw.choice(["0a1b2c3d", "ffffffff", "x" * 3001])
         chance = sigmoid(0.3 * count - 3 + (site == "hot00000") + 1.5 * (kind == "ffffffff"))
-        label = float(draw.random() < chance) if number % 20 else draw.choice([None, math.nan, 2, -1])
+        label = float(draw.random() < chance) if number % 20 else draw.choice(ODD_LABELS)
         values = {
             "col_1": count,
             "col_2": draw.choice(ODD_NUMBERS),
@@ -60,7 +61,8 @@ GOOD_LINES = [
 BLANK_LINES = ["", "  ", "\t" * 39, " \t "]
 BAD_LINES = [
     *(log_line(label) for label in ("2", "1.0", " 1", "true")),
-    *(log_line("1", n) for n in ("x", " 7", "7f", "0x1p3", "Infinity", "nan", "-NaN", ".", "1e", "٣")),
+    *(log_line("1", n) for n in ("x", " 7", "7f", "0x1p3", ".", "1e", "\u0663")),
+    *(log_line("1", n) for n in ("Infinity", "nan", "-NaN")),
     log_line(number='"3'),
     log_line(number='"3"'),
     log_line(text='"two\tfields"'),
@@ -149,7 +151,7 @@ def ledger_lines() -> list[tuple]:
         "swapped.csv": [LEDGER_HEADER.replace("AUC,accuracy", "accuracy,AUC"), record],
         "merged.csv": [LEDGER_HEADER, *many[:70], LEDGER_HEADER, *many[70:], *damaged],
     }
-    rows = [(name, 2 * n + 3, line) for name, lines in files.items() for n, line in enumerate(lines)]
+    rows = [(name, 2 * n + 3, line) for name, own in files.items() for n, line in enumerate(own)]
     draw.shuffle(rows)
     return rows
 

@@ -1,4 +1,4 @@
-"""Plain single-machine versions of hashing, fitting and ranking, to check the Spark jobs against."""
+"""Plain versions of hashing, fitting and ranking, to check the Spark jobs against."""
 
 import hashlib
 import math
@@ -96,11 +96,13 @@ class Model(NamedTuple):
     columns: Sequence[str] = FEATURE_COLUMNS
 
     def contributions(self, row: Mapping) -> dict[str, float]:
-        cells = terms(row, self.columns)
-        return {name: x * self.weights.get(murmur(term) % self.width, 0.0) for name, term, x in cells}
+        return {
+            name: value * self.weights.get(murmur(term) % self.width, 0.0)
+            for name, term, value in terms(row, self.columns)
+        }
 
     def margins(self, rows: Sequence[Mapping]) -> np.ndarray:
-        return np.array([math.fsum([self.intercept, *self.contributions(r).values()]) for r in rows])
+        return self.intercept + np.array([math.fsum(self.contributions(r).values()) for r in rows])
 
     def quality(self, rows: Sequence[Mapping]) -> tuple[float | None, float]:
         labels, margins = np.array([row["label"] for row in rows]), self.margins(rows)
@@ -108,12 +110,13 @@ class Model(NamedTuple):
 
 
 class Problem:
-    """The elastic-net objective over labelled rows, with each penalty scaled by its feature's sd."""
+    """The elastic-net objective over labelled rows, each penalty scaled by its feature's sd."""
 
     def __init__(self, rows, reg=0.01, l1_share=0.0, width=WIDTH, columns=FEATURE_COLUMNS):
         self.hashing, self.l1, self.l2 = (width, columns), reg * l1_share, reg * (1 - l1_share)
         self.labels, n = np.array([row["label"] for row in rows]), len(rows)
-        cells = [(i, *x) for i, row in enumerate(rows) for x in features(row, *self.hashing).items()]
+        vectors = [features(row, *self.hashing) for row in rows]
+        cells = [(i, *entry) for i, vector in enumerate(vectors) for entry in vector.items()]
         self.row, indexes, self.value = map(np.array, zip(*cells))
         self.indexes, self.column = np.unique(indexes, return_inverse=True)
         self.mean = np.bincount(self.column, self.value) / n
@@ -166,7 +169,7 @@ class Problem:
                 return Model(dict(zip(self.indexes.tolist(), weights)), intercept, *self.hashing)
             speed = 0 if np.sum(move * (moved - point)) < 0 else speed + 1
             point, ahead, step = moved, moved + speed / (speed + 3) * (moved - point), step * 1.05
-        raise AssertionError("The reference fit did not converge.")
+        raise AssertionError("The brute-force fit did not converge.")
 
 
 def experiment(train, test, **problem) -> tuple[int, int, float | None, float | None]:

@@ -23,7 +23,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.checkpoint.dir": str(scratch / "shared"),
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -40,8 +40,8 @@ def test_distinct_values(spark, data_dir):
 
 
 def test_quantiles(spark, data_dir):
-    rows, found = table_rows(data_dir, "impressions"), profiles.approx_numeric_quantiles(spark, data_dir)
-    found = found.orderBy("per_mille").collect()
+    rows = table_rows(data_dir, "impressions")
+    found = profiles.approx_numeric_quantiles(spark, data_dir).orderBy("per_mille").collect()
     for name in COUNT_COLUMNS:
         values = sorted(value for row in rows for *_, value in brute_force.terms(row, [name]))
         own = [row for row in found if row.column_name == name]
@@ -65,7 +65,8 @@ def test_frequent_values(spark, data_dir):
 
 
 def test_random_split(spark, data_dir):
-    rows, sides = table_rows(data_dir, "impressions"), dict(profiles.split_random(spark, data_dir).collect())
+    rows = table_rows(data_dir, "impressions")
+    sides = dict(profiles.split_random(spark, data_dir).collect())
     assert sides == dict(profiles.split_random(spark, data_dir).collect())
     assert sorted(sides) == sorted(row["row_id"] for row in rows)
     groups = defaultdict(list)
@@ -112,8 +113,8 @@ def test_recalibration(spark, data_dir):
         clipped = np.clip(scores, 1e-6, 1 - 1e-6)
         if len(set(labels)) < 2 or len(set(clipped)) < 2:
             continue
-        design, point = np.stack([np.log(clipped / (1 - clipped)), np.ones(len(labels))]), np.zeros(2)
-        stiffness = np.diag([1e-4 * len(labels), 0])
+        design = np.stack([np.log(clipped / (1 - clipped)), np.ones(len(labels))])
+        point, stiffness = np.zeros(2), np.diag([1e-4 * len(labels), 0])
         for _ in range(100):
             predicted = brute_force.sigmoid(point @ design)
             bend = design * predicted * (1 - predicted) @ design.T + stiffness

@@ -1,17 +1,19 @@
 """Experiments report the sizes of their splits and the exact minimiser's held-out quality."""
 
 import math
+from itertools import groupby, pairwise
 from statistics import fmean
+from unittest.mock import Mock
 
 import pytest
 
 from clickloom.cli import named_queries
-from clickloom.plans import experiments, logs_sql
+from clickloom.plans import experiments, logs_sql, streams_sql
 from clickloom.schema import CATEGORY_COLUMNS, COUNT_COLUMNS, FEATURE_COLUMNS, LOG_COLUMNS
 from clickloom.settings import Settings
 from clickloom.sources.ledger import read_runs
 from clickloom.sources.tables import read_table
-from clickloom.training import studies, trials, tuning
+from clickloom.training import search, studies, sweeps, trials
 from clickloom.training.experiment import run_experiment
 from tests import brute_force
 from tests.brute_force import Problem, experiment, split
@@ -39,6 +41,12 @@ def test_experiment_on_the_raw_log(spark, data_dir):
     assert record[6:] == (0.01, 0.0, 50)
 
 
+def test_experiment_on_the_warehouse_table(spark, awkward):
+    rows = run_sql(streams_sql.STREAM_LOAD_LOG, awkward).to_pylist()
+    (record,) = experiments.train_from_warehouse(spark, awkward).collect()
+    assert record[1:4] == close_to((len(rows), *experiment(*split(rows, "line_id"))[2:]))
+
+
 def test_experiment_on_a_random_split_learns_and_repeats(spark, medium):
     first, second = (experiments.train_on_random_split(spark, medium).first() for _ in range(2))
     assert first.n_samples == len(table_rows(medium, "impressions"))
@@ -91,7 +99,7 @@ def test_learning_curve_takes_exact_starts_of_the_log(spark, data_dir):
 def test_each_feature_set_has_its_own_fit(spark, awkward, query, feature_sets):
     sides = split(table_rows(awkward, "impressions"))
     assert by_first_column(query(spark, awkward)) == {
-        name: close_to(experiment(*sides, columns=columns)) for name, columns in feature_sets.items()
+        name: close_to(experiment(*sides, columns=cols)) for name, cols in feature_sets.items()
     }
 
 
@@ -152,10 +160,10 @@ def test_stopped_sweep_runs_only_what_is_unfinished(spark, awkward, tmp_path, mo
 
     monkeypatch.setattr(trials, "fit_dataset", fragile_fit)
     with pytest.raises(ConnectionError):
-        tuning.sweep(*tables, str(tmp_path))
+        sweeps.sweep(*tables, str(tmp_path))
     assert read_runs(spark, str(tmp_path)).count() == 4
     failing.clear()
-    assert tuning.sweep(*tables, str(tmp_path)).where("auc IS NOT NULL").count() == 5
+    assert sweeps.sweep(*tables, str(tmp_path)).where("auc IS NOT NULL").count() == 5
     assert sorted(fitted) == [1, 64, 2**18, 2**31 - 1]
     assert read_runs(spark, str(tmp_path)).count() == 5
 
@@ -176,8 +184,8 @@ def test_failed_run_adds_no_record(spark, awkward, tmp_path, monkeypatch):
 
 def test_search_narrows_the_field_and_tests_only_the_winner(spark, medium):
     found = experiments.budgeted_settings_search(spark, medium).collect()
-    stages = [[row for row in found if row.stage == stage] for stage in range(1, found[-1].stage + 1)]
-    for field, next_field in zip(stages, stages[1:]):
+    stages = [list(rows) for _, rows in groupby(found, lambda row: row.stage)]
+    for field, next_field in pairwise(stages):
         advanced = [row for row in field if row.status == "advanced"]
         assert {row[2:6] for row in advanced} == {row[2:6] for row in next_field}
         assert min(row.auc for row in advanced) >= max(r.auc for r in field if r not in advanced)
@@ -192,10 +200,24 @@ def test_search_narrows_the_field_and_tests_only_the_winner(spark, medium):
     assert (best.n_train, best.n_test, best.auc) == close_to(expected[:3])
 
 
-def test_search_without_time_fits_the_first_candidate(spark, awkward):
-    candidates = [Settings(num_features=width) for width in (64, 128, 256)]
-    (only,) = tuning.budgeted_search(read_table(spark, awkward, "impressions"), candidates, 0).collect()
-    assert (only.num_features, only.status) == (64, "best")
+@pytest.mark.parametrize(
+    ("budget", "shares"),
+    [(0, [1]), (600, [1 / 16, 1]), (900, [1 / 16, 1 / 8, 1]), (10**6, [1 / 16, 1 / 4, 1])],
+)
+def test_search_sizes_its_stages_to_the_budget(spark, awkward, monkeypatch, budget, shares):
+    clock, compare = Mock(**{"monotonic.return_value": 0}), search._compare
+
+    def slow_compare(df, field, share, deadline):
+        outcomes = compare(df, field, share, deadline)
+        clock.monotonic.return_value += 1600 * share * len(field)
+        return outcomes
+
+    monkeypatch.setattr(search, "time", clock)
+    monkeypatch.setattr(search, "_compare", slow_compare)
+    candidates = [Settings(64, max_iter=steps) for steps in range(1, 6)]
+    found = search.budgeted_search(read_table(spark, awkward, "impressions"), candidates, budget)
+    assert sorted({row.row_share for row in found.collect()}) == shares
+    assert clock.monotonic() <= budget
 
 
 @pytest.mark.parametrize(

@@ -42,8 +42,8 @@ def test_flipping_the_label_changes_no_feature(spark, awkward):
 def test_batched_scores_equal_those_of_spark_ml(spark, awkward, batch_rows):
     impressions, random = read_table(spark, awkward, "impressions"), np.random.default_rng(0)
     models = {
-        f"width_{width}": ClickModel(width, columns, np.arange(width), random.normal(size=width), 0.5)
-        for width, columns in {7: COUNT_COLUMNS, 64: CATEGORY_COLUMNS, 1000: LOG_COLUMNS}.items()
+        f"width_{width}": ClickModel(width, cols, np.arange(width), random.normal(size=width), 0.5)
+        for width, cols in {7: COUNT_COLUMNS, 64: CATEGORY_COLUMNS, 1000: LOG_COLUMNS}.items()
     }
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
         together = margins(impressions, models, ["row_id"]).toArrow()

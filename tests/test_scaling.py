@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 from clickloom.cli import named_queries
 from clickloom.operators import auc, joins, monitoring
 from clickloom.operators.ordering import RANGE, quantile_cuts, with_range
+from clickloom.operators.sampling import held_out_rows
 from clickloom.runtime.session import session_setting
 from clickloom.runtime.threads import side_by_side
+from clickloom.settings import Settings
+from clickloom.sources.tables import read_table
+from clickloom.training.dataset import hashed_dataset
+from clickloom.training.fit import fit_dataset
+from clickloom.training.splits import Split
 from tests.helpers import assert_same_rows, run_sql
 from tests.test_queries_against_sql import STATEMENTS
 
@@ -82,13 +88,33 @@ def test_reports_stay_in_the_jvm_and_form_no_pairs(spark, medium, name):
     assert not any(step in plan for step in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+@pytest.mark.parametrize(
+    "name", ["count_samples", "roc_curve", "average_precision", "auc_standard_error"]
+)
+def test_totals_and_details_share_one_scan(spark, medium, name):
+    result = named_queries()[name](spark, medium)
+    result.collect()
+    assert plan_of(result).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_scans_read_only_what_they_need(spark, medium):
-    assert "ReadSchema: struct<row_id:bigint>" in plan_of(named_queries()["split_keyed"](spark, medium))
+    plan = plan_of(named_queries()["split_keyed"](spark, medium))
+    assert "ReadSchema: struct<row_id:bigint>" in plan
     plan = plan_of(named_queries()["accuracy_by_run"](spark, medium))
     assert "ReadSchema: struct<run_id:bigint,label:float,probability:double>" in plan
     assert "In(label" in plan
 
 
+@pytest.mark.parametrize("num_features", [16, 2**18])
+def test_fit_and_random_split_survive_the_loss_of_all_cached_blocks(spark, awkward, num_features):
+    context, split = spark.sparkContext._jsc, Split(held_out_rows())
+    with hashed_dataset(read_table(spark, awkward, "impressions"), [split], num_features) as data:
+        before = fit_dataset(data, Settings(), split)
+        for rdd_id in context.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(rdd_id, True)
+        assert fit_dataset(data, Settings(), split).objectives == before.objectives
+
+
 def test_failed_job_does_not_stop_the_others(spark):
     finished = {}
     with pytest.raises(ZeroDivisionError):

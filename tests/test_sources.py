@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -149,11 +150,17 @@ def test_ledger_keeps_every_record_and_reports_foreign_files(spark, tmp_path, ca
 
 
 def test_models_come_back_as_saved_and_older_ones_stay(spark, tmp_path):
-    model = ClickModel(1000, ("col_1", "col_14"), np.array([3, 999]), np.array([0.1, -1e-300]), -2.5)
+    blank = ClickModel(1000, ("col_1", "col_14"))
+    model = blank.with_weights(np.array([3, 999]), np.array([0.1, -1e-300]), -2.5)
     ids = [save_model(spark, each, str(tmp_path)) for each in (ClickModel(), model)]
     assert [saved.model_id for saved in saved_models(spark, str(tmp_path))] == ids
     np.testing.assert_equal(vars(load_model(spark, str(tmp_path))), vars(model))
 
 
-def test_shared_folder_is_the_one_that_the_session_names(spark):
-    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+def test_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir": lambda: None})
+    cluster.conf = {}
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf = {"spark.checkpoint.dir": "hdfs:///shared/"}
+    assert shared_folder(cluster) == "hdfs:///shared"

@@ -150,4 +150,5 @@ def test_learning_streams_account_for_every_row(spark, data_dir):
     rows = table_rows(data_dir, "impressions")
     days = streams.stream_retrain_and_promote(spark, data_dir).collect()
     assert sum(day.n_scored for day in days) == len(rows)
-    assert streams.stream_online_training(spark, data_dir).count() == len(brute_force.split(rows)[1])
+    _, test = brute_force.split(rows)
+    assert streams.stream_online_training(spark, data_dir).count() == len(test)
