@@ -71,8 +71,8 @@ def line_class(sep: str = "\t", schema: T.StructType = WAREHOUSE_SCHEMA) -> Colu
     )
 
 
-def typed_record(sep: str, schema: T.StructType, quotes: bool, validated: bool) -> Column:
-    """The line as a struct, by position; empty, missing and unreadable fields are null.
+def typed_fields(sep: str, schema: T.StructType, quotes: bool, validated: bool) -> Column:
+    """The schema's columns, by position; empty, missing and unreadable fields are null.
 
     With ``quotes``, a field that opens with a double quote runs to the closing one, or else to the
     end of the line, and loses those quotes. ``validated`` is for lines that are known to be good.
@@ -91,13 +91,18 @@ def typed_record(sep: str, schema: T.StructType, quotes: bool, validated: bool)
     for field in schema:
         as_read.add(field.name, "byte" if field.dataType == T.BooleanType() else field.dataType)
     parsed = F.from_csv(line, as_read.toDDL(), {"sep": sep}).cast(schema)
-    return F.when(is_plain, parsed).otherwise(_field_by_field(sep, schema, quotes))
+    record = F.when(is_plain, parsed).otherwise(_field_by_field(sep, schema, quotes))
+    # A filter on the columns would be pushed through a projection, and parse each line again.
+    return F.inline(F.array(record))
 
 
 def _plain_start(schema: T.StructType, cut: str) -> str:
-    """A regular expression for readable fields, up to the last that isn't a string."""
+    """A regular expression for fields that can't be misread, up to the last that isn't a string."""
     typed = [place for place, field in enumerate(schema, 1) if field.dataType != T.StringType()]
-    fields = [_field_pattern(field.dataType, cut) for field in schema[: max(typed, default=1)]]
+    fields = [
+        "[-+.0-9eE]*" if isinstance(kind, T.NumericType) else _field_pattern(kind, cut)
+        for kind in (field.dataType for field in schema[: max(typed, default=1)])
+    ]
     return rf"\A{cut.join(fields)}(?:{cut}|\z)"
 
 

@@ -126,7 +126,7 @@ def _even_shares(n_parts: int) -> Column:
 
 
 def binned_area_under_roc(
-    scored: DataFrame, by: Sequence[str], score: str = "probability", bins: int = 1000
+    scored: DataFrame, by: Sequence[str] = (), score: str = "probability", bins: int = 1000
 ) -> DataFrame:
     """Like ``area_under_roc``, from about ``bins`` tallies per group and without shuffling rows.
 
@@ -138,7 +138,10 @@ def binned_area_under_roc(
     quantiles = F.percentile_approx(score, _even_shares(n_edges + 1))
     clicks = for_sketching(scored.where(F.col(LABEL) == 1))
     edges = checkpointed(clicks.groupBy(*by).agg(quantiles.alias("edges")))
-    rows = lookup_join(scored, edges, list(by), "left", score, edges.count() * n_edges)
+    if by:
+        rows = lookup_join(scored, edges, list(by), "left", score, edges.count() * n_edges)
+    else:
+        rows = scored.withColumn("edges", edges.scalar())
 
     # A binary search for the number of edges below the score.
     rows = rows.withColumn("below", F.lit(0))

@@ -13,7 +13,7 @@ from clickloom.functions.fields import (
     is_blank,
     is_good,
     line_class,
-    typed_record,
+    typed_fields,
 )
 from clickloom.operators.joins import lookup_join
 from clickloom.runtime.storage import checkpointed
@@ -27,8 +27,8 @@ def parse_lines(
 
     Empty, missing and unreadable fields are null, and surplus fields are dropped.
     """
-    record = typed_record(sep, schema, quotes=True, validated=False)
-    return lines.where(~is_blank()).withColumn("_record", record).select(*keep, "_record.*")
+    fields = typed_fields(sep, schema, quotes=True, validated=False)
+    return lines.where(~is_blank()).select(*keep, fields)
 
 
 def good_lines(
@@ -53,8 +53,8 @@ def cast_to_schema(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Type ``good_lines``; by default with a boolean label, 13 doubles and 26 strings."""
-    record = typed_record(sep, schema, quotes=False, validated=True)
-    return good.withColumn("_record", record).select(*keep, "_record.*")
+    fields = typed_fields(sep, schema, quotes=False, validated=True)
+    return good.select(*keep, fields)
 
 
 def validate_uploads(uploads: DataFrame, lines: DataFrame, sep: str = "\t") -> DataFrame:

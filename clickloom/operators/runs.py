@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from clickloom.functions.fields import DECIMAL, INTEGER, is_blank, line_matches, typed_record
+from clickloom.functions.fields import DECIMAL, INTEGER, is_blank, line_matches, typed_fields
 from clickloom.operators.auc import auc_and_accuracy
 from clickloom.operators.joins import salted_join
 from clickloom.operators.metrics import usable_scores
@@ -44,8 +44,8 @@ def _typed(lines: DataFrame, candidates: DataFrame, validated: bool) -> DataFram
     """Type the ``candidates`` among ``lines``, leaving out files whose columns may be swapped."""
     foreign = foreign_files(lines).select("file_name")
     trusted = salted_join(candidates, foreign, ["file_name"], "left_anti", "line_no")
-    record = typed_record(",", LEDGER_SCHEMA, quotes=False, validated=validated)
-    return trusted.withColumn("_record", record).select("file_name", "line_no", "_record.*")
+    fields = typed_fields(",", LEDGER_SCHEMA, quotes=False, validated=validated)
+    return trusted.select("file_name", "line_no", fields)
 
 
 def all_records(lines: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every good line into the warehouse, set the bad ones aside, and account for both."""
     loaded = warehouse.load_with_quarantine(
-        read_table(spark, data_dir, "log_lines"),
+        read_table(spark, data_dir, "log_lines", spread=True),
         warehouse.fresh_namespace(spark),
         "clicks",
         fresh_path(spark, "quarantine"),

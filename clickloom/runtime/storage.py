@@ -70,6 +70,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.isDirectory(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    fs, location = _locate(spark, path)
+    return fs.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, where they are missing."""
     fs, location = _locate(spark, path)

@@ -9,7 +9,7 @@ from clickloom.operators.runs import all_records, foreign_files
 from clickloom.runtime.frames import cached
 from clickloom.runtime.storage import publish_file, read_file, report_rejects
 from clickloom.schema import LEDGER_HEADER, LEDGER_SCHEMA
-from clickloom.sources.text import read_placed_lines
+from clickloom.sources.text import read_lines, with_places
 
 
 class RunRecord(NamedTuple):
@@ -51,7 +51,7 @@ def append_runs(records: DataFrame, path: str) -> None:
 
 def read_ledger_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ledger's lines, with a ``line_no`` that orders each file. Large files are read split."""
-    lines = read_placed_lines(spark, path)
+    lines = with_places(read_lines(spark, path))
     return lines.selectExpr("file_name", "struct(split, tick) AS line_no", "line")
 
 

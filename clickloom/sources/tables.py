@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.runtime.session import cores
-from clickloom.runtime.storage import is_folder
+from clickloom.runtime.storage import is_folder, size_in_bytes
 from clickloom.schema import CLICK_SCHEMA
 from clickloom.settings import SETTINGS_SCHEMA
 
@@ -31,6 +31,9 @@ TABLE_SCHEMAS = {
 # A backlog is worked off in micro-batches of about this size.
 BYTES_PER_BATCH = 2**38
 
+# By default Spark cuts no file into pieces of fewer bytes.
+_SMALLEST_SPLIT = 2**22
+
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """The table stored at ``<folder>/<name>.parquet``, as one file or a folder of them.
@@ -38,8 +41,9 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     Ahead of heavy per-row work, ``spread`` gives every core a share of a table that is too small
     to keep half of them busy. A larger table is never shuffled here.
     """
-    scan = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    return _spread(scan, scan) if spread else scan
+    path = f"{folder}/{name}.parquet"
+    scan = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return _spread(scan, path) if spread else scan
 
 
 def stream_table(
@@ -51,14 +55,14 @@ def stream_table(
 ) -> DataFrame:
     """The same table as a stream of its files, including those that arrive later."""
     path = f"{folder}/{name}.parquet"
-    if not is_folder(spark, path):
-        # A file source takes a folder or a pattern, so a lone file is given as a pattern.
-        path = f"{folder}/{{{name}}}.parquet"
+    # A file source takes a folder or a pattern, so a lone file is given as a pattern.
+    source = path if is_folder(spark, path) else f"{folder}/{{{name}}}.parquet"
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    stream = reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
-    return _spread(stream, read_table(spark, folder, name)) if spread else stream
+    stream = reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(source)
+    return _spread(stream, path) if spread else stream
 
 
-def _spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
-    wanted = cores(scan.sparkSession)
-    return rows if 2 * scan.rdd.getNumPartitions() >= wanted else rows.repartition(wanted)
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    wanted = cores(rows.sparkSession)
+    is_small = 2 * size_in_bytes(rows.sparkSession, path) < wanted * _SMALLEST_SPLIT
+    return rows.repartition(wanted) if is_small else rows

@@ -1,8 +1,8 @@
 """Raw logs as text files: reading them typed or untouched, and cutting their starts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,12 +19,12 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
     return spark.read.schema("line string").text(path, lineSep=line_sep)
 
 
-def read_placed_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
-    """``line`` with its ``file_name``, the ``split`` of that file and a ``tick`` within it.
+def with_places(lines: DataFrame) -> DataFrame:
+    """Give each of ``read_lines`` its ``file_name``, that file's ``split`` and a ``tick`` in it.
 
     Ticks rise by one from line to line of a split, so (split, tick) is the order of a file.
     """
-    return read_lines(spark, path, line_sep).selectExpr(
+    return lines.selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS tick",
@@ -48,23 +48,40 @@ def read_click_log(
 def head_lines(spark: SparkSession, path: str, count: int) -> DataFrame:
     """The first ``count`` lines of the files under ``path``, in name order, with ``line_no``.
 
-    One scan counts the lines of every file split, which tells where each split starts. A second
-    keeps the lines of the splits that start early enough. No text is shuffled.
+    The lines of every file split are counted, in ever more files until there are enough. That tells
+    where each split starts, and another scan keeps those that start in time. No text is shuffled.
     """
-    keys = ["file_name", "split"]
+    keys, scan = ["file_name", "split"], read_lines(spark, path, line_sep="\n")
     # Split sizes otherwise follow the number of live executors, and both scans must agree on them.
     with session_setting(spark, "spark.sql.files.minPartitionNum", str(cores(spark))):
-        lines = read_placed_lines(spark, path, line_sep="\n")
-        sizes = lines.groupBy(*keys).agg(F.count("*").alias("size"), F.min("tick").alias("first"))
+        for among_first_files in _ever_more_files(spark, path):
+            lines = with_places(scan.where(among_first_files))
+            sizes = checkpointed(
+                lines.groupBy(*keys).agg(F.count("*").alias("size"), F.min("tick").alias("first"))
+            )
+            n_splits, n_lines = sizes.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+            if n_lines >= count:
+                break
         # This window sorts one row per split, the same list that Spark plans the scan from.
         start = F.coalesce(F.sum("size").over(earlier_rows([], *keys)), F.lit(0))
-        reached = checkpointed(sizes.withColumn("start", start).where(F.col("start") < count))
-        numbered = lookup_join(lines, reached, keys, "inner", "tick", reached.count()).selectExpr(
+        reached = sizes.withColumn("start", start).where(F.col("start") < count)
+        numbered = lookup_join(lines, reached, keys, "inner", "tick", n_splits).selectExpr(
             "start + tick - first + 1 AS line_no", "line"
         )
         return checkpointed(numbered.where(F.col("line_no") <= count))
 
 
+def _ever_more_files(spark: SparkSession, path: str) -> Iterator[Column]:
+    """Conditions for the first 1, 8, 64 ... files and then for all; Spark opens no other file."""
+    name = F.col("_metadata.file_path")
+    names = spark.read.format("binaryFile").load(path).select(name).orderBy("file_path")
+    n_files = 1
+    while last := names.offset(n_files - 1).first():
+        yield name <= last.file_path
+        n_files *= 8
+    yield F.lit(True)
+
+
 def write_lines(lines: DataFrame, destination: str, folders: Sequence[str] = ()) -> None:
     """Write ``line`` as plain text, in place of an earlier output.
 

@@ -27,9 +27,9 @@ from clickloom.training.splits import NO_HOLDOUT, Role, Split
 INTERCEPT_INDEX = -1
 
 # The solver stops once the gradient's norm is this share of the objective. The first is Spark ML's
-# default; the second is for fits whose single weights are read.
+# default; the second, for fits whose single weights are read, is as close as rounding allows.
 STANDARD_TOLERANCE = 1e-6
-TIGHT_TOLERANCE = 1e-10
+TIGHT_TOLERANCE = 1e-8
 
 # How far above its minimum, as a share, a ridge fit may provably be when it stops.
 _RIDGE_GAP = 5e-5

@@ -54,6 +54,13 @@ def test_cut_keeps_the_first_lines_of_split_files(spark, tmp_path, count):
     assert text_lines(tmp_path / "cut") == lines[:count]
 
 
+def test_cut_does_not_open_the_files_beyond_it(spark, tmp_path):
+    (tmp_path / "day_0").write_text("a\nb\nc\n")
+    # Deliberately unreadable, so that opening it would fail the test.
+    (tmp_path / "day_1.gz").write_text("not compressed")
+    assert sorted(text.head_lines(spark, str(tmp_path), 2).collect()) == [(1, "a"), (2, "b")]
+
+
 def test_cut_replaces_an_earlier_cut_and_nothing_else(spark, tmp_path):
     source, other = tmp_path / "log", tmp_path / "other" / "notes.txt"
     source.write_text("a\nb\nc\n")
