@@ -51,15 +51,13 @@ def _sums(runs: pa.Table) -> dict[str, float]:
     return {name: runs[name].to_numpy().sum() for name in sum_columns(runs.column_names)}
 
 
-def sample_scores(share: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A random ``share`` of the runs' scores with their ``case_no``, to choose cuts from."""
-    random = np.random.default_rng()
+def listed_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per ``score`` of the runs, with its ``case_no``."""
     for runs in batches:
         packed = runs["scores"].to_pylist()
         scores = np.frombuffer(b"".join(packed))
         cases = np.repeat(runs["case_no"], [len(run) // scores.itemsize for run in packed])
-        drawn = random.random(len(scores)) < share
-        yield pa.record_batch({"case_no": cases[drawn], "score": scores[drawn]})
+        yield pa.record_batch({"case_no": cases, "score": scores})
 
 
 def cut_runs(cuts: Mapping[int, np.ndarray], runs: pa.Table) -> pa.Table:

@@ -6,8 +6,7 @@ size is ranked range by range.
 """
 
 import math
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -91,19 +90,21 @@ def area_under_bins(tallies: DataFrame, by: Sequence[str], bin_no: str) -> DataF
     return _with_auc(_merge(_with_tied_wins(tallies), by, bin_no))
 
 
-def area_under_runs(runs: DataFrame, most_rows: int) -> DataFrame:
-    """The exact ``auc`` per ``case_no`` from ``sorted_runs`` of at most ``most_rows`` rows a case.
+def area_under_runs(
+    rows: DataFrame, n_rows: int, to_runs: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The exact ``auc`` per ``case_no`` of the ``sorted_runs`` that ``to_runs`` makes of ``rows``.
 
     This is for rows that have many scores each: Spark moves whole runs instead of single scores.
-    A case that is too large for one task is cut into ranges at its own quantiles.
+    Where a case is too large for one task, a sample of the rows says where to cut it into ranges;
+    any cuts give the same result.
     """
+    runs, n_parts = to_runs(rows), max(1, math.ceil(n_rows / SCORES_PER_PART))
     sums = "".join(f", {name} double" for name in ranks.sum_columns(runs.columns))
-    n_parts = math.ceil(most_rows / SCORES_PER_PART)
-    parts = runs.withColumn("part", F.lit(0).cast("bigint"))
+    parts = runs.withColumn("part", F.spark_partition_id().cast("bigint") % n_parts)
     if n_parts > 1:
-        dealt = checkpointed(runs.withColumn("part", F.floor(F.rand() * n_parts)))
-        cuts = _cuts_by_case(dealt, n_parts)
-        parts = dealt.groupBy("case_no", "part").applyInArrow(
+        cuts = _cuts_by_case(to_runs(rows.sample(_SAMPLES_PER_PART / SCORES_PER_PART)), n_parts)
+        parts = parts.groupBy("case_no", "part").applyInArrow(
             lambda some: ranks.cut_runs(cuts, some), parts.schema
         )
     tallies = parts.groupBy("case_no", "part").applyInArrow(
@@ -114,10 +115,9 @@ def area_under_runs(runs: DataFrame, most_rows: int) -> DataFrame:
 
 
 def _cuts_by_case(runs: DataFrame, n_parts: int) -> dict[int, np.ndarray]:
-    draw = partial(ranks.sample_scores, _SAMPLES_PER_PART / SCORES_PER_PART)
+    scores = runs.mapInArrow(ranks.listed_scores, "case_no bigint, score double")
     cuts = F.percentile_approx("score", _even_shares(n_parts), 4 * n_parts)
-    found = runs.mapInArrow(draw, "case_no bigint, score double").groupBy("case_no").agg(cuts)
-    return {case_no: np.unique(scores) for case_no, scores in found.collect()}
+    return {case: np.unique(own) for case, own in scores.groupBy("case_no").agg(cuts).collect()}
 
 
 def _even_shares(n_parts: int) -> Column:

@@ -45,13 +45,16 @@ def main_contributions(impressions: DataFrame, model: Model, count: int = 3) ->
 def column_knockouts(impressions: DataFrame, model: SavedModel) -> DataFrame:
     """For each column, the AUC that is left when it goes missing, and how far margins then move."""
     labelled, schema = impressions.where(is_labelled()), f"{RUN_SCHEMA}, moved double"
-    runs = map_scored(labelled, [model], scores.knockout_runs, schema, [LABEL])
+
+    def to_runs(rows: DataFrame) -> DataFrame:
+        return map_scored(rows, [model], scores.knockout_runs, schema, [LABEL])
+
     knocked_out = enumerate([None, *cell_order(labelled, model.header.input_cols)])
     cases = local_frame(impressions.sparkSession, knocked_out, "case_no bigint, column_name string")
     # This window holds one row per column.
     auc_full = F.first("auc").over(Window.orderBy("case_no"))
     return (
-        cases.join(area_under_runs(runs, labelled.count()), "case_no", "left")
+        cases.join(area_under_runs(labelled, labelled.count(), to_runs), "case_no", "left")
         .select(
             "column_name",
             auc_full.alias("auc_full"),

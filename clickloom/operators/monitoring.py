@@ -1,6 +1,7 @@
 """How well saved models do on the current impressions."""
 
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +31,20 @@ def evaluate_models(impressions: DataFrame, *models: SavedModel) -> DataFrame:
     labelled = impressions.where(is_labelled())
     schema = f"{RUN_SCHEMA}, n_right double, loss double"
 
-    def runs_from(first: int) -> DataFrame:
-        some = models[first : first + MODELS_PER_SCAN]
-        return map_scored(labelled, some, partial(scores.model_runs, first), schema, [LABEL])
+    def to_runs(rows: DataFrame) -> DataFrame:
+        scans = zip(range(0, len(models), MODELS_PER_SCAN), batched(models, MODELS_PER_SCAN))
+        return union_all(
+            map_scored(rows, some, partial(scores.model_runs, first_case), schema, [LABEL])
+            for first_case, some in scans
+        )
 
     n_rows = labelled.count()
-    runs = union_all(map(runs_from, range(0, len(models), MODELS_PER_SCAN)))
     cases = local_frame(
         impressions.sparkSession,
         [(case_no, model.model_id, n_rows) for case_no, model in enumerate(models)],
         "case_no bigint, model_id bigint, n_rows bigint",
     )
-    return cases.join(area_under_runs(runs, n_rows), "case_no", "left").selectExpr(
+    return cases.join(area_under_runs(labelled, n_rows, to_runs), "case_no", "left").selectExpr(
         "model_id", "n_rows", "auc", "n_right / n_rows AS accuracy", "loss / n_rows AS log_loss"
     )
 

@@ -54,7 +54,7 @@ def save_model(spark: SparkSession, model: ClickModel, folder: str) -> int:
     weights = pa.table({"feature_index": model.indexes, "weight": model.weights})
     spark.createDataFrame(weights).selectExpr(
         f"bigint({model_id}) AS model_id", "bigint(feature_index)", "weight"
-    ).coalesce(1).write.parquet(f"{folder}/model_weights.parquet", mode="append")
+    ).write.parquet(f"{folder}/model_weights.parquet", mode="append")
 
     penalty = (model.reg_param, model.elastic_net_param)
     row = (model_id, datetime.now(UTC), model.num_features, model.intercept, *penalty)

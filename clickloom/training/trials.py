@@ -31,9 +31,10 @@ from clickloom.training.splits import Split
 # Each split adds a column to its dataset.
 TRIALS_PER_DATASET = 32
 
-# With fewer test rows of a label, one row that changes places shows in the metrics, so the fit
-# doesn't stop early.
+# A fit doesn't stop early where that could show in the metrics: with so few test rows of a label
+# that each one counts, or so few features that a faint weight can decide the whole ranking.
 _FEW_TEST_ROWS = 50
+_FEW_FEATURES = 1000
 
 
 @dataclass(frozen=True, eq=False)
@@ -126,7 +127,8 @@ def run_prepared(datasets: Mapping[Trial, Dataset]) -> Iterator[Outcome]:
 
 def _run(trial: Trial, data: Dataset) -> Outcome:
     n_samples, train, test = data.sizes[trial.split]
-    tol = STANDARD_TOLERANCE if min(test) < _FEW_TEST_ROWS else None
+    is_sensitive = min(test) < _FEW_TEST_ROWS or len(data.indexes) < _FEW_FEATURES
+    tol = STANDARD_TOLERANCE if is_sensitive else None
     started = time.perf_counter()
     fit = fit_dataset(data, trial.settings, trial.split, tol)
     fitted = time.perf_counter()

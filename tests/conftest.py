@@ -22,6 +22,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         }
     )

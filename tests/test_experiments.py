@@ -6,6 +6,7 @@ from statistics import fmean
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.cli import named_queries
 from clickloom.plans import experiments, logs_sql, streams_sql
@@ -15,6 +16,7 @@ from clickloom.sources.ledger import read_runs
 from clickloom.sources.tables import read_table
 from clickloom.training import search, studies, sweeps, trials
 from clickloom.training.experiment import run_experiment
+from clickloom.training.splits import Split
 from tests import brute_force
 from tests.brute_force import Problem, experiment, split
 from tests.helpers import run_sql, table_rows
@@ -175,6 +177,16 @@ def test_every_day_is_recorded_even_if_it_cannot_be_fitted(spark, awkward, tmp_p
     assert recorded.exceptAll(days.select("auc", "accuracy")).isEmpty()
 
 
+def test_faint_weight_still_decides_the_ranking(spark):
+    # A huge outlier makes the count's slope tiny, although it separates the other rows perfectly.
+    rows = spark.range(20_000).selectExpr(
+        "id AS row_id", "id % 2 AS label", "IF(id < 2, 5e4, id % 2) AS col_1"
+    )
+    trial = trials.Trial("faint", Split(F.col("row_id") >= 19_000), input_cols=("col_1",))
+    (outcome,) = trials.run_trials(rows, [trial])
+    assert outcome.auc == 1
+
+
 def test_failed_run_adds_no_record(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(trials, "measure", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
