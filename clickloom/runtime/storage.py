@@ -39,6 +39,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: smaller, and later scans can skip rows and columns."""
+    path = fresh_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def report_rejects(rejects: DataFrame, what: str) -> None:
     """If a job has left any input out, list that in the shared folder and log a warning."""
     if count := rejects.count():

@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     """
     path = f"{folder}/{name}.parquet"
     scan = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return _spread(scan, path) if spread else scan
+    return spread_if_small(scan, path) if spread else scan
 
 
 def stream_table(
@@ -59,10 +59,11 @@ def stream_table(
     source = path if is_folder(spark, path) else f"{folder}/{{{name}}}.parquet"
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     stream = reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(source)
-    return _spread(stream, path) if spread else stream
+    return spread_if_small(stream, path) if spread else stream
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from ``path`` to all cores, if they would keep under half of them busy."""
     wanted = cores(rows.sparkSession)
     is_small = 2 * size_in_bytes(rows.sparkSession, path) < wanted * _SMALLEST_SPLIT
     return rows.repartition(wanted) if is_small else rows
