@@ -5,6 +5,7 @@ from dataclasses import dataclass, field, replace
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.common import _py2java
@@ -17,14 +18,20 @@ from clickloom.functions.values import finite_sql
 from clickloom.schema import CATEGORY_COLUMNS, FEATURE_COLUMNS, FEATURES
 from clickloom.settings import DEFAULT_WIDTH
 
-# The most weights that one process is asked to hold: 128 MB for each vector of them.
-MAX_WEIGHTS_IN_MEMORY = 2**24
+# By default a vector of weights takes 128 MB at most.
+MAX_WEIGHTS_SETTING = "spark.clickloom.maxWeights"
+_DEFAULT_MAX_WEIGHTS = 2**24
 
 
 class ModelTooLarge(ValueError):
     """A model has more weights than may be held in memory."""
 
 
+def max_weights(spark: SparkSession) -> int:
+    """The most weights that one process is asked to hold."""
+    return int(spark.conf.get(MAX_WEIGHTS_SETTING, str(_DEFAULT_MAX_WEIGHTS)))
+
+
 @dataclass(frozen=True, eq=False)
 class ClickModel:
     """How rows are hashed, the weights on the features' own scale, and the fit's penalty.
@@ -71,6 +78,17 @@ class ClickModel:
         """The weights as a Spark ML vector of the model's width."""
         return SparseVector(self.num_features, self.indexes, self.weights)
 
+    def weight_rows(self, spark: SparkSession) -> DataFrame:
+        """The weights as rows of (feature_index, weight)."""
+        columns = {"feature_index": self.indexes.astype(np.int64), "weight": self.weights}
+        return spark.createDataFrame(pa.table(columns))
+
+    def mixed_with(self, other: Self, share: float) -> Self:
+        """The model whose log odds are that ``share`` of the other's and the rest of its own."""
+        indexes, rest = np.union1d(self.indexes, other.indexes), 1 - share
+        weights = rest * self.weights_at(indexes) + share * other.weights_at(indexes)
+        return self.with_weights(indexes, weights, rest * self.intercept + share * other.intercept)
+
 
 @dataclass(frozen=True)
 class SavedModel:
@@ -80,8 +98,9 @@ class SavedModel:
     header: ClickModel
     weights: DataFrame
 
-    def in_memory(self, limit: int = MAX_WEIGHTS_IN_MEMORY) -> ClickModel:
-        """Fetch the weights, or raise ``ModelTooLarge`` if there are more than ``limit``."""
+    def in_memory(self, limit: int | None = None) -> ClickModel:
+        """Fetch the weights, or raise ``ModelTooLarge`` beyond ``limit`` or ``max_weights``."""
+        limit = max_weights(self.weights.sparkSession) if limit is None else limit
         reachable = F.col("feature_index").between(0, self.header.num_features - 1)
         table = self.weights.where(reachable).limit(limit + 1).toArrow().sort_by("feature_index")
         if len(table) > limit:
@@ -102,8 +121,8 @@ def logistic_stage(
 def as_pipeline(spark: SparkSession, model: ClickModel) -> PipelineModel:
     """The model as stock Spark ML stages, which any Spark application can save, load and run."""
     # The weights have to be dense: Spark ML walks through all sparse ones for every row it scores.
-    if model.num_features > MAX_WEIGHTS_IN_MEMORY:
-        raise ModelTooLarge(f"A pipeline is at most {MAX_WEIGHTS_IN_MEMORY} features wide.")
+    if model.num_features > max_weights(spark):
+        raise ModelTooLarge(f"The pipeline would be wider than {MAX_WEIGHTS_SETTING}.")
     stages = []
     if numbers := [name for name in model.input_cols if name not in CATEGORY_COLUMNS]:
         usable = ", ".join(f"{finite_sql(name)} AS {name}" for name in numbers)

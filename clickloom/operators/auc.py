@@ -5,25 +5,20 @@ lower tallies. Tallies merge into coarser tallies of the same shape, which is ho
 size is ranked range by range.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.values import count_clicks, count_non_clicks
-from clickloom.kernels import ranks
 from clickloom.operators.joins import lookup_join
 from clickloom.operators.metrics import DEFAULT_THRESHOLD
-from clickloom.operators.ordering import RANGE, earlier_rows, quantile_cuts, with_range
+from clickloom.operators.ordering import RANGE, earlier_rows, quantile_cuts, range_count, with_range
 from clickloom.runtime.frames import for_sketching
 from clickloom.runtime.storage import checkpointed
 from clickloom.schema import LABEL
 
-# About 50 MB of sorted runs, which is what one task is asked to rank at a time.
-SCORES_PER_PART = 2**22
-_SAMPLES_PER_PART = 32
+_SAMPLES_PER_RANGE = 100
 
 
 def tally(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
@@ -90,34 +85,24 @@ def area_under_bins(tallies: DataFrame, by: Sequence[str], bin_no: str) -> DataF
     return _with_auc(_merge(_with_tied_wins(tallies), by, bin_no))
 
 
-def area_under_runs(
-    rows: DataFrame, n_rows: int, to_runs: Callable[[DataFrame], DataFrame]
+def area_by_case(
+    rows: DataFrame, n_rows: int, to_tallies: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The exact ``auc`` per ``case_no`` of the ``sorted_runs`` that ``to_runs`` makes of ``rows``.
+    """The exact ``auc`` per case, for rows that get a score in each of many cases.
 
-    This is for rows that have many scores each: Spark moves whole runs instead of single scores.
-    Where a case is too large for one task, a sample of the rows says where to cut it into ranges;
-    any cuts give the same result.
+    ``to_tallies`` makes rows of (case_no, score, n_clicks, n_non_clicks), where a score may recur.
+    Any further columns are added up per case. The ranges come from a sample, so ``rows`` are scored
+    in full only once; any ranges give the same result.
     """
-    runs, n_parts = to_runs(rows), max(1, math.ceil(n_rows / SCORES_PER_PART))
-    sums = "".join(f", {name} double" for name in ranks.sum_columns(runs.columns))
-    parts = runs.withColumn("part", F.spark_partition_id().cast("bigint") % n_parts)
-    if n_parts > 1:
-        cuts = _cuts_by_case(to_runs(rows.sample(_SAMPLES_PER_PART / SCORES_PER_PART)), n_parts)
-        parts = parts.groupBy("case_no", "part").applyInArrow(
-            lambda some: ranks.cut_runs(cuts, some), parts.schema
-        )
-    tallies = parts.groupBy("case_no", "part").applyInArrow(
-        ranks.count_wins,
-        f"case_no bigint, part bigint, n_clicks bigint, n_non_clicks bigint, wins double{sums}",
+    n_ranges = range_count(rows.sparkSession, n_rows)
+    sample = rows.sample(min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1)), seed=0)
+    ranged = with_range(
+        to_tallies(rows), "score", quantile_cuts(to_tallies(sample), "score", n_rows)
     )
-    return _with_auc(_merge(tallies, ["case_no"], "part") if n_parts > 1 else tallies.drop("part"))
-
-
-def _cuts_by_case(runs: DataFrame, n_parts: int) -> dict[int, np.ndarray]:
-    scores = runs.mapInArrow(ranks.listed_scores, "case_no bigint, score double")
-    cuts = F.percentile_approx("score", _even_shares(n_parts), 4 * n_parts)
-    return {case: np.unique(own) for case, own in scores.groupBy("case_no").agg(cuts).collect()}
+    keys = ["case_no", RANGE, "score"]
+    sums = [F.sum(name).alias(name) for name in ranged.columns if name not in keys]
+    tallies = _with_tied_wins(ranged.repartition("case_no", RANGE).groupBy(*keys).agg(*sums))
+    return _with_auc(_merge(_merge(tallies, ["case_no", RANGE], "score"), ["case_no"], RANGE))
 
 
 def _even_shares(n_parts: int) -> Column:
@@ -139,7 +124,8 @@ def binned_area_under_roc(
     clicks = for_sketching(scored.where(F.col(LABEL) == 1))
     edges = checkpointed(clicks.groupBy(*by).agg(quantiles.alias("edges")))
     if by:
-        rows = lookup_join(scored, edges, list(by), "left", score, edges.count() * n_edges)
+        size = edges.count() * n_edges
+        rows = lookup_join(scored, edges, list(by), "left", F.spark_partition_id(), size)
     else:
         rows = scored.withColumn("edges", edges.scalar())
 

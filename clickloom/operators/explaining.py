@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.logistic import probability
 from clickloom.functions.values import is_labelled
 from clickloom.kernels import scores
-from clickloom.kernels.ranks import RUN_SCHEMA
 from clickloom.models import SavedModel
-from clickloom.operators.auc import area_under_runs
+from clickloom.operators.auc import area_by_case
 from clickloom.operators.features import term_counts, vector_entries, with_term_index
 from clickloom.operators.scoring import Model, beside, cell_order, map_scored, vectors_with_margin
 from clickloom.runtime.frames import local_frame
@@ -44,17 +43,17 @@ def main_contributions(impressions: DataFrame, model: Model, count: int = 3) ->
 
 def column_knockouts(impressions: DataFrame, model: SavedModel) -> DataFrame:
     """For each column, the AUC that is left when it goes missing, and how far margins then move."""
-    labelled, schema = impressions.where(is_labelled()), f"{RUN_SCHEMA}, moved double"
+    labelled, schema = impressions.where(is_labelled()), f"{scores.TALLY_SCHEMA}, moved double"
 
-    def to_runs(rows: DataFrame) -> DataFrame:
-        return map_scored(rows, [model], scores.knockout_runs, schema, [LABEL])
+    def to_tallies(rows: DataFrame) -> DataFrame:
+        return map_scored(rows, [model], scores.knockout_tallies, schema, [LABEL])
 
     knocked_out = enumerate([None, *cell_order(labelled, model.header.input_cols)])
     cases = local_frame(impressions.sparkSession, knocked_out, "case_no bigint, column_name string")
     # This window holds one row per column.
     auc_full = F.first("auc").over(Window.orderBy("case_no"))
     return (
-        cases.join(area_under_runs(labelled, labelled.count(), to_runs), "case_no", "left")
+        cases.join(area_by_case(labelled, labelled.count(), to_tallies), "case_no", "left")
         .select(
             "column_name",
             auc_full.alias("auc_full"),

@@ -1,6 +1,6 @@
 """How well saved models do on the current impressions."""
 
-from functools import partial
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 from clickloom.functions.logistic import prediction, probability, rank_score
 from clickloom.functions.values import is_labelled
 from clickloom.kernels import scores
-from clickloom.kernels.ranks import RUN_SCHEMA
 from clickloom.models import SavedModel
-from clickloom.operators.auc import area_under_roc, area_under_runs
+from clickloom.operators.auc import area_by_case, area_under_roc
 from clickloom.operators.ordering import top_rows
-from clickloom.operators.scoring import Model, beside, map_scored, margins
+from clickloom.operators.scoring import Model, beside, map_scored, margins, ready_to_score
 from clickloom.runtime.frames import local_frame, union_all
 from clickloom.runtime.storage import checkpointed
 from clickloom.schema import LABEL
 
-# Models that share one scan of the log, which also bounds the weights that a task holds.
+# Models that share one scan of the log, which also bounds the weights that are held at once.
 MODELS_PER_SCAN = 8
 
 
@@ -29,22 +28,23 @@ def _auc_of_margins(scored: DataFrame, by: str) -> DataFrame:
 def evaluate_models(impressions: DataFrame, *models: SavedModel) -> DataFrame:
     """One row per model: ``n_rows``, ``auc``, ``accuracy`` and ``log_loss``."""
     labelled = impressions.where(is_labelled())
-    schema = f"{RUN_SCHEMA}, n_right double, loss double"
+    n_rows, scans = labelled.count(), batched(models, MODELS_PER_SCAN)
+    return union_all(checkpointed(_evaluate(labelled, n_rows, some)) for some in scans)
 
-    def to_runs(rows: DataFrame) -> DataFrame:
-        scans = zip(range(0, len(models), MODELS_PER_SCAN), batched(models, MODELS_PER_SCAN))
-        return union_all(
-            map_scored(rows, some, partial(scores.model_runs, first_case), schema, [LABEL])
-            for first_case, some in scans
-        )
 
-    n_rows = labelled.count()
+def _evaluate(labelled: DataFrame, n_rows: int, models: Sequence[SavedModel]) -> DataFrame:
+    fetched = [ready_to_score(labelled.sparkSession, model) for model in models]
+    schema = f"{scores.TALLY_SCHEMA}, n_right double, loss double"
+
+    def to_tallies(rows: DataFrame) -> DataFrame:
+        return map_scored(rows, fetched, scores.model_tallies, schema, [LABEL])
+
     cases = local_frame(
-        impressions.sparkSession,
+        labelled.sparkSession,
         [(case_no, model.model_id, n_rows) for case_no, model in enumerate(models)],
         "case_no bigint, model_id bigint, n_rows bigint",
     )
-    return cases.join(area_under_runs(labelled, n_rows, to_runs), "case_no", "left").selectExpr(
+    return cases.join(area_by_case(labelled, n_rows, to_tallies), "case_no", "left").selectExpr(
         "model_id", "n_rows", "auc", "n_right / n_rows AS accuracy", "loss / n_rows AS log_loss"
     )
 

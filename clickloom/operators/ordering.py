@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.runtime.frames import for_sketching
@@ -24,12 +24,26 @@ _IS_OWN = "_is_own"
 
 # Ranges are hashed to tasks, so several per task even the load out.
 _RANGES_PER_TASK = 4
+# Beyond this many ranges, each must be worth a number of rows.
+_FEW_RANGES = 256
+_MIN_ROWS_PER_RANGE = 100_000
 _TOP_SALTS = 256
 
 
-def quantile_cuts(df: DataFrame, order: str) -> list[float]:
-    """Values that cut the numeric column ``order`` into ranges of about equal size."""
-    ranges = _RANGES_PER_TASK * shuffle_width(df.sparkSession)
+def range_count(spark: SparkSession, n_rows: float) -> int:
+    """Into how many ranges that many rows are cut."""
+    worthwhile = max(_FEW_RANGES, n_rows / _MIN_ROWS_PER_RANGE)
+    return int(min(_RANGES_PER_TASK * shuffle_width(spark), worthwhile))
+
+
+def quantile_cuts(df: DataFrame, order: str, n_rows: int | None = None) -> list[float]:
+    """Values that cut the numeric column ``order`` into ranges of about equal size.
+
+    ``n_rows`` is how many rows are to be cut, if ``df`` is only a sample of them.
+    """
+    ranges = range_count(df.sparkSession, math.inf)
+    if ranges > _FEW_RANGES:
+        ranges = range_count(df.sparkSession, df.count() if n_rows is None else n_rows)
     shares = [step / ranges for step in range(1, ranges)]
     values = for_sketching(df.select(F.col(order).cast("double")))
     cuts = values.approxQuantile(order, shares, 0.25 / ranges)

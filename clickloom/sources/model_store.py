@@ -6,7 +6,6 @@ A folder holds any number of models. Saving only ever adds to it.
 import uuid
 from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,10 +50,8 @@ def save_model(spark: SparkSession, model: ClickModel, folder: str) -> int:
     Its row in ``saved_models`` is written last, so a save that is stopped leaves no model.
     """
     model_id = uuid.uuid4().int >> 65
-    weights = pa.table({"feature_index": model.indexes, "weight": model.weights})
-    spark.createDataFrame(weights).selectExpr(
-        f"bigint({model_id}) AS model_id", "bigint(feature_index)", "weight"
-    ).write.parquet(f"{folder}/model_weights.parquet", mode="append")
+    weights = model.weight_rows(spark).selectExpr(f"bigint({model_id}) AS model_id", "*")
+    weights.write.parquet(f"{folder}/model_weights.parquet", mode="append")
 
     penalty = (model.reg_param, model.elastic_net_param)
     row = (model_id, datetime.now(UTC), model.num_features, model.intercept, *penalty)

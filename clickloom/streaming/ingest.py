@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.models import SavedModel
 from clickloom.operators.parsing import bad_lines, cast_to_schema, good_lines
-from clickloom.operators.scoring import score_saved
+from clickloom.operators.scoring import ready_to_score, score
 from clickloom.schema import CLICK_SCHEMA
 from clickloom.streaming.sinks import read_output, start_batches, triggered, write_batch
 
@@ -33,11 +33,16 @@ def start_scoring(
     lines: DataFrame, model: SavedModel, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Score the good lines, each of which has a unique ``line_id``; the others are passed over."""
+    scorer = ready_to_score(lines.sparkSession, model)
+    columns = ("line_id", f"bigint({model.model_id}) AS model_id", "probability", "prediction")
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         rows = cast_to_schema(good_lines(batch), schema=CLICK_SCHEMA, keep=["line_id"])
-        scores = score_saved(rows, model, "line_id").drop("margin")
-        write_batch(scores, f"{folder}/scores", batch_id)
+        write_batch(
+            score(rows, scorer, ["line_id"], "line_id").selectExpr(*columns),
+            f"{folder}/scores",
+            batch_id,
+        )
 
     return start_batches(lines, score_batch, folder, interval)
 

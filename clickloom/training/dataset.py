@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.values import finite
 from clickloom.kernels import vectors
 from clickloom.kernels.murmur import term_indexes
-from clickloom.models import MAX_WEIGHTS_IN_MEMORY, ClickModel, ModelTooLarge
+from clickloom.models import MAX_WEIGHTS_SETTING, ClickModel, ModelTooLarge, max_weights
 from clickloom.operators.features import hash_features, is_numeric
 from clickloom.runtime.frames import cached
 from clickloom.runtime.session import cores, shuffle_width
@@ -133,13 +133,16 @@ def _count_roles(rows: DataFrame, splits: Sequence[Split]) -> tuple[int, dict[Sp
 
 def _indexes_to_fit(rows: DataFrame, n_rows: int, num_features: int) -> np.ndarray:
     """The used indexes, or all of them where leaving the others out would gain little."""
-    fits_whole = num_features <= MAX_WEIGHTS_IN_MEMORY
+    limit = max_weights(rows.sparkSession)
+    fits_whole = num_features <= limit
     if fits_whole and n_rows > _ROWS_PER_INDEX * num_features:
         return np.arange(num_features)
     found = rows.select(F.explode(F.unwrap_udt(FEATURES)["indices"]).alias("index")).distinct()
-    used = found.limit(MAX_WEIGHTS_IN_MEMORY + 1).toArrow()["index"].to_numpy()
-    if len(used) > MAX_WEIGHTS_IN_MEMORY:
-        raise ModelTooLarge(f"Over {MAX_WEIGHTS_IN_MEMORY} features occur; lower the hash width.")
+    used = found.limit(limit + 1).toArrow()["index"].to_numpy()
+    if len(used) > limit:
+        raise ModelTooLarge(
+            f"More features occur at width {num_features} than {MAX_WEIGHTS_SETTING}."
+        )
     if fits_whole and 2 * len(used) > num_features:
         return np.arange(num_features)
     # Spark ML takes no vectors of length zero.
