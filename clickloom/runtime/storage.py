@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 logger = logging.getLogger(__name__)
 
-# The file that marks a folder as a finished output. Spark reads no names that start like this.
-_OUTPUT_MARK = "_clickloom_output"
+# The subfolder that marks a folder as an output, and holds its drafts and its earlier contents.
+# Spark reads no names that start like this.
+_OUTPUT_MARK = "_clickloom_outputs"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -122,13 +123,27 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def _move_entries(spark: SparkSession, names: list[str], source: str, target: str) -> None:
+    for name in names:
+        fs, entry = _locate(spark, f"{source}/{name}")
+        if not fs.rename(entry, _locate(spark, f"{target}/{name}")[1]):
+            raise OSError(f"Could not move {source}/{name} to {target}")
+
+
 def replace_output(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
-    """Save to ``folder`` in place of an earlier output, and mark it once it is complete.
+    """Save to ``folder`` in place of an earlier output, which is set aside and not deleted.
 
-    A folder that holds anything else raises ``FileExistsError``, so a wrong path loses no data.
+    The folder is marked first and the rows go to a hidden draft, so a stop during the write leaves
+    the earlier output, and a rerun always succeeds. A folder that holds anything but was never
+    marked raises ``FileExistsError``.
     """
-    names = set(list_names(spark, folder))
-    if _OUTPUT_MARK not in names and names - {"_temporary"}:
+    names, hidden = list_names(spark, folder), f"{folder}/{_OUTPUT_MARK}"
+    if names and _OUTPUT_MARK not in names:
         raise FileExistsError(f"{folder} holds files that are not an earlier output.")
-    writer.option("partitionOverwriteMode", "static").save(folder, mode="overwrite")
-    publish_file(spark, folder, _OUTPUT_MARK, b"")
+    make_folder(spark, hidden)
+    draft, aside = (f"{hidden}/{kind}-{uuid.uuid4().hex}" for kind in ("draft", "replaced"))
+    writer.save(draft)
+    if earlier := [name for name in names if name != _OUTPUT_MARK]:
+        make_folder(spark, aside)
+        _move_entries(spark, earlier, folder, aside)
+    _move_entries(spark, list_names(spark, draft), draft, folder)
