@@ -7,7 +7,7 @@ from clickloom.models import ClickModel
 from clickloom.runtime.progress import last_progress, pack_arrays, save_progress, unpack_arrays
 from clickloom.settings import DEFAULT_WIDTH
 from clickloom.streaming.sinks import start_batches
-from clickloom.training.online import Learner
+from clickloom.training.online import PENALTY_ROWS, Learner
 
 
 def _last_learner(spark: SparkSession, folder: str, num_features: int) -> tuple[int, Learner]:
@@ -26,16 +26,18 @@ def start_online_training(
     folder: str,
     interval: str | None = None,
     num_features: int = DEFAULT_WIDTH,
+    penalty_rows: float = PENALTY_ROWS,
 ) -> StreamingQuery:
     """Update the model from each batch's labelled rows, and save it under the batch's number.
 
-    A batch whose number has been saved is skipped, so none is learned twice.
+    A batch whose number has been saved is skipped, so none is learned twice. ``Learner.after``
+    explains ``penalty_rows``.
     """
 
     def learn(batch: DataFrame, batch_id: int) -> None:
         learned, learner = _last_learner(batch.sparkSession, folder, num_features)
         if batch_id > learned:
-            model, n_rows = learner.after(batch)
+            model, n_rows = learner.after(batch, penalty_rows)
             state = model.arrays() | {"num_features": num_features, "n_rows": n_rows}
             save_progress(batch.sparkSession, f"{folder}/model", batch_id, pack_arrays(state))
 

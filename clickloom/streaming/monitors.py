@@ -16,36 +16,35 @@ from clickloom.operators.features import hash_features
 from clickloom.operators.metrics import share_right, usable_scores
 from clickloom.schema import FEATURES, LABEL, NATURAL_KEY
 from clickloom.settings import DEFAULT_WIDTH
-from clickloom.streaming.sinks import (
-    read_last_batch,
-    read_output,
-    start_batches,
-    upsert,
-    write_batch,
-)
+from clickloom.streaming.sinks import read_last_batch, start_batches, state_on_disk, write_batch
+from clickloom.streaming.upserts import read_upserted, upsert
 
 # Only pairs whose probabilities are less than 1 / 16384 apart can be mistaken for ties.
 AUC_BINS = 2**14
 
+_COUNT_KEYS = ("log_day", NATURAL_KEY)
+_HOUR_KEYS = ("run_id", "hour_start")
+
 
 def start_click_counts(
     impressions: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a table of rows and clicks per day and natural key."""
-    keys = ["log_day", NATURAL_KEY]
-    counts = impressions.groupBy(*keys).agg(
+    counts = impressions.groupBy(*_COUNT_KEYS).agg(
         F.count("*").alias("n_samples"),
         F.count_if(is_labelled()).alias("n_labelled"),
         count_clicks().alias("n_clicks"),
     )
-    store = partial(upsert, folder=folder, keys=keys, partition="log_day")
-    return start_batches(counts, store, folder, interval, "update")
+    store = partial(upsert, folder=f"{folder}/table", keys=_COUNT_KEYS)
+    with state_on_disk(impressions.sparkSession):
+        return start_batches(counts, store, folder, interval, "update")
 
 
 def click_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The table that ``start_click_counts`` keeps."""
     counts = "n_samples bigint, n_labelled bigint, n_clicks bigint"
-    return read_output(spark, f"{folder}/table", f"log_day int, {NATURAL_KEY} string, {counts}")
+    schema = f"log_day int, {NATURAL_KEY} string, {counts}"
+    return read_upserted(spark, f"{folder}/table", schema, _COUNT_KEYS)
 
 
 def start_hourly_accuracy(
@@ -63,19 +62,19 @@ def start_hourly_accuracy(
             F.avg(LABEL).alias("click_rate"),
             F.avg("probability").alias("mean_probability"),
         )
-        .withColumn("epoch_day", F.expr("floor(unix_seconds(hour_start) / (24 * 3600))"))
     )
-    store = partial(upsert, folder=folder, keys=["run_id", "hour_start"], partition="epoch_day")
+    store = partial(upsert, folder=f"{folder}/table", keys=_HOUR_KEYS)
     return start_batches(hours, store, folder, interval, "update")
 
 
 def hourly_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The table that ``start_hourly_accuracy`` keeps."""
-    return read_output(
+    return read_upserted(
         spark,
         f"{folder}/table",
         "run_id bigint, hour_start timestamp, n_rows bigint, n_late bigint, accuracy double,"
         " click_rate double, mean_probability double",
+        _HOUR_KEYS,
     )
 
 

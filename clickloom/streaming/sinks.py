@@ -1,15 +1,19 @@
 """Starting streams, and writing their micro-batches so that a replay does no harm."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from clickloom.runtime.frames import cached, local_frame
-from clickloom.runtime.storage import exists, list_names, publish_file
+from clickloom.runtime.frames import local_frame
+from clickloom.runtime.session import session_setting
+from clickloom.runtime.storage import exists, list_names, publish_file, replace_output
 
 _COMPLETE = "_complete"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def triggered(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
@@ -32,6 +36,11 @@ def start_batches(
     return writer.outputMode(mode).foreachBatch(handle).start()
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
+    """A block in which new streams keep their state in RocksDB, for more keys than a heap holds."""
+    return session_setting(spark, _STATE_STORE, _ROCKSDB)
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for the queries to end. If one fails, the others are stopped."""
     try:
@@ -50,11 +59,10 @@ def read_output(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(nothing.schema).parquet(path).select(*nothing.columns)
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int, partitions: Sequence[str] = ()) -> None:
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write a batch to a subfolder of its own, which a replay of that batch replaces."""
     folder = f"{path}/batch={batch_id}"
-    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partitions)
-    writer.parquet(folder, mode="overwrite")
+    replace_output(rows.sparkSession, rows.write.format("parquet"), folder)
     publish_file(rows.sparkSession, folder, _COMPLETE, b"")
 
 
@@ -65,30 +73,3 @@ def read_last_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if exists(spark, f"{path}/{name}/{_COMPLETE}"):
             return read_output(spark, f"{path}/{name}", schema)
     return local_frame(spark, [], schema)
-
-
-def upsert(
-    changes: DataFrame, batch_id: int, folder: str, keys: Sequence[str], partition: str
-) -> None:
-    """Put ``changes`` in place of the rows with their ``keys`` in the table ``<folder>/table``.
-
-    Only the partitions with changes are rewritten. Their new content is staged in full first, so
-    that a stop halfway through replacing them is mended by the replay of the batch.
-    """
-    spark, table, staged = changes.sparkSession, f"{folder}/table", f"{folder}/staged"
-    marker = f"{_COMPLETE}-{batch_id}"
-    with cached(changes):
-        # This also reads the batch to its end on a replay, which commits the stream's state.
-        touched = [value for (value,) in changes.select(partition).distinct().collect()]
-        merged = changes
-        if batch_id > 0:
-            if not exists(spark, f"{staged}/{marker}"):
-                held = read_output(spark, table, changes.schema)
-                held = held.where(held[partition].isin(touched))
-                same_key = [held[key].eqNullSafe(changes[key]) for key in keys]
-                merged = held.join(changes, same_key, "left_anti").unionByName(changes)
-                merged.write.parquet(staged, mode="overwrite")
-                publish_file(spark, staged, marker, b"")
-            merged = read_output(spark, staged, changes.schema)
-        writer = merged.repartitionByRange(partition, *keys).write.partitionBy(partition)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(table, mode="overwrite")

@@ -9,7 +9,6 @@ import math
 from dataclasses import replace
 from typing import NamedTuple, Self
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from clickloom.models import ClickModel
@@ -18,8 +17,7 @@ from clickloom.training.dataset import hashed_dataset
 from clickloom.training.fit import fit_dataset
 from clickloom.training.splits import NO_HOLDOUT
 
-# A small batch says little, so its penalty is this over its rows where that is more than the usual.
-_PENALTY_ROWS = 3000
+PENALTY_ROWS = 3000
 
 
 class Learner(NamedTuple):
@@ -28,24 +26,22 @@ class Learner(NamedTuple):
     model: ClickModel
     n_rows: int = 0
 
-    def after(self, batch: DataFrame) -> Self:
-        """The learner once a batch's labelled rows are learned."""
+    def after(self, batch: DataFrame, penalty_rows: float = PENALTY_ROWS) -> Self:
+        """The learner once a batch's labelled rows are learned.
+
+        A small batch says little, so its penalty is ``penalty_rows`` over its number of rows where
+        that is more than the default penalty. With 0, all batches get the default.
+        """
         old = self.model
         with hashed_dataset(batch, [NO_HOLDOUT], *old.hashing) as data:
             train = data.sizes[NO_HOLDOUT].train
             if not train.rows:
                 return self
-            settings = Settings(reg_param=max(Settings.reg_param, _PENALTY_ROWS / train.rows))
+            settings = Settings(reg_param=max(Settings.reg_param, penalty_rows / train.rows))
             fit = fit_dataset(data, settings, start=old if self.n_rows else None)
 
         # With a single label, a batch tells only about the click rate.
         log_odds = math.log((train.clicks + 0.5) / (train.non_clicks + 0.5))
         new = fit.model if fit else replace(data.blank, intercept=log_odds)
         n_rows = self.n_rows + train.rows
-        return type(self)(_mixed(old, new, train.rows / n_rows), n_rows)
-
-
-def _mixed(old: ClickModel, new: ClickModel, new_share: float) -> ClickModel:
-    indexes, old_share = np.union1d(old.indexes, new.indexes), 1 - new_share
-    weights = old_share * old.weights_at(indexes) + new_share * new.weights_at(indexes)
-    return old.with_weights(indexes, weights, old_share * old.intercept + new_share * new.intercept)
+        return type(self)(old.mixed_with(new, train.rows / n_rows), n_rows)
