@@ -1,4 +1,4 @@
-"""The hash that decides a row's side of a split."""
+"""The hashes that decide a row's side of a split."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,11 @@ from clickloom.settings import SPLIT_SEED, TRAIN_SHARE
 _DRAWS = 2**32
 
 
+def uniform(*seeds: Column | str) -> Column:
+    """A number in [0, 1) that looks random but depends on ``seeds`` alone."""
+    return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / 2**53
+
+
 def keyed_draw(*keys: Column | str, seed: int = SPLIT_SEED) -> Column:
     """A uniform number below 2^32 that depends on the seed and the keys alone.
 

@@ -2,26 +2,46 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.hashing import is_held_out
+from clickloom.functions.hashing import is_held_out, uniform
 from clickloom.operators.heads import percent_of
 from clickloom.operators.ordering import with_row_number
 from clickloom.settings import SPLIT_SEED, TRAIN_SHARE
 
+# The columns that tell rows apart: in impressions, in uploaded lines and in numbered files.
+_ROW_NUMBERS = ("row_id", "line_id", "line_no")
+
+
+def _identity(df: DataFrame) -> list[Column]:
+    """What names a row however it is read: its number, or else its place in a Parquet file."""
+    for name in _ROW_NUMBERS:
+        if name in df.columns:
+            return [F.col(name)]
+    try:
+        stored = df.metadataColumn("_metadata")
+        df.select(stored["row_index"])
+    except AnalysisException as error:
+        raise ValueError(f"A random split needs Parquet rows or one of {_ROW_NUMBERS}.") from error
+    return [stored["file_name"], stored["row_index"]]
+
 
 def held_out_rows(
-    key_cols: Sequence[str] = (), train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED
+    df: DataFrame,
+    key_cols: Sequence[str] = (),
+    train_share: float = TRAIN_SHARE,
+    seed: int = SPLIT_SEED,
 ) -> Column:
-    """True for the test rows.
+    """True for the test rows of ``df``, and the same ones on any cluster.
 
-    With ``key_cols`` a row's side depends on its key alone, on any cluster and as the log grows.
-    Without, it is drawn at random, and repeats as long as the input is read in the same splits.
+    With ``key_cols``, rows of equal keys share a side. Without, every row is drawn at random by
+    itself, whatever its values.
     """
     if key_cols:
         return is_held_out(*key_cols, train_share=train_share, seed=seed)
-    return F.rand(seed) >= train_share
+    return uniform(F.lit(seed), *_identity(df)) >= train_share
 
 
 def with_side(df: DataFrame, held_out: Column) -> DataFrame:
@@ -36,10 +56,7 @@ def split_train_test(
     seed: int = SPLIT_SEED,
 ) -> tuple[DataFrame, DataFrame]:
     """Two disjoint sets that cover ``df``, split by key or, without ``key_cols``, at random."""
-    if not key_cols:
-        train, test = df.randomSplit([train_share, 1 - train_share], seed)
-        return train, test
-    held_out = held_out_rows(key_cols, train_share, seed)
+    held_out = held_out_rows(df, key_cols, train_share, seed)
     return df.where(~held_out), df.where(held_out)
 
 

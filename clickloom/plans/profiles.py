@@ -18,13 +18,13 @@ def count_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a random tenth of the impressions, under a fixed seed, on the test side."""
     ids = _impressions(spark, data_dir).select("row_id")
-    return sampling.with_side(ids, sampling.held_out_rows())
+    return sampling.with_side(ids, sampling.held_out_rows(ids))
 
 
 def split_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the impressions 90/10 by ``row_id``, alike on any cluster and as the log grows."""
     ids = _impressions(spark, data_dir).select("row_id")
-    return sampling.with_side(ids, sampling.held_out_rows(["row_id"]))
+    return sampling.with_side(ids, sampling.held_out_rows(ids, ["row_id"]))
 
 
 def hash_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Raw logs as text files: reading them typed or untouched, and cutting their starts."""
 
+import math
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,22 +41,35 @@ def read_click_log(
     schema: StructType = CLICK_SCHEMA,
     keep_line: bool = False,
     line_sep: str | None = None,
+    numbered: bool = False,
 ) -> DataFrame:
-    """Headerless delimited files as typed rows, forgiving dirty lines and inferring nothing."""
-    lines = read_lines(spark, path, line_sep)
-    return parse_lines(lines, sep, schema, ["line"] if keep_line else [])
+    """Headerless delimited files as typed rows, forgiving dirty lines and inferring nothing.
 
+    ``numbered`` adds the ``line_no`` of ``head_lines``, which a random split needs.
+    """
+    keep = ["line_no"] * numbered + ["line"] * keep_line
+    if numbered:
+        return parse_lines(head_lines(spark, path, math.inf, line_sep), sep, schema, keep)
+    return parse_lines(read_lines(spark, path, line_sep), sep, schema, keep)
+
+
+def fixed_splits(spark: SparkSession) -> AbstractContextManager:
+    """A block in which all scans split files alike, however many executors are alive."""
+    setting = "spark.sql.files.minPartitionNum"
+    return session_setting(spark, setting, spark.conf.get(setting, None) or str(cores(spark)))
 
-def head_lines(spark: SparkSession, path: str, count: int) -> DataFrame:
+
+def head_lines(
+    spark: SparkSession, path: str, count: float, line_sep: str | None = "\n"
+) -> DataFrame:
     """The first ``count`` lines of the files under ``path``, in name order, with ``line_no``.
 
     The lines of every file split are counted, in ever more files until there are enough. That tells
     where each split starts, and another scan keeps those that start in time. No text is shuffled.
     """
-    keys, scan = ["file_name", "split"], read_lines(spark, path, line_sep="\n")
-    # Split sizes otherwise follow the number of live executors, and both scans must agree on them.
-    with session_setting(spark, "spark.sql.files.minPartitionNum", str(cores(spark))):
-        for among_first_files in _ever_more_files(spark, path):
+    keys, scan = ["file_name", "split"], read_lines(spark, path, line_sep)
+    with fixed_splits(spark):
+        for among_first_files in _ever_more_files(spark, path) if count < math.inf else ["true"]:
             lines = with_places(scan.where(among_first_files))
             sizes = checkpointed(
                 lines.groupBy(*keys).agg(F.count("*").alias("size"), F.min("tick").alias("first"))

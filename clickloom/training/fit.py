@@ -31,9 +31,6 @@ INTERCEPT_INDEX = -1
 STANDARD_TOLERANCE = 1e-6
 TIGHT_TOLERANCE = 1e-8
 
-# How far above its minimum, as a share, a ridge fit may provably be when it stops.
-_RIDGE_GAP = 5e-5
-
 # No node of the tree that adds up the gradients has more children than this.
 _GRADIENTS_PER_MERGE = 32
 
@@ -61,16 +58,6 @@ class Quality(NamedTuple):
     accuracy: float | None = None
 
 
-def sufficient_tolerance(settings: Settings) -> float:
-    """The loosest tolerance that is known to reach the minimum, since every iteration is a pass.
-
-    Under a pure L2 penalty of strength r the objective is within |gradient|^2 / 2r of its minimum.
-    """
-    if settings.elastic_net_param > 0:
-        return STANDARD_TOLERANCE
-    return max(STANDARD_TOLERANCE, math.sqrt(2 * min(settings.reg_param, 0.1) * _RIDGE_GAP))
-
-
 def fits_at_once(spark: SparkSession, n_rows: int, width: int) -> int:
     """How many fits of that size may run side by side; a fit that fills the cluster runs alone."""
     room = _ROWS_AT_ONCE_PER_CORE * cores(spark) // max(n_rows, 1)
@@ -81,7 +68,7 @@ def fit_dataset(
     data: Dataset,
     settings: Settings,
     split: Split = NO_HOLDOUT,
-    tol: float | None = None,
+    tol: float = STANDARD_TOLERANCE,
     start: ClickModel | None = None,
 ) -> Fit | None:
     """Fit a split's training rows; there is no fit unless they hold both labels.
@@ -97,7 +84,7 @@ def fit_dataset(
         regParam=settings.reg_param,
         elasticNetParam=settings.elastic_net_param,
         maxIter=settings.max_iter,
-        tol=tol or sufficient_tolerance(settings),
+        tol=tol,
         aggregationDepth=max(2, math.ceil(math.log(n_tasks, _GRADIENTS_PER_MERGE))),
     )
     if start is not None:
@@ -134,7 +121,7 @@ def fit_logistic(
     df: DataFrame,
     settings: Settings = Settings(),
     input_cols: Sequence[str] = FEATURE_COLUMNS,
-    tol: float | None = None,
+    tol: float = STANDARD_TOLERANCE,
 ) -> Fit | None:
     """Hash and fit all rows labelled 0 or 1; there is no fit unless both labels occur."""
     with hashed_dataset(df, num_features=settings.num_features, input_cols=input_cols) as data:
@@ -148,7 +135,8 @@ def fitted_weights(df: DataFrame, settings: Settings = Settings()) -> DataFrame:
         fitted = fit_dataset(data, settings)
         if fitted is None:
             return local_frame(df.sparkSession, [], schema)
-        varying = _varying_features(data)
+        indexes, constants = constant_values(data)
+    varying = indexes[np.isnan(constants)]
     columns = {
         "feature_index": np.append(INTERCEPT_INDEX, varying).astype(np.int32),
         "weight": np.append(fitted.model.intercept, fitted.model.weights_at(varying)),
@@ -156,16 +144,14 @@ def fitted_weights(df: DataFrame, settings: Settings = Settings()) -> DataFrame:
     return df.sparkSession.createDataFrame(pa.table(columns), schema)
 
 
-def _varying_features(data: Dataset) -> np.ndarray:
-    """The indexes, no more than the model has weights, whose feature differs between rows."""
-    sometimes_zero = F.count("*") < data.sizes[NO_HOLDOUT].train.rows
-    varying = (
-        vector_entries(data.side(NO_HOLDOUT, Role.TRAIN))
-        .groupBy("feature_index")
-        .agg((sometimes_zero | (F.min("value") < F.max("value"))).alias("varies"))
-        .where("varies")
-    )
-    return data.indexes[np.sort(varying.toArrow()["feature_index"].to_numpy())]
+def constant_values(data: Dataset) -> tuple[np.ndarray, np.ndarray]:
+    """The rising indexes that are ever set, and each one's value in all rows; NaN if it varies."""
+    is_always_set = F.count("*") == data.sizes[NO_HOLDOUT].train.rows
+    constant = F.when(is_always_set & (F.min("value") == F.max("value")), F.min("value"))
+    entries = vector_entries(data.side(NO_HOLDOUT, Role.TRAIN))
+    found = entries.groupBy("feature_index").agg(constant).toArrow().sort_by("feature_index")
+    places, constants = (column.to_numpy() for column in found.columns)
+    return data.indexes[places], constants
 
 
 def count_model_weights(

@@ -11,7 +11,7 @@ from clickloom.runtime.progress import last_progress, pack_arrays, save_progress
 from clickloom.settings import Settings
 from clickloom.sources.model_store import save_model
 from clickloom.training.dataset import Dataset, hashed_dataset
-from clickloom.training.fit import STANDARD_TOLERANCE, fit_dataset
+from clickloom.training.fit import constant_values, fit_dataset
 from clickloom.training.splits import NO_HOLDOUT
 
 SAVE_EVERY = 10
@@ -32,9 +32,10 @@ def warm_start(df: DataFrame, start: ClickModel, settings: Settings = Settings()
     There is no fit unless both labels occur.
     """
     with hashed_dataset(df, [NO_HOLDOUT], *start.hashing) as data:
-        # The solver also stops when its gains are small beside the objective that it started at,
-        # which a stale model can make huge.
-        fit = fit_dataset(data, settings, tol=STANDARD_TOLERANCE, start=start)
+        # The solver gives constant features no weight, so what they add moves into the intercept.
+        indexes, constants = constant_values(data)
+        level = start.intercept + np.nansum(start.weights_at(indexes) * constants)
+        fit = fit_dataset(data, settings, start=replace(start, intercept=level))
     if fit is None:
         return None
     n_train = data.sizes[NO_HOLDOUT].train.rows
@@ -66,9 +67,13 @@ def resumable_fit(
         steps = min(SAVE_EVERY - done % SAVE_EVERY, goal - done)
         objectives = [history.get(done)]
         if not converged:
-            model, objectives = fit_dataset(data, replace(settings, max_iter=steps), start=model)
-            converged = len(objectives) <= steps
-        history[done + steps] = min(history.setdefault(done, objectives[0]), objectives[-1])
+            fit = fit_dataset(data, replace(settings, max_iter=steps), start=model)
+            converged = len(fit.objectives) <= steps
+            # A fit that takes no step leaves the model, and so its objective, as they are.
+            if model is None or len(fit.objectives) > 1:
+                model, objectives = fit
+        history.setdefault(done, objectives[0])
+        history[done + steps] = objectives[-1]
         # The last save marks the fit as finished, so the model has to be there before it.
         if done + steps == settings.max_iter:
             save_model(spark, model, f"{folder}/model")

@@ -7,12 +7,13 @@ compared on validation rows; only the winner meets the test rows, after a fit on
 import math
 import time
 from collections.abc import Sequence
-from contextlib import closing
+from contextlib import suppress
 from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame
 
 from clickloom.functions.hashing import is_held_out
+from clickloom.models import ModelTooLarge
 from clickloom.runtime.frames import cached, local_frame
 from clickloom.settings import SETTINGS_SCHEMA, SPLIT_SEED, Settings
 from clickloom.training.splits import Split
@@ -21,9 +22,6 @@ from clickloom.training.trials import Outcome, run_trials, trials_of
 # One candidate in this many goes on to the next stage.
 _NARROWING = 4
 
-# Nothing is known yet about the cluster's speed when the first stage is sized.
-_MAX_FIRST_ROWS = 2_000_000
-
 # Rows below this point of the keyed split train in the search; those up to the test rows validate.
 _SEARCH_TRAIN_SHARE = 0.75
 _SUBSET_SEED = SPLIT_SEED + 1
@@ -37,40 +35,58 @@ def candidate_grid(requested: Sequence[Settings]) -> list[Settings]:
 
 
 def budgeted_search(
-    df: DataFrame, candidates: Sequence[Settings], budget_seconds: float
+    df: DataFrame,
+    candidates: Sequence[Settings],
+    budget_seconds: float,
+    first_rows: int = 2_000_000,
 ) -> DataFrame:
-    """One row per fit of the search; the ``status`` of the last one is 'best'.
+    """One row per candidate and stage that it reached, with the ``seconds`` spent by its end.
+
+    ``status`` is 'advanced' or 'dropped', 'best' for the winner's fit on the whole log, or
+    'untried' if there was no time left to start the fit or it had too many features.
 
-    A stage takes as many rows as its part of the remaining time allows at the last stage's speed,
-    but costs no more than about one fit on the whole log. When no larger stage is affordable, the
-    leader wins. The winner's own fit comes on top of the budget.
+    The first stage takes ``first_rows`` at most, since nothing is known yet about the cluster's
+    speed. After each stage, the time for the winner's fit is set aside at that stage's speed, and
+    the next stage gets as many rows as its part of the rest allows. When no larger stage is
+    affordable, the leader wins. A fit that has started is never cut short.
     """
-    deadline, rows, field = time.monotonic() + budget_seconds, [], list(candidates)
-    stage, share, affordable = 1, 0.0, _MAX_FIRST_ROWS / max(df.count(), 1)
-    while len(field) > 1 and affordable > share and (started := time.monotonic()) < deadline:
-        share = min(affordable, _NARROWING ** -_stages_for(field))
+    began, rows, field = time.monotonic(), [], list(candidates)
+    deadline = began + budget_seconds
+    stage, share, affordable = 1, 0.0, first_rows / max(df.count(), 1)
+
+    def report(ranked: Sequence[Outcome], n_ahead: int, ahead: str) -> None:
+        results = dict.fromkeys(field, (None, None, None, "untried"))
+        for place, each in enumerate(ranked):
+            status = ahead if place < n_ahead else "dropped"
+            results[each.trial.settings] = (each.n_train, each.n_test, each.auc, status)
+        seconds = float(time.monotonic() - began)
+        rows.extend(
+            (stage, share, *astuple(key), *found, seconds) for key, found in results.items()
+        )
+
+    while len(field) > 1:
+        share, started = min(affordable, _NARROWING ** -_stages_for(len(field))), time.monotonic()
         ranked = sorted(_compare(df, field, share, deadline), key=_rank)
-        field = [outcome.trial.settings for outcome in ranked[: math.ceil(len(field) / _NARROWING)]]
-        for outcome in ranked:
-            status = "advanced" if outcome.trial.settings in field else "dropped"
-            rows.append(_report_row(stage, share, outcome, status))
-
-        now, stage = time.monotonic(), stage + 1
-        shares_per_second = len(ranked) * share / (now - started)
-        affordable = shares_per_second * (deadline - now) / max(_stages_for(field), 1) / len(field)
-
-    for outcome in run_trials(df, trials_of(field[:1], Split.by_row_id())):
-        rows.append(_report_row(stage, 1.0, outcome, "best"))
+        n_ahead, now = min(math.ceil(len(field) / _NARROWING), len(ranked)), time.monotonic()
+        if n_ahead > 1:
+            whole_fits_left = len(ranked) * share * (deadline - now) / (now - started)
+            affordable = (whole_fits_left - 1) / _stages_for(n_ahead) / n_ahead
+            n_ahead = n_ahead if affordable > share else 1
+        report(ranked, n_ahead, "advanced")
+        stage, field = stage + 1, [outcome.trial.settings for outcome in ranked[:n_ahead]]
+
+    share = 1.0
+    report(list(run_trials(df, trials_of(field, Split.by_row_id()), deadline=deadline)), 1, "best")
     return local_frame(
         df.sparkSession,
         rows,
         f"stage int, row_share double, {SETTINGS_SCHEMA}, n_train bigint, n_test bigint,"
-        " auc double, train_time double, status string",
+        " auc double, status string, seconds double",
     )
 
 
-def _stages_for(field: Sequence[Settings]) -> int:
-    return math.ceil(math.log2(len(field)) / math.log2(_NARROWING))
+def _stages_for(n_candidates: int) -> int:
+    return math.ceil(math.log2(n_candidates) / math.log2(_NARROWING))
 
 
 def _compare(
@@ -80,22 +96,12 @@ def _compare(
     in_subset = ~is_held_out("row_id", train_share=share, seed=_SUBSET_SEED)
     validation = Split(is_held_out("row_id", train_share=_SEARCH_TRAIN_SHARE))
     outcomes = []
-    with (
-        cached(df.where(in_subset & ~is_held_out("row_id"))) as subset,
-        closing(run_trials(subset, trials_of(field, validation))) as running,
-    ):
-        for outcome in running:
+    with cached(df.where(in_subset & ~is_held_out("row_id"))) as subset, suppress(ModelTooLarge):
+        for outcome in run_trials(subset, trials_of(field, validation), deadline=deadline):
             outcomes.append(replace(outcome, fit=None))
-            if time.monotonic() >= deadline:
-                break
     return outcomes
 
 
 def _rank(outcome: Outcome) -> tuple:
     """Higher AUC first; ties go to the narrower model."""
     return outcome.auc is None, -(outcome.auc or 0.0), astuple(outcome.trial.settings)
-
-
-def _report_row(stage: int, share: float, outcome: Outcome, status: str) -> tuple:
-    measured = (outcome.n_train, outcome.n_test, outcome.auc, outcome.train_time)
-    return (stage, share, *astuple(outcome.trial.settings), *measured, status)

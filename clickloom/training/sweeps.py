@@ -41,7 +41,8 @@ def sweep(df: DataFrame, requests: DataFrame, ledger_path: str, name: str = "swe
     """Run every valid request and record it once, however often the sweep is stopped and rerun.
 
     A request's ledger file is named after the sweep, its id and its settings, so the record itself
-    is the proof that it is finished. Requests for the same settings share one fit.
+    is the proof that it is finished. Requests for the same settings share one fit. A request with
+    too many features raises ``ModelTooLarge``, after all others have been recorded.
     """
     spark, checked = df.sparkSession, read_requests(requests)
 
@@ -52,7 +53,7 @@ def sweep(df: DataFrame, requests: DataFrame, ledger_path: str, name: str = "swe
     for request in checked:
         if request.settings and not exists(spark, f"{ledger_path}/{file_of(request)}"):
             unfinished[request.settings].append(request)
-    for outcome in run_trials(df, trials_of(unfinished, Split.by_row_id())):
+    for outcome in run_trials(df, trials_of(unfinished, Split.by_row_id()), timed=True):
         for request in unfinished[outcome.trial.key]:
             append_run(spark, outcome.record(), ledger_path, file_of(request))
 

@@ -1,9 +1,11 @@
 """Running many train-and-test experiments on one log.
 
 Trials that hash alike share one scan and one cached copy of the vectors, whatever their splits and
-penalties. Fits that are too small to fill the cluster by themselves run side by side.
+penalties. Fits that are too small to fill the cluster by themselves run side by side, unless their
+times are to be recorded.
 """
 
+import math
 import time
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
@@ -13,29 +15,18 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from clickloom.models import ModelTooLarge
 from clickloom.runtime.threads import side_by_side
 from clickloom.schema import FEATURE_COLUMNS
 from clickloom.settings import Settings
 from clickloom.sources.ledger import RunRecord
 from clickloom.training.dataset import Dataset, hashed_dataset
-from clickloom.training.fit import (
-    STANDARD_TOLERANCE,
-    Fit,
-    Quality,
-    fit_dataset,
-    fits_at_once,
-    measure,
-)
+from clickloom.training.fit import Fit, Quality, fit_dataset, fits_at_once, measure
 from clickloom.training.splits import Split
 
 # Each split adds a column to its dataset.
 TRIALS_PER_DATASET = 32
 
-# A fit doesn't stop early where that could show in the metrics: with so few test rows of a label
-# that each one counts, or so few features that a faint weight can decide the whole ranking.
-_FEW_TEST_ROWS = 50
-_FEW_FEATURES = 1000
-
 
 @dataclass(frozen=True, eq=False)
 class Trial:
@@ -90,22 +81,39 @@ def trials_of(candidates: Iterable[Settings], split: Split) -> list[Trial]:
     return [Trial(settings, split, settings) for settings in candidates]
 
 
-def run_trials(df: DataFrame, trials: Sequence[Trial]) -> Iterator[Outcome]:
-    """Run the trials on impressions, and yield the outcomes as they become known."""
-    spark, groups, at_once = df.sparkSession, _hashing_alike(trials), 1
-    if len(groups) > 1:
+def run_trials(
+    df: DataFrame, trials: Sequence[Trial], timed: bool = False, deadline: float = math.inf
+) -> Iterator[Outcome]:
+    """Run the trials on impressions, and yield the outcomes as they become known.
+
+    ``timed`` trials run one at a time, so that none is charged for waiting. No trial starts once
+    ``time.monotonic()`` has reached ``deadline``. A trial with too many features stops no other;
+    its ``ModelTooLarge`` is raised at the end.
+    """
+    spark, groups, at_once, refusals = df.sparkSession, _hashing_alike(trials), 1, []
+    if len(groups) > 1 and not timed:
         widest = max(trial.settings.num_features for trial in trials)
         at_once = fits_at_once(spark, df.count(), widest)
 
     for some in batched(groups, at_once):
-        with ExitStack() as datasets:
+        if time.monotonic() >= deadline:
+            break
+        with ExitStack() as caches:
 
             def prepare(group: Sequence[Trial]) -> Dataset:
                 splits = [trial.split for trial in group]
-                return datasets.enter_context(hashed_dataset(df, splits, *group[0].hashing))
+                return caches.enter_context(hashed_dataset(df, splits, *group[0].hashing))
 
-            prepared = side_by_side(spark, prepare, some, at_once)
-            yield from run_prepared({trial: data for group, data in prepared for trial in group})
+            datasets = {}
+            try:
+                for group, data in side_by_side(spark, prepare, some, at_once):
+                    datasets |= dict.fromkeys(group, data)
+            except ModelTooLarge as refusal:
+                refusals.append(refusal)
+            if datasets:
+                yield from _run_prepared(datasets, timed, deadline)
+    if refusals:
+        raise refusals[0]
 
 
 def _hashing_alike(trials: Sequence[Trial]) -> list[tuple[Trial, ...]]:
@@ -115,22 +123,26 @@ def _hashing_alike(trials: Sequence[Trial]) -> list[tuple[Trial, ...]]:
     return [group for some in alike.values() for group in batched(some, TRIALS_PER_DATASET)]
 
 
-def run_prepared(datasets: Mapping[Trial, Dataset]) -> Iterator[Outcome]:
-    """Run one or more trials, each on a dataset that has its hashing and its split."""
+def _run_prepared(
+    datasets: Mapping[Trial, Dataset], timed: bool, deadline: float
+) -> Iterator[Outcome]:
     spark = next(iter(datasets.values())).rows.sparkSession
-    n_rows = {trial: data.sizes[trial.split].train.rows for trial, data in datasets.items()}
+    most_rows = max(data.sizes[trial.split].train.rows for trial, data in datasets.items())
     widest = max(len(data.indexes) for data in datasets.values())
-    at_once = fits_at_once(spark, max(n_rows.values()), widest)
-    for _, outcome in side_by_side(spark, lambda t: _run(t, datasets[t]), datasets, at_once):
-        yield outcome
+    at_once = 1 if timed else fits_at_once(spark, most_rows, widest)
+
+    def run_in_time(trial: Trial) -> Outcome | None:
+        return _run(trial, datasets[trial]) if time.monotonic() < deadline else None
+
+    for _, outcome in side_by_side(spark, run_in_time, datasets, at_once):
+        if outcome:
+            yield outcome
 
 
 def _run(trial: Trial, data: Dataset) -> Outcome:
     n_samples, train, test = data.sizes[trial.split]
-    is_sensitive = min(test) < _FEW_TEST_ROWS or len(data.indexes) < _FEW_FEATURES
-    tol = STANDARD_TOLERANCE if is_sensitive else None
     started = time.perf_counter()
-    fit = fit_dataset(data, trial.settings, trial.split, tol)
+    fit = fit_dataset(data, trial.settings, trial.split)
     fitted = time.perf_counter()
     quality = measure(data, trial.split, fit.model) if fit else Quality()
     times = n_samples * data.seconds_per_row + fitted - started, time.perf_counter() - fitted
