@@ -12,9 +12,9 @@ from clickloom.operators.scoring import score
 from clickloom.plans import experiments, holdout, ledger, logs, models, profiles, streams
 from clickloom.runtime.frames import local_frame
 from clickloom.runtime.session import build_session
-from clickloom.schema import LEDGER_SCHEMA
+from clickloom.schema import FEATURE_COLUMNS, LEDGER_SCHEMA, LOG_COLUMNS
 from clickloom.settings import Settings
-from clickloom.sources.ledger import read_ledger_lines, read_runs, report_foreign_files
+from clickloom.sources.ledger import read_runs
 from clickloom.sources.model_store import load_model, newest_model
 from clickloom.sources.tables import read_table, stream_table
 from clickloom.sources.text import cut_head, read_click_log
@@ -22,7 +22,7 @@ from clickloom.sources.warehouse import load_table
 from clickloom.streaming import ingest, learning, monitors, promotion
 from clickloom.streaming.sinks import await_all
 from clickloom.training.dataset import hashed_dataset
-from clickloom.training.experiment import run_on_log
+from clickloom.training.experiment import LOG_SPLITS, run_on_log
 from clickloom.training.refit import resumable_fit
 from clickloom.training.sweeps import sweep
 
@@ -52,7 +52,8 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit and test a model on a raw log, and append the run to a ledger."""
-    record = run_on_log(spark, args.log, args.ledger, _settings(args), args.save_to)
+    choices = {"split": args.split, "input_cols": args.input_cols}
+    record = run_on_log(spark, args.log, args.ledger, _settings(args), args.save_to, **choices)
     return local_frame(spark, [record], LEDGER_SCHEMA)
 
 
@@ -65,7 +66,7 @@ def _fit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score a raw log with the newest model in a folder."""
-    return score(read_click_log(spark, args.log), load_model(spark, args.models))
+    return score(read_click_log(spark, args.log), newest_model(spark, args.models))
 
 
 def _cut(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,7 +81,6 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read the runs in a ledger."""
-    report_foreign_files(read_ledger_lines(spark, args.ledger))
     return read_runs(spark, args.ledger)
 
 
@@ -100,10 +100,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         await_all(ingest.start_scoring(lines, model, args.folder, args.interval))
     elif args.job == "serve":
         rows, model = stream_table(spark, args.data, "impressions"), load_model(spark, args.data)
-        await_all(promotion.start_serving(rows, model, args.folder, args.interval))
+        window = {"window_days": args.window_days}
+        await_all(promotion.start_serving(rows, model, args.folder, args.interval, **window))
     else:
         start, table = _PLAIN_STREAMS[args.job]
-        await_all(start(stream_table(spark, args.data, table), args.folder, args.interval))
+        await_all(start(stream_table(spark, args.data, table), args.folder, interval=args.interval))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -127,6 +128,20 @@ def build_parser() -> argparse.ArgumentParser:
     runs_folder, own_folder = "a folder of CSV run records", "where the job keeps what it writes"
     train = command(_train, log=log, ledger=runs_folder)
     train.add_argument("--save-to", help="a folder of models to add the fitted one to")
+    train.add_argument(
+        "--split",
+        choices=LOG_SPLITS,
+        default="line",
+        help="by a line's text (the default), or each line at random",
+    )
+    train.add_argument(
+        "--input-cols",
+        nargs="+",
+        choices=LOG_COLUMNS,
+        default=FEATURE_COLUMNS,
+        metavar="COLUMN",
+        help="the columns to hash; by default col_1 to col_39",
+    )
     fit = command(_fit, log=log, folder=own_folder)
     scoring = command(_score, log=log, models="a folder of saved models")
     cut = command(_cut, source=log, destination="the folder to write")
@@ -142,6 +157,12 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help=own_folder)
     stream.add_argument("--interval", help="such as '1 minute'; by default, stop once caught up")
     stream.add_argument("--table", default="clicks", help="the catalog table of the job 'load'")
+    stream.add_argument(
+        "--window-days",
+        type=int,
+        default=promotion.WINDOW_DAYS,
+        help="the days that a refit of the job 'serve' trains on (%(default)s)",
+    )
     query = command(_query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("data", help=data)

@@ -111,7 +111,7 @@ def _field_by_field(sep: str, schema: T.StructType, quotes: bool) -> Column:
     fields = f"split(line, r'{cut}', {len(schema) + 1})"
     if quotes:
         found = rf"""regexp_extract_all(line, r'\G((?:"[^"]*+)?[^{cut}]*+)(?:{cut}|\z)')"""
-        fields = rf"""transform({found}, f -> regexp_replace(f, r'\A"([^"]*+)"?\z', '$1'))"""
+        fields = rf"""transform({found}, f -> regexp_replace(f, r'\A"([^"]*+)"?', '$1'))"""
     columns = []
     for place, field in enumerate(schema):
         text, kind = f"get(fields, {place})", field.dataType

@@ -40,18 +40,18 @@ def foreign_files(lines: DataFrame) -> DataFrame:
     return headers.where(F.col("header") != LEDGER_HEADER)
 
 
-def _typed(lines: DataFrame, candidates: DataFrame, validated: bool) -> DataFrame:
-    """Type the ``candidates`` among ``lines``, leaving out files whose columns may be swapped."""
-    foreign = foreign_files(lines).select("file_name")
-    trusted = salted_join(candidates, foreign, ["file_name"], "left_anti", "line_no")
+def _typed(candidates: DataFrame, foreign: DataFrame, validated: bool) -> DataFrame:
+    """Type some lines, leaving out the ``foreign_files``, whose columns may be swapped."""
+    names = foreign.select("file_name")
+    trusted = salted_join(candidates, names, ["file_name"], "left_anti", "line_no")
     fields = typed_fields(",", LEDGER_SCHEMA, quotes=False, validated=validated)
     return trusted.select("file_name", "line_no", fields)
 
 
-def all_records(lines: DataFrame) -> DataFrame:
+def all_records(lines: DataFrame, foreign: DataFrame) -> DataFrame:
     """Every record, damaged ones too: an empty, missing or unreadable field is null."""
     records = lines.where(~is_blank() & (F.col("line") != LEDGER_HEADER))
-    return _typed(lines, records, validated=False).select(*LEDGER_SCHEMA.names)
+    return _typed(records, foreign, validated=False).select(*LEDGER_SCHEMA.names)
 
 
 def complete_runs(lines: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def complete_runs(lines: DataFrame) -> DataFrame:
     nine_numbers = ",".join(
         INTEGER if isinstance(field.dataType, IntegralType) else DECIMAL for field in LEDGER_SCHEMA
     )
-    runs = _typed(lines, lines.where(line_matches(nine_numbers)), validated=True)
+    runs = _typed(lines.where(line_matches(nine_numbers)), foreign_files(lines), validated=True)
     # An integer beyond 64 bits matches the pattern but has no value.
     return runs.dropna(subset=["numFeatures", "n_samples", "maxIter"])
 

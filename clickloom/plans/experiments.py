@@ -1,10 +1,13 @@
 """Fitting click models, from the single experiment to studies of many."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.values import is_labelled
 from clickloom.operators.sampling import split_train_test
 from clickloom.operators.scoring import score
+from clickloom.plans.logs import SUBSET_LINES
 from clickloom.runtime.frames import local_frame
 from clickloom.runtime.storage import fresh_path
 from clickloom.schema import (
@@ -20,12 +23,15 @@ from clickloom.settings import Settings
 from clickloom.sources import archive
 from clickloom.sources.model_store import load_model, save_model, saved_models
 from clickloom.sources.tables import read_table
+from clickloom.sources.text import cut_head
 from clickloom.sources.warehouse import fresh_namespace, load_with_quarantine
-from clickloom.training import fit, refit, search, studies, sweeps
+from clickloom.training import fit, refit, search, studies, sweeps, trees
 from clickloom.training.dataset import hashed_dataset
 from clickloom.training.experiment import run_experiment, run_on_log
 from clickloom.training.splits import NO_HOLDOUT
 
+_WITH_AND_WITHOUT_LABEL = {"without_label": FEATURE_COLUMNS, "with_label": LOG_COLUMNS}
+
 
 def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "impressions", spread=True)
@@ -39,12 +45,21 @@ def train_evaluate_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_on_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run and record the experiment on a seeded random split, as for rows that have no key."""
-    impressions = read_table(spark, data_dir, "impressions")
-    record = run_experiment(impressions, ledger_path=fresh_path(spark, "ledger"))
+    """Run and record the experiment on a seeded random split."""
+    record = run_experiment(_impressions(spark, data_dir), ledger_path=fresh_path(spark, "ledger"))
     return local_frame(spark, [record], LEDGER_SCHEMA)
 
 
+def cut_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the raw log's large subset, and record runs on it without and with the label."""
+    files = archive.restore_log(archive.in_line_order(read_table(spark, data_dir, "log_lines")))
+    cut, ledger = fresh_path(spark, "subset"), fresh_path(spark, "ledger")
+    cut_head(spark, files, cut, SUBSET_LINES["large"])
+    run = partial(run_on_log, spark, cut, ledger, line_sep=archive.LINE_SEP, split="random")
+    records = [(name, *run(input_cols=cols)) for name, cols in _WITH_AND_WITHOUT_LABEL.items()]
+    return local_frame(spark, records, f"feature_set string, {LEDGER_SCHEMA.toDDL()}")
+
+
 def train_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log's good lines into the warehouse, then run and record the experiment on those."""
     lines, namespace = read_table(spark, data_dir, "log_lines", spread=True), fresh_namespace(spark)
@@ -67,6 +82,18 @@ def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("row_id", "int(label)", "probability", "prediction")
 
 
+def train_tree_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a forest as a rival to the linear model, save it, and score the held-out impressions."""
+    train, test = split_train_test(_impressions(spark, data_dir).where(is_labelled()), ["row_id"])
+    forest = trees.fit_forest(train)
+    if forest is None:
+        return local_frame(spark, [], "row_id bigint, label int, probability double")
+    folder = fresh_path(spark, "forest")
+    trees.save_forest(forest, folder)
+    scored = trees.score_forest(test, trees.load_forest(spark, folder), ["row_id", LABEL])
+    return scored.selectExpr("row_id", "int(label)", "probability")
+
+
 def fit_ridge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the full-width model with the default L2 penalty and hand out its weights."""
     return fit.fitted_weights(_impressions(spark, data_dir))
@@ -121,6 +148,12 @@ def subset_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.learning_curve(_impressions(spark, data_dir), [10, 30, 100], ledger)
 
 
+def hash_width_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the experiment at four hash widths: collisions cost quality, and width costs time."""
+    widths, ledger = [2**10, 2**14, 2**18, 2**22], fresh_path(spark, "ledger")
+    return studies.width_curve(_impressions(spark, data_dir), widths, ledger)
+
+
 def rolling_day_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each of the last three days from all earlier ones, as the model would be used."""
     return studies.backtest(_impressions(spark, data_dir), n_days=3)
@@ -133,8 +166,7 @@ def per_day_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_leak_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how hashing the label along with the features inflates the metrics."""
-    feature_sets = {"without_label": FEATURE_COLUMNS, "with_label": LOG_COLUMNS}
-    return studies.compare_feature_sets(_impressions(spark, data_dir), feature_sets)
+    return studies.compare_feature_sets(_impressions(spark, data_dir), _WITH_AND_WITHOUT_LABEL)
 
 
 def column_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

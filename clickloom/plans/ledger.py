@@ -11,7 +11,8 @@ from clickloom.sources.tables import read_table
 
 def read_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the many small CSV files of the results folder as one typed table of runs."""
-    return read_runs(spark, archive.restore_ledger(read_table(spark, data_dir, "ledger_lines")))
+    files = archive.restore_ledger(read_table(spark, data_dir, "ledger_lines"))
+    return read_runs(spark, files, archive.LINE_SEP)
 
 
 def append_run_records(spark: SparkSession, data_dir: str) -> DataFrame:

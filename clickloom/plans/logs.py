@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.fields import GOOD
 from clickloom.operators import heads, parsing
-from clickloom.runtime.frames import union_all
-from clickloom.runtime.storage import checkpointed, fresh_path, report_rejects
-from clickloom.schema import LOG_COLUMNS
+from clickloom.runtime.frames import local_frame, union_all
+from clickloom.runtime.storage import checkpointed, fresh_path, list_names, report_rejects
+from clickloom.schema import LOG_COLUMNS, WAREHOUSE_SCHEMA
 from clickloom.sources import archive, text, warehouse
+from clickloom.sources.subsets import load_subsets
 from clickloom.sources.tables import read_table
 
 # The trial data sets, and how many lines of each log file they take.
@@ -30,10 +31,9 @@ def validate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_log_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the small and the large trial data set: the first lines of each log file."""
     lines, folder = read_table(spark, data_dir, "log_lines"), fresh_path(spark, "subsets")
-    longest = checkpointed(heads.head_of_each_file(lines, max(SUBSET_LINES.values())))
-    subsets = []
-    for name, count in SUBSET_LINES.items():
-        subset = longest.where(F.col("line_no") <= count)
+    subset, subsets = heads.head_of_each_file(lines, max(SUBSET_LINES.values())), []
+    for name, count in sorted(SUBSET_LINES.items(), key=lambda item: -item[1]):
+        subset = checkpointed(subset.where(F.col("line_no") <= count))
         text.write_lines(subset, f"{folder}/{name}", folders=["file_id"])
         subsets.append(subset.select(F.lit(name).alias("subset"), "file_id", "line_no", "line"))
     return union_all(subsets)
@@ -60,6 +60,23 @@ def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.rows
 
 
+def cut_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut each stored log file, load its small subset as a trial, and then its large one."""
+    files = archive.restore_uploads(archive.in_line_order(read_table(spark, data_dir, "log_lines")))
+    ids = [int(name.split("=")[1]) for name in list_names(spark, files) if "=" in name]
+    tables = {f"log_{file_id}".replace("-", "minus_"): file_id for file_id in ids}
+    logs = {table: f"{files}/file_id={file_id}" for table, file_id in tables.items()}
+    namespace = warehouse.fresh_namespace(spark)
+    held = load_subsets(spark, logs, SUBSET_LINES, fresh_path(spark, "subsets"), namespace)
+    contents = [
+        local_frame(spark, [], f"file_id bigint, subset string, {WAREHOUSE_SCHEMA.toDDL()}")
+    ]
+    for table, subset in held.items():
+        origin = f"bigint({tables[table]}) AS file_id", f"'{subset}' AS subset"
+        contents.append(spark.table(f"{namespace}.{table}").selectExpr(*origin, "*"))
+    return union_all(contents)
+
+
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every good line into the warehouse, set the bad ones aside, and account for both."""
     loaded = warehouse.load_with_quarantine(

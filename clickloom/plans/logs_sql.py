@@ -4,7 +4,7 @@ from clickloom.plans.common_sql import CLASSED_LINE_CTES, DECIMAL, IS_BLANK, typ
 
 READ_CLICK_LOG = rf"""
 WITH cut AS (
-    SELECT [regexp_replace(f, '^"([^"]*)"?$', '\1')
+    SELECT [regexp_replace(f, '^"([^"]*)"?', '\1')
         FOR f IN regexp_extract_all(chr(9) || line, '\t(("[^"]*)?[^\t]*)', 1)] AS texts
     FROM log_lines WHERE NOT {IS_BLANK}),
 readable AS (
@@ -51,6 +51,18 @@ SELECT file_name, file_id, {typed_fields("BOOLEAN", "DOUBLE")}
 FROM held JOIN classed USING (file_id) WHERE class = 'good'
 """
 
+CUT_AND_LOAD = f"""
+WITH {CLASSED_LINE_CTES},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY line_id) AS n FROM classed),
+held AS (
+    SELECT file_id, min(n) FILTER (class NOT IN ('blank', 'good')) AS first_bad,
+        CASE WHEN first_bad <= 10 THEN 0 WHEN first_bad <= 100000000 THEN 10
+            ELSE 100000000 END AS cut
+    FROM numbered GROUP BY file_id)
+SELECT file_id, if(cut = 10, 'small', 'large') AS subset, {typed_fields("BOOLEAN", "DOUBLE")}
+FROM held JOIN numbered USING (file_id) WHERE class = 'good' AND n <= cut
+"""
+
 LOAD_WITH_QUARANTINE = f"""
 WITH {CLASSED_LINE_CTES}
 SELECT line_id, file_id, class AS outcome,

@@ -1,11 +1,12 @@
 """Text files that are archived as tables of lines, restored for the jobs that read files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators.runs import all_records
-from clickloom.runtime.storage import fresh_path
-from clickloom.sources.ledger import append_runs, report_foreign_files
+from clickloom.kernels.files import write_text_files
+from clickloom.runtime.storage import fresh_path, make_folder, qualified
 from clickloom.sources.text import read_lines, write_lines
 
 # Restored lines end in this alone, so a carriage return inside one is data.
@@ -13,7 +14,7 @@ LINE_SEP = "\n"
 
 
 def restore_log(lines: DataFrame) -> str:
-    """Write all lines as text files, in any order, to a new folder and return it."""
+    """Write all lines as text files to a new folder and return it."""
     folder = fresh_path(lines.sparkSession, "log")
     write_lines(lines, folder)
     return folder
@@ -26,6 +27,12 @@ def restore_uploads(lines: DataFrame) -> str:
     return folder
 
 
+def in_line_order(lines: DataFrame) -> DataFrame:
+    """Arrange lines so that they are restored by ``file_id``, then ``line_id``."""
+    order = ("file_id", "line_id")
+    return lines.repartitionByRange(*order).withColumn("line_no", F.struct(*order))
+
+
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """``line`` and ``file_id`` from a folder with one subfolder ``file_id=<id>`` per upload."""
     lines = read_lines(spark, folder, LINE_SEP)
@@ -34,11 +41,15 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restore_ledger(lines: DataFrame) -> str:
-    """Merge the records of the archived ledger files into a new ledger folder and return it.
-
-    Files with another header are reported and left out.
-    """
-    report_foreign_files(lines)
-    folder = fresh_path(lines.sparkSession, "ledger")
-    append_runs(all_records(lines), folder)
+    """Write each archived ledger file, with its lines unchanged, to a new folder and return it."""
+    spark = lines.sparkSession
+    folder = fresh_path(spark, "ledger")
+    make_folder(spark, folder)
+    # Any name becomes one that is legal, distinct, and neither hidden nor taken as compressed.
+    name = (
+        r"concat(md5(file_name), '-', left(regexp_replace(file_name, r'[^\w.-]', '_'), 99), '.txt')"
+    )
+    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    write = partial(write_text_files, qualified(spark, folder))
+    ordered.selectExpr(f"{name} AS name", "line").mapInArrow(write, "name string").count()
     return folder

@@ -6,8 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators.runs import all_records, foreign_files
-from clickloom.runtime.frames import cached
-from clickloom.runtime.storage import publish_file, read_file, report_rejects
+from clickloom.runtime.storage import checkpointed, publish_file, read_file, report_rejects
 from clickloom.schema import LEDGER_HEADER, LEDGER_SCHEMA
 from clickloom.sources.text import read_lines, with_places
 
@@ -49,18 +48,13 @@ def append_runs(records: DataFrame, path: str) -> None:
     records.select(*LEDGER_SCHEMA.names).write.csv(path, mode="append", header=True)
 
 
-def read_ledger_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger's lines, with a ``line_no`` that orders each file. Large files are read split."""
-    lines = with_places(read_lines(spark, path))
-    return lines.selectExpr("file_name", "struct(split, tick) AS line_no", "line")
+def read_runs(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """All records as one typed table. The many small files are opened once, and large ones split.
 
-
-def read_runs(spark: SparkSession, path: str) -> DataFrame:
-    """All records as one typed table. Files with another header give none."""
-    return all_records(read_ledger_lines(spark, path))
-
-
-def report_foreign_files(lines: DataFrame) -> None:
-    """Warn of files whose header isn't the ledger's; reading them by position could swap values."""
-    with cached(foreign_files(lines)) as foreign:
-        report_rejects(foreign, "ledger files with another header")
+    Files with another header are reported and give no rows, since their values could be swapped.
+    """
+    placed = with_places(read_lines(spark, path, line_sep))
+    lines = checkpointed(placed.selectExpr("file_name", "struct(split, tick) AS line_no", "line"))
+    foreign = checkpointed(foreign_files(lines))
+    report_rejects(foreign, "ledger files with another header")
+    return all_records(lines, foreign)

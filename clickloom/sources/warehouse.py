@@ -8,6 +8,7 @@ changes nothing. The folders of replaced loads are left for the storage's retent
 import uuid
 from collections.abc import Sequence
 from itertools import batched
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,11 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
         spark.sql(f"{create} LOCATION ?", [location])
     else:
         spark.sql(create)
-    return dict(spark.sql(f"DESCRIBE NAMESPACE {_quoted(namespace)}").collect())["Location"]
+    folder = dict(spark.sql(f"DESCRIBE NAMESPACE {_quoted(namespace)}").collect())["Location"]
+    is_default = folder.startswith(f"file:{Path.cwd() / 'spark-warehouse'}")
+    if is_default and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("Set spark.sql.warehouse.dir to a folder that all executors share.")
+    return folder
 
 
 def fresh_namespace(spark: SparkSession) -> str:
@@ -82,9 +87,10 @@ def load_table(
     table: str,
     sep: str = "\t",
     schema: StructType = WAREHOUSE_SCHEMA,
+    line_sep: str | None = None,
 ) -> DataFrame:
     """Replace a table by the headerless delimited files at ``path``, or raise ``LoadRefused``."""
-    lines = read_lines(spark, path)
+    lines = read_lines(spark, path, line_sep)
     if faults := dict(bad_lines(lines, sep, schema).groupBy("fault").count().collect()):
         raise LoadRefused(f"{path} has bad lines: {faults}")
     rows = cast_to_schema(lines.where(~is_blank()), sep, schema)
@@ -122,8 +128,8 @@ def load_uploads(
         .groupBy("file_name")
         .agg(F.max_by("file_id", F.struct("uploaded_at", "file_id")).alias("file_id"))
     )
-    ids = last_sound.select("file_id")
-    wanted = lookup_join(lines, ids, ["file_id"], "left_semi", "line", uploads.count())
+    ids, task = last_sound.select("file_id"), F.spark_partition_id()
+    wanted = lookup_join(lines, ids, ["file_id"], "left_semi", task, uploads.count())
     rows = cast_to_schema(wanted.where(~is_blank()), sep, keep=["file_id"])
 
     table_folder = f"{ensure_namespace(spark, namespace)}/{table}"
