@@ -34,6 +34,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def given() -> Path:
     """The folder that holds the given tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

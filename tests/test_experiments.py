@@ -1,6 +1,7 @@
 """Experiments report the sizes of their splits and the exact minimiser's held-out quality."""
 
 import math
+import time
 from itertools import groupby, pairwise
 from statistics import fmean
 from unittest.mock import Mock
@@ -9,7 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.cli import named_queries
+from clickloom.models import MAX_WEIGHTS_SETTING, ModelTooLarge
+from clickloom.operators.auc import area_under_roc
+from clickloom.operators.sampling import split_train_test
 from clickloom.plans import experiments, logs_sql, streams_sql
+from clickloom.runtime.session import session_setting
 from clickloom.schema import CATEGORY_COLUMNS, COUNT_COLUMNS, FEATURE_COLUMNS, LOG_COLUMNS
 from clickloom.settings import Settings
 from clickloom.sources.ledger import read_runs
@@ -187,6 +192,75 @@ def test_faint_weight_still_decides_the_ranking(spark):
     assert outcome.auc == 1
 
 
+def test_faint_weight_decides_the_ranking_of_a_large_log_too(spark):
+    empty = [f"{'float' if n in COUNT_COLUMNS else 'string'}(NULL) AS {n}" for n in FEATURE_COLUMNS]
+    rows = spark.range(530_000).selectExpr(
+        "id AS row_id", "id % 2 AS label", "float(IF(id < 2, 2e6, id % 2)) AS col_1", *empty[1:]
+    )
+    assert run_experiment(rows, key_cols=["row_id"]).auc == 1
+
+
+def test_too_wide_a_setting_leaves_all_others_recorded(spark, awkward, tmp_path):
+    tables = [read_table(spark, awkward, name) for name in ("impressions", "sweep_settings")]
+    with session_setting(spark, MAX_WEIGHTS_SETTING, "64"), pytest.raises(ModelTooLarge):
+        sweeps.sweep(*tables, str(tmp_path))
+    assert sorted(run.numFeatures for run in read_runs(spark, str(tmp_path)).collect()) == [1, 64]
+
+
+def test_recorded_fits_never_overlap(spark, awkward, tmp_path, monkeypatch):
+    events, fit_dataset = [], trials.fit_dataset
+
+    def watched_fit(*arguments):
+        events.append("start")
+        fit = fit_dataset(*arguments)
+        events.append("end")
+        return fit
+
+    monkeypatch.setattr(trials, "fit_dataset", watched_fit)
+    curve = studies.learning_curve(
+        read_table(spark, awkward, "impressions"), [50, 100], str(tmp_path)
+    )
+    assert events == ["start", "end"] * 2
+    recorded = read_runs(spark, str(tmp_path)).select("n_samples", "AUC", "trainTime")
+    assert sorted(recorded.collect()) == curve.select("n_samples", "auc", "train_time").collect()
+
+
+def test_each_hash_width_has_its_own_fit(spark, awkward):
+    sides = split(table_rows(awkward, "impressions"))
+    assert by_first_column(experiments.hash_width_curve(spark, awkward).drop("train_time")) == {
+        width: close_to(experiment(*sides, width=width)) for width in (2**10, 2**14, 2**18, 2**22)
+    }
+
+
+def test_cut_is_split_by_line_number_and_fitted_both_ways(spark, awkward):
+    lines = table_rows(awkward, "log_lines")
+    numbers = {
+        key: n for n, key in enumerate(sorted((r["file_id"], r["line_id"]) for r in lines), 1)
+    }
+    filled = [numbers[row["file_id"], row["line_id"]] for row in lines if row["line"].strip(" \t")]
+    _, drawn = split_train_test(spark.range(1, len(lines) + 1).toDF("line_no"))
+    held_out, sides = {number for (number,) in drawn.collect()}, ([], [])
+    for number, row in zip(
+        filled, run_sql(logs_sql.READ_CLICK_LOG, awkward).to_pylist(), strict=True
+    ):
+        sides[number in held_out].extend(brute_force.labelled([row]))
+    found = by_first_column(experiments.cut_and_train(spark, awkward))
+    for name, columns in (("without_label", FEATURE_COLUMNS), ("with_label", LOG_COLUMNS)):
+        assert found[name][1:4] == close_to((len(filled), *experiment(*sides, columns=columns)[2:]))
+
+
+def test_forest_is_as_good_as_the_linear_model(spark, given):
+    large = str(given / "sf0.1")
+    forest, linear = experiments.train_tree_ensemble(
+        spark, large
+    ), experiments.train_save_and_score(spark, large)
+    assert sorted(forest.drop("probability").collect()) == sorted(
+        linear.select("row_id", "label").collect()
+    )
+    assert area_under_roc(forest).first().auc >= area_under_roc(linear).first().auc - 0.01
+    assert abs(forest.selectExpr("avg(probability - label)").first()[0]) <= 0.03
+
+
 def test_failed_run_adds_no_record(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(trials, "measure", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
@@ -214,22 +288,45 @@ def test_search_narrows_the_field_and_tests_only_the_winner(spark, medium):
 
 @pytest.mark.parametrize(
     ("budget", "shares"),
-    [(0, [1]), (600, [1 / 16, 1]), (900, [1 / 16, 1 / 8, 1]), (10**6, [1 / 16, 1 / 4, 1])],
+    [(0, [1 / 16]), (2100, [1 / 16, 1]), (2500, [1 / 16, 1 / 8, 1]), (10**6, [1 / 16, 1 / 4, 1])],
 )
 def test_search_sizes_its_stages_to_the_budget(spark, awkward, monkeypatch, budget, shares):
-    clock, compare = Mock(**{"monotonic.return_value": 0}), search._compare
+    clock, compare = Mock(wraps=time, **{"monotonic.return_value": 0}), search._compare
 
     def slow_compare(df, field, share, deadline):
         outcomes = compare(df, field, share, deadline)
-        clock.monotonic.return_value += 1600 * share * len(field)
+        clock.monotonic.return_value += 1600 * share * len(outcomes)
         return outcomes
 
-    monkeypatch.setattr(search, "time", clock)
+    for module in (search, trials):
+        monkeypatch.setattr(module, "time", clock)
     monkeypatch.setattr(search, "_compare", slow_compare)
     candidates = [Settings(64, max_iter=steps) for steps in range(1, 6)]
-    found = search.budgeted_search(read_table(spark, awkward, "impressions"), candidates, budget)
-    assert sorted({row.row_share for row in found.collect()}) == shares
-    assert clock.monotonic() <= budget
+    impressions = read_table(spark, awkward, "impressions")
+    found = search.budgeted_search(impressions, candidates, budget).collect()
+    assert sorted({row.row_share for row in found}) == shares
+    assert [row.status == "untried" for row in found if row.stage == 1] == [budget == 0] * 5
+    # The winner's fit on all rows takes another 1600 seconds.
+    assert clock.monotonic() + 1600 * (found[-1].status == "best") <= budget
+
+
+def test_search_ranks_every_fit_that_started_before_the_deadline(spark, awkward, monkeypatch):
+    clock, measure = Mock(wraps=time, **{"monotonic.return_value": 0}), trials.measure
+
+    def slow_measure(*arguments):
+        clock.monotonic.return_value += 10
+        return measure(*arguments)
+
+    for module in (search, trials):
+        monkeypatch.setattr(module, "time", clock)
+    monkeypatch.setattr(trials, "measure", slow_measure)
+    monkeypatch.setattr(trials, "fits_at_once", lambda *_: 2)
+    candidates = [Settings(64, max_iter=steps) for steps in range(1, 5)]
+    found = (
+        search.budgeted_search(read_table(spark, awkward, "impressions"), candidates, 1).collect()
+    )
+    assert sorted(row.status for row in found[:4]) == ["advanced", "dropped", "untried", "untried"]
+    assert [(row.stage, row.status) for row in found[4:]] == [(2, "untried")]
 
 
 @pytest.mark.parametrize(

@@ -8,9 +8,11 @@ from clickloom.cli import named_queries
 from clickloom.operators import auc, joins, monitoring
 from clickloom.operators.ordering import RANGE, quantile_cuts, with_range
 from clickloom.operators.sampling import held_out_rows
+from clickloom.operators.scoring import score
 from clickloom.runtime.session import session_setting
 from clickloom.runtime.threads import side_by_side
 from clickloom.settings import Settings
+from clickloom.sources.model_store import load_model
 from clickloom.sources.tables import read_table
 from clickloom.training.dataset import hashed_dataset
 from clickloom.training.fit import fit_dataset
@@ -43,7 +45,7 @@ def plan_of(df: DataFrame) -> str:
 )
 def test_result_is_the_same_when_nothing_is_small(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
-    monkeypatch.setattr(auc, "SCORES_PER_PART", 200)
+    monkeypatch.setattr(auc, "_SAMPLES_PER_RANGE", 2)
     monkeypatch.setattr(monitoring, "MODELS_PER_SCAN", 3)
     with (
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
@@ -53,6 +55,22 @@ def test_result_is_the_same_when_nothing_is_small(spark, awkward, monkeypatch, n
         assert_same_rows(named_queries()[name](spark, awkward), run_sql(STATEMENTS[name], awkward))
 
 
+def test_large_model_in_memory_is_joined_even_to_rows_without_a_key(spark, awkward, monkeypatch):
+    rows, model = (
+        read_table(spark, awkward, "impressions").drop("row_id"), load_model(spark, awkward)
+    )
+    shipped = score(rows, model, ["log_day"]).toArrow()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    joined = score(rows, model, ["log_day"])
+    assert "Join" in plan_of(joined)
+    assert_same_rows(joined, shipped)
+
+
+def test_a_wide_cluster_cuts_few_rows_into_few_ranges(spark):
+    with session_setting(spark, "spark.sql.shuffle.partitions", "20000"):
+        assert len(quantile_cuts(spark.range(100_000), "id")) < 300
+
+
 def test_no_range_of_a_hot_group_holds_much_of_it(spark):
     tied_or_crowded = F.when(F.col("id") % 3 == 0, 0.25).otherwise(0.2 + 1e-9 * F.rand(1))
     scored = spark.range(90_000).select(
@@ -107,8 +125,9 @@ def test_scans_read_only_what_they_need(spark, medium):
 
 @pytest.mark.parametrize("num_features", [16, 2**18])
 def test_fit_and_random_split_survive_the_loss_of_all_cached_blocks(spark, awkward, num_features):
-    context, split = spark.sparkContext._jsc, Split(held_out_rows())
-    with hashed_dataset(read_table(spark, awkward, "impressions"), [split], num_features) as data:
+    impressions = read_table(spark, awkward, "impressions")
+    context, split = spark.sparkContext._jsc, Split(held_out_rows(impressions))
+    with hashed_dataset(impressions, [split], num_features) as data:
         before = fit_dataset(data, Settings(), split)
         for rdd_id in context.getPersistentRDDs():
             context.env().blockManager().master().removeRdd(rdd_id, True)

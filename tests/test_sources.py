@@ -2,19 +2,25 @@
 
 import math
 from datetime import timedelta
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.models import ClickModel
 from clickloom.operators import heads
+from clickloom.plans.ledger import read_run_ledger
+from clickloom.runtime import storage
 from clickloom.runtime.frames import local_frame
 from clickloom.runtime.session import session_setting
 from clickloom.runtime.storage import checkpointed, shared_folder
-from clickloom.sources import ledger, text, warehouse
+from clickloom.sources import archive, ledger, text, warehouse
 from clickloom.sources.model_store import load_model, save_model, saved_models
+from clickloom.sources.subsets import load_subsets
 from clickloom.sources.tables import TABLE_SCHEMAS, read_table
 from tests.awkward_tables import BAD_LINES, START, log_line
 from tests.helpers import table_rows, text_lines
@@ -31,6 +37,8 @@ DIRTY_LINES = {
     "2\t16777217\t00001234": (2.0, 16777216.0, "00001234"),
     '1\t"3\tq': (1.0, None, None),
     '1\t"3"\t"a\tb"': (1.0, 3.0, "a\tb"),
+    '1\t"4"5\t"a\tb"c': (1.0, 45.0, "a\tbc"),
+    '1\t6\t"ab" ': (1.0, 6.0, "ab "),
     '0\t1\t"open\tend': (0.0, 1.0, "open\tend"),
 }
 
@@ -77,6 +85,73 @@ def test_cut_replaces_an_earlier_cut_and_nothing_else(spark, tmp_path):
     assert other.read_text() == "kept"
 
 
+def stopping(spark, line: str):
+    """Copies of a line, in a job that fails once some of its tasks have written theirs."""
+    stop = F.when(F.col("id") < 30, line).otherwise(F.raise_error("stopped"))
+    return spark.range(32, numPartitions=16).select(stop.alias("line"))
+
+
+def test_cut_stopped_at_any_point_can_be_run_again(spark, tmp_path, monkeypatch):
+    source, cut = tmp_path / "log", tmp_path / "cut"
+    source.write_text("a\nb\nc\n")
+    for earlier in ([], ["a", "b"]):
+        with pytest.raises(PySparkException, match="stopped"):
+            text.write_lines(stopping(spark, "x"), str(cut))
+        assert text_lines(cut) == earlier
+        text.cut_head(spark, str(source), str(cut), 2)
+
+    move = storage._move_entries
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(
+            storage, "_move_entries", lambda s, names, *to: move(s, names[:1], *to) or 1 / 0
+        )
+        text.cut_head(spark, str(source), str(cut), 1)
+    text.cut_head(spark, str(source), str(cut), 3)
+    assert (
+        [row.line for row in text.read_lines(spark, str(cut)).sort("line").collect()] == list("abc")
+    )
+
+
+def test_stopped_loads_leave_the_old_rows_and_can_be_run_again(spark, tmp_path):
+    namespace, quarantine = warehouse.fresh_namespace(spark), str(tmp_path / "bad")
+    lines = local_frame(spark, [(log_line(),), (BAD_LINES[0],)], "line string")
+    warehouse.load_with_quarantine(lines, namespace, "clicks", quarantine)
+    with pytest.raises(PySparkException, match="stopped"):
+        warehouse.load_with_quarantine(stopping(spark, "bad"), namespace, "clicks", quarantine)
+    with pytest.raises(PySparkException, match="stopped"):
+        rows = warehouse.cast_to_schema(stopping(spark, log_line()))
+        warehouse.replace_table(rows, namespace, "clicks")
+    assert spark.table(f"{namespace}.clicks").count() == spark.read.parquet(quarantine).count() == 1
+    loaded = warehouse.load_with_quarantine(lines.union(lines), namespace, "clicks", quarantine)
+    assert loaded.rows.count() == loaded.rejected.count() == 2
+
+
+def test_a_table_keeps_its_trial_if_the_large_subset_is_refused(spark, tmp_path, caplog):
+    good, bad, namespace = log_line(), BAD_LINES[0], warehouse.fresh_namespace(spark)
+    files = {"sound": [good, "", good, good], "late": [good, good, bad], "early": [bad, good]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    logs = {name: str(tmp_path / name) for name in files}
+    for _ in range(2):
+        held = load_subsets(
+            spark, logs, {"small": 2, "large": 3}, str(tmp_path / "cuts"), namespace
+        )
+        assert held == {"sound": "large", "late": "small"}
+        assert [spark.table(f"{namespace}.{name}").count() for name in held] == [2, 2]
+    assert caplog.text.count("Refused") == 6
+
+
+def test_ledger_files_are_restored_unchanged_and_foreign_ones_reported(spark, awkward, caplog):
+    files = {}
+    for row in sorted(table_rows(awkward, "ledger_lines"), key=lambda row: row["line_no"]):
+        files[row["file_name"]] = files.get(row["file_name"], "") + row["line"] + "\n"
+    folder = archive.restore_ledger(read_table(spark, awkward, "ledger_lines"))
+    restored = [file.read_bytes().decode() for file in Path(folder.removeprefix("file:")).iterdir()]
+    assert sorted(restored) == sorted(files.values())
+    read_run_ledger(spark, awkward)
+    assert "ledger files with another header" in caplog.text
+
+
 def test_heads_are_written_in_line_order_over_many_parts(spark, medium, tmp_path, monkeypatch):
     monkeypatch.setattr(heads, "_MIN_LINES_PER_PART", 50)
     lines, uploads = (read_table(spark, medium, name) for name in ("log_lines", "log_files"))
@@ -152,7 +227,6 @@ def test_ledger_keeps_every_record_and_reports_foreign_files(spark, tmp_path, ca
     ledger.append_runs(ledger.read_runs(spark, path), path)
     (tmp_path / "swapped.csv").write_text("n_samples,numFeatures\n1,2\n")
     assert ledger.read_runs(spark, path).collect() == [record] * 4
-    ledger.report_foreign_files(ledger.read_ledger_lines(spark, path))
     assert "Left out 1 ledger files" in caplog.text
 
 

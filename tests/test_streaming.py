@@ -15,11 +15,13 @@ from clickloom.operators.parsing import bad_lines
 from clickloom.operators.sampling import split_train_test
 from clickloom.operators.scoring import score
 from clickloom.plans import experiments, streams, streams_sql
-from clickloom.sources.model_store import load_model, newest_model
+from clickloom.runtime import progress
+from clickloom.sources.model_store import load_model, newest_model, save_model
 from clickloom.sources.tables import read_table, stream_table
 from clickloom.sources.warehouse import fresh_namespace
-from clickloom.streaming import ingest, learning, monitors, promotion
+from clickloom.streaming import ingest, learning, monitors, promotion, upserts
 from clickloom.streaming.sinks import await_all
+from clickloom.training.fit import fit_logistic
 from clickloom.training.online import Learner
 from tests import brute_force
 from tests.helpers import assert_same_rows, run_sql, table_rows
@@ -71,6 +73,45 @@ def test_monitor_counts_every_row_once(spark, awkward, feed, name, start, read,
     assert_same_rows(read(spark, feed(awkward, name, start)), in_one_batch.toArrow())
 
 
+def test_upserts_write_what_changed_and_rarely_more(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_PARTS", 3)
+    expected = {}
+    for batch_id, keys in enumerate([range(5000), *[range(n, n + 10) for n in (0, 5, 4995, 7, 0)]]):
+        changes = spark.range(keys.start, keys.stop).selectExpr("id", f"{batch_id} AS n")
+        upserts.upsert(changes, batch_id, str(tmp_path), ["id"])
+        upserts.upsert(changes.selectExpr("id", "-1 AS n"), batch_id, str(tmp_path), ["id"])
+        expected |= dict.fromkeys(keys, batch_id)
+    table = upserts.read_upserted(spark, str(tmp_path), "id bigint, n int", ["id"])
+    assert sorted(table.collect()) == sorted(expected.items())
+    assert pq.read_table(tmp_path / "parts").num_rows < 5000 + 3 * 50
+
+
+def test_resuming_lists_only_the_newest_saves(spark, tmp_path, monkeypatch):
+    for step in (*range(99, 102), *range(9_000, 12_000, 500)):
+        progress.save_progress(spark, str(tmp_path), step, b"state")
+    (tmp_path / "00" / "07" / "00").mkdir(parents=True)
+    listed, list_names = [], progress.list_names
+    monkeypatch.setattr(progress, "list_names", lambda *at: listed.append(at) or list_names(*at))
+    assert progress.last_progress(spark, str(tmp_path)) == (11_500, b"state")
+    assert len(listed) == 7
+
+
+def test_drift_displaces_a_saved_model(spark, tmp_path):
+    def log(clicking_site: int) -> DataFrame:
+        clicks = f"float(int(id % 4 = {clicking_site} OR id % 11 = 0)) AS label"
+        return spark.range(1600).selectExpr(
+            "id AS row_id", "int(id DIV 400) AS log_day", clicks, "string(id % 4) AS col_14"
+        )
+
+    save_model(spark, fit_logistic(log(0), input_cols=["col_14"]).model, str(tmp_path))
+    log(1).write.parquet(str(tmp_path / "impressions.parquet"))
+    arriving, folder = stream_table(spark, str(tmp_path), "impressions"), str(tmp_path / "job")
+    await_all(promotion.start_serving(arriving, load_model(spark, str(tmp_path)), folder))
+    _, first, second, _ = sorted(promotion.daily_contests(spark, folder).collect())
+    assert (first.champion, first.promoted, second.champion) == ("initial", True, "won_day_1")
+    assert second.champion_auc > first.champion_auc + 0.05
+
+
 def test_loading_neither_loses_nor_doubles_a_line(spark, awkward, feed):
     table = f"{fresh_namespace(spark)}.clicks"
     folder = feed(awkward, "log_lines", lambda lines, to: ingest.start_loading(lines, table, to))
@@ -119,7 +160,7 @@ def test_online_model_keeps_up_with_the_batch_model(spark, given, feed, monkeypa
 
 def test_challengers_take_over_only_by_winning_a_closed_day(spark, awkward, feed):
     def start(impressions: DataFrame, folder: str):
-        return promotion.start_serving(impressions, ClickModel(num_features=512), folder)
+        return promotion.start_serving(impressions, ClickModel(num_features=512), folder, renewal=1)
 
     def in_turns(table):
         day = table["log_day"]
