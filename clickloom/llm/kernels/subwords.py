@@ -16,11 +16,16 @@ _STEP = 2**16
 
 @dataclass(frozen=True)
 class SubwordSettings:
-    """The shape of the model and of its training. Small samples get more than ``epochs``."""
+    """The shape of the model and of its training. Small samples get more than ``epochs``.
+
+    In a text's average, a word or a pair of words counts as much as ``word_weight`` n-grams, which
+    would otherwise outnumber them ten to one.
+    """
 
     bucket_bits: int = 18
     dimensions: int = 8
     longest_gram: int = 4
+    word_weight: int = 3
     epochs: int = 3
     min_steps: int = 3000
     learning_rate: float = 0.5
@@ -63,7 +68,8 @@ def bag_of_features(text: bytes, settings: SubwordSettings) -> tuple[np.ndarray,
     """The distinct buckets of a text, and the share of its features that falls into each."""
     points, offsets = _characters([text], settings)
     words, _ = _word_buckets([text], settings)
-    features = np.concatenate([*words, *_gram_buckets(points, 0, offsets[-1], settings)])
+    grams = _gram_buckets(points, 0, offsets[-1], settings)
+    features = np.concatenate([words.repeat(settings.word_weight), *grams])
     buckets, counts = np.unique(features, return_counts=True)
     return buckets, (counts / len(features)).astype(np.float32)
 
@@ -92,8 +98,9 @@ class SubwordModel:
 
         text_no, word_logits = owners(word_offsets), self.logits.take(words, axis=0).sum(axis=0)
         sums = np.array([np.bincount(text_no, row, len(texts)) for row in word_logits.T], float)
-        fold_runs(np.add, sums, offsets, gram_logits, _STEP)
-        n_features = 2 * np.diff(word_offsets) + (self.settings.longest_gram - 1) * np.diff(offsets)
+        weight, n_sizes = self.settings.word_weight, self.settings.longest_gram - 1
+        sums = fold_runs(np.add, weight * sums, offsets, gram_logits, _STEP)
+        n_features = 2 * weight * np.diff(word_offsets) + n_sizes * np.diff(offsets)
         return _softmax(sums / n_features + self.bias[:, None])[1]
 
 
