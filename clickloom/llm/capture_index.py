@@ -28,7 +28,10 @@ MAX_SHARDS = 2**17
 _EXTENT_SCHEMA = "first string, last string, shard string, offset long, length long"
 _LEVEL = 6
 # Groups: host without www, port, path and query.
-_URL = r"(?s)^[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(:\d*)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+_URL = (
+    r"(?s)^[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?"
+    r"([^/?#]*?)(:\d*)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+)
 
 
 def _reversed_host(host: Column) -> Column:
@@ -89,7 +92,7 @@ def write_index(
 
 
 def _overlapping(extents: Sequence[dict], low: str, high: str) -> Sequence[dict]:
-    """Of extents in key order, those that may hold a key from ``low`` up to, not including, high."""
+    """Of extents in key order, those that may hold a key with ``low <= key < high``."""
     start = bisect_left(extents, low, key=itemgetter("last"))
     return extents[start : bisect_left(extents, high, key=itemgetter("first"))]
 

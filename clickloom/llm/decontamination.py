@@ -107,7 +107,8 @@ def _search_shard(
     for text_no, item_id in _items_found(windows, window_no, owner):
         items[text_no].append(item_id)
 
-    n_hit, cleaned = np.diff(np.searchsorted(is_hit.nonzero()[0], words.offsets)), [None] * len(texts)
+    n_hit = np.diff(np.searchsorted(np.flatnonzero(is_hit), words.offsets))
+    cleaned = [None] * len(texts)
     for i in np.flatnonzero(n_hit):
         items[i], spans[i] = sorted(set(items[i])), _merged_spans(texts[i], i, words, is_hit)
         cleaned[i] = replace_spans(decoded(texts[i]), [span[2:] for span in spans[i]], marker)

@@ -31,11 +31,6 @@ def utf8(column: str = "text") -> Column:
     return text_of(column).cast("binary")
 
 
-def uniform(*seeds: Column | str) -> Column:
-    """A number in [0, 1) that looks random but depends on ``seeds`` alone."""
-    return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / 2**53
-
-
 def pack(df: DataFrame, *columns: Column) -> DataFrame:
     """``columns`` beside the whole input row as the struct ``row``, where no name can clash."""
     return df.select(F.struct("*").alias("row"), *columns)

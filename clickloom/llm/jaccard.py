@@ -89,7 +89,8 @@ def _neighbourhoods(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Rows (anchor, node, bands, digest, n_copies, n_blocks); ``bands`` has a bit per bucket."""
     entries = texts.select("node", F.posexplode("keys").alias("band", "key"))
     buckets = entries.groupBy("key").agg(F.min("node").alias("anchor"), F.count("*").alias("n"))
-    anchored = balanced_join(entries, checkpointed(buckets.where("n > 1")), "key", "inner", "n", "node")
+    shared = checkpointed(buckets.where("n > 1"))
+    anchored = balanced_join(entries, shared, "key", "inner", "n", "node")
     members = checkpointed(
         anchored.groupBy("anchor", "node")
         .agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands"))
@@ -163,7 +164,9 @@ def _duplicated_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     )
     first = F.min(F.struct(F.isnull("first_id"), "first_id", "digest"))
     classes = linked.groupBy("component").agg(
-        first["first_id"].alias("class_id"), first["digest"].alias("leader"), F.count("*").alias("n")
+        first["first_id"].alias("class_id"),
+        first["digest"].alias("leader"),
+        F.count("*").alias("n"),
     )
     classed = balanced_join(linked, checkpointed(classes), "component", "inner", "n", "node")
     return (
@@ -201,7 +204,7 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Exactly one row of each class of ``jaccard_join``, with all its columns: that of lowest id."""
+    """Of each class of ``jaccard_join``, exactly one row of lowest id, with all its columns."""
     followers = _duplicated_texts(docs, settings).where("NOT leads").select("digest")
     lowest = F.min_by("row", F.struct(F.isnull("row.doc_id"), "row.doc_id")).alias("row")
     originals = pack(docs, _digest()).groupBy("digest").agg(lowest)

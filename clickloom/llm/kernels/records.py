@@ -8,29 +8,25 @@ import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+
+from clickloom.kernels.files import locate
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP = 16 + zlib.MAX_WBITS
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
-
-
 def open_file(uri: str) -> pa.NativeFile:
     """A stored file, open for reading at any position."""
-    system, path = _locate(uri)
+    system, path = locate(uri)
     return system.open_input_file(path)
 
 
 @contextmanager
 def new_file(folder: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]]:
     """A name that no other task or attempt uses, and the stream that writes that file."""
-    system, path = _locate(folder)
+    system, path = locate(folder)
     system.create_dir(path)
     name = f"{uuid.uuid4().hex}{suffix}"
     with system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=2**20) as stream:

@@ -5,8 +5,9 @@ both use interpolated absolute discounting::
 
     P(w | v) = kept(v, w) / count(v) + spare(v) * P(w)
 
-``kept`` is a bigram's count less ``DISCOUNT``, or 0 if it was seen only once. ``spare`` is the share
-of the context's count that is not kept, and P(w) the unigram frequency with one added to each count.
+``kept`` is a bigram's count less ``DISCOUNT``, or 0 if it was seen only once. ``spare`` is the
+share of the context's count that is not kept, and P(w) the unigram frequency with one added to each
+count.
 
 A token's loss is thus the bits of ``spare(v) * P(w)``, which need only two numbers per word, less
 what a kept bigram saves. Savings grow with the corpus and stay in a table. Those of the most
@@ -83,7 +84,9 @@ def _least_count(counted: DataFrame, max_rows: int) -> int:
 
 
 def _vocabulary(targets: DataFrame, min_count: int, max_words: int) -> Vocabulary:
-    words = partial_counts(targets, lambda texts: split_words(texts, ALPHANUMERIC).hashes.view("i8"))
+    words = partial_counts(
+        targets, lambda texts: split_words(texts, ALPHANUMERIC).hashes.view("i8")
+    )
     totals = words.groupBy("key").agg(F.sum("n").alias("n"))
     frequent = staged(totals.where(F.col("n") >= min_count), "words")
     chosen = frequent.where(F.col("n") >= _least_count(frequent, max_words)).select("key").toArrow()
@@ -175,7 +178,9 @@ def _losses(docs: DataFrame, models: MatchedModels, frequent: pa.Table) -> DataF
                 yield pa.record_batch([ids, spreads, np.diff(offsets), *sums], names)
                 rare = np.flatnonzero(places < 0)
                 nothing = [np.zeros(len(rare), kind) for kind in (np.int64, float, float)]
-                yield pa.record_batch([ids.take(owners(offsets)[rare]), bigrams[rare], *nothing], names)
+                yield pa.record_batch(
+                    [ids.take(owners(offsets)[rare]), bigrams[rare], *nothing], names
+                )
 
     spread = F.bitwise_not(F.pmod(F.xxhash64("doc_id"), F.lit(2**32))).alias("spread")
     id_type = docs.select("doc_id").dtypes[0][1]
@@ -191,7 +196,8 @@ def score_cross_entropy(
     The bits are mean losses per token, and ``score`` is the first less the second: the lower, the
     more a document is like the target. Tokens are all the words of a text and its end, so a null or
     empty text has one. Rows that share an id, or a null id, are scored together, and other columns
-    are ignored. ``max_shipped`` bounds the bigrams sent to every task; it doesn't affect the result.
+    are ignored. ``max_shipped`` bounds the bigrams sent to every task; it doesn't affect the
+    result.
     """
     is_frequent = F.col("n") >= _least_count(models.savings, max_shipped)
     losses = _losses(docs, models, models.savings.where(is_frequent).drop("n").toArrow())

@@ -6,7 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.frames import balanced_join, pack, text_of, uniform, unpack
+from clickloom.functions.hashing import uniform
+from clickloom.llm.frames import balanced_join, pack, text_of, unpack
 from clickloom.runtime.frames import local_frame
 from clickloom.runtime.session import shuffle_width
 from clickloom.runtime.storage import checkpointed
@@ -47,7 +48,9 @@ def repetition_rates(
     """
     numbers = [epochs, temperature, *(weights or {}).values()]
     if not temperature or not all(0 <= number < math.inf for number in numbers):
-        raise ValueError("Weights and epochs must be finite and not negative, temperature positive.")
+        raise ValueError(
+            "Weights and epochs must be finite and not negative, temperature positive."
+        )
     sizes = docs.groupBy(text_of("source").alias("source")).agg(
         F.count("*").alias("n_docs"), F.sum(F.length(text_of())).alias("n_chars")
     )

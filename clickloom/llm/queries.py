@@ -8,7 +8,9 @@ the ids out of its training and marks it ``held_out``, so that its result can be
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import capture_index, jaccard, language, lm_scoring, mixing, quality, toxicity, warc
+from clickloom.llm import (
+    capture_index, jaccard, language, lm_scoring, mixing, quality, toxicity, warc
+)
 from clickloom.llm.decontamination import decontaminate
 from clickloom.llm.samples import binary_labels
 from clickloom.llm.secret_scan import scan_secrets
@@ -19,7 +21,9 @@ from clickloom.sources.tables import spread_if_small
 _PLAIN_SECRETS = ("assign", "access", "hex")
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_corpus_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False
+) -> DataFrame:
     """The table at ``<data_dir>/<name>.parquet``; ``spread`` deals a small one to all cores."""
     path = f"{data_dir}/{name}.parquet"
     return spread_if_small(spark.read.parquet(path), path) if spread else spark.read.parquet(path)
@@ -37,7 +41,7 @@ def in_fold(fold: int, n_folds: int) -> Column:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, its secrets as ``kind:start:end``, and counts and a digest of plain ones."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of plain ones."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -89,8 +93,9 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     labels = binary_labels(read_corpus_table(spark, data_dir, "labels"), "quality")
     good = checkpointed(labels.where("label = 1"))
-    marked = docs.join(F.broadcast(good) if fits_broadcast(good.count()) else good, "doc_id", "left")
-    models = lm_scoring.fit_matched_models(marked, F.col("label") == 1)
+    if fits_broadcast(good.count()):
+        good = F.broadcast(good)
+    models = lm_scoring.fit_matched_models(docs.join(good, "doc_id", "left"), F.col("label") == 1)
     return lm_scoring.score_cross_entropy(docs, models)
 
 

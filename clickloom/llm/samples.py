@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.llm.frames import text_of, uniform, utf8
+from clickloom.functions.hashing import uniform
+from clickloom.llm.frames import text_of, utf8
 from clickloom.runtime.frames import cached
 
 MAX_CLASSES = 1000

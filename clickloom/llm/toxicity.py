@@ -69,7 +69,9 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
 def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add the ``threshold`` of each row's language, 0.5 if it has none, and ``flagged``."""
     rows = pack(scored, F.col("lang"))
-    joined = balanced_join(rows, checkpointed(thresholds), "lang", "left", "n_labelled", "row.doc_id")
+    joined = balanced_join(
+        rows, checkpointed(thresholds), "lang", "left", "n_labelled", "row.doc_id"
+    )
     threshold = F.coalesce("threshold", F.lit(0.5))
     decisions = {"flagged": F.col("row.score") >= threshold, "threshold": threshold}
     return unpack(joined.withColumns(decisions), "threshold", "flagged")

@@ -41,7 +41,9 @@ _ROWS_PER_BATCH = 2048
 _STRETCH_BYTES = 2**20
 
 
-def map_rows(df: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
+def map_rows(
+    df: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
     """Stream each partition's rows through ``work``, in Arrow batches of bounded size."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
