@@ -5,6 +5,9 @@ import json
 import re
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# OpenPGP packet tags: a secret key with each of its versions, and a user id with its signature.
+_OPENPGP_SECRET_KEYS = ((5, b"\3"), (5, b"\4"), (5, b"\5"), (5, b"\6"))
+_OPENPGP_CERTIFICATION = {13, 2}
 
 # The DER tags of each format's fields: 02 integer, 04 octets, 06 object identifier, 30 sequence.
 _RSA_TAGS = re.compile(rb"\x02{9}\x30?")
@@ -91,11 +94,35 @@ def _is_openssh_key(data: bytes) -> bool:
     return n_keys == 1 and len(data) - skip_strings(count_at + 4, 2) in (0, 16)
 
 
+def _is_openpgp_key(data: bytes) -> bool:
+    """Packets that fill ``data`` exactly: a secret key, then a user id and a signature."""
+    packets, position = [], 0
+    while position + 2 < len(data) and data[position] > 0x7F:
+        head, first = data[position : position + 2]
+        if head < 0xC0:
+            tag, start = head >> 2 & 0x0F, position + 1 + 2 ** (head & 3)
+            size = int.from_bytes(data[position + 1 : start])
+        elif first < 192:
+            tag, start, size = head & 0x3F, position + 2, first
+        elif first < 224:
+            tag, start = head & 0x3F, position + 3
+            size = (first - 192) * 256 + data[position + 2] + 192
+        else:
+            tag, start = head & 0x3F, position + 6
+            size = int.from_bytes(data[position + 2 : start])
+        packets.append((tag, data[start : start + 1]))
+        position = start + size
+    is_certified = {tag for tag, _ in packets} >= _OPENPGP_CERTIFICATION
+    return position == len(data) and is_certified and packets[0] in _OPENPGP_SECRET_KEYS
+
+
 def private_key_kind(data: bytes) -> str | None:
     """The format of the private key that ``data`` is, whole and alone. Public keys have none."""
     if data.startswith(_OPENSSH_MAGIC):
         return "openssh_key" if _is_openssh_key(data) else None
-    return _der_key_kind(data) if data.startswith(b"\x30") else None
+    if data.startswith(b"\x30"):
+        return _der_key_kind(data)
+    return "openpgp_key" if _is_openpgp_key(data) else None
 
 
 def is_signed_token(header: str, signature: str) -> bool:
