@@ -16,7 +16,7 @@ def _lowest_around(arcs: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows (node, component) for the ends of the links (node, other) between different nodes.
 
-    A component is named by its lowest node. Each round moves links towards it, and the rounds end
+    A component is named by its lowest node. Each pass moves links towards it, and the passes end
     when every component is a star: after O(log^2 n) of them, and at once if it is one already.
     """
     high, low = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")

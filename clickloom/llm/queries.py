@@ -12,6 +12,7 @@ from clickloom.llm import (
     capture_index, jaccard, language, lm_scoring, mixing, quality, toxicity, warc
 )
 from clickloom.llm.decontamination import decontaminate
+from clickloom.llm.fingerprints import as_hex, fingerprint
 from clickloom.llm.samples import binary_labels
 from clickloom.llm.secret_scan import scan_secrets
 from clickloom.operators.joins import fits_broadcast
@@ -58,6 +59,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def paragraph_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, which doesn't change when its paragraphs are reordered."""
+    digits = as_hex(fingerprint(F.col("text"))).alias("fingerprint")
+    return read_documents(spark, data_dir).select("doc_id", digits)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether it reaches the threshold of its language."""
     docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickloom.llm import queries
+from clickloom.llm.__main__ import main
 from tests.helpers import table_rows
 from tests.llm.corpus import rows_of
 from tests.llm.test_decontamination import plain_overlap
@@ -75,6 +76,13 @@ def test_cross_entropy_scores(spark, medium, texts):
     )
 
 
+def test_fingerprints_from_the_command_line(spark, medium, texts, tmp_path):
+    main(["paragraph_fingerprints", medium, str(tmp_path / "prints.parquet")])
+    pairs = {(row["fingerprint"], texts[row["doc_id"]]) for row in table_rows(tmp_path, "prints")}
+    multisets = {tuple(sorted(filter(None, text.split("\n")))) for text in texts}
+    assert (len(pairs), len(dict(pairs))) == (len(set(texts)), len(multisets))
+
+
 def test_source_mix(spark, medium, texts):
     rows = rows_of(queries.source_mix(spark, medium))
     assert all(row["text"] == texts[row["doc_id"]] for row in rows)
