@@ -1,4 +1,4 @@
-"""Reports on six impressions and two models, with every value worked out by hand."""
+"""Reports on tables of a few rows, with every value worked out by hand."""
 
 import math
 from datetime import timedelta
@@ -6,7 +6,8 @@ from datetime import timedelta
 import pytest
 
 from clickloom.cli import named_queries
-from tests.awkward_tables import START, impression
+from clickloom.schema import LEDGER_HEADER
+from tests.awkward_tables import START, impression, log_line
 from tests.brute_force import WIDTH, murmur
 from tests.helpers import write_table
 
@@ -22,11 +23,16 @@ ROWS = {
 WEIGHTS = {"col_1": 0.5, "col_14=a": 2.0}
 # One run's labels and probabilities.
 SCORES = [(1, 0.9), (0, 0.8), (1, 0.8), (1, 0.5), (0, 0.3), (0, 0.1)]
+# Upload 2 comes first. Some of the lines are deliberately damaged.
+LINES = [(7, 1, log_line()), (9, 1, log_line(label="2")), (3, 1, ""), (5, 2, "cut"), (8, 2, " ")]
+# The AUC and training time of the runs in one ledger file.
+RUNS = [(0.7, 2), (0.8, 4), (0.8, 6), (0.7, 2), (0.6, 11)]
 
 
 @pytest.fixture(scope="module")
 def report(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("worked")
+    records = [f"16,100,{auc},0.9,{seconds},1,0.01,0,50" for auc, seconds in RUNS]
     tables = {
         "impressions": [
             impression(n, day, label, col_1=count, col_14=site)
@@ -35,6 +41,9 @@ def report(spark, tmp_path_factory):
         "saved_models": [(n, START + timedelta(n), WIDTH, -1.0, 0.01, 0.0) for n in (1, 2)],
         "model_weights": [(2, murmur(term) % WIDTH, weight) for term, weight in WEIGHTS.items()],
         "holdout_scores": [(1, label, probability, START, START) for label, probability in SCORES],
+        "log_files": [(1, "day_0", START + timedelta(1)), (2, "day_1", START)],
+        "log_lines": LINES,
+        "ledger_lines": [("runs", n, line) for n, line in enumerate([LEDGER_HEADER, *records], 1)],
     }
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", name, rows)
@@ -79,6 +88,41 @@ def test_knockouts_with_tied_scores(report):
         ),
         ("top_scored_by_day", "row_id place", list(zip(ROWS, (1, 2, 3, 1, 2, 3)))),
         ("name_model_weights", "top_term n_occurrences", [("col_1", 5), ("col_14=a", 3)]),
+        (
+            "explain_scores",
+            "row_id place contribution",
+            [(1, 1, 2), (1, 2, 1), (2, 1, 2), (2, 2, 1), (3, 1, 2), (4, 1, 1)],
+        ),
+        (
+            "feature_residuals",
+            "weight n_rows observed",
+            [(0, 1, 0), (0, 2, 1), (0.5, 3, 2), (2, 3, 2)],
+        ),
+        ("count_samples", "scope click_rate", [("all", 0.5), ("day_0", 2 / 3), ("day_1", 1 / 3)]),
+        ("numeric_column_profile", "n_null n_zero mean sd", [(1, 2, 1.2, math.sqrt(1.2))]),
+        ("category_column_profile", "n_distinct n_once top_value top_count", [(3, 1, "a", 3)]),
+        ("click_rate_by_value", "value n_rows lift", [("a", 3, 4 / 3), ("b", 2, 1), ("c", 1, 0)]),
+        ("new_values_by_day", "log_day n_new new_row_share", [(0, 1, 1), (1, 2, 1)]),
+        ("hashed_feature_stats", "n_nonzero mean", [(1, 1 / 6), (2, 1 / 3), (3, 0.5), (3, 1)]),
+        ("stream_hash_occupancy", "log_day new_indexes used_indexes", [(0, 2, 2), (1, 2, 4)]),
+        (
+            "stream_click_counts",
+            "col_14 n_samples n_clicks",
+            [("a", 3, 2), ("b", 2, 1), ("c", 1, 0)],
+        ),
+        (
+            "validate_log_files",
+            "file_id n_label n_good first_bad_line",
+            [(1, 1, 1, 3), (2, 0, 0, 1)],
+        ),
+        ("head_of_whole_log", "line_no line_id", [(1, 5), (2, 8), (3, 3)]),
+        ("ledger_settings_summary", "n_runs mean_auc rows_per_second", [(5, 0.72, 20)]),
+        ("ledger_time_quality_front", "line_no", [(2,), (3,), (5,)]),
+        ("accuracy_by_run", "true_positives false_positives false_negatives", [(2, 1, 1)]),
+        ("calibration_table", "bin_no click_rate", [(2, 0), (6, 0), (10, 1), (16, 0.5), (18, 1)]),
+        ("best_accuracy_threshold", "threshold n_predicted accuracy", [(0.3, 4, 5 / 6)]),
+        ("gains_by_decile", "decile captured", [(1, 1 / 3), (2, 2 / 3), (6, 1), (7, 1), (9, 1)]),
+        ("auc_standard_error", "std_error", [(math.sqrt(1 / 36 / 3 + 1 / 12 / 3),)]),
         ("auc_exact", "auc", [(7.5 / 9,)]),
         ("average_precision", "average_precision", [((1 + 2 / 3 + 3 / 4) / 3,)]),
         ("log_loss_by_run", "log_loss", [(-math.log(0.9 * 0.2 * 0.8 * 0.5 * 0.7 * 0.9) / 6,)]),
