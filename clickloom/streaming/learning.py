@@ -1,24 +1,36 @@
 """A model that keeps learning from impressions as they arrive."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.models import ClickModel
+from clickloom.runtime.frames import cached
 from clickloom.runtime.progress import last_progress, pack_arrays, save_progress, unpack_arrays
 from clickloom.settings import DEFAULT_WIDTH
 from clickloom.streaming.sinks import start_batches
 from clickloom.training.online import PENALTY_ROWS, Learner
 
 
-def _last_learner(spark: SparkSession, folder: str, num_features: int) -> tuple[int, Learner]:
-    """The last batch learned, or -1, and the learner after it."""
+class _State(NamedTuple):
+    """The learner, and the last batch and the latest day that it has seen."""
+
+    learner: Learner
+    batch_id: int = -1
+    day: int = -(2**31)
+
+
+def _last_state(spark: SparkSession, folder: str, num_features: int) -> _State:
     blank, progress = ClickModel(num_features), last_progress(spark, f"{folder}/model")
     if progress is None:
-        return -1, Learner(blank)
+        return _State(Learner(blank))
     saved = unpack_arrays(progress.content)
     if (width := saved["num_features"]) != num_features:
         raise ValueError(f"The model in {folder} has the hash width {width}, not {num_features}.")
-    return progress.step, Learner(blank.with_arrays(saved), int(saved["n_rows"]))
+    learner = Learner(blank.with_arrays(saved), int(saved["n_rows"]))
+    return _State(learner, progress.step, int(saved["day"]))
 
 
 def start_online_training(
@@ -30,20 +42,30 @@ def start_online_training(
 ) -> StreamingQuery:
     """Update the model from each batch's labelled rows, and save it under the batch's number.
 
-    A batch whose number has been saved is skipped, so none is learned twice. ``Learner.after``
-    explains ``penalty_rows``.
+    A backlog is learned one ``log_day`` at a time, with late rows joining the current day. A batch
+    whose number has been saved is skipped, so none is learned twice. ``Learner.after`` explains
+    ``penalty_rows``.
     """
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        learned, learner = _last_learner(batch.sparkSession, folder, num_features)
-        if batch_id > learned:
-            model, n_rows = learner.after(batch, penalty_rows)
-            state = model.arrays() | {"num_features": num_features, "n_rows": n_rows}
-            save_progress(batch.sparkSession, f"{folder}/model", batch_id, pack_arrays(state))
+        learner, learned, day = _last_state(batch.sparkSession, folder, num_features)
+        if batch_id <= learned:
+            return
+        log_day, current = F.col("log_day"), day
+        # Sorted by day, the cache skips all but the wanted day's blocks.
+        with cached(batch.sortWithinPartitions("log_day")) as rows:
+            for (day,) in sorted(
+                rows.select(F.greatest(log_day, F.lit(current))).distinct().collect()
+            ):
+                is_due = log_day <= day if day == current else log_day == day
+                learner = learner.after(rows.where(is_due), penalty_rows)
+        state = {"num_features": num_features, "n_rows": learner.n_rows, "day": day}
+        content = pack_arrays(learner.model.arrays() | state)
+        save_progress(batch.sparkSession, f"{folder}/model", batch_id, content)
 
     return start_batches(impressions, learn, folder, interval)
 
 
 def online_model(spark: SparkSession, folder: str, num_features: int = DEFAULT_WIDTH) -> ClickModel:
     """The model that ``start_online_training`` saved last; zero weights before its first batch."""
-    return _last_learner(spark, folder, num_features)[1].model
+    return _last_state(spark, folder, num_features).learner.model

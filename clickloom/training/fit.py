@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.kernels.murmur import term_indexes
@@ -43,6 +43,9 @@ _MAX_FITS_AT_ONCE = 16
 # Up to this many test rows are ranked without first reading them for their quantiles.
 _FEW_ROWS_TO_RANK = 50_000
 
+# This many rows of each label are added to a click rate, so that a few rows move it little.
+_PRIOR_ROWS = 10
+
 
 class Fit(NamedTuple):
     """A fitted model, and the mean log-loss plus penalty at the start and after each iteration."""
@@ -111,6 +114,22 @@ def measure(data: Dataset, split: Split, model: ClickModel) -> Quality:
     return Quality(found.auc, found.accuracy)
 
 
+def levelled(data: Dataset, split: Split, role: Role, model: ClickModel) -> ClickModel:
+    """The model with its intercept moved towards the click rate of rows that it wasn't fitted on.
+
+    A fit credits some clicks to rare values. New rows lack those, so it expects too few clicks.
+    """
+    scored = _stage(data, model).transform(data.side(split, role))
+
+    def log_odds(clicks: Column) -> Column:
+        return F.log((F.sum(clicks) + _PRIOR_ROWS) / (F.sum(1 - clicks) + _PRIOR_ROWS))
+
+    (shift,) = (
+        scored.agg(log_odds(F.col(LABEL)) - log_odds(vector_to_array("probability")[1])).first()
+    )
+    return replace(model, intercept=model.intercept + shift)
+
+
 def _stage(data: Dataset, model: ClickModel) -> LogisticRegressionModel:
     if model.hashing != data.blank.hashing:
         raise ValueError("The model hashes its rows in another way than the dataset.")

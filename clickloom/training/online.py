@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from clickloom.models import ClickModel
 from clickloom.settings import Settings
 from clickloom.training.dataset import hashed_dataset
-from clickloom.training.fit import fit_dataset
-from clickloom.training.splits import NO_HOLDOUT
+from clickloom.training.fit import fit_dataset, levelled
+from clickloom.training.splits import NO_HOLDOUT, Role
 
 PENALTY_ROWS = 3000
 
@@ -37,6 +37,7 @@ class Learner(NamedTuple):
             train = data.sizes[NO_HOLDOUT].train
             if not train.rows:
                 return self
+            old = levelled(data, NO_HOLDOUT, Role.TRAIN, old) if self.n_rows else old
             settings = Settings(reg_param=max(Settings.reg_param, penalty_rows / train.rows))
             fit = fit_dataset(data, settings, start=old if self.n_rows else None)
 

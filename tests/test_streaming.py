@@ -139,8 +139,8 @@ def test_online_model_keeps_up_with_the_batch_model(spark, given, feed, monkeypa
     assert_same_rows(at_once.select("row_id", "label"), batch.select("row_id", "label").toArrow())
     assert_nearly_as_good(at_once, batch)
 
-    def noting(learner: Learner, rows: DataFrame) -> Learner:
-        learned.append(after(learner, rows))
+    def noting(learner: Learner, *arguments) -> Learner:
+        learned.append(after(learner, *arguments))
         return learned[-1]
 
     def start(impressions: DataFrame, folder: str):
