@@ -1,13 +1,15 @@
 """A self-join on the Jaccard similarity of word shingles, with Bayesian candidate pruning.
 
 1. Equal texts collapse into one *node*, and each node gets a key per MinHash band.
-2. Nodes that share a key are candidates. Such a bucket is named by its lowest node, its *anchor*,
-   and all buckets of an anchor form one *neighbourhood*. A text therefore travels to a few
-   neighbourhoods, not to each of its buckets, and most texts travel nowhere.
-3. A neighbourhood is cut into blocks of bounded size, and each pair of blocks is one *tile*. There
+2. Nodes that share a key form a bucket. Similar nodes share many, so each node can leave its few
+   most crowded buckets and still meet all its partners. That empties the buckets of common passages.
+3. A bucket is named by its lowest node, its *anchor*, and all buckets of an anchor form one
+   *neighbourhood*. A text therefore travels to a few neighbourhoods, not to each of its buckets,
+   and most texts travel nowhere.
+4. A neighbourhood is cut into blocks of bounded size, and each pair of blocks is one *tile*. There
    the candidates' MinHash values are compared a few at a time, pairs that have next to no chance of
    reaching the threshold are dropped, and the rest are measured exactly.
-4. A tile returns only link counts and a spanning forest, so pairs never become rows. The forests
+5. A tile returns only link counts and a spanning forest, so pairs never become rows. The forests
    are joined into classes.
 """
 
@@ -16,7 +18,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm.components import connected_components
@@ -40,21 +42,23 @@ _PAIRS_AT_ONCE = 2**14
 class JoinSettings:
     """What counts as a link, how sure the search for links is, and how large its tiles are.
 
-    With the defaults, a pair right at the threshold shares no band with a chance of 3 in a million.
+    Every pair that shares more than ``spare_bands`` bands is a candidate. With the defaults, a pair
+    right at the threshold fails to do so once in 80,000 times, and one at 0.85 once in 10^8.
     A pair is pruned once its posterior chance of reaching the threshold is below ``tolerance``.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    bands: int = 32
+    bands: int = 48
+    spare_bands: int = 3
     hashes_per_band: int = 5
     tolerance: float = 1e-6
     block_texts: int = 512
     block_bytes: int = 2**21
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 1 <= self.bands <= 63 and self.shingle_words >= 1):
-            raise ValueError("Needs a threshold in (0, 1], 1 to 63 bands and non-empty shingles.")
+        if not (0 < self.threshold <= 1 and 0 <= self.spare_bands < self.bands < 64):
+            raise ValueError("Needs a threshold in (0, 1], and 0 <= spare_bands < bands < 64.")
 
 
 def _digest() -> Column:
@@ -86,14 +90,22 @@ def _distinct_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _neighbourhoods(texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Rows (anchor, node, bands, digest, n_copies, n_blocks); ``bands`` has a bit per bucket."""
+    """Rows (anchor, node, bands, kept_bands, digest, n_copies, n_blocks).
+
+    The bits of ``kept_bands`` tell which buckets the node stays in, and those of ``bands`` which of
+    them belong to this neighbourhood.
+    """
     entries = texts.select("node", F.posexplode("keys").alias("band", "key"))
     buckets = entries.groupBy("key").agg(F.min("node").alias("anchor"), F.count("*").alias("n"))
     shared = checkpointed(buckets.where("n > 1"))
     anchored = balanced_join(entries, shared, "key", "inner", "n", "node")
+    own = Window.partitionBy("node")
     members = checkpointed(
-        anchored.groupBy("anchor", "node")
+        anchored.withColumn("crowding", F.row_number().over(own.orderBy(F.desc("n"), "band")))
+        .where(F.col("crowding") > settings.spare_bands)
+        .groupBy("anchor", "node")
         .agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands"))
+        .withColumn("kept_bands", F.bit_or("bands").over(own))
         .join(texts.select("node", "digest", "n_copies", "size"), "node")
     )
     n = F.count("*")
@@ -106,8 +118,8 @@ def _neighbourhoods(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 def _link_tile(tile: pa.Table, settings: JoinSettings, needed: dict[int, int]) -> pa.Table:
     """Rows (node, other, n_links) for the tile's linked nodes; ``other`` is the root of each."""
     tile = tile.sort_by("node")
-    nodes, bands, blocks, n_copies = (
-        tile[name].to_numpy() for name in ("node", "bands", "block", "n_copies")
+    nodes, bands, kept_bands, blocks, n_copies = (
+        tile[name].to_numpy() for name in ("node", "bands", "kept_bands", "block", "n_copies")
     )
     is_candidate = np.triu(bands[:, None] & bands != 0, 1)
     if tile["low_block"][0] != tile["high_block"][0]:
@@ -115,6 +127,8 @@ def _link_tile(tile: pa.Table, settings: JoinSettings, needed: dict[int, int]) -
     candidates = np.argwhere(is_candidate)
 
     shingled, signed, keys = _sign(tile["text"].to_pylist(), settings)
+    # A node shares no key in the bands that it has left.
+    keys = np.where(kept_bands[:, None] >> np.arange(settings.bands) & 1, keys, nodes[:, None])
     survivors = []
     for pairs in np.array_split(candidates, len(candidates) // _PAIRS_AT_ONCE + 1):
         # A pair may meet in several neighbourhoods. It counts in that of its first shared band.
@@ -140,7 +154,7 @@ def _forests(docs: DataFrame, members: DataFrame, settings: JoinSettings) -> Dat
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumn("low_block", F.least("block", "facing"))
         .withColumn("high_block", F.greatest("block", "facing"))
-        .select(*tile, "node", "bands", "block", "n_copies", "text")
+        .select(*tile, "node", "bands", "kept_bands", "block", "n_copies", "text")
     )
     # Tiles cost far more than their bytes suggest, so Spark is not to merge these partitions.
     dealt = tiled.repartition(shuffle_width(docs.sparkSession), *tile)

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import pytest
 
-from clickloom.llm import frames
+from clickloom.llm import frames, jaccard
 from clickloom.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_join
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clashes, with_word_changed
 
@@ -59,6 +59,12 @@ def test_classes_and_link_counts_are_those_of_all_pairs(spark, texts, is_cramped
     assert rows_of(jaccard_join(docs, settings)) == plain_classes(texts)
 
 
+def test_a_passage_in_every_text_sends_next_to_none_of_them_to_tiles(spark):
+    docs = documents(spark, [f"{prose(0, 54)} {prose(n, 100)}" for n in range(1, 3000)])
+    members = jaccard._neighbourhoods(jaccard._distinct_texts(docs, JoinSettings()), JoinSettings())
+    assert members.count() < 30
+
+
 def test_one_row_of_each_class_stays_even_with_repeated_and_null_ids(spark):
     near = with_word_changed(prose(1, 200), 9)
     cases = [
