@@ -6,8 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from clickloom.runtime.session import session_setting
+
 logger = logging.getLogger(__name__)
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The subfolder that marks a folder as an output, and holds its drafts and its earlier contents.
 # Spark reads no names that start like this.
 _OUTPUT_MARK = "_clickloom_outputs"
@@ -41,9 +45,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet: smaller, and later scans can skip rows and columns."""
+    """Like ``checkpointed``, but as Parquet: smaller, and later scans can skip rows and columns.
+
+    Spark is told to free the shuffles behind ``df`` at once, since nothing will read them again.
+    """
     path = fresh_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with session_setting(df.sparkSession, _FREE_SHUFFLES, "true"):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
