@@ -2,19 +2,23 @@
 
 1. Equal texts collapse into one *node*, and each node gets a key per MinHash band.
 2. Nodes that share a key form a bucket. Similar nodes share many, so each node can leave its few
-   most crowded buckets and still meet all its partners. That empties the buckets of common passages.
-3. A bucket is named by its lowest node, its *anchor*, and all buckets of an anchor form one
-   *neighbourhood*. A text therefore travels to a few neighbourhoods, not to each of its buckets,
-   and most texts travel nowhere.
-4. A neighbourhood is cut into blocks of bounded size, and each pair of blocks is one *tile*. There
-   the candidates' MinHash values are compared a few at a time, pairs that have next to no chance of
-   reaching the threshold are dropped, and the rest are measured exactly.
-5. A tile returns only link counts and a spanning forest, so pairs never become rows. The forests
+   most crowded buckets and still meet all its partners. That empties the buckets of common
+   passages.
+3. Buckets with nodes in common are gathered into *neighbourhoods*. A text then travels once or
+   twice, not to each of its buckets, and most texts travel nowhere.
+4. In a huge neighbourhood, the nodes within half the allowed distance of its consensus form a
+   *core*. By the triangle inequality they are all linked, so their pairs are never looked at.
+5. The rest is cut into blocks of bounded size, and each pair of blocks is a *tile*. There the
+   candidates' MinHash values are compared a few at a time, pairs that have next to no chance of
+   reaching the threshold are dropped, and the others are measured exactly.
+6. A tile returns only link counts and a spanning forest, so pairs never become rows. The forests
    are joined into classes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,7 @@ from clickloom.llm.kernels.minhash import (
     ShingleSets,
     band_keys,
     fewest_matches,
+    near_consensus,
     prune,
     roots,
     signatures,
@@ -36,6 +41,8 @@ from clickloom.runtime.session import shuffle_width
 from clickloom.runtime.storage import checkpointed, staged
 
 _PAIRS_AT_ONCE = 2**14
+# With more blocks than this, a neighbourhood is worth searching for a core.
+_FEW_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -60,23 +67,31 @@ class JoinSettings:
         if not (0 < self.threshold <= 1 and 0 <= self.spare_bands < self.bands < 64):
             raise ValueError("Needs a threshold in (0, 1], and 0 <= spare_bands < bands < 64.")
 
+    @property
+    def n_hashes(self) -> int:
+        """The length of a signature."""
+        return self.bands * self.hashes_per_band
+
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as an exact fraction."""
+        return Fraction(self.threshold).limit_denominator()
+
 
 def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(utf8(), 256), 1, 32)).alias("digest")
 
 
-def _sign(texts: list[bytes], settings: JoinSettings) -> tuple[tuple, np.ndarray, np.ndarray]:
-    """The texts' shingles with their offsets, signatures and band keys."""
-    shingled = shingles(split_words(texts, SPACED_LOWER), settings.shingle_words)
-    signed = signatures(*shingled, settings.bands * settings.hashes_per_band)
-    return shingled, signed, band_keys(signed, settings.bands)
+def _shingled(texts: list[bytes], settings: JoinSettings) -> tuple[np.ndarray, np.ndarray]:
+    return shingles(split_words(texts, SPACED_LOWER), settings.shingle_words)
 
 
 def _distinct_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Stored rows (digest, first_id, n_copies, size, keys, node)."""
 
     def keys_of(texts: list[bytes]) -> list:
-        return [list(_sign(texts, settings)[2])]
+        signed = signatures(*_shingled(texts, settings), settings.n_hashes)
+        return [list(band_keys(signed, settings.bands))]
 
     keyed = annotate(docs.select("doc_id", "text"), keys_of, "keys array<long>")
     narrow = keyed.select("doc_id", _digest(), F.octet_length(utf8()).alias("size"), "keys")
@@ -90,52 +105,113 @@ def _distinct_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _neighbourhoods(texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Rows (anchor, node, bands, kept_bands, digest, n_copies, n_blocks).
+    """Stored rows (home, node, bands, kept_bands, digest, n_copies, size).
 
-    The bits of ``kept_bands`` tell which buckets the node stays in, and those of ``bands`` which of
-    them belong to this neighbourhood.
+    ``home`` names the neighbourhood. The bits of ``kept_bands`` tell which buckets the node stays
+    in, and those of ``bands`` which of them lie in this neighbourhood.
     """
     entries = texts.select("node", F.posexplode("keys").alias("band", "key"))
     buckets = entries.groupBy("key").agg(F.min("node").alias("anchor"), F.count("*").alias("n"))
-    shared = checkpointed(buckets.where("n > 1"))
-    anchored = balanced_join(entries, shared, "key", "inner", "n", "node")
-    own = Window.partitionBy("node")
-    members = checkpointed(
-        anchored.withColumn("crowding", F.row_number().over(own.orderBy(F.desc("n"), "band")))
+    shared, own = checkpointed(buckets.where("n > 1")), Window.partitionBy("node")
+    anchored = checkpointed(
+        balanced_join(entries, shared, "key", "inner", "n", "node")
+        .withColumn("crowding", F.row_number().over(own.orderBy(F.desc("n"), "band")))
         .where(F.col("crowding") > settings.spare_bands)
         .groupBy("anchor", "node")
         .agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands"))
         .withColumn("kept_bands", F.bit_or("bands").over(own))
+        .withColumn("lowest", F.min("anchor").over(own))
+    )
+    # The buckets of one lowest node move together, to the lowest node that any member meets.
+    homes = anchored.groupBy("anchor").agg(F.min("lowest").alias("home"), F.count("*").alias("n"))
+    return checkpointed(
+        balanced_join(anchored, checkpointed(homes), "anchor", "inner", "n", "node")
         .join(texts.select("node", "digest", "n_copies", "size"), "node")
+        .groupBy("home", "node", "kept_bands", "digest", "n_copies", "size")
+        .agg(F.bit_or("bands").alias("bands"))
     )
-    n = F.count("*")
-    wanted = F.ceil(F.greatest(n / settings.block_texts, F.sum("size") / settings.block_bytes))
-    sizes = members.groupBy("anchor").agg(n.alias("n"), F.least(wanted, n).alias("n_blocks"))
-    sized = balanced_join(members, checkpointed(sizes), "anchor", "inner", "n", "node")
-    return sized.drop("n", "size")
 
 
-def _link_tile(tile: pa.Table, settings: JoinSettings, needed: dict[int, int]) -> pa.Table:
+def _in_blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add each member's ``block``, and ``n_facing``: how many of the first blocks it has to meet.
+
+    The blocks of a neighbourhood's largest ``core`` come last, and don't meet each other.
+    """
+
+    def n_blocks(n: Column, size: Column) -> Column:
+        return F.least(n, F.ceil(F.greatest(n / settings.block_texts, size / settings.block_bytes)))
+
+    parts = members.groupBy("home", "core").agg(
+        F.count("*").alias("n"), F.sum("size").alias("size")
+    )
+    main = F.max(F.when(F.col("core").isNotNull(), F.struct("n", "size", "core")))
+    n_inside, size_inside = F.zeroifnull(main["n"]), F.zeroifnull(main["size"])
+    layouts = parts.groupBy("home").agg(
+        F.sum("n").alias("n_members"),
+        main["core"].alias("main"),
+        n_blocks(n_inside, size_inside).alias("n_inner"),
+        n_blocks(F.sum("n") - n_inside, F.sum("size") - size_inside).alias("n_outer"),
+    )
+    is_inner, draw = F.col("core") == F.col("main"), F.xxhash64("node")
+    n_inner, n_outer = F.col("n_inner"), F.col("n_outer")
+    block = F.when(is_inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
+    n_facing = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
+    laid_out = balanced_join(members, checkpointed(layouts), "home", "inner", "n_members", "node")
+    return laid_out.select(*members.columns, block.alias("block"), n_facing.alias("n_facing"))
+
+
+def _by_group(rows: DataFrame, keys: list[str], work: Callable, schema: str) -> DataFrame:
+    # The groups cost far more than their bytes suggest, so Spark is not to merge these partitions.
+    dealt = rows.repartition(shuffle_width(rows.sparkSession), *keys)
+    return dealt.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
+
+
+def _cores(crowded: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Rows (node, core). Each block finds its own consensus, and equal ones name the same core."""
+
+    def core_of(block: pa.Table) -> pa.Table:
+        shingled = _shingled(block["text"].to_pylist(), settings)
+        name, is_near = near_consensus(*shingled, (1 + settings.ratio) / 2)
+        return pa.table({"node": block["node"], "core": np.full(len(block), name)}).filter(is_near)
+
+    blocks = crowded.select("home", "block", "node", "text")
+    found = _by_group(blocks, ["home", "block"], core_of, "node long, core long")
+    return found.groupBy("node").agg(F.min("core").alias("core"))
+
+
+def _core_forests(members: DataFrame) -> DataFrame:
+    """What ``_link_tile`` would return for the pairs inside the cores."""
+    inside = members.select("core", "node", "n_copies").dropna().distinct()
+    totals = inside.groupBy("core").agg(
+        F.min("node").alias("other"), F.sum("n_copies").alias("n_docs"), F.count("*").alias("n")
+    )
+    linked = balanced_join(
+        inside, checkpointed(totals.where("n > 1")), "core", "inner", "n", "node"
+    )
+    return linked.selectExpr("node", "other", "n_docs - n_copies AS n_links")
+
+
+def _link_tile(settings: JoinSettings, needed: dict[int, int], tile: pa.Table) -> pa.Table:
     """Rows (node, other, n_links) for the tile's linked nodes; ``other`` is the root of each."""
     tile = tile.sort_by("node")
-    nodes, bands, kept_bands, blocks, n_copies = (
-        tile[name].to_numpy() for name in ("node", "bands", "kept_bands", "block", "n_copies")
-    )
-    is_candidate = np.triu(bands[:, None] & bands != 0, 1)
+    names = ("node", "bands", "kept_bands", "block", "core", "n_copies")
+    nodes, bands, kept_bands, blocks, cores, n_copies = (tile[name].to_numpy() for name in names)
+    is_candidate = np.triu((bands[:, None] & bands != 0) & (cores[:, None] != cores), 1)
     if tile["low_block"][0] != tile["high_block"][0]:
         is_candidate &= blocks[:, None] != blocks
     candidates = np.argwhere(is_candidate)
 
-    shingled, signed, keys = _sign(tile["text"].to_pylist(), settings)
+    shingled = _shingled(tile["text"].to_pylist(), settings)
+    signed = signatures(*shingled, settings.n_hashes)
     # A node shares no key in the bands that it has left.
-    keys = np.where(kept_bands[:, None] >> np.arange(settings.bands) & 1, keys, nodes[:, None])
-    survivors = []
+    is_kept = kept_bands[:, None] >> np.arange(settings.bands) & 1
+    keys, survivors = np.where(is_kept, band_keys(signed, settings.bands), nodes[:, None]), []
     for pairs in np.array_split(candidates, len(candidates) // _PAIRS_AT_ONCE + 1):
         # A pair may meet in several neighbourhoods. It counts in that of its first shared band.
-        first_band = (keys[pairs[:, 0]] == keys[pairs[:, 1]]).argmax(axis=1)
-        survivors.append(prune(signed, pairs[bands[pairs[:, 0]] >> first_band & 1 == 1], needed))
-    threshold = Fraction(settings.threshold).limit_denominator()
-    links = ShingleSets(*shingled).similar(np.concatenate(survivors), threshold)
+        is_shared = keys[pairs[:, 0]] == keys[pairs[:, 1]]
+        is_owned = is_shared.any(axis=1) & (bands[pairs[:, 0]] >> is_shared.argmax(axis=1) & 1 == 1)
+        survivors.append(prune(signed, pairs[is_owned], needed))
+    links = ShingleSets(*shingled).similar(np.concatenate(survivors), settings.ratio)
 
     n_links = np.zeros(len(nodes), np.int64)
     np.add.at(n_links, links.ravel(), n_copies[links[:, ::-1]].ravel())
@@ -143,24 +219,33 @@ def _link_tile(tile: pa.Table, settings: JoinSettings, needed: dict[int, int]) -
     return forest.filter(n_links > 0)
 
 
-def _forests(docs: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
-    n_hashes = settings.bands * settings.hashes_per_band
-    needed = fewest_matches(n_hashes, settings.threshold, settings.tolerance)
-    bodies = docs.select(_digest(), utf8().alias("text")).dropDuplicates(["digest"])
-    tile = ["anchor", "low_block", "high_block"]
+def _tile_forests(blocked: DataFrame, settings: JoinSettings) -> DataFrame:
+    tile = ["home", "low_block", "high_block"]
     tiled = (
-        members.join(bodies, "digest")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        blocked.where("n_facing > 0")
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_facing") - 1)))
         .withColumn("low_block", F.least("block", "facing"))
         .withColumn("high_block", F.greatest("block", "facing"))
-        .select(*tile, "node", "bands", "kept_bands", "block", "n_copies", "text")
-    )
-    # Tiles cost far more than their bytes suggest, so Spark is not to merge these partitions.
-    dealt = tiled.repartition(shuffle_width(docs.sparkSession), *tile)
-    return dealt.groupBy(*tile).applyInArrow(
-        lambda rows: _link_tile(rows, settings, needed), "node long, other long, n_links long"
+        .withColumn("core", F.coalesce("core", "node"))
+        .select(*tile, "node", "bands", "kept_bands", "block", "core", "n_copies", "text")
     )
+    needed = fewest_matches(settings.n_hashes, settings.threshold, settings.tolerance)
+    link = partial(_link_tile, settings, needed)
+    return _by_group(tiled, tile, link, "node long, other long, n_links long")
+
+
+def _forests(docs: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Rows (node, other, n_links) that together span all classes and count every link once."""
+    bodies = docs.select(_digest(), utf8().alias("text")).dropDuplicates(["digest"])
+    blocked = _in_blocks(members.withColumn("core", F.lit(None).cast("long")), settings)
+    crowded = blocked.where(F.col("n_facing") > _FEW_BLOCKS)
+    if crowded.count() == 0:
+        return _tile_forests(blocked.join(bodies, "digest"), settings)
+    bodies = staged(bodies.join(members, "digest", "left_semi"), "bodies")
+    cores = _cores(crowded.join(bodies, "digest"), settings)
+    members = checkpointed(members.join(cores, "node", "left"))
+    between = _tile_forests(_in_blocks(members, settings).join(bodies, "digest"), settings)
+    return between.unionByName(_core_forests(members))
 
 
 def _duplicated_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:

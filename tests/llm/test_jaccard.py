@@ -65,6 +65,14 @@ def test_a_passage_in_every_text_sends_next_to_none_of_them_to_tiles(spark):
     assert members.count() < 30
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_link_tile", lambda *_: 1 / 0)
+    docs = documents(
+        spark, [f"{with_word_changed(prose(1, 150), n % 150)} {n}" for n in range(6000)]
+    )
+    assert jaccard_join(docs).groupBy("class_id", "n_links").count().collect() == [(0, 5999, 6000)]
+
+
 def test_one_row_of_each_class_stays_even_with_repeated_and_null_ids(spark):
     near = with_word_changed(prose(1, 200), 9)
     cases = [
