@@ -83,13 +83,14 @@ def _least_count(counted: DataFrame, max_rows: int) -> int:
     return int(histogram["n"].to_numpy()[too_many].max(initial=0)) + 1
 
 
-def _vocabulary(targets: DataFrame, min_count: int, max_words: int) -> Vocabulary:
-    words = partial_counts(
-        targets, lambda texts: split_words(texts, ALPHANUMERIC).hashes.view("i8")
-    )
-    totals = words.groupBy("key").agg(F.sum("n").alias("n"))
-    frequent = staged(totals.where(F.col("n") >= min_count), "words")
-    chosen = frequent.where(F.col("n") >= _least_count(frequent, max_words)).select("key").toArrow()
+def _vocabulary(targets: DataFrame, min_share: float) -> Vocabulary:
+    def words_of(texts: list[bytes]) -> np.ndarray:
+        return split_words(texts, ALPHANUMERIC).hashes.view(np.int64)
+
+    totals = partial_counts(targets, words_of).groupBy("key").agg(F.sum("n").alias("n"))
+    words = staged(totals, "words")
+    least = max(2, min_share * (words.agg(F.sum("n")).first()[0] or 0))
+    chosen = words.where(F.col("n") >= least).select("key").toArrow()
     return Vocabulary(pd.Index(np.sort(chosen["key"].to_numpy())))
 
 
@@ -118,18 +119,18 @@ def _by_token(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def fit_matched_models(
-    docs: DataFrame, is_target: Column, min_count: int = 2, max_words: int = 2**18
+    docs: DataFrame, is_target: Column, min_share: float = 1e-6
 ) -> MatchedModels:
     """Count the target model on the rows where ``is_target`` holds, and the background on all.
 
-    The vocabulary is the words seen ``min_count`` times in the target. Where that would be more
-    than ``max_words``, the count is raised. Every other word is counted too, as the unknown token.
-    A null ``is_target`` is false, and repeated rows count each time. Without target rows all words
+    The vocabulary is the words that recur in the target and make up ``min_share`` of it, so there
+    are never more than ``1 / min_share``. Every other word is counted too, as the unknown token. A
+    null ``is_target`` is false, and repeated rows count each time. Without target rows all words
     are unknown and the target model is uniform.
     """
     spark = docs.sparkSession
     marked = docs.select("text", F.coalesce(is_target, F.lit(False)).alias("is_target"))
-    words = _vocabulary(marked.where("is_target"), min_count, max_words)
+    words = _vocabulary(marked.where("is_target"), min_share)
     vocabulary, size = ship(spark, words), words.size
     grams = _count_grams(marked, vocabulary)
 

@@ -75,10 +75,10 @@ def test_texts_like_the_target_score_lowest(spark):
     assert max(row["score"] for row in scores[::2]) < min(row["score"] for row in scores[1::2])
 
 
-def test_a_full_vocabulary_raises_the_count_that_words_need(spark):
-    texts = ["a a a a b b b c c c d d"] * 1
+def test_words_below_the_share_are_unknown(spark):
+    texts = ["a a a a b b b c c c d d"]
     docs = documents(spark, texts)
-    result = score_cross_entropy(docs, fit_matched_models(docs, F.lit(True), max_words=2))
+    result = score_cross_entropy(docs, fit_matched_models(docs, F.lit(True), min_share=0.3))
     assert_scores(result, plain_scores([0], texts, [True], min_count=4))
 
 
