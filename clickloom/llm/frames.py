@@ -17,7 +17,6 @@ from clickloom.runtime.session import shuffle_width
 
 # Helpers get about this much text at a time, so that their arrays stay small.
 SLICE_BYTES = 2**21
-MAX_BROADCAST_BYTES = 2**24
 _KEYS_PER_FLUSH = 2**22
 
 
@@ -117,15 +116,16 @@ def balanced_join(
 ) -> DataFrame:
     """Join rows to a stored table of scalars with one row per key, however hot a key is.
 
-    ``weight`` is the lookup's column that tells how many rows have the key. A lookup that measures
-    small is broadcast. Otherwise each key is dealt over as many tasks as its share calls for, by
-    the hash of ``spread_by``. ``how`` must not keep unmatched lookup rows.
+    ``weight`` is the lookup's column that tells how many rows have the key. The lookup is measured,
+    and broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise each key is
+    dealt over as many tasks as its share calls for, by the hash of ``spread_by``. ``how`` must not
+    keep unmatched lookup rows.
     """
     sized = [name for name, kind in lookup.dtypes if kind in ("string", "binary")]
     row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in sized), F.lit(0))
     measures = lookup.agg(F.sum(row_bytes + 16 * len(lookup.columns)), F.sum(weight))
     n_bytes, total = measures.fillna(0).first()
-    if n_bytes <= MAX_BROADCAST_BYTES:
+    if n_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(lookup), key, how)
 
     width = shuffle_width(rows.sparkSession)

@@ -21,8 +21,7 @@ def test_helper_runs_once_though_its_result_is_filtered_and_kept(spark):
     assert [(row["doc_id"], row["n"]) for row in rows_of(long)] == [(1, 3)]
 
 
-def test_large_lookup_spreads_a_hot_key_and_loses_no_row(spark, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+def test_large_lookup_spreads_a_hot_key_and_loses_no_row(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")

@@ -2,12 +2,12 @@
 
 import random
 from collections import Counter
-from dataclasses import replace
 
 import pytest
 
-from clickloom.llm import frames, jaccard
+from clickloom.llm import jaccard
 from clickloom.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_join
+from clickloom.runtime.session import session_setting
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clashes, with_word_changed
 
 
@@ -49,14 +49,14 @@ def texts():
     return everything
 
 
-@pytest.mark.parametrize("is_cramped", [False, True])
-def test_classes_and_link_counts_are_those_of_all_pairs(spark, texts, is_cramped, monkeypatch):
-    settings = JoinSettings()
-    if is_cramped:
-        settings = replace(settings, block_texts=16, block_bytes=10**6)
-        monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+@pytest.mark.parametrize(
+    ("settings", "max_broadcast"),
+    [(JoinSettings(), "10m"), (JoinSettings(block_texts=16, block_bytes=10**6), "-1")],
+)
+def test_classes_and_link_counts_are_those_of_all_pairs(spark, texts, settings, max_broadcast):
     docs = with_clashes(documents(spark, texts), "keys", "class_id", "size")
-    assert rows_of(jaccard_join(docs, settings)) == plain_classes(texts)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", max_broadcast):
+        assert rows_of(jaccard_join(docs, settings)) == plain_classes(texts)
 
 
 def test_a_passage_in_every_text_sends_next_to_none_of_them_to_tiles(spark):
