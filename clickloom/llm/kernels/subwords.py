@@ -65,13 +65,13 @@ def _word_buckets(
 
 
 def bag_of_features(text: bytes, settings: SubwordSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct buckets of a text, and the share of its features that falls into each."""
+    """The distinct buckets of a text, and how often each counts. A sample holds many of these."""
     points, offsets = _characters([text], settings)
     words, _ = _word_buckets([text], settings)
     grams = _gram_buckets(points, 0, offsets[-1], settings)
     features = np.concatenate([words.repeat(settings.word_weight), *grams])
     buckets, counts = np.unique(features, return_counts=True)
-    return buckets, (counts / len(features)).astype(np.float32)
+    return buckets, counts.astype(np.min_scalar_type(counts.max()))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -120,7 +120,8 @@ def fit_subwords(
     epochs = max(settings.epochs, -(-settings.min_steps // len(bags))) if bags else 0
     visits = [text_no for _ in range(epochs) for text_no in random.permutation(len(bags))]
     for step, text_no in enumerate(visits):
-        buckets, shares = bags[text_no]
+        buckets, counts = bags[text_no]
+        shares = counts / np.float32(counts.sum())
         used = vectors.take(buckets, axis=0)
         average = shares @ used
         error = _softmax(average @ output + bias)

@@ -152,8 +152,8 @@ def test_subword_scores_use_the_features_that_training_uses():
     model = subwords.fit_subwords(texts, np.array([0, 1] * 4), shape)
     texts += [b"", "漢字 é".encode(), prose(9, 30_000).encode()]
     for text, found in zip(texts, model.probabilities(texts)):
-        buckets, shares = subwords.bag_of_features(text, shape)
-        bad, good = shares @ model.logits[buckets] + model.bias
+        buckets, counts = subwords.bag_of_features(text, shape)
+        bad, good = counts / counts.sum() @ model.logits[buckets] + model.bias
         assert found == pytest.approx(1 / (1 + math.exp(bad - good)), abs=1e-6)
 
 
