@@ -18,6 +18,7 @@ from clickloom.runtime.session import shuffle_width
 # Helpers get about this much text at a time, so that their arrays stay small.
 SLICE_BYTES = 2**21
 _KEYS_PER_FLUSH = 2**22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: str = "text") -> Column:
@@ -65,10 +66,20 @@ def slices(texts: pa.Array, *others: pa.Array) -> Iterator[list[list]]:
         yield [column.slice(start, size).to_pylist() for column in (texts, *others)]
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, cut Arrow batches at two slices instead of 64 MB.
+
+    Each batch is held several times over, outside the heap that an executor is sized by.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(2 * SLICE_BYTES))
+
+
 def annotate(
     docs: DataFrame, helper: Callable[..., Sequence], schema: str, *others: Column
 ) -> DataFrame:
     """Add the columns of ``schema`` that ``helper(texts, *others)`` returns, with no shuffle."""
+    _prefer_small_batches(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -92,6 +103,7 @@ def partial_counts(
 
     Millions of occurrences are counted inside the task before a row is made for any.
     """
+    _prefer_small_batches(docs.sparkSession)
 
     def counted(waiting: list[np.ndarray]) -> list[pa.RecordBatch]:
         keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
