@@ -6,8 +6,10 @@
    passages.
 3. Buckets with nodes in common are gathered into *neighbourhoods*. A text then travels once or
    twice, not to each of its buckets, and most texts travel nowhere.
-4. In a huge neighbourhood, the nodes within half the allowed distance of its consensus form a
-   *core*. By the triangle inequality they are all linked, so their pairs are never looked at.
+4. A huge neighbourhood is cut apart by an exact prefix filter, which scatters texts that share
+   no more than a template. In a part that is still huge, the nodes within half the allowed distance
+   of its consensus form a *core*. By the triangle inequality they are all linked, so their pairs
+   are never looked at.
 5. The rest is cut into blocks of bounded size, and each pair of blocks is a *tile*. There the
    candidates' MinHash values are compared a few at a time, pairs that have next to no chance of
    reaching the threshold are dropped, and the others are measured exactly.
@@ -37,12 +39,15 @@ from clickloom.llm.kernels.minhash import (
     signatures,
 )
 from clickloom.llm.kernels.words import SPACED_LOWER, shingles, split_words
+from clickloom.llm.prefix_filter import LISTING_SCHEMA, list_shingles, split_by_prefix
 from clickloom.runtime.session import shuffle_width
 from clickloom.runtime.storage import checkpointed, staged
 
 _PAIRS_AT_ONCE = 2**14
-# With more blocks than this, a neighbourhood is worth searching for a core.
+# With more blocks than this, a neighbourhood is worth cutting apart and searching for a core.
 _FEW_BLOCKS = 8
+# Loners needn't meet each other either, so they form a core of this name that holds no link.
+_LONERS = -1
 
 
 @dataclass(frozen=True)
@@ -166,6 +171,28 @@ def _by_group(rows: DataFrame, keys: list[str], work: Callable, schema: str) ->
     return dealt.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
 
 
+def _is_crowded() -> Column:
+    return F.col("n_facing") > _FEW_BLOCKS
+
+
+def _cut_apart(crowded: DataFrame, bodies: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The members that may have a link among the crowded ones, with a ``home`` for each part."""
+
+    def listing(block: pa.Table) -> pa.Table:
+        shingled = _shingled(block["text"].to_pylist(), settings)
+        return list_shingles(block["node"].to_numpy(), *shingled)
+
+    once = crowded.groupBy("node", "digest").agg(F.min(F.struct("home", "block")).alias("first"))
+    blocks = once.join(bodies, "digest").select("first.*", "node", "text")
+    listings = _by_group(blocks, ["home", "block"], listing, LISTING_SCHEMA)
+    return (
+        crowded.join(split_by_prefix(listings, settings.ratio), "node")
+        .withColumn("home", F.xxhash64("home", "part"))
+        .withColumn("core", F.when(F.col("is_loner"), _LONERS))
+        .select(*crowded.columns)
+    )
+
+
 def _cores(crowded: DataFrame, settings: JoinSettings) -> DataFrame:
     """Rows (node, core). Each block finds its own consensus, and equal ones name the same core."""
 
@@ -181,7 +208,7 @@ def _cores(crowded: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _core_forests(members: DataFrame) -> DataFrame:
     """What ``_link_tile`` would return for the pairs inside the cores."""
-    inside = members.select("core", "node", "n_copies").dropna().distinct()
+    inside = members.where(F.col("core") != _LONERS).select("core", "node", "n_copies").distinct()
     totals = inside.groupBy("core").agg(
         F.min("node").alias("other"), F.sum("n_copies").alias("n_docs"), F.count("*").alias("n")
     )
@@ -238,12 +265,17 @@ def _forests(docs: DataFrame, members: DataFrame, settings: JoinSettings) -> Dat
     """Rows (node, other, n_links) that together span all classes and count every link once."""
     bodies = docs.select(_digest(), utf8().alias("text")).dropDuplicates(["digest"])
     blocked = _in_blocks(members.withColumn("core", F.lit(None).cast("long")), settings)
-    crowded = blocked.where(F.col("n_facing") > _FEW_BLOCKS)
+    crowded = blocked.where(_is_crowded())
     if crowded.count() == 0:
         return _tile_forests(blocked.join(bodies, "digest"), settings)
     bodies = staged(bodies.join(members, "digest", "left_semi"), "bodies")
-    cores = _cores(crowded.join(bodies, "digest"), settings)
-    members = checkpointed(members.join(cores, "node", "left"))
+    members = blocked.where(~_is_crowded()).unionByName(_cut_apart(crowded, bodies, settings))
+    members = checkpointed(members.drop("block", "n_facing"))
+
+    crowded = _in_blocks(members, settings).where(_is_crowded())
+    cores = _cores(crowded.join(bodies, "digest"), settings).withColumnRenamed("core", "found")
+    members = members.join(cores, "node", "left").withColumn("core", F.coalesce("found", "core"))
+    members = checkpointed(members.drop("found"))
     between = _tile_forests(_in_blocks(members, settings).join(bodies, "digest"), settings)
     return between.unionByName(_core_forests(members))
 

@@ -63,7 +63,7 @@ def prune(signed: np.ndarray, pairs: np.ndarray, needed: dict[int, int]) -> np.n
     return pairs
 
 
-def _memberships(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def memberships(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct shingles, and the distinct pairs of a text's and a shingle's number."""
     codes, distinct = pd.factorize(shingles)
     return distinct, *np.divmod(pd.unique(owners(offsets) * len(distinct) + codes), len(distinct))
@@ -73,7 +73,7 @@ def near_consensus(
     shingles: np.ndarray, offsets: np.ndarray, threshold: Fraction
 ) -> tuple[int, np.ndarray]:
     """A hash of the shingles that most texts have, and which texts are that similar to them."""
-    distinct, text, code = _memberships(shingles, offsets)
+    distinct, text, code = memberships(shingles, offsets)
     is_common = 2 * np.bincount(code) > len(offsets) - 1
     shared = np.bincount(text[is_common[code]], minlength=len(offsets) - 1)
     union = np.bincount(text) + is_common.sum() - shared
@@ -85,7 +85,7 @@ class ShingleSets:
     """The shingle sets of a bounded group of texts, as bit rows over the shingles they share."""
 
     def __init__(self, shingles: np.ndarray, offsets: np.ndarray) -> None:
-        _, text, code = _memberships(shingles, offsets)
+        _, text, code = memberships(shingles, offsets)
         is_shared = np.bincount(code) > 1
         self._sizes = np.bincount(text)
         text, column = text[is_shared[code]], np.cumsum(is_shared)[code[is_shared[code]]] - 1

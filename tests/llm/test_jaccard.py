@@ -73,6 +73,31 @@ def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch)
     assert jaccard_join(docs).groupBy("class_id", "n_links").count().collect() == [(0, 5999, 6000)]
 
 
+@pytest.fixture
+def tile_rows(spark, monkeypatch):
+    """Counts the texts that tiles read."""
+    counter, link_tile = spark.sparkContext.accumulator(0), jaccard._link_tile
+
+    def counted(settings, needed, tile):
+        counter.add(len(tile))
+        return link_tile(settings, needed, tile)
+
+    monkeypatch.setattr(jaccard, "_link_tile", counted)
+    return counter
+
+
+def test_texts_on_one_template_meet_only_their_possible_partners(spark, tile_rows):
+    template = prose(0, 124)
+    # Neither kind is linked to its like, but the second is linked to the bare template.
+    filled = [f"{template} {prose(n, 45)}" for n in range(1, 700)]
+    signed = [f"{template} by{n} {prose(n, 19)}" for n in range(700, 1200)]
+    edited = [with_word_changed(text, 160) for text in filled[::2]]
+    texts = [*filled, *signed, *edited, template]
+    found = jaccard_join(documents(spark, texts), JoinSettings(block_texts=32))
+    assert rows_of(found) == plain_classes(texts)
+    assert 0 < tile_rows.value < 2 * len(texts)
+
+
 def test_one_row_of_each_class_stays_even_with_repeated_and_null_ids(spark):
     near = with_word_changed(prose(1, 200), 9)
     cases = [
