@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.frames import balanced_join
-from clickloom.runtime.storage import checkpointed
+from clickloom.runtime.storage import checkpointed, staged
 
 
 def _lowest_around(arcs: DataFrame) -> DataFrame:
@@ -22,7 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     high, low = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     reverse = F.col("other").alias("node"), F.col("node").alias("other")
     while True:
-        edges = checkpointed(links.where("node != other").select(high, low).distinct())
+        # A checkpoint would keep its plan's size estimate, which every join squares. After a dozen
+        # passes that number is too long to compute with. A written table has its true size.
+        edges = staged(links.where("node != other").select(high, low).distinct(), "edges")
         arcs = edges.select(F.inline(F.array(F.struct("node", "other"), F.struct(*reverse))))
         around = _lowest_around(arcs)
         if around.where("lowest < node AND degree > 1").count() == 0:

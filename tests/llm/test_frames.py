@@ -53,3 +53,8 @@ def test_components_of_two_long_chains(spark, links):
     )
     chains = [{node for link in part for node in link} for part in (links[:19], links[19:])]
     assert dict(found.collect()) == {node: min(chain) for chain in chains for node in chain}
+
+
+def test_a_chain_that_takes_fifteen_passes_comes_to_an_end(spark):
+    chain = spark.range(20_000).selectExpr("id AS node", "id + 1 AS other")
+    assert connected_components(chain).groupBy("component").count().collect() == [(0, 20_001)]
