@@ -9,7 +9,7 @@
 4. A huge neighbourhood is cut apart by an exact prefix filter, which scatters texts that share
    no more than a template. In a part that is still huge, the nodes within half the allowed distance
    of its consensus form a *core*. By the triangle inequality they are all linked, so their pairs
-   are never looked at.
+   are never looked at. Where only classes are wanted, any connected nodes will do as a core.
 5. The rest is cut into blocks of bounded size, and each pair of blocks is a *tile*. There the
    candidates' MinHash values are compared a few at a time, pairs that have next to no chance of
    reaching the threshold are dropped, and the others are measured exactly.
@@ -17,6 +17,7 @@
    are joined into classes.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -140,7 +141,8 @@ def _neighbourhoods(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 def _in_blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Add each member's ``block``, and ``n_facing``: how many of the first blocks it has to meet.
 
-    The blocks of a neighbourhood's largest ``core`` come last, and don't meet each other.
+    The blocks of a neighbourhood's largest ``core`` follow the ``n_outer`` others, and don't meet
+    each other.
     """
 
     def n_blocks(n: Column, size: Column) -> Column:
@@ -162,7 +164,8 @@ def _in_blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
     block = F.when(is_inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
     n_facing = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
     laid_out = balanced_join(members, checkpointed(layouts), "home", "inner", "n_members", "node")
-    return laid_out.select(*members.columns, block.alias("block"), n_facing.alias("n_facing"))
+    layout = block.alias("block"), n_facing.alias("n_facing"), "n_outer"
+    return laid_out.select(*members.columns, *layout)
 
 
 def _by_group(rows: DataFrame, keys: list[str], work: Callable, schema: str) -> DataFrame:
@@ -172,7 +175,7 @@ def _by_group(rows: DataFrame, keys: list[str], work: Callable, schema: str) ->
 
 
 def _is_crowded() -> Column:
-    return F.col("n_facing") > _FEW_BLOCKS
+    return F.col("n_outer") > _FEW_BLOCKS
 
 
 def _cut_apart(crowded: DataFrame, bodies: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -193,17 +196,24 @@ def _cut_apart(crowded: DataFrame, bodies: DataFrame, settings: JoinSettings) ->
     )
 
 
-def _cores(crowded: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Rows (node, core). Each block finds its own consensus, and equal ones name the same core."""
+def _with_cores(members: DataFrame, cores: DataFrame) -> DataFrame:
+    """The members, stored, with the new ``core`` of those nodes that have a row (node, core)."""
+    joined = members.join(cores.toDF("node", "found"), "node", "left")
+    return checkpointed(joined.withColumn("core", F.coalesce("found", "core")).drop("found"))
+
+
+def _linked_cores(members: DataFrame, bodies: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Set cores of linked nodes. Each block finds its consensus, and equal ones name one core."""
 
     def core_of(block: pa.Table) -> pa.Table:
         shingled = _shingled(block["text"].to_pylist(), settings)
         name, is_near = near_consensus(*shingled, (1 + settings.ratio) / 2)
         return pa.table({"node": block["node"], "core": np.full(len(block), name)}).filter(is_near)
 
-    blocks = crowded.select("home", "block", "node", "text")
+    crowded = _in_blocks(members, settings).where(_is_crowded())
+    blocks = crowded.join(bodies, "digest").select("home", "block", "node", "text")
     found = _by_group(blocks, ["home", "block"], core_of, "node long, core long")
-    return found.groupBy("node").agg(F.min("core").alias("core"))
+    return _with_cores(members, found.groupBy("node").agg(F.min("core")))
 
 
 def _core_forests(members: DataFrame) -> DataFrame:
@@ -246,11 +256,24 @@ def _link_tile(settings: JoinSettings, needed: dict[int, int], tile: pa.Table) -
     return forest.filter(n_links > 0)
 
 
-def _tile_forests(blocked: DataFrame, settings: JoinSettings) -> DataFrame:
+def _all_blocks() -> Column:
+    return F.when(F.col("n_facing") > 0, F.sequence(F.lit(0), F.col("n_facing") - 1))
+
+
+def _some_blocks() -> Column:
+    """The outer blocks meet along a binary tree, and share the core's blocks among them."""
+    block, n_outer = F.col("block"), F.col("n_outer")
+    tree = F.array(F.expr("(block - 1) DIV 2"), 2 * block + 1, 2 * block + 2)
+    share = F.array_remove(F.sequence(block, F.col("n_facing") - 1, n_outer), block)
+    from_outside = F.concat(F.filter(tree, lambda other: other < n_outer), share)
+    return F.when(block < n_outer, from_outside).otherwise(F.array(block % n_outer))
+
+
+def _tile_forests(blocked: DataFrame, facing: Column, settings: JoinSettings) -> DataFrame:
+    """The results of ``_link_tile`` where each block meets those of the array ``facing``."""
     tile = ["home", "low_block", "high_block"]
     tiled = (
-        blocked.where("n_facing > 0")
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_facing") - 1)))
+        blocked.withColumn("facing", F.explode(facing))
         .withColumn("low_block", F.least("block", "facing"))
         .withColumn("high_block", F.greatest("block", "facing"))
         .withColumn("core", F.coalesce("core", "node"))
@@ -261,32 +284,49 @@ def _tile_forests(blocked: DataFrame, settings: JoinSettings) -> DataFrame:
     return _by_group(tiled, tile, link, "node long, other long, n_links long")
 
 
-def _forests(docs: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Rows (node, other, n_links) that together span all classes and count every link once."""
+def _connected_cores(members: DataFrame, bodies: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Grow cores of connected nodes, for as long as each pass halves the crowded nodes outside.
+
+    A pass takes one tile per block, so the fewer nodes are left, the more of the core each meets.
+    """
+    n_before = math.inf
+    while True:
+        crowded = _in_blocks(members, settings).where(_is_crowded())
+        n_outside = crowded.where("block < n_outer").count()
+        if not 0 < n_outside <= n_before / 2:
+            return members
+        found = _tile_forests(crowded.join(bodies, "digest"), _some_blocks(), settings)
+        known = members.where(F.col("core") != _LONERS).selectExpr("node", "core AS other")
+        cores = connected_components(found.drop("n_links").unionByName(known))
+        members, n_before = _with_cores(members, cores), n_outside
+
+
+def _forests(
+    docs: DataFrame, members: DataFrame, settings: JoinSettings, find_cores: Callable
+) -> DataFrame:
+    """Rows (node, other, n_links) that together span all classes.
+
+    They count every link once, provided that all pairs within each of the cores are linked.
+    """
     bodies = docs.select(_digest(), utf8().alias("text")).dropDuplicates(["digest"])
     blocked = _in_blocks(members.withColumn("core", F.lit(None).cast("long")), settings)
     crowded = blocked.where(_is_crowded())
     if crowded.count() == 0:
-        return _tile_forests(blocked.join(bodies, "digest"), settings)
+        return _tile_forests(blocked.join(bodies, "digest"), _all_blocks(), settings)
     bodies = staged(bodies.join(members, "digest", "left_semi"), "bodies")
-    members = blocked.where(~_is_crowded()).unionByName(_cut_apart(crowded, bodies, settings))
-    members = checkpointed(members.drop("block", "n_facing"))
+    parted = blocked.where(~_is_crowded()).unionByName(_cut_apart(crowded, bodies, settings))
+    cored = find_cores(checkpointed(parted.select(*members.columns, "core")), bodies, settings)
+    blocked = _in_blocks(cored, settings).join(bodies, "digest")
+    return _tile_forests(blocked, _all_blocks(), settings).unionByName(_core_forests(cored))
 
-    crowded = _in_blocks(members, settings).where(_is_crowded())
-    cores = _cores(crowded.join(bodies, "digest"), settings).withColumnRenamed("core", "found")
-    members = members.join(cores, "node", "left").withColumn("core", F.coalesce("found", "core"))
-    members = checkpointed(members.drop("found"))
-    between = _tile_forests(_in_blocks(members, settings).join(bodies, "digest"), settings)
-    return between.unionByName(_core_forests(members))
 
-
-def _duplicated_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _duplicated_texts(docs: DataFrame, settings: JoinSettings, find_cores: Callable) -> DataFrame:
     """Rows (digest, n_copies, n_links, class_id, leads) for the texts with a copy or a link.
 
     Each class has one text that ``leads``: that of its lowest id.
     """
     texts = _distinct_texts(docs, settings)
-    forests = checkpointed(_forests(docs, _neighbourhoods(texts, settings), settings))
+    forests = checkpointed(_forests(docs, _neighbourhoods(texts, settings), settings, find_cores))
     linked = checkpointed(
         forests.groupBy("node")
         .agg(F.sum("n_links").alias("n_near"))
@@ -325,7 +365,7 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     texts form one class. Rows that share an id are still separate documents.
     """
     rows = docs.select("doc_id", _digest())
-    duplicated = checkpointed(_duplicated_texts(docs, settings).drop("leads"))
+    duplicated = checkpointed(_duplicated_texts(docs, settings, _linked_cores).drop("leads"))
     return balanced_join(rows, duplicated, "digest", "left", "n_copies", "doc_id").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
@@ -335,8 +375,12 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Of each class of ``jaccard_join``, exactly one row of lowest id, with all its columns."""
-    followers = _duplicated_texts(docs, settings).where("NOT leads").select("digest")
+    """Of each class of ``jaccard_join``, exactly one row of lowest id, with all its columns.
+
+    No links need counting here, so the texts of a huge class aren't compared once it is connected.
+    """
+    duplicated = _duplicated_texts(docs, settings, _connected_cores)
+    followers = duplicated.where("NOT leads").select("digest")
     lowest = F.min_by("row", F.struct(F.isnull("row.doc_id"), "row.doc_id")).alias("row")
     originals = pack(docs, _digest()).groupBy("digest").agg(lowest)
     return originals.join(followers, "digest", "left_anti").select("row.*")

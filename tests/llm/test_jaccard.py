@@ -98,6 +98,16 @@ def test_texts_on_one_template_meet_only_their_possible_partners(spark, tile_row
     assert 0 < tile_rows.value < 2 * len(texts)
 
 
+def test_a_loose_crowd_is_dropped_without_meeting_all_its_blocks(spark, tile_rows):
+    chooser, settings = random.Random(5), JoinSettings(block_texts=12)
+    texts = [with_word_changed(prose(1, 150), *chooser.sample(range(150), 2)) for _ in range(1400)]
+    texts += [with_word_changed(prose(1, 150), *range(n, 150, 25)) for n in range(10)]
+    kept = drop_near_duplicates(documents(spark, texts), settings)
+    leaders = sorted({row["class_id"] for row in plain_classes(texts)})
+    assert [row["doc_id"] for row in rows_of(kept)] == leaders and len(leaders) > 1
+    assert tile_rows.value < len(texts) ** 2 / settings.block_texts / 5
+
+
 def test_one_row_of_each_class_stays_even_with_repeated_and_null_ids(spark):
     near = with_word_changed(prose(1, 200), 9)
     cases = [
@@ -127,3 +137,4 @@ def test_one_row_of_each_class_stays_even_with_repeated_and_null_ids(spark):
 
 def test_an_empty_table(spark):
     assert rows_of(jaccard_join(documents(spark, []))) == []
+    assert rows_of(drop_near_duplicates(documents(spark, []))) == []
