@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.frames import annotate, partial_counts, ship, text_of
+from clickloom.llm.frames import annotate, partial_counts, ship
 from clickloom.llm.kernels.ppm import ContextTree, code_lengths, grams_of
 from clickloom.llm.kernels.spans import decoded
-from clickloom.llm.samples import text_sample
+from clickloom.llm.samples import piece_sample
 from clickloom.runtime.frames import cached
 
 UNDETERMINED = "und"
@@ -42,13 +42,13 @@ def fit_languages(docs: DataFrame, order: int = 4, max_bytes: int = 2**24) -> La
     """Count byte contexts of up to ``order`` bytes for each value of ``lang``.
 
     The counts come from a sample of ``max_bytes`` of text at most, shared equally by the languages;
-    that bounds the model too. Rows with a null language or without text teach nothing.
+    that bounds the model too. It is drawn in pieces, so a language is learned even from one huge
+    text. Rows with a null language or without text teach nothing.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 1 and {MAX_ORDER}.")
-    usable = docs.where(F.col("lang").isNotNull() & (text_of() != ""))
-    labelled = usable.select("doc_id", "text", F.col("lang").alias("label"))
-    with cached(text_sample(labelled, max_bytes)) as sample:
+    labelled = docs.select("doc_id", "text", F.col("lang").alias("label")).dropna(subset="label")
+    with cached(piece_sample(labelled, max_bytes)) as sample:
         names = sorted(row.label for row in sample.select("label").distinct().collect())
         tags = {name: number << _GRAM_BITS for number, name in enumerate(names)}
 

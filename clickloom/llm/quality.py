@@ -18,8 +18,9 @@ def fit_quality(
     """Learn ``labels`` (doc_id, quality: 1 good, 0 bad) from the texts alone.
 
     The fit sees a sample of ``max_rows`` labelled ids and ``max_bytes`` of text at most, half of
-    either for each label. Null labels and ids are left out, copies count once, and an id with both
-    labels is good. A model that saw no example scores every text 0.5.
+    either for each label, and no text above a sixteenth of ``max_bytes``. Null labels and ids are
+    left out, copies count once, and an id with both labels is good. Without examples of both
+    labels, the model scores every text 0.5.
     """
     return fit_subwords(*training_examples(docs, labels, "quality", max_rows, max_bytes), settings)
 

@@ -10,6 +10,7 @@ from clickloom.runtime.frames import cached
 
 MAX_CLASSES = 1000
 _LEVELS_PER_HALVING = 16
+_PIECE_BYTES = 2**12
 
 
 def bounded_sample(rows: DataFrame, draw: Column, size: Column, bound: int) -> DataFrame:
@@ -44,6 +45,20 @@ def text_sample(labelled: DataFrame, max_bytes: int) -> DataFrame:
     return bounded_sample(drawable, uniform("doc_id", "text"), size, max_bytes)
 
 
+def piece_sample(labelled: DataFrame, max_bytes: int) -> DataFrame:
+    """Like ``text_sample``, but draws short pieces from all over the texts, however long they are.
+
+    It suits labels that hold for every part of a text. A piece is bytes, and may split a character.
+    """
+    texts = labelled.select("doc_id", "label", utf8().alias("whole")).where("length(whole) > 0")
+    starts = F.sequence(F.lit(1), F.length("whole"), F.lit(_PIECE_BYTES))
+    pieces = texts.withColumn("start", F.explode(starts)).select(
+        "doc_id", "start", F.substring("whole", F.col("start"), _PIECE_BYTES).alias("text"), "label"
+    )
+    draw = uniform("doc_id", "start", "text")
+    return bounded_sample(pieces, draw, F.length("text"), max_bytes).drop("start")
+
+
 def binary_labels(labels: DataFrame, name: str) -> DataFrame:
     """One row (doc_id, label) per id whose column ``name`` is 0 or 1. If it is both, 1 wins."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(name).cast("double").isin(0, 1))
@@ -53,10 +68,17 @@ def binary_labels(labels: DataFrame, name: str) -> DataFrame:
 def training_examples(
     docs: DataFrame, labels: DataFrame, name: str, max_rows: int, max_bytes: int
 ) -> tuple[list[bytes], np.ndarray]:
-    """Distinct texts and their labels, from ``max_rows`` ids and ``max_bytes`` of text at most."""
-    with cached(binary_labels(labels, name)) as usable:
+    """Distinct texts and their labels, from ``max_rows`` ids and ``max_bytes`` of text at most.
+
+    Only ids that have a document are drawn. One label alone shows no difference to learn, so it
+    gives no examples.
+    """
+    present = binary_labels(labels, name).join(docs.select("doc_id").distinct(), "doc_id")
+    with cached(present) as usable:
         drawn = bounded_sample(usable, uniform("doc_id"), F.lit(1), max_rows)
         with cached(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")) as labelled:
             sample = text_sample(labelled, max_bytes).select(utf8(), "label").distinct().toArrow()
     examples = sorted(zip(*(column.to_pylist() for column in sample.columns), strict=True))
+    if len({label for _, label in examples}) < 2:
+        examples = []
     return [text for text, _ in examples], np.array([label for _, label in examples], np.int64)

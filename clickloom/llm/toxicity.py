@@ -21,8 +21,9 @@ def fit_toxicity(
     """Learn ``labels`` (doc_id, toxic: 1 or 0) from the texts alone.
 
     The fit sees a sample of ``max_rows`` labelled ids and ``max_bytes`` of text at most, half of
-    either for each label; that bounds the model too. Null labels and ids are left out, copies count
-    once, and an id with both labels is toxic. A model that saw no example finds nothing toxic.
+    either for each label, and no text above a sixteenth of ``max_bytes``; that bounds the model
+    too. Null labels and ids are left out, copies count once, and an id with both labels is toxic.
+    Without examples of both labels, the model finds nothing toxic.
     """
     return fit_convolution(*training_examples(docs, labels, "toxic", max_rows, max_bytes), settings)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.language import fit_languages, identify_languages
 from clickloom.llm.quality import fit_quality, score_quality
+from clickloom.llm.samples import training_examples
 from clickloom.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic, score_toxicity
 from clickloom.runtime.frames import local_frame
 from tests.llm.corpus import (
@@ -65,6 +66,22 @@ def test_without_examples_nothing_is_rejected(spark, name, predicted):
     assert rows_of(score(documents(spark, []), model)) == []
 
 
+@pytest.mark.parametrize(("name", "marked"), [("quality", 0), ("toxic", 1)])
+def test_labels_of_bad_texts_alone_do_not_condemn_the_corpus(spark, name, marked):
+    fit, score, *makers = CLASSIFIERS[name]
+    docs = documents(spark, [makers[marked](n) for n in range(30)])
+    model = fit(docs, docs.select("doc_id", F.lit(marked).alias(name)))
+    clean = documents(spark, [prose(n) for n in range(100, 120)])
+    assert {row["predicted"] for row in rows_of(score(clean, model))} == {1 - marked}
+
+
+def test_labels_of_absent_documents_do_not_use_up_the_sample(spark):
+    shard = documents(spark, [prose(n) for n in range(40)])
+    labels = spark.range(100_000).selectExpr("id AS doc_id", "id % 2 AS quality")
+    texts, marks = training_examples(shard, labels, "quality", max_rows=100, max_bytes=2**20)
+    assert dict(zip(texts, marks, strict=True)) == {prose(n).encode(): n % 2 for n in range(40)}
+
+
 def test_the_end_of_a_long_text_counts(spark, models):
     insult = documents(spark, [prose(7, 50_000), f"{prose(7, 50_000)} {RUDE_WORDS[0].upper()}!"])
     assert [row["predicted"] for row in rows_of(score_toxicity(insult, models["toxic"]))] == [0, 1]
@@ -110,6 +127,14 @@ def test_languages_of_unseen_and_odd_texts(spark):
     assert [row["score"] for row in rows] == pytest.approx([1] * 61 + [0] * 3)
 
 
+def test_a_language_with_only_long_texts_is_learned(spark):
+    book, notes = speech("bb", 0, 100_000), [speech("aa", seed) for seed in range(20)]
+    docs = documents(spark, [book, *notes], langs=["bb"] + ["aa"] * 20)
+    model = fit_languages(docs, max_bytes=len(book) // 4)
+    unseen = documents(spark, [speech("aa", 50), speech("bb", 50)])
+    assert [row["lang_pred"] for row in rows_of(identify_languages(unseen, model))] == ["aa", "bb"]
+
+
 def test_language_ties_and_an_empty_corpus(spark):
     twins = documents(spark, ["same words"] * 2, [None, None], ["zz", "yy"])
     tied = identify_languages(twins, fit_languages(twins)).select("lang_pred", "score")
