@@ -74,21 +74,29 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     Adds ``rate``, ``copy_no`` (which tells a document's copies apart) and ``shuffle_key``; they
     replace input columns of those names. The result is sorted by that key across all partitions.
     Counts and keys are hashes of seed, id and text, so every run and every retried task gives the
-    same mix, and fully repeated rows share their count. Null ids and null or empty texts are drawn
-    like any other. A source without a rate gives no rows. Texts are shuffled once.
+    same mix. A row that occurs n times is drawn once at n times the rate, which equals n separate
+    draws. Null ids and null or empty texts are drawn like any other. A source without a rate gives
+    no rows. Texts are shuffled once, and once more to count equal rows if any id repeats.
     """
     width = shuffle_width(docs.sparkSession)
     identity = F.xxhash64(F.lit(seed), "doc_id", text_of()).alias("identity")
-    rows = pack(docs, text_of("source").alias("source"), identity)
+    rows = pack(docs, text_of("source").alias("source"), identity, F.lit(1).alias("n_rows"))
+    ids_repeat = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    if ids_repeat:
+        rows = rows.groupBy("identity", "source", "row").agg(F.sum("n_rows").alias("n_rows"))
     lookup = rates.select("source", "n_docs", "rate")
     rated = balanced_join(rows, lookup, "source", "inner", "n_docs", "identity")
 
-    n_parts = F.greatest(F.ceil(F.col("rate") / _MAX_PART_RATE), F.lit(1))
-    parts = rated.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    if not lookup.where(n_parts > 1).isEmpty():
-        dealt = parts.where(n_parts > 1).repartition(width, "identity", "part")
-        parts = parts.where(n_parts == 1).unionByName(dealt)
-    count = poisson_quantile(uniform("identity", "part"), F.col("rate") / n_parts)
+    mean = F.col("rate") * F.col("n_rows")
+    n_parts = F.greatest(F.ceil(mean / _MAX_PART_RATE), F.lit(1))
+    # A document's parts are dealt to the tasks in lanes, and only there become a row each.
+    lanes = F.sequence(F.lit(0), F.least(n_parts, F.lit(width)) - 1)
+    dealt = rated.withColumn("lane", F.explode(lanes))
+    if ids_repeat or not lookup.where(F.col("rate") > _MAX_PART_RATE).isEmpty():
+        spread = dealt.where(n_parts > 1).repartition(width, "identity", "lane")
+        dealt = dealt.where(n_parts == 1).unionByName(spread)
+    parts = dealt.withColumn("part", F.explode(F.sequence("lane", n_parts - 1, F.lit(width))))
+    count = poisson_quantile(uniform("identity", "part"), mean / n_parts)
     copies = (
         parts.select("*", F.posexplode(F.array_repeat(n_parts, count)).alias("turn", "n_parts"))
         .withColumn("copy_no", F.col("turn") * F.col("n_parts") + F.col("part"))

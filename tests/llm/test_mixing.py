@@ -73,6 +73,17 @@ def test_a_huge_rate_is_drawn_in_parts(spark):
     assert len(set(copies)) == len(copies) == pytest.approx(20_000, rel=0.03)
 
 
+def test_a_row_that_fills_a_third_of_the_corpus_keeps_its_weight_and_is_spread(spark, corpus):
+    docs = corpus.unionByName(documents(spark, ["text again"] * 2000, [7] * 2000))
+    rates = repetition_rates(docs, {"web": 2, "": 1})
+    mixed = mix_sources(docs, rates)
+    rows = rows_of(mixed.withColumn("task", F.spark_partition_id()))
+    copies = [row for row in rows if row["source"] is None]
+    assert len({row["copy_no"] for row in copies}) == len(copies) == pytest.approx(2033, rel=0.08)
+    assert max(Counter(row["task"] for row in copies).values()) < len(copies) / 6
+    assert mix_sources(docs.repartition(7), rates).collect() == mixed.collect()
+
+
 def test_odd_rows(spark):
     sources = ["blank", "blank", *[None] * 3, *[""] * 3] * 2
     docs = with_clashes(
@@ -82,7 +93,8 @@ def test_odd_rows(spark):
     assert dict(rates.select("source", "rate").collect()) == pytest.approx({"blank": 0, "": 30})
     rows = rows_of(mix_sources(docs, rates))
     counts = Counter(row["text"] for row in rows)
-    assert set(counts) == set(ODD_TEXTS[2:]) and all(count % 2 == 0 for count in counts.values())
+    assert counts == pytest.approx(dict.fromkeys(ODD_TEXTS[2:], 2 * 30), abs=3 * math.sqrt(2 * 30))
+    assert len({(row["text"], row["copy_no"]) for row in rows}) == len(rows)
     assert {(row["source"], row["part"], row["a.b"]) for row in rows} == {
         (None, "mine", "mine"), ("", "mine", "mine")
     }
