@@ -129,7 +129,7 @@ def _captures_between(wanted: DataFrame, folder: str) -> DataFrame:
                 yield from (json.loads(details) | {"date": date} for _, date, details in found)
 
     # In key order, a task meets each directory once; grouped by block, each block is read once.
-    ordered = wanted.repartitionByRange("low").distinct().sortWithinPartitions("low")
+    ordered = wanted.distinct().repartitionByRange("low").sortWithinPartitions("low")
     schema = "low string, high string, shard string, offset long, length long"
     blocks = map_rows(ordered, find_blocks, schema).repartition(shuffle_width(spark), *place)
     return map_rows(blocks.sortWithinPartitions(*place), search_blocks, CAPTURE_SCHEMA)

@@ -14,7 +14,7 @@ from clickloom.llm.capture_index import find_domains, find_urls, url_key, write_
 from clickloom.llm.kernels.records import parse_captures
 from clickloom.llm.warc import fetch_records, list_captures, scan_files, write_archive
 from clickloom.runtime.frames import local_frame
-from tests.llm.corpus import prose, rows_of, with_clashes
+from tests.llm.corpus import plan_of, prose, rows_of, with_clashes
 
 PAGE_SCHEMA = "page_id long, url string, html string"
 HOSTS = ("www.example.org", "blog.example.org", "example.org:8080", "example-two.org")
@@ -80,6 +80,13 @@ def test_every_page_comes_back_through_the_index(spark, archive):
         )
 
 
+def test_requests_for_one_url_are_merged_before_any_shuffle(spark, archive):
+    requests = spark.range(50_000).select(F.format_string("http://hot.example.com/#%d", "id"))
+    found = find_urls(requests.toDF("url"), str(archive))
+    assert "Aggregate" in plan_of(found).rpartition("Exchange")[2]
+    assert found.count() == 60
+
+
 def test_files_are_ordinary_gzipped_warc(spark, archive):
     files = sorted((archive / "warc").iterdir())
     assert len(files) > 2
