@@ -4,8 +4,8 @@
 2. Nodes that share a key form a bucket. Similar nodes share many, so each node can leave its few
    most crowded buckets and still meet all its partners. That empties the buckets of common
    passages.
-3. Buckets with nodes in common are gathered into *neighbourhoods*. A text then travels once or
-   twice, not to each of its buckets, and most texts travel nowhere.
+3. Buckets with nodes in common are gathered into *neighbourhoods*. After the one shuffle by digest
+   that all texts take, a text travels to its one or two neighbourhoods, not to each of its buckets.
 4. A huge neighbourhood is cut apart by an exact prefix filter, which scatters texts that share
    no more than a template. In a part that is still huge, the nodes within half the allowed distance
    of its consensus form a *core*. By the triangle inequality they are all linked, so their pairs
