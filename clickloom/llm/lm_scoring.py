@@ -10,8 +10,12 @@ share of the context's count that is not kept, and P(w) the unigram frequency wi
 count.
 
 A token's loss is thus the bits of ``spare(v) * P(w)``, which need only two numbers per word, less
-what a kept bigram saves. Savings grow with the corpus and stay in a table. Those of the most
-frequent bigrams also travel with the tasks, so no hot key reaches the join for the others.
+what a kept bigram saves. Words and savings grow with the corpus and stay in tables. The most
+frequent of each also travel with the tasks, so no hot key reaches the joins for the others.
+
+A task takes a *rare* word, one that it wasn't sent, for unknown. Joins by the word's hash then put
+counts and losses right wherever the vocabulary has it. A pair of tokens is therefore named by three
+columns: ``bigram`` as the task sees it, and ``first`` and ``second``, each a rare word's hash or 0.
 """
 
 from collections.abc import Iterator
@@ -20,6 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,27 +36,56 @@ from clickloom.runtime.storage import staged
 
 DISCOUNT = 0.75
 # Token 0 opens and closes every text, and token 1 stands for all words outside the vocabulary.
-_FIRST_WORD = 2
+_EDGE, _UNKNOWN, _FIRST_WORD = range(3)
 _MODELS = ("target", "background")
+_SIDES = ("first", "second")
+_PAIR = ("bigram", *_SIDES)
+_HAS_RARE_WORD = "first <> 0 OR second <> 0"
+# In the Bloom filter, a hash's upper bits choose a 64-bit slot and its lower ones three bits there.
+_BIT_SHIFTS, _SLOT_SHIFT = (0, 6, 12), 18
+
+
+def _hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, with a 0 before and after each text, and the offsets."""
+    words = split_words(texts, ALPHANUMERIC)
+    return padded(words.hashes.view(np.int64), words.offsets, 1)
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The hashes of the words that both models know."""
+class FrequentWords:
+    """The hashes of the words that tasks are sent, and their tokens; the last is for all others.
+
+    ``bloom`` is a Bloom filter of the rare words in the vocabulary. It only spares the joins words
+    that they wouldn't find, so a full one costs time and changes no result.
+    """
 
     words: pd.Index
+    tokens: np.ndarray
+    size: int
+    bloom: np.ndarray
+
+    def _may_be_known(self, hashes: np.ndarray) -> np.ndarray:
+        slots = self.bloom.take((hashes >> _SLOT_SHIFT) % len(self.bloom))
+        return np.all([(slots >> ((hashes >> shift) & 63)) & 1 for shift in _BIT_SHIFTS], axis=0)
 
-    @property
-    def size(self) -> int:
-        """The number of different tokens."""
-        return len(self.words) + _FIRST_WORD
+    def _bigrams_at(self, places: np.ndarray) -> np.ndarray:
+        tokens = self.tokens.take(places)
+        return tokens[:-1] * self.size + tokens[1:]
 
     def bigrams(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Every token with the one before it as ``before * size + token``, and the offsets."""
-        words = split_words(texts, ALPHANUMERIC)
-        known = self.words.get_indexer(words.hashes.view(np.int64)) + _FIRST_WORD
-        tokens, offsets = padded(known, words.offsets, 1)
-        return tokens[:-1] * self.size + tokens[1:], offsets
+        hashes, offsets = _hashes(texts)
+        return self._bigrams_at(self.words.get_indexer(hashes)), offsets
+
+    def rare_pairs(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """The text's number, ``bigram``, ``first`` and ``second`` of each pair to look up."""
+        hashes, offsets = _hashes(texts)
+        places = self.words.get_indexer(hashes)
+        in_doubt = places < 0
+        in_doubt[in_doubt] = self._may_be_known(hashes[in_doubt])
+        rare = np.where(in_doubt, hashes, 0)
+        at = np.flatnonzero(rare[:-1] | rare[1:])
+        return owners(offsets)[at], self._bigrams_at(places)[at], rare[at], rare[at + 1]
 
 
 @dataclass(frozen=True)
@@ -69,10 +103,15 @@ class Backoff:
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """Both models. ``savings`` has rows (bigram, n, target, background), the last two in bits."""
+    """Both models: what tasks need of the frequent words, and tables of all the rest.
 
-    vocabulary: Broadcast
+    ``rare_words`` has a row per rare word of the vocabulary, as ``_price_rare_words`` gives it.
+    ``savings`` has rows (bigram, first, second, n, target, background), the last two in bits.
+    """
+
+    frequent: Broadcast
     backoff: Broadcast
+    rare_words: DataFrame
     savings: DataFrame
 
 
@@ -83,31 +122,108 @@ def _least_count(counted: DataFrame, max_rows: int) -> int:
     return int(histogram["n"].to_numpy()[too_many].max(initial=0)) + 1
 
 
-def _vocabulary(targets: DataFrame, min_share: float) -> Vocabulary:
+def _sum_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(model).alias(model) for model in _MODELS])
+
+
+def _count_words(marked: DataFrame) -> DataFrame:
+    """Counts (word, target, background) of all words by hash, and of the texts' ends as word 0."""
+
     def words_of(texts: list[bytes]) -> np.ndarray:
-        return split_words(texts, ALPHANUMERIC).hashes.view(np.int64)
+        return _hashes(texts)[0][1:]
+
+    target = partial_counts(marked.where("is_target"), words_of).select("key", "n", F.lit(0))
+    background = partial_counts(marked, words_of).select("key", F.lit(0), "n")
+    return staged(_sum_by(target.union(background).toDF("word", *_MODELS), "word"), "words")
 
-    totals = partial_counts(targets, words_of).groupBy("key").agg(F.sum("n").alias("n"))
-    words = staged(totals, "words")
-    least = max(2, min_share * (words.agg(F.sum("n")).first()[0] or 0))
-    chosen = words.where(F.col("n") >= least).select("key").toArrow()
-    return Vocabulary(pd.Index(np.sort(chosen["key"].to_numpy())))
 
+def _bloom_filter(words: DataFrame, max_slots: int) -> np.ndarray:
+    """The slots of a filter that all ``words`` pass: one per four words, while there is room."""
+    bloom = np.zeros(max(1, min(words.count() // 4, max_slots)), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(word, {n}) & 63))" for n in _BIT_SHIFTS)
+    slot = F.pmod(F.shiftright("word", _SLOT_SHIFT), F.lit(len(bloom))).alias("slot")
+    filled = words.groupBy(slot).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+    bloom[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    return bloom
 
-def _count_grams(marked: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """Counts (gram, target, background) of repeated bigrams, and of each token as ``~token``."""
 
-    def flagged_grams(texts: list[bytes], is_target: list[bool]) -> np.ndarray:
-        bigrams, offsets = vocabulary.value.bigrams(texts)
-        flags = np.repeat(is_target, np.diff(offsets))
-        return (np.stack((bigrams, ~(bigrams % vocabulary.value.size))) * 2 + flags).ravel()
+def _divide_words(
+    words: DataFrame, min_count: int, max_shipped: int
+) -> tuple[FrequentWords, np.ndarray, DataFrame]:
+    """The frequent words, the counts by their tokens and model, and the rest of the vocabulary.
 
-    totals = (
-        partial_counts(marked, flagged_grams, "is_target")
-        .groupBy(F.shiftright("key", 1).alias("gram"))
-        .agg(F.sum(F.expr("n * (key & 1)")).alias("target"), F.sum("n").alias("background"))
+    Frequent words outside the vocabulary are sent too, since they would be hot keys in a join.
+    """
+    least = _least_count(words.select(F.col("background").alias("n")), max_shipped)
+    is_edge = F.col("word") == 0
+    is_frequent = is_edge | (F.col("background") >= least)
+    is_known = is_edge | (F.col("target") >= min_count)
+    head = words.where(is_frequent).toArrow()
+    hashes, *counted = (column.to_numpy() for column in head.filter(pc.field("word") != 0).columns)
+    known = counted[0] >= min_count
+    tokens = np.where(known, np.cumsum(known) - 1 + _FIRST_WORD, _UNKNOWN)
+    sums = [F.sum(F.when(rows, F.col(m))) for rows in (is_edge, ~is_known) for m in _MODELS]
+    others = np.reshape([total or 0 for total in words.agg(*sums).first()], (_FIRST_WORD, -1))
+    counts = np.vstack([others, np.column_stack(counted)[known]])
+    rare = staged(words.where(is_known & ~is_frequent), "rare-words")
+    frequent = FrequentWords(
+        words=pd.Index(np.r_[0, hashes]),
+        tokens=np.r_[_EDGE, tokens, _UNKNOWN],
+        size=len(counts),
+        bloom=_bloom_filter(rare, 4 * max_shipped),
+    )
+    return frequent, counts, rare
+
+
+def _look_up(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Add the rows of ``words`` as the structs ``first_word`` and ``second_word``, or nulls."""
+    for side, other in (_SIDES, _SIDES[::-1]):
+        is_rare = F.col(side) != 0
+        # The key 0 would be hot, so such a pair goes where its other word does.
+        key = F.when(is_rare, F.col(side)).otherwise(F.col(other))
+        found = words.select("word", F.struct("*").alias(f"{side}_word"))
+        pairs = pairs.join(found, (key == F.col("word")) & is_rare, "left").drop("word")
+    return pairs
+
+
+def _rare_pairs(docs: DataFrame, keep: str, frequent: Broadcast, words: DataFrame) -> DataFrame:
+    """Each occurrence of a pair that holds one of the rare ``words``, looked up, with ``keep``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts, values in slices(*batch.columns):
+                text_no, *pair = frequent.value.rare_pairs(texts)
+                kept = pa.array(values, batch[keep].type).take(text_no)
+                yield pa.record_batch([kept, *pair], [keep, *_PAIR])
+
+    texts = docs.select(utf8().alias("text"), keep)
+    schema = f"{keep} {texts.dtypes[1][1]}, bigram long, first long, second long"
+    pairs = texts.mapInArrow(find, schema).where(F.lit(not words.isEmpty()))
+    known = {side: F.zeroifnull(F.col(f"{side}_word.word")) for side in _SIDES}
+    return _look_up(pairs, words).withColumns(known).where(_HAS_RARE_WORD)
+
+
+def _kept_pairs(marked: DataFrame, frequent: Broadcast, rare_words: DataFrame) -> DataFrame:
+    """Rows (bigram, first, second, n, target, background) of repeated pairs, discounted."""
+
+    def flagged_bigrams(texts: list[bytes], is_target: list[bool]) -> np.ndarray:
+        bigrams, offsets = frequent.value.bigrams(texts)
+        return bigrams * 2 + np.repeat(is_target, np.diff(offsets))
+
+    found = _rare_pairs(marked, "is_target", frequent, rare_words.select("word"))
+    ones = found.selectExpr(*_PAIR, "bigint(is_target) AS target", "1L AS background")
+    rare = staged(_sum_by(ones, *_PAIR), "rare-pairs")
+    seen = partial_counts(marked, flagged_bigrams, "is_target").selectExpr(
+        "shiftright(key, 1) AS bigram", "n * (key & 1) AS target", "n AS background"
+    )
+    # The tasks have also counted those pairs, with the unknown token for their rare words.
+    totals = _sum_by(seen.union(rare.selectExpr("bigram", "-target", "-background")), "bigram")
+    others = staged(totals.where("background > 1"), "pairs")
+    repeated = rare.where("background > 1").unionByName(
+        others.withColumns(dict.fromkeys(_SIDES, F.lit(0)))
     )
-    return staged(totals.where("gram < 0 OR background > 1"), "grams")
+    discounted = [F.when(F.col(m) > 1, F.col(m) - DISCOUNT).otherwise(0).alias(m) for m in _MODELS]
+    return repeated.select(*_PAIR, F.col("background").alias("n"), *discounted)
 
 
 def _by_token(rows: DataFrame, size: int) -> np.ndarray:
@@ -118,41 +234,78 @@ def _by_token(rows: DataFrame, size: int) -> np.ndarray:
     return dense
 
 
+def _price_rare_words(
+    words: DataFrame, kept: DataFrame, unknown_counts: np.ndarray, unknown_spares: np.ndarray
+) -> DataFrame:
+    """Add ``<model>_context`` and ``<model>_unigram``: a word's bits less the unknown token's."""
+    masses = (
+        kept.where("first <> 0")
+        .groupBy(F.col("first").alias("word"))
+        .agg(*[F.sum(model).alias(f"{model}_kept") for model in _MODELS])
+    )
+    bits = []
+    for model, count, spare in zip(_MODELS, unknown_counts.tolist(), unknown_spares.tolist()):
+        own_spare = 1 - F.zeroifnull(f"{model}_kept") / F.greatest(model, F.lit(1))
+        bits.append(F.log2(spare / own_spare).alias(f"{model}_context"))
+        bits.append(F.log2((count + 1) / (F.col(model) + 1)).alias(f"{model}_unigram"))
+    return staged(words.join(masses, "word", "left").select(*words.columns, *bits), "word-bits")
+
+
+def _extra_bits(model: str) -> Column:
+    """What the rare words of a looked-up pair add to ``Backoff.bits``."""
+    context, unigram = f"first_word.{model}_context", f"second_word.{model}_unigram"
+    return F.zeroifnull(context) + F.zeroifnull(unigram)
+
+
+def _savings(
+    kept: DataFrame, rare_words: DataFrame, backoff: Broadcast, counts: np.ndarray
+) -> DataFrame:
+    """The rows of ``kept`` with the bits that each model saves in place of its count."""
+    totals, size = ship(kept.sparkSession, np.maximum(counts, 1)), len(counts)
+
+    def to_savings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bigrams, first, second, n, *masses = (column.to_numpy() for column in batch.columns)
+            contexts = np.where(first[:, None] == 0, totals.value[bigrams // size], 1)
+            direct = np.column_stack(masses) / contexts
+            saved = np.log2(1 + direct * np.exp2(backoff.value.bits(bigrams))).astype(np.float32)
+            yield pa.record_batch([bigrams, first, second, n, *saved.T], batch.schema.names)
+
+    # Tasks have neither the counts nor the bits of rare words, so those factors are applied here.
+    scaled = {
+        m: F.col(m) / F.greatest(f"first_word.{m}", F.lit(1)) * F.pow(2.0, _extra_bits(m))
+        for m in _MODELS
+    }
+    rare = _look_up(kept.where(_HAS_RARE_WORD), rare_words).withColumns(scaled)
+    masses = kept.where(~F.expr(_HAS_RARE_WORD)).union(rare.select(kept.columns))
+    schema = "bigram long, first long, second long, n long, target float, background float"
+    return staged(masses.mapInArrow(to_savings, schema), "savings")
+
+
 def fit_matched_models(
-    docs: DataFrame, is_target: Column, min_share: float = 1e-6
+    docs: DataFrame, is_target: Column, min_count: int = 2, max_shipped: int = 2**18
 ) -> MatchedModels:
     """Count the target model on the rows where ``is_target`` holds, and the background on all.
 
-    The vocabulary is the words that recur in the target and make up ``min_share`` of it, so there
-    are never more than ``1 / min_share``. Every other word is counted too, as the unknown token. A
-    null ``is_target`` is false, and repeated rows count each time. Without target rows all words
-    are unknown and the target model is uniform.
+    The vocabulary is all words that occur ``min_count`` times or more in the target, however many
+    they are. Every other word is counted too, as the unknown token. A null ``is_target`` is false,
+    and repeated rows count each time. Without target rows all words are unknown and the target
+    model is uniform. ``max_shipped`` bounds the words sent to every task; it doesn't affect the
+    scores.
     """
     spark = docs.sparkSession
     marked = docs.select("text", F.coalesce(is_target, F.lit(False)).alias("is_target"))
-    words = _vocabulary(marked.where("is_target"), min_share)
-    vocabulary, size = ship(spark, words), words.size
-    grams = _count_grams(marked, vocabulary)
+    head, counts, rare_words = _divide_words(_count_words(marked), min_count, max_shipped)
+    frequent, size = ship(spark, head), head.size
+    kept = _kept_pairs(marked, frequent, rare_words)
 
-    context = F.expr(f"bigram DIV {size}").alias("token")
-    discounted = [F.when(F.col(m) > 1, F.col(m) - DISCOUNT).otherwise(0).alias(m) for m in _MODELS]
-    kept = grams.where("gram >= 0").select(
-        F.col("gram").alias("bigram"), F.col("background").alias("n"), *discounted
-    )
-    counts = _by_token(grams.where("gram < 0").select(F.bitwise_not("gram"), *_MODELS), size)
-    spare = 1 - _by_token(kept.groupBy(context).sum(*_MODELS), size) / np.maximum(counts, 1)
-    unigrams = (counts + 1) / (counts.sum(axis=0) + size)
-    backoff, totals = ship(spark, Backoff(-np.log2(spare), -np.log2(unigrams))), ship(spark, counts)
-
-    def to_savings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bigrams, n, *masses = (column.to_numpy() for column in batch.columns)
-            direct = np.column_stack(masses) / np.maximum(totals.value[bigrams // size], 1)
-            saved = np.log2(1 + direct * np.exp2(backoff.value.bits(bigrams))).astype(np.float32)
-            yield pa.record_batch([bigrams, n, *saved.T], batch.schema.names)
-
-    savings = kept.mapInArrow(to_savings, "bigram long, n long, target float, background float")
-    return MatchedModels(vocabulary, backoff, staged(savings, "savings"))
+    masses = _sum_by(kept.where("first = 0"), F.expr(f"bigram DIV {size}").alias("token"))
+    spare = 1 - _by_token(masses, size) / np.maximum(counts, 1)
+    rare_total = rare_words.agg(*[F.zeroifnull(F.sum(F.col(m) + 1)) for m in _MODELS]).first()
+    unigrams = (counts + 1) / (counts.sum(axis=0) + size + list(rare_total))
+    backoff = ship(spark, Backoff(-np.log2(spare), -np.log2(unigrams)))
+    priced = _price_rare_words(rare_words, kept, counts[_UNKNOWN], spare[_UNKNOWN])
+    return MatchedModels(frequent, backoff, priced, _savings(kept, priced, backoff, counts))
 
 
 def _losses(docs: DataFrame, models: MatchedModels, frequent: pa.Table) -> DataFrame:
@@ -161,7 +314,7 @@ def _losses(docs: DataFrame, models: MatchedModels, frequent: pa.Table) -> DataF
     Each document has one with a negative ``bigram`` and its losses less the frequent savings. Each
     occurrence of another bigram has one with zeros, for the join to find its saving.
     """
-    vocabulary, backoff = models.vocabulary, models.backoff
+    words, backoff = models.frequent, models.backoff
     # The extra last row is what a bigram that isn't found (index -1) saves.
     saved = np.column_stack([np.append(frequent[model].to_numpy(), 0) for model in _MODELS])
     head = ship(docs.sparkSession, (pd.Index(frequent["bigram"].to_numpy()), saved))
@@ -172,7 +325,7 @@ def _losses(docs: DataFrame, models: MatchedModels, frequent: pa.Table) -> DataF
         for batch in batches:
             for texts, doc_ids, spreads in slices(*batch.columns):
                 ids = pa.array(doc_ids, batch["doc_id"].type)
-                bigrams, offsets = vocabulary.value.bigrams(texts)
+                bigrams, offsets = words.value.bigrams(texts)
                 places = known.get_indexer(bigrams)
                 bits = backoff.value.bits(bigrams) - savings.take(places, axis=0)
                 sums = np.add.reduceat(bits.T, offsets[:-1], axis=1)
@@ -189,6 +342,27 @@ def _losses(docs: DataFrame, models: MatchedModels, frequent: pa.Table) -> DataF
     return docs.select(utf8().alias("text"), "doc_id", spread).mapInArrow(price, schema)
 
 
+def _corrections(docs: DataFrame, models: MatchedModels) -> DataFrame:
+    """Rows (doc_id, n_tokens, target, background) that give rare words their own losses."""
+    size = models.frequent.value.size
+    has_unknown = F.expr(f"{_UNKNOWN} IN (bigram DIV {size}, bigram % {size})")
+    # These are two rows per frequent word at most.
+    assumed = models.savings.where(has_unknown & ~F.expr(_HAS_RARE_WORD)).select(
+        "bigram", F.struct(*_MODELS).alias("assumed")
+    )
+    own = models.savings.where(_HAS_RARE_WORD).select(*_PAIR, F.struct(*_MODELS).alias("own"))
+    bits = [
+        (_extra_bits(m) + F.zeroifnull(f"assumed.{m}") - F.zeroifnull(f"own.{m}")).alias(m)
+        for m in _MODELS
+    ]
+    return (
+        _rare_pairs(docs, "doc_id", models.frequent, models.rare_words)
+        .join(own, list(_PAIR), "left")
+        .join(F.broadcast(assumed), "bigram", "left")
+        .select("doc_id", F.lit(0).alias("n_tokens"), *bits)
+    )
+
+
 def score_cross_entropy(
     docs: DataFrame, models: MatchedModels, max_shipped: int = 2**20
 ) -> DataFrame:
@@ -200,17 +374,19 @@ def score_cross_entropy(
     are ignored. ``max_shipped`` bounds the bigrams sent to every task; it doesn't affect the
     result.
     """
-    is_frequent = F.col("n") >= _least_count(models.savings, max_shipped)
-    losses = _losses(docs, models, models.savings.where(is_frequent).drop("n").toArrow())
-    rare = models.savings.where(~is_frequent).select(
+    savings = models.savings.where(~F.expr(_HAS_RARE_WORD)).drop(*_SIDES)
+    is_frequent = F.col("n") >= _least_count(savings, max_shipped)
+    losses = _losses(docs, models, savings.where(is_frequent).drop("n").toArrow())
+    rare = savings.where(~is_frequent).select(
         "bigram", *[F.col(model).alias(f"{model}_saving") for model in _MODELS]
     )
+    bits = [(F.col(model) - F.zeroifnull(f"{model}_saving")).alias(model) for model in _MODELS]
     n_tokens = F.sum("n_tokens")
-    target, background = (
-        F.sum(F.col(model) - F.zeroifnull(f"{model}_saving")) / n_tokens for model in _MODELS
-    )
+    target, background = (F.sum(model) / n_tokens for model in _MODELS)
     return (
         losses.join(rare, "bigram", "left")
+        .select("doc_id", "n_tokens", *bits)
+        .union(_corrections(docs, models))
         .groupBy("doc_id")
         .agg(
             n_tokens.alias("n_tokens"),

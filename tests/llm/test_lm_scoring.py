@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.llm.lm_scoring import DISCOUNT, fit_matched_models, score_cross_entropy
+from clickloom.runtime.session import session_setting
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clashes
 
 
@@ -75,13 +76,33 @@ def test_texts_like_the_target_score_lowest(spark):
     assert max(row["score"] for row in scores[::2]) < min(row["score"] for row in scores[1::2])
 
 
-def test_words_below_the_share_are_unknown(spark):
+def test_words_below_the_count_are_unknown(spark):
     texts = ["a a a a b b b c c c d d"]
     docs = documents(spark, texts)
-    result = score_cross_entropy(docs, fit_matched_models(docs, F.lit(True), min_share=0.3))
+    result = score_cross_entropy(docs, fit_matched_models(docs, F.lit(True), min_count=4))
     assert_scores(result, plain_scores([0], texts, [True], min_count=4))
 
 
+def test_a_word_seen_twice_is_known_in_a_large_target(spark):
+    texts = [*["a b " * 105_000] * 10, "seen twice", "seen twice", "only once"]
+    docs = documents(spark, texts)
+    result = score_cross_entropy(docs, fit_matched_models(docs, F.lit(True)))
+    assert_scores(result, plain_scores(range(len(texts)), texts, [True] * len(texts)))
+
+
+@pytest.mark.parametrize("max_shipped", [0, 40])
+def test_scores_are_exact_wherever_the_words_are_kept(spark, max_shipped):
+    texts = [f"{prose(n % 9, 30)} {'elsewhere ' * (n % 3)}{prose(n, 30)}" for n in range(60)]
+    texts += ODD_TEXTS
+    ids = [None, None, 5, *range(3, len(texts))]
+    docs = with_clashes(documents(spark, texts, ids), "word", "first", "second")
+    expected = plain_scores(ids, texts, [i is not None and i % 3 == 0 for i in ids])
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        models = fit_matched_models(docs, F.col("doc_id") % 3 == 0, max_shipped=max_shipped)
+        assert len(models.frequent.value.words) <= max_shipped + 1 < models.rare_words.count()
+        assert_scores(score_cross_entropy(docs, models, max_shipped), expected)
+
+
 @pytest.mark.parametrize("texts", [[], ["no target here", "no target there"]])
 def test_without_target_rows(spark, texts):
     docs = documents(spark, texts)
