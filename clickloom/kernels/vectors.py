@@ -6,21 +6,20 @@ Spark ML's ``VectorSlicer`` gives the same result, but walks through all kept in
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 
 def narrowed(
     column: str, used: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace each index of the vectors in ``column`` by its position among the rising ``used``."""
-    known = pa.array(used, pa.int32())
+    known = pd.Index(used.astype(np.int32))
     for batch in batches:
         vectors = batch[column]
         kind, _, indexes, values = vectors.flatten()
         sizes = pa.array(np.full(len(batch), len(used), np.int32))
-        places = pa.ListArray.from_arrays(
-            indexes.offsets, pc.index_in(indexes.values, known), indexes.type
-        )
+        found = known.get_indexer(indexes.values.to_numpy()).astype(np.int32)
+        places = pa.ListArray.from_arrays(indexes.offsets, found, indexes.type)
         vectors = pa.StructArray.from_arrays([kind, sizes, places, values], type=vectors.type)
         yield batch.set_column(batch.schema.get_field_index(column), column, vectors)

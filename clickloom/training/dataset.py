@@ -1,6 +1,6 @@
 """The log as feature vectors, made once and cached for all the fits and tests that share them.
 
-A cached block that is lost with its executor is rebuilt from the source or from a checkpoint.
+A cached block that is lost with its executor is rebuilt from the source.
 """
 
 import math
@@ -24,7 +24,6 @@ from clickloom.models import MAX_WEIGHTS_SETTING, ClickModel, ModelTooLarge, max
 from clickloom.operators.features import hash_features, is_numeric
 from clickloom.runtime.frames import cached
 from clickloom.runtime.session import cores, shuffle_width
-from clickloom.runtime.storage import checkpointed
 from clickloom.schema import FEATURE_COLUMNS, FEATURES, LABEL
 from clickloom.settings import DEFAULT_WIDTH
 from clickloom.training.splits import NO_HOLDOUT, Role, Side, Sizes, Split
@@ -37,6 +36,8 @@ _TASKS_PER_CORE = 4
 
 # With more rows than this per index, the solver's time goes into the rows and not the width.
 _ROWS_PER_INDEX = 2
+# The solver fetches eight bytes per index in every iteration, so no more than these may be unused.
+_MAX_UNUSED_INDEXES = 2**18
 
 
 @dataclass(frozen=True, eq=False)
@@ -88,15 +89,16 @@ def hashed_dataset(
         wanted = wanted.sortWithinPartitions(*roles)
     hashed, indexes = _with_vectors(wanted, blank)
 
-    with ExitStack() as caches:
-        rows = caches.enter_context(cached(hashed.select(LABEL, FEATURES, *roles)))
+    with ExitStack() as whole, ExitStack() as narrow:
+        rows = whole.enter_context(cached(hashed.select(LABEL, FEATURES, *roles)))
         n_rows, sizes = _count_roles(rows, splits)
         if indexes is None:
             indexes = _indexes_to_fit(rows, n_rows, num_features)
             if len(indexes) < num_features:
-                narrowed = checkpointed(_narrowed(rows, indexes))
-                caches.close()
-                rows = caches.enter_context(cached(narrowed))
+                rows = narrow.enter_context(cached(_narrowed(rows, indexes)))
+                # Counting fills the new cache while the old one is still there.
+                rows.count()
+                whole.close()
         yield Dataset(rows, sizes, blank, indexes, (time.perf_counter() - started) / max(n_rows, 1))
 
 
@@ -135,7 +137,8 @@ def _indexes_to_fit(rows: DataFrame, n_rows: int, num_features: int) -> np.ndarr
     """The used indexes, or all of them where leaving the others out would gain little."""
     limit = max_weights(rows.sparkSession)
     fits_whole = num_features <= limit
-    if fits_whole and n_rows > _ROWS_PER_INDEX * num_features:
+    is_narrow = num_features <= _MAX_UNUSED_INDEXES
+    if fits_whole and is_narrow and n_rows > _ROWS_PER_INDEX * num_features:
         return np.arange(num_features)
     found = rows.select(F.explode(F.unwrap_udt(FEATURES)["indices"]).alias("index")).distinct()
     used = found.limit(limit + 1).toArrow()["index"].to_numpy()
@@ -143,7 +146,7 @@ def _indexes_to_fit(rows: DataFrame, n_rows: int, num_features: int) -> np.ndarr
         raise ModelTooLarge(
             f"More features occur at width {num_features} than {MAX_WEIGHTS_SETTING}."
         )
-    if fits_whole and 2 * len(used) > num_features:
+    if fits_whole and num_features - len(used) < min(len(used), _MAX_UNUSED_INDEXES):
         return np.arange(num_features)
     # Spark ML takes no vectors of length zero.
     return np.sort(used).astype(np.int64) if len(used) else np.zeros(1, np.int64)
