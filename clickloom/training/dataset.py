@@ -73,11 +73,13 @@ def hashed_dataset(
     splits: Sequence[Split] = (NO_HOLDOUT,),
     num_features: int = DEFAULT_WIDTH,
     input_cols: Sequence[str] = FEATURE_COLUMNS,
+    compact: bool = False,
 ) -> Iterator[Dataset]:
     """Hash and cache the rows that any of the splits has in scope, for the length of a block.
 
     The solver's vectors are dense. Where most indexes go unused they are left out of the vectors,
-    which changes no result and allows any hash width whose used indexes fit in memory.
+    which changes no result and allows any hash width whose used indexes fit in memory. ``compact``
+    leaves them out however few they are.
     """
     started, splits = time.perf_counter(), list(dict.fromkeys(splits))
     blank = ClickModel(num_features, tuple(input_cols))
@@ -93,7 +95,7 @@ def hashed_dataset(
         rows = whole.enter_context(cached(hashed.select(LABEL, FEATURES, *roles)))
         n_rows, sizes = _count_roles(rows, splits)
         if indexes is None:
-            indexes = _indexes_to_fit(rows, n_rows, num_features)
+            indexes = _indexes_to_fit(rows, n_rows, num_features, compact)
             if len(indexes) < num_features:
                 rows = narrow.enter_context(cached(_narrowed(rows, indexes)))
                 # Counting fills the new cache while the old one is still there.
@@ -133,10 +135,10 @@ def _count_roles(rows: DataFrame, splits: Sequence[Split]) -> tuple[int, dict[Sp
     return n_rows, {split: sizes(split_no) for split_no, split in enumerate(splits)}
 
 
-def _indexes_to_fit(rows: DataFrame, n_rows: int, num_features: int) -> np.ndarray:
+def _indexes_to_fit(rows: DataFrame, n_rows: int, num_features: int, compact: bool) -> np.ndarray:
     """The used indexes, or all of them where leaving the others out would gain little."""
     limit = max_weights(rows.sparkSession)
-    fits_whole = num_features <= limit
+    fits_whole = num_features <= limit and not compact
     is_narrow = num_features <= _MAX_UNUSED_INDEXES
     if fits_whole and is_narrow and n_rows > _ROWS_PER_INDEX * num_features:
         return np.arange(num_features)

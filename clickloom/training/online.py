@@ -33,7 +33,8 @@ class Learner(NamedTuple):
         that is more than the default penalty. With 0, all batches get the default.
         """
         old = self.model
-        with hashed_dataset(batch, [NO_HOLDOUT], *old.hashing) as data:
+        # Every batch has a fit of its own, so its gradients hold only the features that it has.
+        with hashed_dataset(batch, [NO_HOLDOUT], *old.hashing, compact=True) as data:
             train = data.sizes[NO_HOLDOUT].train
             if not train.rows:
                 return self

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.models import ClickModel
 from clickloom.schema import COUNT_COLUMNS, FEATURE_COLUMNS
-from clickloom.training import dataset
+from clickloom.training import dataset, fit, online
 from clickloom.training.dataset import hashed_dataset
 
 
@@ -25,3 +26,15 @@ def test_wide_gradients_carry_no_unused_indexes_however_many_rows(spark, monkeyp
     monkeypatch.setattr(dataset, "_MAX_UNUSED_INDEXES", 4)
     with hashed_dataset(ordered_log(spark, 4000), num_features=width) as data:
         assert len(data.indexes) <= 44
+
+
+def test_online_gradients_hold_only_the_features_of_a_large_batch(spark, monkeypatch):
+    widths = []
+
+    def watched_fit(data, *arguments, **options):
+        widths.append(len(data.indexes))
+        return fit.fit_dataset(data, *arguments, **options)
+
+    monkeypatch.setattr(online, "fit_dataset", watched_fit)
+    learner = online.Learner(ClickModel(1024)).after(ordered_log(spark, 4000))
+    assert widths == [len(learner.model.weights)]
