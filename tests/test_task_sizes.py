@@ -2,11 +2,14 @@
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.models import ClickModel
+from clickloom.runtime.session import cores
 from clickloom.schema import COUNT_COLUMNS, FEATURE_COLUMNS
 from clickloom.training import dataset, fit, online
 from clickloom.training.dataset import hashed_dataset
+from clickloom.training.splits import Role, Split
 
 
 def ordered_log(spark: SparkSession, n_rows: int, n_parts: int = 1) -> DataFrame:
@@ -21,6 +24,10 @@ def ordered_log(spark: SparkSession, n_rows: int, n_parts: int = 1) -> DataFrame
     )
 
 
+def fullest_part(df: DataFrame) -> int:
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 @pytest.mark.parametrize("width", [48, 1024])
 def test_wide_gradients_carry_no_unused_indexes_however_many_rows(spark, monkeypatch, width):
     monkeypatch.setattr(dataset, "_MAX_UNUSED_INDEXES", 4)
@@ -38,3 +45,12 @@ def test_online_gradients_hold_only_the_features_of_a_large_batch(spark, monkeyp
     monkeypatch.setattr(online, "fit_dataset", watched_fit)
     learner = online.Learner(ClickModel(1024)).after(ordered_log(spark, 4000))
     assert widths == [len(learner.model.weights)]
+
+
+def test_a_window_of_days_is_shared_by_all_cores(spark, monkeypatch):
+    monkeypatch.setattr(dataset, "_MIN_ROWS_PER_TASK", 100)
+    split = Split(held_out=F.col("log_day") == 1, scope=F.col("log_day") <= 1)
+    with hashed_dataset(ordered_log(spark, 16_000, 4), [split], 64) as data:
+        for role in (Role.TRAIN, Role.TEST):
+            assert data.side(split, role).count() == 4000
+            assert fullest_part(data.side(split, role)) < 1.5 * 4000 / cores(spark)
