@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from clickloom.models import ClickModel
 from clickloom.runtime.session import cores
 from clickloom.schema import COUNT_COLUMNS, FEATURE_COLUMNS
-from clickloom.training import dataset, fit, online
+from clickloom.settings import Settings
+from clickloom.training import dataset, fit, online, studies
 from clickloom.training.dataset import hashed_dataset
 from clickloom.training.splits import Role, Split
 
@@ -28,6 +29,20 @@ def fullest_part(df: DataFrame) -> int:
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+@pytest.fixture
+def fullest_fit_tasks(monkeypatch) -> list[int]:
+    """For each fit that the test runs, the most rows that one of its tasks gets."""
+    found, run_fit = [], fit.LogisticRegression.fit
+
+    def watched_fit(estimator, rows):
+        found.append(fullest_part(rows))
+        return run_fit(estimator, rows)
+
+    monkeypatch.setattr(dataset, "_MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(fit.LogisticRegression, "fit", watched_fit)
+    return found
+
+
 @pytest.mark.parametrize("width", [48, 1024])
 def test_wide_gradients_carry_no_unused_indexes_however_many_rows(spark, monkeypatch, width):
     monkeypatch.setattr(dataset, "_MAX_UNUSED_INDEXES", 4)
@@ -54,3 +69,10 @@ def test_a_window_of_days_is_shared_by_all_cores(spark, monkeypatch):
         for role in (Role.TRAIN, Role.TEST):
             assert data.side(split, role).count() == 4000
             assert fullest_part(data.side(split, role)) < 1.5 * 4000 / cores(spark)
+
+
+def test_each_day_is_fitted_on_all_cores(spark, tmp_path, fullest_fit_tasks):
+    log, settings = ordered_log(spark, 16_000, 4), Settings(num_features=16)
+    studies.daily_experiments(log, str(tmp_path), settings)
+    assert len(fullest_fit_tasks) == 4
+    assert max(fullest_fit_tasks) < 1.5 * 4000 / cores(spark)
