@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from clickloom.kernels.murmur import term_indexes
 from clickloom.models import ClickModel, logistic_stage
 from clickloom.operators.auc import auc_and_accuracy
 from clickloom.operators.features import vector_entries
-from clickloom.runtime.frames import local_frame
+from clickloom.runtime.frames import cached, local_frame
 from clickloom.runtime.session import cores
 from clickloom.runtime.threads import side_by_side
 from clickloom.schema import COUNT_COLUMNS, FEATURE_COLUMNS, LABEL
@@ -115,7 +116,9 @@ def measure(data: Dataset, split: Split, model: ClickModel) -> Quality:
     scored = _stage(data, model).transform(data.side(split, Role.TEST))
     margins = scored.select(LABEL, vector_to_array("rawPrediction")[1].alias("margin"))
     cuts = [0.0] if test.rows <= _FEW_ROWS_TO_RANK else None
-    (found,) = auc_and_accuracy(margins, [], "margin", threshold=0.0, cuts=cuts).collect()
+    # Without cuts the margins are read twice, and they are far smaller than the vectors.
+    with nullcontext() if cuts else cached(margins):
+        (found,) = auc_and_accuracy(margins, [], "margin", threshold=0.0, cuts=cuts).collect()
     return Quality(found.auc, found.accuracy)
 
 

@@ -1,5 +1,7 @@
 """What one task holds or sends stays bounded as the log grows, and the results stay the same."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,3 +78,20 @@ def test_each_day_is_fitted_on_all_cores(spark, tmp_path, fullest_fit_tasks):
     studies.daily_experiments(log, str(tmp_path), settings)
     assert len(fullest_fit_tasks) == 4
     assert max(fullest_fit_tasks) < 1.5 * 4000 / cores(spark)
+
+
+def test_many_test_rows_are_scored_once(spark, monkeypatch):
+    split, reads = Split.by_row_id(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    with hashed_dataset(ordered_log(spark, 2000), [split], 16) as data:
+        model = fit.fit_dataset(data, Settings(), split).model
+        expected = fit.measure(data, split, model)
+        monkeypatch.setattr(fit, "_FEW_ROWS_TO_RANK", 0)
+        watched = replace(data, rows=data.rows.mapInArrow(counted, data.rows.schema))
+        assert fit.measure(watched, split, model) == expected
+    assert reads.value == 2000
