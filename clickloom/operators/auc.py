@@ -7,7 +7,7 @@ size is ranked range by range.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.values import count_clicks, count_non_clicks
@@ -15,10 +15,13 @@ from clickloom.operators.joins import lookup_join
 from clickloom.operators.metrics import DEFAULT_THRESHOLD
 from clickloom.operators.ordering import RANGE, earlier_rows, quantile_cuts, range_count, with_range
 from clickloom.runtime.frames import for_sketching
+from clickloom.runtime.session import task_count
 from clickloom.runtime.storage import checkpointed
 from clickloom.schema import LABEL
 
 _SAMPLES_PER_RANGE = 100
+# Sorting these takes some 200 MB.
+_TALLIES_PER_TASK = 2**21
 
 
 def tally(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
@@ -85,24 +88,40 @@ def area_under_bins(tallies: DataFrame, by: Sequence[str], bin_no: str) -> DataF
     return _with_auc(_merge(_with_tied_wins(tallies), by, bin_no))
 
 
+def _merge_recurring(tallies: DataFrame, into: Sequence[str], order: str) -> DataFrame:
+    """Merge tallies whose scores may recur, by one sort and with no table of the distinct scores.
+
+    Counting the other label's rows up to and including each score finds every tied pair from both
+    sides. So the difference of the two counts is the pairs won less the pairs lost.
+    """
+    so_far = Window.partitionBy(*into).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    clicks, non_clicks = F.col("n_clicks"), F.col("n_non_clicks")
+    not_lost = clicks.cast("double") * F.sum(non_clicks).over(so_far)
+    not_won = non_clicks.cast("double") * F.sum(clicks).over(so_far)
+    sums = [F.sum(name).alias(name) for name in tallies.columns if name not in (*into, order)]
+    wins = (F.sum("lead") + F.sum(clicks).cast("double") * F.sum(non_clicks)) / 2
+    leads = tallies.withColumn("lead", not_lost - not_won)
+    return leads.groupBy(*into).agg(*sums, wins.alias("wins"))
+
+
 def area_by_case(
-    rows: DataFrame, n_rows: int, to_tallies: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, n_rows: int, to_tallies: Callable[[DataFrame], DataFrame], n_cases: int = 1
 ) -> DataFrame:
-    """The exact ``auc`` per case, for rows that get a score in each of many cases.
+    """The exact ``auc`` per case, for rows that get a score in each of ``n_cases`` cases.
 
     ``to_tallies`` makes rows of (case_no, score, n_clicks, n_non_clicks), where a score may recur.
     Any further columns are added up per case. The ranges come from a sample, so ``rows`` are scored
-    in full only once; any ranges give the same result.
+    in full only once; any ranges give the same result. More rows or cases make for more ranges and
+    tasks, not for larger ones.
     """
-    n_ranges = range_count(rows.sparkSession, n_rows)
+    spark, n_tallies = rows.sparkSession, n_rows * n_cases
+    n_tasks = task_count(spark, n_tallies, _TALLIES_PER_TASK)
+    n_ranges = max(range_count(spark, n_rows), 2 * n_tasks)
     sample = rows.sample(min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1)), seed=0)
-    ranged = with_range(
-        to_tallies(rows), "score", quantile_cuts(to_tallies(sample), "score", n_rows)
-    )
-    keys = ["case_no", RANGE, "score"]
-    sums = [F.sum(name).alias(name) for name in ranged.columns if name not in keys]
-    tallies = _with_tied_wins(ranged.repartition("case_no", RANGE).groupBy(*keys).agg(*sums))
-    return _with_auc(_merge(_merge(tallies, ["case_no", RANGE], "score"), ["case_no"], RANGE))
+    cuts = quantile_cuts(to_tallies(sample), "score", n_ranges)
+    ranged = with_range(to_tallies(rows), "score", cuts).repartition(n_tasks, "case_no", RANGE)
+    merged = _merge_recurring(ranged, ["case_no", RANGE], "score")
+    return _with_auc(_merge(merged, ["case_no"], RANGE))
 
 
 def _even_shares(n_parts: int) -> Column:

@@ -44,7 +44,8 @@ def _evaluate(labelled: DataFrame, n_rows: int, models: Sequence[SavedModel]) ->
         [(case_no, model.model_id, n_rows) for case_no, model in enumerate(models)],
         "case_no bigint, model_id bigint, n_rows bigint",
     )
-    return cases.join(area_by_case(labelled, n_rows, to_tallies), "case_no", "left").selectExpr(
+    areas = area_by_case(labelled, n_rows, to_tallies, len(models))
+    return cases.join(areas, "case_no", "left").selectExpr(
         "model_id", "n_rows", "auc", "n_right / n_rows AS accuracy", "loss / n_rows AS log_loss"
     )
 

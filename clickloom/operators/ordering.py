@@ -36,14 +36,14 @@ def range_count(spark: SparkSession, n_rows: float) -> int:
     return int(min(_RANGES_PER_TASK * shuffle_width(spark), worthwhile))
 
 
-def quantile_cuts(df: DataFrame, order: str, n_rows: int | None = None) -> list[float]:
+def quantile_cuts(df: DataFrame, order: str, n_ranges: int | None = None) -> list[float]:
     """Values that cut the numeric column ``order`` into ranges of about equal size.
 
-    ``n_rows`` is how many rows are to be cut, if ``df`` is only a sample of them.
+    Without ``n_ranges``, they are as many as ``range_count`` gives for the rows of ``df``.
     """
-    ranges = range_count(df.sparkSession, math.inf)
-    if ranges > _FEW_RANGES:
-        ranges = range_count(df.sparkSession, df.count() if n_rows is None else n_rows)
+    ranges = n_ranges or range_count(df.sparkSession, math.inf)
+    if ranges > _FEW_RANGES and not n_ranges:
+        ranges = range_count(df.sparkSession, df.count())
     shares = [step / ranges for step in range(1, ranges)]
     values = for_sketching(df.select(F.col(order).cast("double")))
     cuts = values.approxQuantile(order, shares, 0.25 / ranges)

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.models import ClickModel
+from clickloom.models import ClickModel, SavedModel
+from clickloom.operators import auc, monitoring
 from clickloom.runtime.session import cores
 from clickloom.schema import COUNT_COLUMNS, FEATURE_COLUMNS
 from clickloom.settings import Settings
 from clickloom.training import dataset, fit, online, studies
 from clickloom.training.dataset import hashed_dataset
 from clickloom.training.splits import Role, Split
+from tests.helpers import assert_same_rows
 
 
 def ordered_log(spark: SparkSession, n_rows: int, n_parts: int = 1) -> DataFrame:
@@ -31,6 +33,24 @@ def fullest_part(df: DataFrame) -> int:
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def varied_model(spark: SparkSession, model_id: int = 0) -> SavedModel:
+    weights = spark.range(64).selectExpr("id AS feature_index", f"sin(id + {model_id}) AS weight")
+    return SavedModel(model_id, ClickModel(64), weights)
+
+
+@pytest.fixture
+def fullest_rank_tasks(monkeypatch) -> list[int]:
+    """For each ranking by case that the test runs, the most tallies that one task sorts."""
+    found, merge = [], auc._merge_recurring
+
+    def watched_merge(tallies, *arguments):
+        found.append(fullest_part(tallies))
+        return merge(tallies, *arguments)
+
+    monkeypatch.setattr(auc, "_merge_recurring", watched_merge)
+    return found
+
+
 @pytest.fixture
 def fullest_fit_tasks(monkeypatch) -> list[int]:
     """For each fit that the test runs, the most rows that one of its tasks gets."""
@@ -95,3 +115,11 @@ def test_many_test_rows_are_scored_once(spark, monkeypatch):
         watched = replace(data, rows=data.rows.mapInArrow(counted, data.rows.schema))
         assert fit.measure(watched, split, model) == expected
     assert reads.value == 2000
+
+
+def test_many_scores_of_models_are_ranked_by_more_tasks(spark, monkeypatch, fullest_rank_tasks):
+    log, models = ordered_log(spark, 4000), [varied_model(spark, number) for number in range(4)]
+    expected = monitoring.evaluate_models(log, *models).toArrow()
+    monkeypatch.setattr(auc, "_TALLIES_PER_TASK", 200)
+    assert_same_rows(monitoring.evaluate_models(log, *models), expected)
+    assert fullest_rank_tasks[-1] < 1000
