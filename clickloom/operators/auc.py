@@ -15,7 +15,7 @@ from clickloom.operators.joins import lookup_join
 from clickloom.operators.metrics import DEFAULT_THRESHOLD
 from clickloom.operators.ordering import RANGE, earlier_rows, quantile_cuts, range_count, with_range
 from clickloom.runtime.frames import for_sketching
-from clickloom.runtime.session import task_count
+from clickloom.runtime.session import cores, task_count
 from clickloom.runtime.storage import checkpointed
 from clickloom.schema import LABEL
 
@@ -119,6 +119,10 @@ def area_by_case(
     n_ranges = max(range_count(spark, n_rows), 2 * n_tasks)
     sample = rows.sample(min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1)), seed=0)
     cuts = quantile_cuts(to_tallies(sample), "score", n_ranges)
+    # A scoring task sorts its tallies for the shuffle, so its share of them is bounded too.
+    n_scorers = task_count(spark, n_tallies, 4 * _TALLIES_PER_TASK)
+    if n_scorers > cores(spark):
+        rows = rows.repartition(n_scorers, *rows.columns)
     ranged = with_range(to_tallies(rows), "score", cuts).repartition(n_tasks, "case_no", RANGE)
     merged = _merge_recurring(ranged, ["case_no", RANGE], "score")
     return _with_auc(_merge(merged, ["case_no"], RANGE))

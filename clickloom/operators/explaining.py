@@ -48,12 +48,13 @@ def column_knockouts(impressions: DataFrame, model: SavedModel) -> DataFrame:
     def to_tallies(rows: DataFrame) -> DataFrame:
         return map_scored(rows, [model], scores.knockout_tallies, schema, [LABEL])
 
-    knocked_out = enumerate([None, *cell_order(labelled, model.header.input_cols)])
+    knocked_out = list(enumerate([None, *cell_order(labelled, model.header.input_cols)]))
+    areas = area_by_case(labelled, labelled.count(), to_tallies, len(knocked_out))
     cases = local_frame(impressions.sparkSession, knocked_out, "case_no bigint, column_name string")
     # This window holds one row per column.
     auc_full = F.first("auc").over(Window.orderBy("case_no"))
     return (
-        cases.join(area_by_case(labelled, labelled.count(), to_tallies), "case_no", "left")
+        cases.join(areas, "case_no", "left")
         .select(
             "column_name",
             auc_full.alias("auc_full"),

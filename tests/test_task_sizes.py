@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.models import ClickModel, SavedModel
-from clickloom.operators import auc, monitoring
+from clickloom.operators import auc, explaining, monitoring
 from clickloom.runtime.session import cores
 from clickloom.schema import COUNT_COLUMNS, FEATURE_COLUMNS
 from clickloom.settings import Settings
@@ -123,3 +123,11 @@ def test_many_scores_of_models_are_ranked_by_more_tasks(spark, monkeypatch, full
     monkeypatch.setattr(auc, "_TALLIES_PER_TASK", 200)
     assert_same_rows(monitoring.evaluate_models(log, *models), expected)
     assert fullest_rank_tasks[-1] < 1000
+
+
+def test_knockouts_get_tasks_sized_for_all_columns(spark, monkeypatch, fullest_rank_tasks):
+    log, model = ordered_log(spark, 2000), varied_model(spark)
+    expected = explaining.column_knockouts(log, model).toArrow()
+    monkeypatch.setattr(auc, "_TALLIES_PER_TASK", 1000)
+    assert_same_rows(explaining.column_knockouts(log, model), expected)
+    assert fullest_rank_tasks[-1] < 3000
