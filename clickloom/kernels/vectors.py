@@ -10,16 +10,43 @@ import pandas as pd
 import pyarrow as pa
 
 
+def _with_entries(
+    batch: pa.RecordBatch,
+    column: str,
+    size: int,
+    offsets: pa.Array,
+    indexes: np.ndarray,
+    values: pa.Array,
+) -> pa.RecordBatch:
+    kind, _, old_indexes, old_values = batch[column].flatten()
+    fields = [
+        kind,
+        pa.array(np.full(len(batch), size, np.int32)),
+        pa.ListArray.from_arrays(offsets, indexes.astype(np.int32), old_indexes.type),
+        pa.ListArray.from_arrays(offsets, values, old_values.type),
+    ]
+    vectors = pa.StructArray.from_arrays(fields, type=batch[column].type)
+    return batch.set_column(batch.schema.get_field_index(column), column, vectors)
+
+
 def narrowed(
     column: str, used: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace each index of the vectors in ``column`` by its position among the rising ``used``."""
     known = pd.Index(used.astype(np.int32))
     for batch in batches:
-        vectors = batch[column]
-        kind, _, indexes, values = vectors.flatten()
-        sizes = pa.array(np.full(len(batch), len(used), np.int32))
-        found = known.get_indexer(indexes.values.to_numpy()).astype(np.int32)
-        places = pa.ListArray.from_arrays(indexes.offsets, found, indexes.type)
-        vectors = pa.StructArray.from_arrays([kind, sizes, places, values], type=vectors.type)
-        yield batch.set_column(batch.schema.get_field_index(column), column, vectors)
+        _, _, indexes, values = batch[column].flatten()
+        found = known.get_indexer(indexes.values.to_numpy())
+        yield _with_entries(batch, column, len(used), indexes.offsets, found, values.values)
+
+
+def folded(column: str, width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take each index of the vectors in ``column`` modulo ``width``; entries that meet add up."""
+    for batch in batches:
+        _, _, indexes, values = batch[column].flatten()
+        starts = np.arange(len(batch) + 1) * width
+        keys = np.repeat(starts[:-1], np.diff(indexes.offsets)) + indexes.values.to_numpy() % width
+        keys, places = np.unique(keys, return_inverse=True)
+        sums = pa.array(np.bincount(places, values.values.to_numpy()), pa.float64())
+        offsets = pa.array(np.searchsorted(keys, starts), pa.int32())
+        yield _with_entries(batch, column, width, offsets, keys % width, sums)

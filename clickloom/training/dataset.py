@@ -7,8 +7,8 @@ import math
 import operator
 import time
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -85,6 +85,44 @@ def hashed_dataset(
     """
     started, splits = time.perf_counter(), list(dict.fromkeys(splits))
     blank = ClickModel(num_features, tuple(input_cols))
+    hashed, indexes = _hashed_rows(df, splits, blank)
+    with _cached_dataset(hashed, splits, blank, started, indexes, compact) as data:
+        yield data
+
+
+def common_width(df: DataFrame, widths: Collection[int], input_cols: Sequence[str]) -> int | None:
+    """The width for ``shared_hashing`` that serves all ``widths``, if one exists and saves work."""
+    width = math.lcm(*widths)
+    has_categories = not all(is_numeric(df, name) for name in input_cols)
+    return width if len(set(widths)) > 1 and has_categories and width < 2**31 else None
+
+
+@contextmanager
+def shared_hashing(
+    df: DataFrame, splits: Sequence[Split], width: int, input_cols: Sequence[str] = FEATURE_COLUMNS
+) -> Iterator[Callable[[int], AbstractContextManager[Dataset]]]:
+    """Hash once, and yield a function that opens the ``hashed_dataset`` of a divisor of ``width``.
+
+    An index is the remainder of a hash, so a divisor's index is the remainder of that index.
+    """
+    started, splits = time.perf_counter(), list(dict.fromkeys(splits))
+    hashed, _ = _hashed_rows(df, splits, ClickModel(width, tuple(input_cols)))
+    with cached(hashed):
+        hashed.count()
+        hashing_time = time.perf_counter() - started
+
+        def at_width(num_features: int) -> AbstractContextManager[Dataset]:
+            folded = _map_vectors(hashed, partial(vectors.folded, FEATURES, num_features))
+            blank = ClickModel(num_features, tuple(input_cols))
+            return _cached_dataset(folded, splits, blank, time.perf_counter() - hashing_time)
+
+        yield at_width
+
+
+def _hashed_rows(
+    df: DataFrame, splits: Sequence[Split], blank: ClickModel
+) -> tuple[DataFrame, np.ndarray | None]:
+    """The labels, vectors and roles of the rows in scope, and the used indexes if known."""
     roles = {_role_column(number): split.role() for number, split in enumerate(splits)}
     wanted = df.where(reduce(operator.or_, [F.lit(split.scope) for split in splits]))
     has_scopes = any(split.scope is not True for split in splits)
@@ -93,14 +131,26 @@ def hashed_dataset(
         # The cache skips a batch by its lowest and highest role, so a fit reads only its scope.
         wanted = wanted.sortWithinPartitions(*roles)
     hashed, indexes = _with_vectors(wanted, blank)
+    return hashed.select(LABEL, FEATURES, *roles), indexes
 
+
+@contextmanager
+def _cached_dataset(
+    hashed: DataFrame,
+    splits: Sequence[Split],
+    blank: ClickModel,
+    started: float,
+    indexes: np.ndarray | None = None,
+    compact: bool = False,
+) -> Iterator[Dataset]:
     with ExitStack() as whole, ExitStack() as narrow:
-        rows = whole.enter_context(cached(hashed.select(LABEL, FEATURES, *roles)))
+        rows = whole.enter_context(cached(hashed))
         n_rows, sizes = _count_roles(rows, splits)
         if indexes is None:
-            indexes = _indexes_to_fit(rows, n_rows, num_features, compact)
-            if len(indexes) < num_features:
-                rows = narrow.enter_context(cached(_narrowed(rows, indexes)))
+            indexes = _indexes_to_fit(rows, n_rows, blank.num_features, compact)
+            if len(indexes) < blank.num_features:
+                narrowed = _map_vectors(rows, partial(vectors.narrowed, FEATURES, indexes))
+                rows = narrow.enter_context(cached(narrowed))
                 # Counting fills the new cache while the old one is still there.
                 rows.count()
                 whole.close()
@@ -172,7 +222,7 @@ def _indexes_to_fit(rows: DataFrame, n_rows: int, num_features: int, compact: bo
     return np.sort(used).astype(np.int64) if len(used) else np.zeros(1, np.int64)
 
 
-def _narrowed(rows: DataFrame, used: np.ndarray) -> DataFrame:
+def _map_vectors(rows: DataFrame, renumber: Callable) -> DataFrame:
     # The hasher has noted the full width in the column's metadata.
     schema = rows.withMetadata(FEATURES, {}).schema
-    return rows.mapInArrow(partial(vectors.narrowed, FEATURES, used), schema)
+    return rows.mapInArrow(renumber, schema)

@@ -1,15 +1,16 @@
 """Running many train-and-test experiments on one log.
 
 Trials that hash alike share one scan and one cached copy of the vectors, whatever their splits and
-penalties. Fits that are too small to fill the cluster by themselves run side by side, unless their
-times are to be recorded.
+penalties. Different widths share the scan and the hashing too, if they divide a common width. Fits
+that are too small to fill the cluster by themselves run side by side, unless their times are to be
+recorded.
 """
 
 import math
 import time
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import batched
 
@@ -20,7 +21,7 @@ from clickloom.runtime.threads import side_by_side
 from clickloom.schema import FEATURE_COLUMNS
 from clickloom.settings import Settings
 from clickloom.sources.ledger import RunRecord
-from clickloom.training.dataset import Dataset, hashed_dataset
+from clickloom.training.dataset import Dataset, common_width, hashed_dataset, shared_hashing
 from clickloom.training.fit import Fit, Quality, fit_dataset, fits_at_once, measure
 from clickloom.training.splits import Split
 
@@ -95,27 +96,45 @@ def run_trials(
         widest = max(trial.settings.num_features for trial in trials)
         at_once = fits_at_once(spark, df.count(), widest)
 
-    for some in batched(groups, at_once):
-        if time.monotonic() >= deadline:
-            break
-        with ExitStack() as caches:
-
-            def prepare(group: Sequence[Trial]) -> Dataset:
-                splits = [trial.split for trial in group]
-                return caches.enter_context(hashed_dataset(df, splits, *group[0].hashing))
-
-            datasets = {}
-            try:
-                for group, data in side_by_side(spark, prepare, some, at_once):
-                    datasets |= dict.fromkeys(group, data)
-            except ModelTooLarge as refusal:
-                refusals.append(refusal)
-            if datasets:
-                yield from _run_prepared(datasets, timed, deadline)
+    if time.monotonic() >= deadline:
+        return
+    with _dataset_opener(df, trials) as open_dataset:
+        for some in batched(groups, at_once):
+            if time.monotonic() >= deadline:
+                break
+            with ExitStack() as caches:
+
+                def prepare(group: Sequence[Trial]) -> Dataset:
+                    return caches.enter_context(open_dataset(group))
+
+                datasets = {}
+                try:
+                    for group, data in side_by_side(spark, prepare, some, at_once):
+                        datasets |= dict.fromkeys(group, data)
+                except ModelTooLarge as refusal:
+                    refusals.append(refusal)
+                if datasets:
+                    yield from _run_prepared(datasets, timed, deadline)
     if refusals:
         raise refusals[0]
 
 
+@contextmanager
+def _dataset_opener(
+    df: DataFrame, trials: Sequence[Trial]
+) -> Iterator[Callable[[Sequence[Trial]], AbstractContextManager[Dataset]]]:
+    """A function that opens the dataset of some of the trials, which hash alike."""
+    splits = list(dict.fromkeys(trial.split for trial in trials))
+    widths, width = [trial.settings.num_features for trial in trials], None
+    if len({trial.input_cols for trial in trials}) == 1 and len(splits) <= TRIALS_PER_DATASET:
+        width = common_width(df, widths, trials[0].input_cols)
+    if width is None:
+        yield lambda group: hashed_dataset(df, [trial.split for trial in group], *group[0].hashing)
+        return
+    with shared_hashing(df, splits, width, trials[0].input_cols) as at_width:
+        yield lambda group: at_width(group[0].settings.num_features)
+
+
 def _hashing_alike(trials: Sequence[Trial]) -> list[tuple[Trial, ...]]:
     alike = defaultdict(list)
     for trial in trials:

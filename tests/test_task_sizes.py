@@ -11,7 +11,7 @@ from clickloom.operators import auc, explaining, monitoring
 from clickloom.runtime.session import cores
 from clickloom.schema import COUNT_COLUMNS, FEATURE_COLUMNS
 from clickloom.settings import Settings
-from clickloom.training import dataset, fit, online, studies
+from clickloom.training import dataset, fit, online, studies, trials
 from clickloom.training.dataset import hashed_dataset
 from clickloom.training.splits import Role, Split
 from tests.helpers import assert_same_rows
@@ -131,3 +131,21 @@ def test_knockouts_get_tasks_sized_for_all_columns(spark, monkeypatch, fullest_r
     monkeypatch.setattr(auc, "_TALLIES_PER_TASK", 1000)
     assert_same_rows(explaining.column_knockouts(log, model), expected)
     assert fullest_rank_tasks[-1] < 3000
+
+
+@pytest.mark.parametrize(("widths", "n_hashings"), [((2, 12, 1000), 1), ((2, 2**31 - 1), 2)])
+def test_widths_with_a_common_multiple_are_hashed_once(spark, monkeypatch, widths, n_hashings):
+    log, hashings, hash_features = ordered_log(spark, 1500), [], dataset.hash_features
+    wanted = trials.trials_of([Settings(width) for width in widths], Split.by_row_id())
+
+    def watched_hashing(*arguments):
+        hashings.append(arguments)
+        return hash_features(*arguments)
+
+    monkeypatch.setattr(dataset, "hash_features", watched_hashing)
+    outcomes = list(trials.run_trials(log, wanted, timed=True))
+    assert (len(outcomes), len(hashings)) == (len(widths), n_hashings)
+    for shared in outcomes:
+        (alone,) = trials.run_trials(log, [shared.trial])
+        assert shared.fit.model.indexes.tolist() == alone.fit.model.indexes.tolist()
+        assert shared.fit.model.weights == pytest.approx(alone.fit.model.weights, rel=1e-6)
