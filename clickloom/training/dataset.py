@@ -66,7 +66,8 @@ class Dataset:
         spark = self.rows.sparkSession
         worthwhile = n_rows / max(_MIN_ROWS_PER_TASK, len(self.indexes) / _WEIGHTS_PER_ROW)
         # A cluster that grows on demand has few cores at first, so its shuffle width counts too.
-        return min(math.ceil(worthwhile), max(_TASKS_PER_CORE * cores(spark), shuffle_width(spark)))
+        most = max(_TASKS_PER_CORE * cores(spark), shuffle_width(spark))
+        return math.ceil(max(min(worthwhile, most), n_rows / _MAX_ROWS_PER_TASK))
 
 
 @contextmanager
@@ -164,12 +165,13 @@ def _role_column(split_no: int) -> str:
 def _dealt_out(df: DataFrame, input_cols: Sequence[str], has_scopes: bool) -> DataFrame:
     """Shuffle the rows into equal parts, unless they are few or already lie well for every fit.
 
-    A log is stored in order of time, so a scope such as a day would fall to a few tasks.
+    A log is stored in order of time, so a scope such as a day would fall to a few tasks. Vectors
+    take ten times the space of their Parquet rows, so a whole file split is too much for one task.
     """
     parts = df.groupBy(F.spark_partition_id()).count()
     n_rows, fullest = parts.agg(F.sum("count"), F.max("count")).fillna(0).first()
     n_tasks = task_count(df.sparkSession, n_rows, _MAX_ROWS_PER_TASK)
-    tolerable = 0 if has_scopes else 2 * n_rows / n_tasks
+    tolerable = 0 if has_scopes else min(2 * n_rows / n_tasks, _MAX_ROWS_PER_TASK)
     if fullest <= max(tolerable, _MIN_ROWS_PER_TASK):
         return df
     keys = [name for name in df.columns if name in ("row_id", *input_cols)]

@@ -149,3 +149,15 @@ def test_widths_with_a_common_multiple_are_hashed_once(spark, monkeypatch, width
         (alone,) = trials.run_trials(log, [shared.trial])
         assert shared.fit.model.indexes.tolist() == alone.fit.model.indexes.tolist()
         assert shared.fit.model.weights == pytest.approx(alone.fit.model.weights, rel=1e-6)
+
+
+@pytest.fixture
+def long_splits(spark, monkeypatch) -> DataFrame:
+    """A log with 600 rows per core, where a task may have 100."""
+    monkeypatch.setattr(dataset, "_MAX_ROWS_PER_TASK", 100)
+    return ordered_log(spark, 600 * cores(spark), cores(spark))
+
+
+def test_lasso_fit_cuts_long_splits(long_splits, fullest_fit_tasks):
+    fit.fitted_weights(long_splits, Settings(16, elastic_net_param=1.0, max_iter=2))
+    assert max(fullest_fit_tasks) < 150
