@@ -161,3 +161,11 @@ def long_splits(spark, monkeypatch) -> DataFrame:
 def test_lasso_fit_cuts_long_splits(long_splits, fullest_fit_tasks):
     fit.fitted_weights(long_splits, Settings(16, elastic_net_param=1.0, max_iter=2))
     assert max(fullest_fit_tasks) < 150
+
+
+def test_ridge_weights_are_the_same_from_cut_splits(long_splits, fullest_fit_tasks, monkeypatch):
+    settings = Settings(16, max_iter=3)
+    cut = dict(fit.fitted_weights(long_splits, settings).collect())
+    monkeypatch.setattr(dataset, "_MAX_ROWS_PER_TASK", 600)
+    assert cut == pytest.approx(dict(fit.fitted_weights(long_splits, settings).collect()))
+    assert fullest_fit_tasks[0] < 150 and fullest_fit_tasks[1] == 600
