@@ -11,7 +11,7 @@ from clickloom.operators import auc, explaining, monitoring
 from clickloom.runtime.session import cores
 from clickloom.schema import COUNT_COLUMNS, FEATURE_COLUMNS
 from clickloom.settings import Settings
-from clickloom.training import dataset, fit, online, studies, trials
+from clickloom.training import dataset, fit, online, refit, studies, trials
 from clickloom.training.dataset import hashed_dataset
 from clickloom.training.splits import Role, Split
 from tests.helpers import assert_same_rows
@@ -169,3 +169,10 @@ def test_ridge_weights_are_the_same_from_cut_splits(long_splits, fullest_fit_tas
     monkeypatch.setattr(dataset, "_MAX_ROWS_PER_TASK", 600)
     assert cut == pytest.approx(dict(fit.fitted_weights(long_splits, settings).collect()))
     assert fullest_fit_tasks[0] < 150 and fullest_fit_tasks[1] == 600
+
+
+def test_resumed_fit_cuts_long_splits(long_splits, fullest_fit_tasks, tmp_path):
+    with hashed_dataset(long_splits, num_features=16) as data:
+        for stop_after in (1, 2):
+            refit.resumable_fit(data, str(tmp_path), stop_after=stop_after)
+    assert len(fullest_fit_tasks) == 2 and max(fullest_fit_tasks) < 150
