@@ -176,3 +176,9 @@ def test_resumed_fit_cuts_long_splits(long_splits, fullest_fit_tasks, tmp_path):
         for stop_after in (1, 2):
             refit.resumable_fit(data, str(tmp_path), stop_after=stop_after)
     assert len(fullest_fit_tasks) == 2 and max(fullest_fit_tasks) < 150
+
+
+def test_warm_start_cuts_long_splits(long_splits, fullest_fit_tasks):
+    refreshed = refit.warm_start(long_splits, ClickModel(16), Settings(max_iter=2))
+    assert refreshed.n_train == long_splits.count()
+    assert max(fullest_fit_tasks) < 150
