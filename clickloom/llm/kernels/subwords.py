@@ -12,6 +12,7 @@ from clickloom.llm.kernels.words import SPACED, scramble, split_words
 # The odd integer nearest to 2^32 divided by the golden ratio.
 _GOLDEN = 0x9E3779B9
 _STEP = 2**16
+_KEPT_BAG_BYTES = 2**23
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def _word_buckets(
 
 
 def bag_of_features(text: bytes, settings: SubwordSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct buckets of a text, and how often each counts. A sample holds many of these."""
+    """The distinct buckets of a text, and how often each counts."""
     points, offsets = _characters([text], settings)
     words, _ = _word_buckets([text], settings)
     grams = _gram_buckets(points, 0, offsets[-1], settings)
@@ -74,6 +75,23 @@ def bag_of_features(text: bytes, settings: SubwordSettings) -> tuple[np.ndarray,
     return buckets, counts.astype(np.min_scalar_type(counts.max()))
 
 
+def _kept_bags(
+    texts: Sequence[bytes], settings: SubwordSettings
+) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By text number, the bags of the longest texts, which cost most to make, within a budget.
+
+    A bag takes up to ten times the memory of its text, so the others are made anew at each visit.
+    """
+    bags, room = {}, _KEPT_BAG_BYTES
+    for text_no in sorted(range(len(texts)), key=lambda number: -len(texts[number])):
+        buckets, counts = bag_of_features(texts[text_no], settings)
+        room -= buckets.nbytes + counts.nbytes
+        if room < 0:
+            break
+        bags[text_no] = buckets, counts
+    return bags
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=0))
     return odds / odds.sum(axis=0)
@@ -113,14 +131,14 @@ def fit_subwords(
     whether it has ten features or a million.
     """
     random = np.random.default_rng(settings.seed)
-    bags = [bag_of_features(text, settings) for text in texts]
+    bags = _kept_bags(texts, settings)
     vectors = np.zeros((2**settings.bucket_bits, settings.dimensions), np.float32)
     output = random.normal(0, settings.dimensions**-0.5, (settings.dimensions, 2))
     bias = np.zeros(2)
-    epochs = max(settings.epochs, -(-settings.min_steps // len(bags))) if bags else 0
-    visits = [text_no for _ in range(epochs) for text_no in random.permutation(len(bags))]
+    epochs = max(settings.epochs, -(-settings.min_steps // len(texts))) if texts else 0
+    visits = [text_no for _ in range(epochs) for text_no in random.permutation(len(texts))]
     for step, text_no in enumerate(visits):
-        buckets, counts = bags[text_no]
+        buckets, counts = bags.get(text_no) or bag_of_features(texts[text_no], settings)
         shares = counts / np.float32(counts.sum())
         used = vectors.take(buckets, axis=0)
         average = shares @ used

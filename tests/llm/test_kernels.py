@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -160,3 +161,27 @@ def test_subword_scores_use_the_features_that_training_uses():
 def test_overlapping_and_touching_spans_share_a_marker():
     assert replace_spans("0123456789", [(8, 10), (0, 2), (1, 3), (3, 4), (5, 6)], "_") == "_4_67_"
     assert replace_spans("abc", [], "_") == "abc"
+
+
+def test_a_subword_fit_does_not_hold_the_features_of_all_texts():
+    # Made-up texts of random printable characters, whose n-grams hardly repeat.
+    texts = [row.tobytes() for row in np.random.default_rng(0).integers(32, 127, (800, 4000), "u1")]
+    shape = subwords.SubwordSettings(dimensions=2, epochs=1, min_steps=1)
+    all_bags = sum(a.nbytes for text in texts for a in subwords.bag_of_features(text, shape))
+    tracemalloc.start()
+    try:
+        subwords.fit_subwords(texts, np.arange(len(texts)) % 2, shape)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < all_bags / 2
+
+
+def test_a_subword_model_is_the_same_whichever_features_are_held(monkeypatch):
+    texts, labels = [prose(n, 10 + n).encode() for n in range(20)], np.arange(20) % 2
+    shape = subwords.SubwordSettings(bucket_bits=10, min_steps=100)
+    expected = subwords.fit_subwords(texts, labels, shape)
+    monkeypatch.setattr(subwords, "_KEPT_BAG_BYTES", 5000)
+    model = subwords.fit_subwords(texts, labels, shape)
+    assert np.array_equal(model.logits, expected.logits)
+    assert np.array_equal(model.bias, expected.bias)
