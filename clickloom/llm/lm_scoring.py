@@ -13,13 +13,18 @@ A token's loss is thus the bits of ``spare(v) * P(w)``, which need only two numb
 what a kept bigram saves. Words and savings grow with the corpus and stay in tables. The most
 frequent of each also travel with the tasks, so no hot key reaches the joins for the others.
 
-A task takes a *rare* word, one that it wasn't sent, for unknown. Joins by the word's hash then put
-counts and losses right wherever the vocabulary has it. A pair of tokens is therefore named by three
-columns: ``bigram`` as the task sees it, and ``first`` and ``second``, each a rare word's hash or 0.
+A pair of tokens is named by three columns: ``bigram``, in which every word that tasks aren't sent
+is the unknown token, and ``first`` and ``second``, each the hash of such a *rare* word or 0. A task
+takes a rare word for known if it passes a Bloom filter, and an anti join finds the exceptions.
+
+The pairs of a large corpus are counted and looked up one *part* of the keys after another. A part's
+shuffle is freed before the next begins, so only that share of it is ever on disk.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,6 +37,9 @@ from pyspark.sql import functions as F
 from clickloom.llm.frames import partial_counts, ship, slices, utf8
 from clickloom.llm.kernels.runs import owners, padded
 from clickloom.llm.kernels.words import ALPHANUMERIC, split_words
+from clickloom.operators.joins import fits_broadcast
+from clickloom.runtime.frames import union_all
+from clickloom.runtime.session import session_setting, shuffle_width
 from clickloom.runtime.storage import staged
 
 DISCOUNT = 0.75
@@ -41,6 +49,11 @@ _MODELS = ("target", "background")
 _SIDES = ("first", "second")
 _PAIR = ("bigram", *_SIDES)
 _HAS_RARE_WORD = "first <> 0 OR second <> 0"
+# With this in place of a bigram, a row stands for its ``first`` word alone.
+_WORD_ALONE = -1
+# Each part reads the texts again, so there are few, and a small corpus has only one.
+_MAX_PARTS, _TOKENS_PER_PART = 3, 2**23
+_PAIRS_PER_FLUSH = 2**21
 # In the Bloom filter, a hash's upper bits choose a 64-bit slot and its lower ones three bits there.
 _BIT_SHIFTS, _SLOT_SHIFT = (0, 6, 12), 18
 
@@ -51,6 +64,23 @@ def _hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return padded(words.hashes.view(np.int64), words.offsets, 1)
 
 
+class Pairs(NamedTuple):
+    """Every token of some texts with the one before it, and each text's offsets.
+
+    ``bigram`` is ``before * size + token``.
+    """
+
+    bigram: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    offsets: np.ndarray
+
+    @property
+    def has_rare_word(self) -> np.ndarray:
+        """For each pair, whether ``bigram`` alone doesn't name it."""
+        return (self.first | self.second) != 0
+
+
 @dataclass(frozen=True)
 class FrequentWords:
     """The hashes of the words that tasks are sent, and their tokens; the last is for all others.
@@ -68,24 +98,14 @@ class FrequentWords:
         slots = self.bloom.take((hashes >> _SLOT_SHIFT) % len(self.bloom))
         return np.all([(slots >> ((hashes >> shift) & 63)) & 1 for shift in _BIT_SHIFTS], axis=0)
 
-    def _bigrams_at(self, places: np.ndarray) -> np.ndarray:
-        tokens = self.tokens.take(places)
-        return tokens[:-1] * self.size + tokens[1:]
-
-    def bigrams(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Every token with the one before it as ``before * size + token``, and the offsets."""
-        hashes, offsets = _hashes(texts)
-        return self._bigrams_at(self.words.get_indexer(hashes)), offsets
-
-    def rare_pairs(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """The text's number, ``bigram``, ``first`` and ``second`` of each pair to look up."""
+    def pairs(self, texts: list[bytes]) -> Pairs:
+        """The pairs of ``texts``, taking every rare word that passes the filter for known."""
         hashes, offsets = _hashes(texts)
         places = self.words.get_indexer(hashes)
-        in_doubt = places < 0
-        in_doubt[in_doubt] = self._may_be_known(hashes[in_doubt])
-        rare = np.where(in_doubt, hashes, 0)
-        at = np.flatnonzero(rare[:-1] | rare[1:])
-        return owners(offsets)[at], self._bigrams_at(places)[at], rare[at], rare[at + 1]
+        is_rare = places < 0
+        is_rare[is_rare] = self._may_be_known(hashes[is_rare])
+        tokens, rare = self.tokens.take(places), np.where(is_rare, hashes, 0)
+        return Pairs(tokens[:-1] * self.size + tokens[1:], rare[:-1], rare[1:], offsets)
 
 
 @dataclass(frozen=True)
@@ -107,12 +127,19 @@ class MatchedModels:
 
     ``rare_words`` has a row per rare word of the vocabulary, as ``_price_rare_words`` gives it.
     ``savings`` has rows (bigram, first, second, n, target, background), the last two in bits.
+    Both are looked up in ``n_parts`` parts.
     """
 
     frequent: Broadcast
     backoff: Broadcast
     rare_words: DataFrame
     savings: DataFrame
+    n_parts: int
+
+
+def _part_of[T: (int, np.ndarray, Column)](bigram: T, n_parts: int) -> T:
+    """The part that a pair belongs to. Spark and NumPy agree only on remainders of positives."""
+    return (bigram - _WORD_ALONE) % n_parts
 
 
 def _least_count(counted: DataFrame, max_rows: int) -> int:
@@ -126,6 +153,12 @@ def _sum_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(model).alias(model) for model in _MODELS])
 
 
+def _staged_tightly(pairs: DataFrame, purpose: str) -> DataFrame:
+    """``staged`` for the large tables of pairs, which compress far better in order."""
+    with session_setting(pairs.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+        return staged(pairs.sortWithinPartitions("bigram"), purpose)
+
+
 def _count_words(marked: DataFrame) -> DataFrame:
     """Counts (word, target, background) of all words by hash, and of the texts' ends as word 0."""
 
@@ -186,42 +219,67 @@ def _look_up(pairs: DataFrame, words: DataFrame) -> DataFrame:
     return pairs
 
 
-def _rare_pairs(docs: DataFrame, keep: str, frequent: Broadcast, words: DataFrame) -> DataFrame:
-    """Each occurrence of a pair that holds one of the rare ``words``, looked up, with ``keep``."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts, values in slices(*batch.columns):
-                text_no, *pair = frequent.value.rare_pairs(texts)
-                kept = pa.array(values, batch[keep].type).take(text_no)
-                yield pa.record_batch([kept, *pair], [keep, *_PAIR])
+def _mistaken(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The pairs with a rare word that ``words`` lack, and ``true_first`` and ``true_second``."""
+    words = words.select("word")
+    # One join settles a pair with one rare word. The few with two go on to have each looked up.
+    has_one = F.expr("first = 0 OR second = 0")
+    key = F.when(has_one, F.expr("first | second")).otherwise(F.col("first"))
+    in_doubt = pairs.join(words, (key == F.col("word")) & has_one, "left_anti")
+    truth = [F.zeroifnull(f"{side}_word.word").alias(f"true_{side}") for side in _SIDES]
+    settled = _look_up(in_doubt, words).select(*pairs.columns, *truth)
+    return settled.where("first <> true_first OR second <> true_second")
 
-    texts = docs.select(utf8().alias("text"), keep)
-    schema = f"{keep} {texts.dtypes[1][1]}, bigram long, first long, second long"
-    pairs = texts.mapInArrow(find, schema).where(F.lit(not words.isEmpty()))
-    known = {side: F.zeroifnull(F.col(f"{side}_word.word")) for side in _SIDES}
-    return _look_up(pairs, words).withColumns(known).where(_HAS_RARE_WORD)
 
+def _partial_pair_counts(
+    marked: DataFrame, frequent: Broadcast, part: int, n_parts: int
+) -> DataFrame:
+    """Rows (bigram, first, second, target, background) that add up to one part's counts."""
 
-def _kept_pairs(marked: DataFrame, frequent: Broadcast, rare_words: DataFrame) -> DataFrame:
-    """Rows (bigram, first, second, n, target, background) of repeated pairs, discounted."""
+    def rows(flagged: np.ndarray, n: np.ndarray, *sides: np.ndarray) -> list[pa.RecordBatch]:
+        columns = [flagged >> 1, *sides, n * (flagged & 1), n]
+        return pa.table(columns, [*_PAIR, *_MODELS]).to_batches(2**16)
 
-    def flagged_bigrams(texts: list[bytes], is_target: list[bool]) -> np.ndarray:
-        bigrams, offsets = frequent.value.bigrams(texts)
-        return bigrams * 2 + np.repeat(is_target, np.diff(offsets))
+    def counted(waiting: list[np.ndarray]) -> list[pa.RecordBatch]:
+        flagged, n = np.unique(np.concatenate(waiting), return_counts=True)
+        return rows(flagged, n, *[np.zeros_like(n)] * len(_SIDES))
 
-    found = _rare_pairs(marked, "is_target", frequent, rare_words.select("word"))
-    ones = found.selectExpr(*_PAIR, "bigint(is_target) AS target", "1L AS background")
-    rare = staged(_sum_by(ones, *_PAIR), "rare-pairs")
-    seen = partial_counts(marked, flagged_bigrams, "is_target").selectExpr(
-        "shiftright(key, 1) AS bigram", "n * (key & 1) AS target", "n AS background"
-    )
-    # The tasks have also counted those pairs, with the unknown token for their rare words.
-    totals = _sum_by(seen.union(rare.selectExpr("bigram", "-target", "-background")), "bigram")
-    others = staged(totals.where("background > 1"), "pairs")
-    repeated = rare.where("background > 1").unionByName(
-        others.withColumns(dict.fromkeys(_SIDES, F.lit(0)))
-    )
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            for texts, is_target in slices(*batch.columns):
+                pairs = frequent.value.pairs(texts)
+                flagged = pairs.bigram * 2 + np.repeat(is_target, np.diff(pairs.offsets))
+                in_part, is_rare = _part_of(pairs.bigram, n_parts) == part, pairs.has_rare_word
+                at = np.flatnonzero(in_part & is_rare)
+                yield from rows(flagged[at], np.ones_like(at), pairs.first[at], pairs.second[at])
+                waiting.append(flagged[in_part & ~is_rare])
+                if sum(map(len, waiting)) >= _PAIRS_PER_FLUSH:
+                    yield from counted(waiting)
+                    waiting = []
+        if waiting:
+            yield from counted(waiting)
+
+    schema = "bigram long, first long, second long, target long, background long"
+    return marked.select(utf8().alias("text"), "is_target").mapInArrow(count, schema)
+
+
+def _kept_pairs(
+    marked: DataFrame, frequent: Broadcast, rare_words: DataFrame, n_parts: int
+) -> DataFrame:
+    """Rows (bigram, first, second, n, target, background) of repeated pairs, discounted."""
+    size = frequent.value.size
+    # Only these counts change when a word that was taken for known turns out not to be.
+    is_open = F.expr(f"{_UNKNOWN} IN (bigram DIV {size}, bigram % {size})")
+    is_repeated = F.col("background") > 1
+    parts = [_partial_pair_counts(marked, frequent, part, n_parts) for part in range(n_parts)]
+    counts = [_sum_by(part, *_PAIR).where(is_repeated | is_open) for part in parts]
+    seen = union_all(_staged_tightly(part, "pairs") for part in counts)
+    both = "first, second, -target, -background, true_first, true_second, target, background"
+    mistaken = _mistaken(seen.where(_HAS_RARE_WORD), rare_words)
+    moved = seen.where(is_open).union(mistaken.selectExpr("bigram", f"stack(2, {both})"))
+    settled = staged(_sum_by(moved, *_PAIR).where(is_repeated), "rare-pairs")
+    repeated = seen.where(~is_open).union(settled)
     discounted = [F.when(F.col(m) > 1, F.col(m) - DISCOUNT).otherwise(0).alias(m) for m in _MODELS]
     return repeated.select(*_PAIR, F.col("background").alias("n"), *discounted)
 
@@ -279,7 +337,7 @@ def _savings(
     rare = _look_up(kept.where(_HAS_RARE_WORD), rare_words).withColumns(scaled)
     masses = kept.where(~F.expr(_HAS_RARE_WORD)).union(rare.select(kept.columns))
     schema = "bigram long, first long, second long, n long, target float, background float"
-    return staged(masses.mapInArrow(to_savings, schema), "savings")
+    return _staged_tightly(masses.mapInArrow(to_savings, schema), "savings")
 
 
 def fit_matched_models(
@@ -297,69 +355,123 @@ def fit_matched_models(
     marked = docs.select("text", F.coalesce(is_target, F.lit(False)).alias("is_target"))
     head, counts, rare_words = _divide_words(_count_words(marked), min_count, max_shipped)
     frequent, size = ship(spark, head), head.size
-    kept = _kept_pairs(marked, frequent, rare_words)
+    rare_total = rare_words.agg(*[F.zeroifnull(F.sum(F.col(m) + 1)) for m in _MODELS]).first()
+    totals = counts.sum(axis=0) + size + list(rare_total)
+    n_parts = min(math.ceil(totals.max() / _TOKENS_PER_PART), _MAX_PARTS)
+    kept = _kept_pairs(marked, frequent, rare_words, n_parts)
 
     masses = _sum_by(kept.where("first = 0"), F.expr(f"bigram DIV {size}").alias("token"))
     spare = 1 - _by_token(masses, size) / np.maximum(counts, 1)
-    rare_total = rare_words.agg(*[F.zeroifnull(F.sum(F.col(m) + 1)) for m in _MODELS]).first()
-    unigrams = (counts + 1) / (counts.sum(axis=0) + size + list(rare_total))
-    backoff = ship(spark, Backoff(-np.log2(spare), -np.log2(unigrams)))
+    backoff = ship(spark, Backoff(-np.log2(spare), -np.log2((counts + 1) / totals)))
     priced = _price_rare_words(rare_words, kept, counts[_UNKNOWN], spare[_UNKNOWN])
-    return MatchedModels(frequent, backoff, priced, _savings(kept, priced, backoff, counts))
+    savings = _savings(kept, priced, backoff, counts)
+    return MatchedModels(frequent, backoff, priced, savings, n_parts)
+
 
+def _ship_savings(savings: DataFrame) -> Broadcast:
+    """An index of the bigrams, and their savings by model. The caller has bounded their number."""
+    found = savings.select("bigram", *_MODELS).toArrow()
+    # The extra last row is what a bigram that isn't found (index -1) saves.
+    saved = np.column_stack([np.pad(found[model].to_numpy(), (0, 1)) for model in _MODELS])
+    return ship(savings.sparkSession, (pd.Index(found["bigram"].to_numpy()), saved))
 
-def _losses(docs: DataFrame, models: MatchedModels, frequent: pa.Table) -> DataFrame:
-    """Rows (doc_id, bigram, n_tokens, target, background) of two kinds.
 
-    Each document has one with a negative ``bigram`` and its losses less the frequent savings. Each
-    occurrence of another bigram has one with zeros, for the join to find its saving.
-    """
+def _losses(docs: DataFrame, models: MatchedModels, head: Broadcast) -> DataFrame:
+    """Rows (doc_id, n_tokens, target, background): the losses by what tasks were sent alone."""
     words, backoff = models.frequent, models.backoff
-    # The extra last row is what a bigram that isn't found (index -1) saves.
-    saved = np.column_stack([np.append(frequent[model].to_numpy(), 0) for model in _MODELS])
-    head = ship(docs.sparkSession, (pd.Index(frequent["bigram"].to_numpy()), saved))
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, savings = head.value
-        names = ["doc_id", "bigram", "n_tokens", *_MODELS]
+        shipped, savings = head.value
         for batch in batches:
-            for texts, doc_ids, spreads in slices(*batch.columns):
-                ids = pa.array(doc_ids, batch["doc_id"].type)
-                bigrams, offsets = words.value.bigrams(texts)
-                places = known.get_indexer(bigrams)
-                bits = backoff.value.bits(bigrams) - savings.take(places, axis=0)
-                sums = np.add.reduceat(bits.T, offsets[:-1], axis=1)
-                yield pa.record_batch([ids, spreads, np.diff(offsets), *sums], names)
-                rare = np.flatnonzero(places < 0)
-                nothing = [np.zeros(len(rare), kind) for kind in (np.int64, float, float)]
-                yield pa.record_batch(
-                    [ids.take(owners(offsets)[rare]), bigrams[rare], *nothing], names
-                )
-
-    spread = F.bitwise_not(F.pmod(F.xxhash64("doc_id"), F.lit(2**32))).alias("spread")
+            for texts, doc_ids in slices(*batch.columns):
+                ids, pairs = pa.array(doc_ids, batch["doc_id"].type), words.value.pairs(texts)
+                places = np.where(pairs.has_rare_word, -1, shipped.get_indexer(pairs.bigram))
+                bits = backoff.value.bits(pairs.bigram) - savings.take(places, axis=0)
+                sums = np.add.reduceat(bits.T, pairs.offsets[:-1], axis=1)
+                columns = [ids, np.diff(pairs.offsets), *sums]
+                yield pa.record_batch(columns, ["doc_id", "n_tokens", *_MODELS])
+
     id_type = docs.select("doc_id").dtypes[0][1]
-    schema = f"doc_id {id_type}, bigram long, n_tokens long, target double, background double"
-    return docs.select(utf8().alias("text"), "doc_id", spread).mapInArrow(price, schema)
+    schema = f"doc_id {id_type}, n_tokens long, target double, background double"
+    return docs.select(utf8().alias("text"), "doc_id").mapInArrow(price, schema)
+
+
+def _map_pairs(docs: DataFrame, frequent: Broadcast, choose: Callable) -> DataFrame:
+    """Rows (doc_id, bigram, first, second); ``choose`` turns ``Pairs`` into those arrays.
+
+    It gives the number of a row's text in place of the id.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts, doc_ids in slices(*batch.columns):
+                text_no, *pair = choose(frequent.value.pairs(texts))
+                ids = pa.array(doc_ids, batch["doc_id"].type).take(text_no)
+                yield pa.record_batch([ids, *pair], ["doc_id", *_PAIR])
+
+    texts = docs.select(utf8().alias("text"), "doc_id")
+    schema = f"doc_id {texts.dtypes[1][1]}, bigram long, first long, second long"
+    return texts.mapInArrow(find, schema)
+
+
+def _saved_by_document(savings: DataFrame) -> DataFrame:
+    """Stored rows (doc_id, n_tokens, target, background) that take ``savings`` off the losses."""
+    bits = [(-F.sum(model)).alias(model) for model in _MODELS]
+    return staged(savings.groupBy("doc_id").agg(F.lit(0).alias("n_tokens"), *bits), "saved-bits")
+
+
+def _joined_savings(
+    docs: DataFrame, models: MatchedModels, head: Broadcast, part: int
+) -> DataFrame:
+    """By document, what one part of the pairs and words that tasks weren't sent saves."""
+    n_parts = models.n_parts
+
+    def not_sent(pairs: Pairs) -> list[np.ndarray]:
+        text_no = owners(pairs.offsets)
+        at = np.flatnonzero(_part_of(pairs.bigram, n_parts) == part)
+        at = at[pairs.has_rare_word[at] | (head.value[0].get_indexer(pairs.bigram[at]) < 0)]
+        wanted = [column[at] for column in (text_no, *pairs[:-1])]
+        if _part_of(_WORD_ALONE, n_parts) != part:
+            return wanted
+        at = np.flatnonzero(pairs.first)
+        alone = text_no[at], np.full_like(at, _WORD_ALONE), pairs.first[at], np.zeros_like(at)
+        return list(map(np.concatenate, zip(wanted, alone)))
+
+    bits = [-(F.col(f"{model}_context") + F.col(f"{model}_unigram")) for model in _MODELS]
+    words = models.rare_words.select(F.lit(_WORD_ALONE), "word", F.lit(0), *bits)
+    table = models.savings.drop("n").union(words).where(_part_of(F.col("bigram"), n_parts) == part)
+    if fits_broadcast(table.count() // shuffle_width(docs.sparkSession)):
+        # A task can hold its share of the table, so the occurrences needn't be sorted.
+        table = table.hint("shuffle_hash")
+    wanted = _map_pairs(docs, models.frequent, not_sent)
+    return _saved_by_document(wanted.join(table, list(_PAIR), "left"))
 
 
 def _corrections(docs: DataFrame, models: MatchedModels) -> DataFrame:
-    """Rows (doc_id, n_tokens, target, background) that give rare words their own losses."""
+    """By document, what the pairs save in which a task took an unknown word for known."""
+
+    def with_rare_word(pairs: Pairs) -> list[np.ndarray]:
+        at = np.flatnonzero(pairs.has_rare_word)
+        return [column[at] for column in (owners(pairs.offsets), *pairs[:-1])]
+
     size = models.frequent.value.size
-    has_unknown = F.expr(f"{_UNKNOWN} IN (bigram DIV {size}, bigram % {size})")
+    first_unknown = F.expr(f"first = 0 AND bigram DIV {size} = {_UNKNOWN}")
+    second_unknown = F.expr(f"second = 0 AND bigram % {size} = {_UNKNOWN}")
+    savings = models.savings.where(first_unknown | second_unknown)
     # These are two rows per frequent word at most.
-    assumed = models.savings.where(has_unknown & ~F.expr(_HAS_RARE_WORD)).select(
-        "bigram", F.struct(*_MODELS).alias("assumed")
-    )
-    own = models.savings.where(_HAS_RARE_WORD).select(*_PAIR, F.struct(*_MODELS).alias("own"))
-    bits = [
-        (_extra_bits(m) + F.zeroifnull(f"assumed.{m}") - F.zeroifnull(f"own.{m}")).alias(m)
-        for m in _MODELS
-    ]
-    return (
-        _rare_pairs(docs, "doc_id", models.frequent, models.rare_words)
-        .join(own, list(_PAIR), "left")
-        .join(F.broadcast(assumed), "bigram", "left")
-        .select("doc_id", F.lit(0).alias("n_tokens"), *bits)
+    hot = savings.where(~F.expr(_HAS_RARE_WORD)).select(*_PAIR, F.struct(*_MODELS).alias("hot"))
+    rare = savings.where(_HAS_RARE_WORD).select(*_PAIR, F.struct(*_MODELS).alias("rare"))
+    has_rare_words = F.lit(not models.rare_words.isEmpty())
+    seen = _map_pairs(docs, models.frequent, with_rare_word).where(has_rare_words)
+    # Pairs that are left without a rare word would be hot keys in the first join.
+    salt = F.when(F.expr(_HAS_RARE_WORD), F.hash(*_SIDES)).otherwise(F.hash("doc_id"))
+    return _saved_by_document(
+        _mistaken(seen, models.rare_words)
+        .withColumns({side: F.col(f"true_{side}") for side in _SIDES})
+        .withColumn("salt", salt)
+        .join(rare.withColumn("salt", F.hash(*_SIDES)), [*_PAIR, "salt"], "left")
+        .join(F.broadcast(hot), list(_PAIR), "left")
+        .select("doc_id", *[F.coalesce(f"rare.{m}", f"hot.{m}").alias(m) for m in _MODELS])
     )
 
 
@@ -374,19 +486,13 @@ def score_cross_entropy(
     are ignored. ``max_shipped`` bounds the bigrams sent to every task; it doesn't affect the
     result.
     """
-    savings = models.savings.where(~F.expr(_HAS_RARE_WORD)).drop(*_SIDES)
-    is_frequent = F.col("n") >= _least_count(savings, max_shipped)
-    losses = _losses(docs, models, savings.where(is_frequent).drop("n").toArrow())
-    rare = savings.where(~is_frequent).select(
-        "bigram", *[F.col(model).alias(f"{model}_saving") for model in _MODELS]
-    )
-    bits = [(F.col(model) - F.zeroifnull(f"{model}_saving")).alias(model) for model in _MODELS]
+    savings = models.savings.where(~F.expr(_HAS_RARE_WORD))
+    head = _ship_savings(savings.where(F.col("n") >= _least_count(savings, max_shipped)))
+    joined = [_joined_savings(docs, models, head, part) for part in range(models.n_parts)]
     n_tokens = F.sum("n_tokens")
     target, background = (F.sum(model) / n_tokens for model in _MODELS)
     return (
-        losses.join(rare, "bigram", "left")
-        .select("doc_id", "n_tokens", *bits)
-        .union(_corrections(docs, models))
+        union_all([_losses(docs, models, head), *joined, _corrections(docs, models)])
         .groupBy("doc_id")
         .agg(
             n_tokens.alias("n_tokens"),

@@ -5,9 +5,11 @@ import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.llm import lm_scoring
 from clickloom.llm.lm_scoring import DISCOUNT, fit_matched_models, score_cross_entropy
 from clickloom.runtime.session import session_setting
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clashes
@@ -108,3 +110,36 @@ def test_without_target_rows(spark, texts):
     docs = documents(spark, texts)
     result = score_cross_entropy(docs, fit_matched_models(docs, F.lit(False)))
     assert_scores(result, plain_scores(range(len(texts)), texts, [False] * len(texts)))
+
+
+def test_a_large_corpus_is_shuffled_one_part_at_a_time(spark, monkeypatch):
+    texts = [f"{prose(n % 9, 30)} {prose(n, 30)}" for n in range(60)]
+    docs, counted, joined = documents(spark, texts), [], []
+    count, total = lm_scoring._partial_pair_counts, lm_scoring._saved_by_document
+
+    def watched_count(*arguments):
+        counted.append(count(*arguments))
+        return counted[-1]
+
+    def watched_total(savings):
+        joined.append(savings)
+        return total(savings)
+
+    monkeypatch.setattr(lm_scoring, "_TOKENS_PER_PART", 100)
+    monkeypatch.setattr(lm_scoring, "_partial_pair_counts", watched_count)
+    monkeypatch.setattr(lm_scoring, "_saved_by_document", watched_total)
+    result = score_cross_entropy(docs, fit_matched_models(docs, F.lit(True)), 25)
+    assert_scores(result, plain_scores(range(60), texts, [True] * 60))
+    for parts in (counted, joined[:-1]):
+        sizes = [part.count() for part in parts]
+        assert max(sizes) < sum(sizes) / 2
+
+
+def test_scores_are_exact_in_parts_and_with_a_full_bloom_filter(spark, monkeypatch):
+    texts = [f"{prose(n % 9, 30)} lone{n} odd{n} odd{n} {prose(n, 30)} last{n}" for n in range(60)]
+    docs = documents(spark, texts)
+    monkeypatch.setattr(lm_scoring, "_TOKENS_PER_PART", 100)
+    monkeypatch.setattr(lm_scoring, "_bloom_filter", lambda *_: np.full(1, -1))
+    models = fit_matched_models(docs, F.col("doc_id") % 3 == 0, max_shipped=40)
+    expected = plain_scores(range(60), texts, [n % 3 == 0 for n in range(60)])
+    assert_scores(score_cross_entropy(docs, models, 40), expected)
