@@ -8,17 +8,22 @@ model, and are looked up the same way. A rare or unseen value has the lift 0.
 import math
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.values import count_clicks, count_non_clicks, is_labelled
+from clickloom.functions.hashing import uniform
+from clickloom.functions.values import column_name, count_clicks, count_non_clicks, is_labelled
 from clickloom.kernels import scores
 from clickloom.models import ClickModel, SavedModel
-from clickloom.operators.features import hash_features, vector_entries
+from clickloom.operators.features import with_term_index
+from clickloom.operators.ordering import RANGE, with_range
+from clickloom.operators.profiling import cells
 from clickloom.operators.scoring import beside, map_scored
 from clickloom.runtime.frames import cached
+from clickloom.runtime.session import task_count
 from clickloom.runtime.storage import checkpointed
 from clickloom.schema import CATEGORY_COLUMNS, FEATURES, LABEL
 from clickloom.settings import SPLIT_SEED
@@ -26,6 +31,17 @@ from clickloom.settings import SPLIT_SEED
 # The widest that Spark ML hashes, so that values hardly ever share a lift.
 _HASHING = ClickModel(num_features=2**31 - 1)
 
+# Up to this many rows are fitted as they lie, since ordering them costs more than it saves.
+_FEW_ROWS_TO_ORDER = 500_000
+# Spark ML caches these as some 110 MB of binned rows.
+_ROWS_PER_TASK = 250_000
+
+# The guide that orders the rows, and its sample. A double has to hold one bit per tree and level.
+_GUIDE_TREES = 13
+_GUIDE_DEPTH = 3
+_MIN_GUIDE_ROWS = 40_000
+_GUIDE_ROWS_PER_TASK = 200
+
 
 class Forest(NamedTuple):
     """The lifts as rows of (feature_index, weight), and the trees."""
@@ -34,12 +50,70 @@ class Forest(NamedTuple):
     trees: RandomForestRegressionModel
 
 
+def _lifts(labelled: DataFrame, clicks: int, non_clicks: int, min_rows: int) -> DataFrame:
+    """The lifts by hashed term. Values are counted first, so that each is hashed only once."""
+    terms = (
+        cells(labelled, CATEGORY_COLUMNS, [LABEL])
+        .dropna()
+        .groupBy("column_no", "value")
+        .agg(count_clicks().alias("clicks"), count_non_clicks().alias("non_clicks"))
+        .withColumn("term", F.concat_ws("=", column_name(F.col("column_no")), "value"))
+    )
+    rate = clicks / (clicks + non_clicks)
+    odds = (F.sum("clicks") + min_rows * rate) / (F.sum("non_clicks") + min_rows * (1 - rate))
+    lift = (F.log(odds) - math.log(clicks / non_clicks)).alias("weight")
+    counted = (
+        with_term_index(terms, _HASHING.num_features)
+        .groupBy(F.col("feature_index").cast("bigint"))
+        .agg(lift, (F.sum("clicks") + F.sum("non_clicks")).alias("n"))
+    )
+    return counted.where(F.col("n") >= min_rows).drop("n")
+
+
 def _with_inputs(df: DataFrame, lifts: DataFrame, keep: list[str]) -> DataFrame:
     schema = beside(df, keep, f"{FEATURES} array<double>")
     inputs = map_scored(df, [SavedModel(0, _HASHING, lifts)], scores.tree_inputs, schema, keep)
     return inputs.withColumn(FEATURES, array_to_vector(FEATURES))
 
 
+def _with_place(inputs: DataFrame, guide: RandomForestRegressionModel) -> DataFrame:
+    """Add a ``place`` that is close for rows with the same turns, and the ``draw`` within it."""
+    walked = guide.transform(inputs).withColumns(
+        {"leaves": vector_to_array("leaves"), "draw": uniform(*inputs.columns)}
+    )
+    # The bits of a leaf's number are the turns to it. All trees' first turns weigh the most.
+    leaves = [F.col("leaves")[tree].cast("int") for tree in range(_GUIDE_TREES)]
+    turns = [F.getbit(leaf, F.lit(bit)) for bit in range(_GUIDE_DEPTH) for leaf in leaves]
+    path = sum(turn * 2.0**power for power, turn in enumerate(turns))
+    return walked.select(LABEL, FEATURES, "draw", (path + F.col("draw")).alias("place"))
+
+
+def _training_inputs(labelled: DataFrame, lifts: DataFrame, n_rows: int) -> DataFrame:
+    """Every row's label and inputs; if they are many, in equal parts with like rows together.
+
+    A fit spends its time walking each row down every tree and adding it to that node's sums. That
+    is much faster when the row before went the same way. A few shallow trees, fitted on a sample,
+    tell which rows do; they decide only the order, and are no part of the model.
+    """
+    if n_rows <= _FEW_ROWS_TO_ORDER:
+        return _with_inputs(labelled, lifts, [LABEL])
+    n_tasks = task_count(labelled.sparkSession, n_rows, _ROWS_PER_TASK)
+    # The id gives rows of equal values different draws, so that several tasks can share them.
+    keep = [name for name in labelled.columns if name in ("row_id", LABEL)]
+    share = min(1.0, max(_MIN_GUIDE_ROWS, _GUIDE_ROWS_PER_TASK * n_tasks) / n_rows)
+    drawn = checkpointed(labelled.sample(share, SPLIT_SEED))
+    estimator = RandomForestRegressor(
+        numTrees=_GUIDE_TREES, maxDepth=_GUIDE_DEPTH, leafCol="leaves", seed=SPLIT_SEED
+    )
+    with cached(_with_inputs(drawn, lifts, keep)) as sample:
+        guide = estimator.fit(sample)
+        places = _with_place(sample, guide).select("place").toArrow()["place"].to_numpy()
+    cuts = np.unique(np.quantile(places, np.arange(1, n_tasks) / n_tasks)).tolist() or [0.0]
+    ranged = with_range(_with_place(_with_inputs(labelled, lifts, keep), guide), "place", cuts)
+    ordered = ranged.repartitionById(n_tasks, RANGE).sortWithinPartitions("place", "draw")
+    return ordered.select(LABEL, FEATURES)
+
+
 def fit_forest(
     df: DataFrame, n_trees: int = 48, max_depth: int = 8, min_rows: int = 50
 ) -> Forest | None:
@@ -52,16 +126,7 @@ def fit_forest(
     clicks, non_clicks = labelled.agg(count_clicks(), count_non_clicks()).first()
     if not clicks or not non_clicks:
         return None
-    rate = clicks / (clicks + non_clicks)
-    odds = (count_clicks() + min_rows * rate) / (count_non_clicks() + min_rows * (1 - rate))
-    lift = (F.log(odds) - math.log(clicks / non_clicks)).alias("weight")
-    values = vector_entries(
-        hash_features(labelled, CATEGORY_COLUMNS, _HASHING.num_features), [LABEL]
-    )
-    counted = (
-        values.groupBy(F.col("feature_index").cast("bigint")).agg(lift, F.count("*").alias("n"))
-    )
-    lifts = checkpointed(counted.where(F.col("n") >= min_rows).drop("n"))
+    lifts = checkpointed(_lifts(labelled, clicks, non_clicks, min_rows))
 
     # Classification trees would merge sibling leaves wherever clicks are the minority in both.
     estimator = RandomForestRegressor(
@@ -70,7 +135,9 @@ def fit_forest(
         minInstancesPerNode=min_rows,
         seed=SPLIT_SEED,
     )
-    with cached(_with_inputs(labelled, lifts, [LABEL])) as inputs:
+    with cached(_training_inputs(labelled, lifts, clicks + non_clicks)) as inputs:
+        # The fit first asks for one row, for which one task would fill its part while all wait.
+        inputs.count()
         return Forest(lifts, estimator.fit(inputs))
 
 

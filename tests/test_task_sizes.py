@@ -1,17 +1,20 @@
 """What one task holds or sends stays bounded as the log grows, and the results stay the same."""
 
+import math
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.kernels.murmur import term_indexes
 from clickloom.models import ClickModel, SavedModel
 from clickloom.operators import auc, explaining, monitoring
 from clickloom.runtime.session import cores
 from clickloom.schema import COUNT_COLUMNS, FEATURE_COLUMNS
 from clickloom.settings import Settings
-from clickloom.training import dataset, fit, online, refit, studies, trials
+from clickloom.training import dataset, fit, online, refit, studies, trees, trials
 from clickloom.training.dataset import hashed_dataset
 from clickloom.training.splits import Role, Split
 from tests.helpers import assert_same_rows
@@ -182,3 +185,54 @@ def test_warm_start_cuts_long_splits(long_splits, fullest_fit_tasks):
     refreshed = refit.warm_start(long_splits, ClickModel(16), Settings(max_iter=2))
     assert refreshed.n_train == long_splits.count()
     assert max(fullest_fit_tasks) < 150
+
+
+@pytest.fixture
+def forest_parts(monkeypatch) -> list[list[tuple]]:
+    """The labels and inputs that each task of the test's last forest got, where 200 are its due."""
+    found, run_fit = [], trees.RandomForestRegressor.fit
+
+    def watched_fit(estimator, rows):
+        parts = {}
+        for row in rows.withColumn("part", F.spark_partition_id()).collect():
+            parts.setdefault(row.part, []).append((row.label, *row.features))
+        found[:] = parts.values()
+        return run_fit(estimator, rows)
+
+    monkeypatch.setattr(trees, "_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(trees.RandomForestRegressor, "fit", watched_fit)
+    return found
+
+
+def test_forest_fits_every_row_of_a_large_log_next_to_its_like(spark, monkeypatch, forest_parts):
+    log = ordered_log(spark, 4000).sortWithinPartitions(F.xxhash64("row_id"))
+    trees.fit_forest(log, n_trees=2, max_depth=2)
+    (as_stored,) = forest_parts
+    monkeypatch.setattr(trees, "_FEW_ROWS_TO_ORDER", 0)
+    monkeypatch.setattr(trees, "_MIN_GUIDE_ROWS", 0)
+    monkeypatch.setattr(trees, "_GUIDE_ROWS_PER_TASK", 100)
+    trees.fit_forest(log, n_trees=2, max_depth=2)
+    ordered = [row for part in forest_parts for row in part]
+    assert sorted(ordered) == sorted(as_stored)
+    assert max(map(len, forest_parts)) < 300
+
+    def changes_of_side(rows):
+        return np.count_nonzero(np.diff([col_1 > 50 for _, col_1, *_ in rows]))
+
+    assert changes_of_side(ordered) < changes_of_side(as_stored) / 4
+
+
+def test_forest_shares_equal_rows_between_tasks(spark, monkeypatch, forest_parts):
+    monkeypatch.setattr(trees, "_FEW_ROWS_TO_ORDER", 0)
+    same = {"col_1": F.lit(1.0), "col_14": F.lit("a"), "col_15": F.lit("b")}
+    trees.fit_forest(ordered_log(spark, 4000).withColumns(same), n_trees=2, max_depth=2)
+    assert sum(map(len, forest_parts)) == 4000 and max(map(len, forest_parts)) < 300
+
+
+def test_forest_has_lifts_for_frequent_values_only(spark):
+    values = F.expr("CASE WHEN row_id < 60 THEN '' WHEN row_id < 70 THEN 'rare' END")
+    changed = {"label": F.expr("float(row_id < 30)"), "col_14": values, "col_15": values}
+    forest = trees.fit_forest(ordered_log(spark, 120).withColumns(changed), n_trees=1, max_depth=1)
+    lift = math.log((30 + 12.5) / (30 + 37.5)) - math.log(30 / 90)
+    indexes = term_indexes(["col_14=", "col_15="], 2**31 - 1).tolist()
+    assert dict(forest.lifts.collect()) == pytest.approx(dict.fromkeys(indexes, lift))
