@@ -67,7 +67,14 @@ class Dataset:
         worthwhile = n_rows / max(_MIN_ROWS_PER_TASK, len(self.indexes) / _WEIGHTS_PER_ROW)
         # A cluster that grows on demand has few cores at first, so its shuffle width counts too.
         most = max(_TASKS_PER_CORE * cores(spark), shuffle_width(spark))
-        return math.ceil(max(min(worthwhile, most), n_rows / _MAX_ROWS_PER_TASK))
+        return math.ceil(max(min(worthwhile, most), self._fewest_tasks(n_rows)))
+
+    def _fewest_tasks(self, n_rows: int) -> int:
+        """A task takes whole cached parts, so it may have only as many as stay within its rows."""
+        if n_rows <= _MAX_ROWS_PER_TASK:
+            return 1
+        n_parts = self.rows.select(LABEL).rdd.getNumPartitions()
+        return math.ceil(n_parts / max(1, _MAX_ROWS_PER_TASK * n_parts // n_rows))
 
 
 @contextmanager

@@ -236,3 +236,15 @@ def test_forest_has_lifts_for_frequent_values_only(spark):
     lift = math.log((30 + 12.5) / (30 + 37.5)) - math.log(30 / 90)
     indexes = term_indexes(["col_14=", "col_15="], 2**31 - 1).tolist()
     assert dict(forest.lifts.collect()) == pytest.approx(dict.fromkeys(indexes, lift))
+
+
+@pytest.fixture
+def many_splits(spark, monkeypatch) -> DataFrame:
+    """A log with ten splits of 60 rows per core, where a task may have 100."""
+    monkeypatch.setattr(dataset, "_MAX_ROWS_PER_TASK", 100)
+    return ordered_log(spark, 600 * cores(spark), 10 * cores(spark))
+
+
+def test_ridge_fit_merges_no_splits_beyond_a_task(many_splits, fullest_fit_tasks):
+    fit.fitted_weights(many_splits, Settings(16, max_iter=1))
+    assert fullest_fit_tasks == [60]
