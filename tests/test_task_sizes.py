@@ -248,3 +248,10 @@ def many_splits(spark, monkeypatch) -> DataFrame:
 def test_ridge_fit_merges_no_splits_beyond_a_task(many_splits, fullest_fit_tasks):
     fit.fitted_weights(many_splits, Settings(16, max_iter=1))
     assert fullest_fit_tasks == [60]
+
+
+def test_resumed_fit_merges_no_splits_beyond_a_task(many_splits, fullest_fit_tasks, tmp_path):
+    with hashed_dataset(many_splits, num_features=16) as data:
+        for stop_after in (1, 2):
+            refit.resumable_fit(data, str(tmp_path), stop_after=stop_after)
+    assert fullest_fit_tasks == [60, 60]
