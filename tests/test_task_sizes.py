@@ -255,3 +255,9 @@ def test_resumed_fit_merges_no_splits_beyond_a_task(many_splits, fullest_fit_tas
         for stop_after in (1, 2):
             refit.resumable_fit(data, str(tmp_path), stop_after=stop_after)
     assert fullest_fit_tasks == [60, 60]
+
+
+def test_warm_start_merges_no_splits_beyond_a_task(many_splits, fullest_fit_tasks):
+    refreshed = refit.warm_start(many_splits, ClickModel(16), Settings(max_iter=1))
+    assert refreshed.n_train == many_splits.count()
+    assert fullest_fit_tasks == [60]
