@@ -47,11 +47,13 @@ class Dataset:
     """Cached rows with a label, a vector and a role in each of some splits.
 
     Position i of the vectors holds the feature ``indexes[i]``, hashed as the model ``blank`` does.
-    Making them took ``seconds_per_row`` of wall-clock time.
+    Making them took ``seconds_per_row`` of wall-clock time. No cached part holds more than
+    ``part_rows`` of a split's training rows.
     """
 
     rows: DataFrame
     sizes: Mapping[Split, Sizes]
+    part_rows: Mapping[Split, int]
     blank: ClickModel
     indexes: np.ndarray
     seconds_per_row: float
@@ -61,20 +63,20 @@ class Dataset:
         wanted = self.rows.where(F.col(_role_column(list(self.sizes).index(split))) == role)
         return wanted.select(LABEL, FEATURES)
 
-    def tasks_for(self, n_rows: int) -> int:
-        """Over how many tasks a fit on that many rows is spread."""
-        spark = self.rows.sparkSession
+    def tasks_for(self, split: Split) -> int:
+        """Over how many tasks a fit on a split's training rows is spread."""
+        spark, n_rows = self.rows.sparkSession, self.sizes[split].train.rows
         worthwhile = n_rows / max(_MIN_ROWS_PER_TASK, len(self.indexes) / _WEIGHTS_PER_ROW)
         # A cluster that grows on demand has few cores at first, so its shuffle width counts too.
         most = max(_TASKS_PER_CORE * cores(spark), shuffle_width(spark))
-        return math.ceil(max(min(worthwhile, most), self._fewest_tasks(n_rows)))
+        return math.ceil(max(min(worthwhile, most), self._fewest_tasks(split)))
 
-    def _fewest_tasks(self, n_rows: int) -> int:
-        """A task takes whole cached parts, so it may have only as many as stay within its rows."""
-        if n_rows <= _MAX_ROWS_PER_TASK:
+    def _fewest_tasks(self, split: Split) -> int:
+        """A task takes whole cached parts, and must stay within its rows even with the fullest."""
+        if self.sizes[split].train.rows <= _MAX_ROWS_PER_TASK:
             return 1
         n_parts = self.rows.select(LABEL).rdd.getNumPartitions()
-        return math.ceil(n_parts / max(1, _MAX_ROWS_PER_TASK * n_parts // n_rows))
+        return math.ceil(n_parts / max(1, _MAX_ROWS_PER_TASK // self.part_rows[split]))
 
 
 @contextmanager
@@ -153,7 +155,7 @@ def _cached_dataset(
 ) -> Iterator[Dataset]:
     with ExitStack() as whole, ExitStack() as narrow:
         rows = whole.enter_context(cached(hashed))
-        n_rows, sizes = _count_roles(rows, splits)
+        n_rows, sizes, part_rows = _count_roles(rows, splits)
         if indexes is None:
             indexes = _indexes_to_fit(rows, n_rows, blank.num_features, compact)
             if len(indexes) < blank.num_features:
@@ -162,7 +164,8 @@ def _cached_dataset(
                 # Counting fills the new cache while the old one is still there.
                 rows.count()
                 whole.close()
-        yield Dataset(rows, sizes, blank, indexes, (time.perf_counter() - started) / max(n_rows, 1))
+        seconds_per_row = (time.perf_counter() - started) / max(n_rows, 1)
+        yield Dataset(rows, sizes, part_rows, blank, indexes, seconds_per_row)
 
 
 def _role_column(split_no: int) -> str:
@@ -196,20 +199,32 @@ def _with_vectors(df: DataFrame, blank: ClickModel) -> tuple[DataFrame, np.ndarr
     return df.withColumn(FEATURES, array_to_vector(F.array(*sums))), indexes
 
 
-def _count_roles(rows: DataFrame, splits: Sequence[Split]) -> tuple[int, dict[Split, Sizes]]:
+def _count_roles(
+    rows: DataFrame, splits: Sequence[Split]
+) -> tuple[int, dict[Split, Sizes], dict[Split, int]]:
+    """The number of rows, and the ``sizes`` and ``part_rows`` of their ``Dataset``."""
     roles = F.posexplode(F.array(*map(_role_column, range(len(splits))))).alias("split_no", "role")
-    parts = rows.select(roles, F.col(LABEL).eqNullSafe(1).alias("clicked"))
-    counts = Counter({row[:-1]: row[-1] for row in parts.groupBy(*parts.columns).count().collect()})
+    totals = (
+        rows.select(roles, LABEL, F.spark_partition_id().alias("part"))
+        .groupBy("split_no", "role", "part")
+        .agg(F.count("*").alias("n_rows"), F.count_if(F.col(LABEL) == 1).alias("clicks"))
+        .groupBy("split_no", "role")
+        .agg(F.sum("n_rows"), F.sum("clicks"), F.max("n_rows"))
+    )
+    sides, fullest = {}, Counter()
+    for split_no, role, count, clicks, most in totals.collect():
+        sides[split_no, role], fullest[split_no, role] = Side(count - clicks, clicks), most
 
     def side(split_no: int, role: Role) -> Side:
-        return Side(counts[split_no, role, False], counts[split_no, role, True])
+        return sides.get((split_no, role), Side(0, 0))
 
     def sizes(split_no: int) -> Sizes:
         n_samples = n_rows - side(split_no, Role.LEFT_OUT).rows
         return Sizes(n_samples, side(split_no, Role.TRAIN), side(split_no, Role.TEST))
 
     n_rows = sum(side(0, role).rows for role in Role)
-    return n_rows, {split: sizes(split_no) for split_no, split in enumerate(splits)}
+    part_rows = {split: fullest[split_no, Role.TRAIN] for split_no, split in enumerate(splits)}
+    return n_rows, {split: sizes(split_no) for split_no, split in enumerate(splits)}, part_rows
 
 
 def _indexes_to_fit(rows: DataFrame, n_rows: int, num_features: int, compact: bool) -> np.ndarray:

@@ -83,10 +83,9 @@ def fit_dataset(
 
     It begins at the model ``start``, or else at zero weights with the best intercept for them.
     """
-    train = data.sizes[split].train
-    if not train.has_both_labels:
+    if not data.sizes[split].train.has_both_labels:
         return None
-    n_tasks = data.tasks_for(train.rows)
+    n_tasks = data.tasks_for(split)
     estimator = LogisticRegression(
         family="binomial",
         regParam=settings.reg_param,

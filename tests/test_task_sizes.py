@@ -261,3 +261,23 @@ def test_warm_start_merges_no_splits_beyond_a_task(many_splits, fullest_fit_task
     refreshed = refit.warm_start(many_splits, ClickModel(16), Settings(max_iter=1))
     assert refreshed.n_train == many_splits.count()
     assert fullest_fit_tasks == [60]
+
+
+def test_resumed_fit_merges_no_full_splits_among_small_ones(
+    spark, monkeypatch, fullest_fit_tasks, tmp_path
+):
+    n_parts, settings = 40 * cores(spark), Settings(16, max_iter=2)
+    row_id = F.col("row_id")
+    # A fifth of the splits keep their 60 rows, and the others one.
+    is_kept = (row_id < 12 * n_parts) | (row_id % 60 == 0)
+    log = ordered_log(spark, 60 * n_parts, n_parts).where(is_kept)
+
+    def stopped_and_resumed(folder):
+        with hashed_dataset(log, num_features=16) as data:
+            refit.resumable_fit(data, str(folder), settings, stop_after=1)
+            return refit.resumable_fit(data, str(folder), settings)
+
+    expected = stopped_and_resumed(tmp_path / "merged")
+    monkeypatch.setattr(dataset, "_MAX_ROWS_PER_TASK", 100)
+    assert stopped_and_resumed(tmp_path / "bounded") == pytest.approx(expected)
+    assert fullest_fit_tasks[2:] == [60, 60]
