@@ -48,7 +48,7 @@ class Dataset:
 
     Position i of the vectors holds the feature ``indexes[i]``, hashed as the model ``blank`` does.
     Making them took ``seconds_per_row`` of wall-clock time. No cached part holds more than
-    ``part_rows`` of a split's training rows.
+    ``part_rows`` of the rows in a split's scope.
     """
 
     rows: DataFrame
@@ -72,8 +72,11 @@ class Dataset:
         return math.ceil(max(min(worthwhile, most), self._fewest_tasks(split)))
 
     def _fewest_tasks(self, split: Split) -> int:
-        """A task takes whole cached parts, and must stay within its rows even with the fullest."""
-        if self.sizes[split].train.rows <= _MAX_ROWS_PER_TASK:
+        """A task takes whole cached parts, and must stay within its rows even with the fullest.
+
+        It reads their unlabelled and test rows too, so those count as well.
+        """
+        if self.sizes[split].n_samples <= _MAX_ROWS_PER_TASK:
             return 1
         n_parts = self.rows.select(LABEL).rdd.getNumPartitions()
         return math.ceil(n_parts / max(1, _MAX_ROWS_PER_TASK // self.part_rows[split]))
@@ -222,8 +225,11 @@ def _count_roles(
         n_samples = n_rows - side(split_no, Role.LEFT_OUT).rows
         return Sizes(n_samples, side(split_no, Role.TRAIN), side(split_no, Role.TEST))
 
+    def most_in_scope(split_no: int) -> int:
+        return sum(fullest[split_no, role] for role in Role if role != Role.LEFT_OUT)
+
     n_rows = sum(side(0, role).rows for role in Role)
-    part_rows = {split: fullest[split_no, Role.TRAIN] for split_no, split in enumerate(splits)}
+    part_rows = {split: most_in_scope(split_no) for split_no, split in enumerate(splits)}
     return n_rows, {split: sizes(split_no) for split_no, split in enumerate(splits)}, part_rows
 
 

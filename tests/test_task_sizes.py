@@ -281,3 +281,22 @@ def test_resumed_fit_merges_no_full_splits_among_small_ones(
     monkeypatch.setattr(dataset, "_MAX_ROWS_PER_TASK", 100)
     assert stopped_and_resumed(tmp_path / "bounded") == pytest.approx(expected)
     assert fullest_fit_tasks[2:] == [60, 60]
+
+
+@pytest.mark.parametrize("n_labelled", [50, 150])
+def test_warm_start_sizes_tasks_for_unlabelled_rows_too(many_splits, monkeypatch, n_labelled):
+    n_rows, rows_per_task, run_fit = many_splits.count(), [], fit.LogisticRegression.fit
+    has_label = F.col("row_id") % (n_rows // n_labelled) == 0
+    log = many_splits.withColumn("label", F.when(has_label, F.col("label")))
+
+    def watched_fit(estimator, rows):
+        rows_per_task.append(n_rows / rows.rdd.getNumPartitions())
+        return run_fit(estimator, rows)
+
+    monkeypatch.setattr(fit.LogisticRegression, "fit", watched_fit)
+    bounded = refit.warm_start(log, ClickModel(16), Settings(max_iter=1))
+    monkeypatch.setattr(dataset, "_MAX_ROWS_PER_TASK", n_rows)
+    merged = refit.warm_start(log, ClickModel(16), Settings(max_iter=1))
+    assert rows_per_task == [60, n_rows]
+    assert bounded.n_train == n_labelled
+    assert bounded.final_objective == pytest.approx(merged.final_objective)
